@@ -1,0 +1 @@
+"""Sharing weather between hotels that lie close together."""

@@ -1,0 +1,50 @@
+"""Fill missing check-in weather from the nearest hotel that reported on that day."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staymix.functions import exprs
+from staymix.functions.geo import cartesian_km, chord_km, great_circle_km, is_located
+from staymix.operators.bookings import daily_checkins
+from staymix.operators.nearest import NearestSearch
+from staymix.operators.weather import readings
+from staymix.schemas import BOTH_YEARS, HOTEL_DAY
+from staymix.sources.scratch import materialize
+from staymix.sources.tables import read_tables
+
+
+def borrowed_weather(
+    bookings: DataFrame, log: DataFrame, hotels: DataFrame, years: Sequence[int] = BOTH_YEARS, reach_km: float = 10
+) -> DataFrame:
+    """Each hotel day with bookings but no reading, and the reading of its nearest donor within reach, if any.
+
+    Ties go to the lower ``hotel_id``, so of the donors at one address only that one takes part in the search.
+    """
+    hotel_days = readings(log).join(daily_checkins(bookings, years), HOTEL_DAY, "full")
+    places = hotels.where(is_located()).select("hotel_id", "latitude", "longitude")
+    days = materialize(hotel_days.join(places, "hotel_id", "left"), "hotel-days")
+    missing = days.where("avg_tmpr_c IS NULL")
+
+    addresses = days.where("avg_tmpr_c IS NOT NULL AND latitude IS NOT NULL").groupBy("day", "latitude", "longitude")
+    donors = addresses.agg(*exprs("min(hotel_id) AS hotel_id", "min_by(avg_tmpr_c, hotel_id) AS avg_tmpr_c"))
+    pairs = NearestSearch(HOTEL_DAY, dimensions=3, reach=chord_km(reach_km), within=["day"]).candidates(
+        missing.where("latitude IS NOT NULL").selectExpr(*HOTEL_DAY, "latitude", "longitude", f"{cartesian_km()} AS origin"),
+        donors.selectExpr("day", "struct(hotel_id, avg_tmpr_c, latitude, longitude) AS donor", f"{cartesian_km()} AS position"),
+    )
+    distance = great_circle_km("latitude", "longitude", "donor.latitude", "donor.longitude")
+    offers = pairs.selectExpr("*", f"{distance} AS distance_km").where(f"distance_km <= {reach_km}")
+    nearest = offers.groupBy(*HOTEL_DAY).agg(*exprs("min(struct(distance_km, donor.hotel_id, donor.avg_tmpr_c)) AS best"))
+    return missing.join(nearest, HOTEL_DAY, "left").selectExpr(
+        "hotel_id",
+        "day AS checkin_date",
+        "booking_cnt",
+        "best.hotel_id AS donor_hotel_id",
+        "best.distance_km",
+        "best.avg_tmpr_c",
+    )
+
+
+def nearest_hotel_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check-in days of 2016 and 2017 that lack a reading, filled from within 10 km where possible."""
+    return borrowed_weather(*read_tables(spark, data_dir, "bookings", "weather_log", "hotels"))

@@ -1,0 +1,79 @@
+"""Chain neighbouring hotels into zones that could share one weather feed.
+
+Space is cut into *patches*, cubes so small that all hotels in one are linked. Zones are then the connected components
+of patches, and two patches are linked if some hotel's nearest neighbour in the other is close enough. The pairs of
+hotels in a dense city are never listed.
+"""
+
+import math
+from itertools import product
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staymix.functions import exprs
+from staymix.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, great_circle_km, is_located
+from staymix.operators.components import connected_components
+from staymix.operators.nearest import NearestSearch
+from staymix.operators.skew import find_hot_keys, lookup_join, salted_join
+from staymix.operators.weather import readings
+from staymix.sources.scratch import materialize
+from staymix.sources.tables import read_tables
+
+# A patch is numbered by its three grid indexes, as digits of this base.
+_BASE = 2**21
+_SHORTEST_LINK_KM = 4 * EARTH_RADIUS_KM / _BASE
+
+# Linked hotels lie at most two patches apart along each axis. Half of those steps find every pair of patches once.
+_STEPS = [step for x, y, z in product(range(-2, 3), repeat=3) if (step := (x * _BASE + y) * _BASE + z) > 0]
+
+
+def zones(hotels: DataFrame, log: DataFrame, link_km: float = 2) -> DataFrame:
+    """Each hotel's zone, named by its lowest ``hotel_id``, with its size and the number of its hotels that report."""
+    if link_km < _SHORTEST_LINK_KM:
+        raise ValueError(f"link_km must be at least {_SHORTEST_LINK_KM:.3f}")
+    reporting = readings(log).groupBy("hotel_id").agg(*exprs("true AS reports"))
+    placed = materialize(_in_patches(hotels, link_km).join(reporting, "hotel_id", "left"), "patches")
+    hot = find_hot_keys(placed, ["patch"])
+
+    sites = placed.where("patch IS NOT NULL").select("patch", "latitude", "longitude").distinct()
+    queries = materialize(salted_join(sites, _adjacent(sites), ["patch"], hot, "inner"), "patch-borders")
+    components = connected_components(_links(queries, sites, link_km)).withColumnRenamed("node", "patch")
+    labelled = salted_join(placed, components, ["patch"], hot)
+    members = materialize(labelled.selectExpr("hotel_id", "reports", "coalesce(component, patch) AS zone"), "zones")
+
+    figures = exprs("min(hotel_id) AS zone_id", "count(*) AS zone_size", "count(reports) AS reporting_cnt")
+    return lookup_join(members, members.groupBy("zone").agg(*figures), ["zone"]).selectExpr(
+        "hotel_id",
+        "coalesce(zone_id, hotel_id) AS zone_id",
+        "coalesce(zone_size, 1) AS zone_size",
+        "coalesce(reporting_cnt, int(reports), 0) AS reporting_cnt",
+    )
+
+
+def weather_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones of hotels that are chained by distances of at most 2 km."""
+    return zones(*read_tables(spark, data_dir, "hotels", "weather_log"))
+
+
+def _in_patches(hotels: DataFrame, link_km: float) -> DataFrame:
+    side = chord_km(link_km) / math.sqrt(3) * (1 - 1e-6)
+    x, y, z = (f"floor({cartesian_km()}[{axis}] / {side!r}D)" for axis in range(3))
+    patch = f"IF({is_located()}, ({x} * {_BASE} + {y}) * {_BASE} + {z}, NULL) AS patch"
+    return hotels.selectExpr("hotel_id", "latitude", "longitude", patch)
+
+
+def _adjacent(sites: DataFrame) -> DataFrame:
+    """Each ``patch`` with every occupied ``target`` patch that is close enough to be linked to it."""
+    patches = sites.select("patch").distinct()
+    steps = patches.selectExpr("patch", f"explode(array({', '.join(f'{step}L' for step in _STEPS)})) AS step")
+    return steps.selectExpr("patch", "patch + step AS target").join(patches.toDF("target"), "target", "left_semi")
+
+
+def _links(queries: DataFrame, sites: DataFrame, link_km: float) -> DataFrame:
+    search = NearestSearch(["target", "latitude", "longitude"], dimensions=3, reach=chord_km(link_km), within=["target"])
+    pairs = search.candidates(
+        queries.selectExpr("*", f"{cartesian_km()} AS origin"),
+        sites.selectExpr("patch AS target", "struct(latitude, longitude) AS other", f"{cartesian_km()} AS position"),
+    )
+    distance = great_circle_km("latitude", "longitude", "other.latitude", "other.longitude")
+    return pairs.where(f"{distance} <= {link_km}").selectExpr("patch AS a", "target AS b")

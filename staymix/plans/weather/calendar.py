@@ -1,0 +1,106 @@
+"""Each hotel's weather over time: its months, gaps, cold spells and spikes.
+
+Bookings are reduced to counts per hotel and day first. A window over a hotel then holds at most a couple of rows per
+calendar day, however many bookings the hotel has, and running totals take the place of range joins.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staymix.functions import exprs
+from staymix.functions.weather import is_warm
+from staymix.operators.bookings import daily_checkins, movements, proper_stays
+from staymix.operators.weather import readings
+from staymix.schemas import HOTEL_DAY
+from staymix.sources.tables import read_table, read_tables
+
+_BY_DAY = "OVER (PARTITION BY hotel_id ORDER BY day)"
+
+
+def monthly_weather(bookings: DataFrame, log: DataFrame) -> DataFrame:
+    """Per hotel and month with a reading: its temperatures, its warm days, and the check-ins on warm and cold days."""
+    days = readings(log).join(daily_checkins(bookings), HOTEL_DAY, "left")
+    return days.groupBy(*exprs("hotel_id", "trunc(day, 'month') AS month_start")).agg(
+        *exprs(
+            "int(count(*)) AS reading_days",
+            f"int(count_if({is_warm()})) AS warm_days",
+            "min(avg_tmpr_c) AS min_tmpr_c",
+            "max(avg_tmpr_c) AS max_tmpr_c",
+            "avg(avg_tmpr_c) AS mean_tmpr_c",
+            f"coalesce(sum(booking_cnt) FILTER (WHERE {is_warm()}), 0) AS warm_checkins",
+            f"coalesce(sum(booking_cnt) FILTER (WHERE NOT {is_warm()}), 0) AS cold_checkins",
+        )
+    )
+
+
+def coverage_gaps(bookings: DataFrame, log: DataFrame) -> DataFrame:
+    """Each run of days without a reading between two days with one, and the check-ins that fall into it."""
+    days = readings(log).join(daily_checkins(bookings), HOTEL_DAY, "full").fillna(0, "booking_cnt")
+    totals = days.selectExpr("*", f"sum(booking_cnt) {_BY_DAY} AS checkins_so_far")
+    gaps = totals.where("avg_tmpr_c IS NOT NULL").selectExpr(
+        "hotel_id",
+        f"date_add(lag(day) {_BY_DAY}, 1) AS gap_start",
+        "date_sub(day, 1) AS gap_end",
+        f"datediff(day, lag(day) {_BY_DAY}) - 1 AS gap_days",
+        f"checkins_so_far - booking_cnt - lag(checkins_so_far) {_BY_DAY} AS booking_cnt",
+    )
+    return gaps.where("gap_days > 0")
+
+
+def freezing_spells(bookings: DataFrame, log: DataFrame) -> DataFrame:
+    """Each unbroken run of days at or below zero, with the current stays that met it.
+
+    Those are the stays that checked in by the spell's last day, less those that checked out by its first.
+    """
+    moves = movements(proper_stays(bookings)).select(*HOTEL_DAY, "direction")
+    cold = readings(log).where(f"NOT {is_warm()}")
+    days = moves.unionByName(cold, allowMissingColumns=True).groupBy(*HOTEL_DAY).agg(
+        *exprs("count_if(direction > 0) AS came", "count_if(direction < 0) AS left", "min(avg_tmpr_c) AS avg_tmpr_c")
+    )
+    totals = days.selectExpr("*", f"sum(came) {_BY_DAY} AS came_so_far", f"sum(left) {_BY_DAY} AS left_so_far")
+    frosts = totals.where("avg_tmpr_c IS NOT NULL").selectExpr("*", f"unix_date(day) - row_number() {_BY_DAY} AS spell")
+    spells = frosts.groupBy("hotel_id", "spell").agg(
+        *exprs(
+            "min(day) AS spell_start",
+            "max(day) AS spell_end",
+            "int(count(*)) AS spell_days",
+            "min(avg_tmpr_c) AS min_tmpr_c",
+            "max(came_so_far) - min(left_so_far) AS stay_cnt",
+        )
+    )
+    return spells.drop("spell")
+
+
+def spikes(log: DataFrame, reach_days: int = 3, least_neighbours: int = 3, tolerance_c: float = 12) -> DataFrame:
+    """Readings that lie far from the lower median of the days around them, such as Fahrenheit sent as Celsius."""
+    window = "PARTITION BY hotel_id ORDER BY unix_date(day) RANGE BETWEEN"
+    earlier = f"collect_list(avg_tmpr_c) OVER ({window} {reach_days} PRECEDING AND 1 PRECEDING)"
+    later = f"collect_list(avg_tmpr_c) OVER ({window} 1 FOLLOWING AND {reach_days} FOLLOWING)"
+    surrounded = readings(log).selectExpr("*", f"sort_array(concat({earlier}, {later})) AS neighbours")
+    compared = surrounded.selectExpr(
+        "hotel_id",
+        "day AS wthr_date",
+        "avg_tmpr_c",
+        "get(neighbours, int((size(neighbours) - 1) DIV 2)) AS typical_c",
+        "size(neighbours) AS neighbour_cnt",
+    )
+    return compared.where(f"neighbour_cnt >= {least_neighbours} AND abs(avg_tmpr_c - typical_c) > {tolerance_c}")
+
+
+def hotel_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures and check-ins per hotel and month."""
+    return monthly_weather(*read_tables(spark, data_dir, "bookings", "weather_log"))
+
+
+def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in each hotel's weather and the bookings that each costs the profile."""
+    return coverage_gaps(*read_tables(spark, data_dir, "bookings", "weather_log"))
+
+
+def cold_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel's runs of freezing days and the stays that met them."""
+    return freezing_spells(*read_tables(spark, data_dir, "bookings", "weather_log"))
+
+
+def weather_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than 12 degrees from the median of the three days on either side."""
+    return spikes(read_table(spark, data_dir, "weather_log"))

@@ -1,0 +1,132 @@
+"""Profiles that stay right when what was counted changes: a booking is amended, or its day's weather is corrected.
+
+A streaming aggregation can't take a row back. Both jobs therefore keep a *ledger* of what is counted, per booking or
+per hotel day. A micro-batch updates the ledger rows that it touches, and the profile moves by the difference between
+what those rows count for now and what they counted for before.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from staymix.functions import exprs
+from staymix.functions.stays import any_count, total
+from staymix.operators.bookings import checking_in, classify, prepare
+from staymix.operators.latest import latest_per_key
+from staymix.operators.profiles import (
+    PARTY_COUNTS,
+    add_up,
+    count_by_party,
+    daily_counts,
+    on_warm_days,
+    split_parties,
+    to_profile,
+)
+from staymix.operators.tallies import TALLY_FIELDS
+from staymix.operators.weather import VERDICT_DDL, checkin_records, with_verdict
+from staymix.schemas import CHECKIN_KEY, GROUP, PROFILE, STAY_FIELDS, UPDATE_YEAR
+from staymix.sources.bookings import stream_bookings
+from staymix.sources.keyed_table import KeyedTable
+from staymix.sources.logs import stream_log
+from staymix.sources.replay import replay_bookings, replay_log
+from staymix.sources.scratch import cached, scratch_folder
+from staymix.sources.tables import table_path
+from staymix.streaming.run import Run, replay_run
+
+_STAY = [*CHECKIN_KEY, "withChildren", "stay_type"]
+_BOOKING_LEDGER = "id BIGINT, delivery_no BIGINT, hotel_id BIGINT, srch_ci STRING, withChildren BOOLEAN, stay_type STRING"
+_DAY_LEDGER = f"hotel_id BIGINT, srch_ci STRING, {', '.join(f'{n} BIGINT' for n in PARTY_COUNTS)}, {VERDICT_DDL}"
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def start_amended_profile(
+    spark: SparkSession, bookings: str, weather: str, table: str, run: Run, year: int = UPDATE_YEAR
+) -> StreamingQuery:
+    """Maintain a year's profile in which each booking counts once, as in its highest delivery, in any arrival order."""
+    run.claim(spark, [table], [bookings, weather])
+    warm = run.warm_days(spark, weather, [year])
+    versions = classify(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files))
+    return _keep_profile(
+        versions.selectExpr("id", "delivery_no", *_STAY),
+        KeyedTable(spark, f"{run.checkpoint}/ledger", _BOOKING_LEDGER, ["id"]),
+        combine=lambda rows: latest_per_key(rows, ["id"], ["delivery_no"]),
+        signed_counts=lambda rows: on_warm_days(daily_counts(checking_in(rows, [year]), "sign"), warm),
+        table=table,
+        run=run,
+    )
+
+
+def start_live_weather_profile(
+    spark: SparkSession, bookings: str, weather: str, table: str, run: Run, year: int = UPDATE_YEAR
+) -> StreamingQuery:
+    """Maintain a year's profile while bookings and weather both stream, interleaved in any way.
+
+    A late reading admits the bookings that were waiting for it, and a cold correction withdraws them. They wait as
+    ten counts per hotel day, not as rows.
+    """
+    run.claim(spark, [table], [bookings, weather])
+    stays = prepare(stream_bookings(spark, bookings, STAY_FIELDS, run.max_files), [year]).where("hotel_id IS NOT NULL")
+    records = with_verdict(checkin_records(stream_log(spark, weather, run.max_files), [year]))
+    return _keep_profile(
+        stays.selectExpr(*_STAY).unionByName(records.selectExpr(*CHECKIN_KEY, "verdict"), allowMissingColumns=True),
+        KeyedTable(spark, f"{run.checkpoint}/ledger", _DAY_LEDGER, CHECKIN_KEY),
+        combine=_combine_days,
+        signed_counts=_signed_day_counts,
+        table=table,
+        run=run,
+    )
+
+
+def read_corrected_profile(spark: SparkSession, table: str) -> DataFrame:
+    """The current profile of either job."""
+    return KeyedTable(spark, table, PROFILE, GROUP).read()
+
+
+def stream_profile_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2017 profile of the current version of every booking."""
+    work = scratch_folder(spark, "amendments")
+    weather, table = table_path(data_dir, "weather_log"), f"{work}/profile"
+    for bookings in replay_bookings(spark, data_dir, work, TALLY_FIELDS):
+        start_amended_profile(spark, bookings, weather, table, replay_run(work)).awaitTermination()
+    return read_corrected_profile(spark, table)
+
+
+def stream_profile_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2017 profile once both the bookings and the weather are streamed."""
+    work = scratch_folder(spark, "live-weather")
+    for bookings, weather in zip(replay_bookings(spark, data_dir, work, STAY_FIELDS), replay_log(spark, data_dir, work)):
+        start_live_weather_profile(spark, bookings, weather, f"{work}/profile", replay_run(work)).awaitTermination()
+    return read_corrected_profile(spark, f"{work}/profile")
+
+
+def _keep_profile(
+    stream: DataFrame, ledger: KeyedTable, combine: Transform, signed_counts: Transform, table: str, run: Run
+) -> StreamingQuery:
+    """Run a stream into a ledger, and move the profile along with it.
+
+    ``combine`` reduces streamed and stored rows to one per ledger key. ``signed_counts`` gives what ledger rows count
+    for, multiplied by their ``sign``.
+    """
+    profile = KeyedTable(ledger.spark, table, PROFILE, GROUP)
+
+    def apply(arrivals: DataFrame, batch_id: int) -> None:
+        now = ledger.merge(arrivals, combine, batch_id)
+        formerly = ledger.lookup(now, before=batch_id)
+        signed = now.selectExpr("*", "1 AS sign").union(formerly.selectExpr("*", "-1 AS sign"))
+        moved = add_up(signed_counts(signed), *GROUP).where(any_count())
+        with cached(moved):
+            profile.merge(moved, to_profile, batch_id, delete_if=f"{total()} = 0")
+
+    return run.start(stream.writeStream.foreachBatch(apply))
+
+
+def _combine_days(rows: DataFrame) -> DataFrame:
+    """Reduce single stays, weather records and stored days to one row per day."""
+    counts = (f"coalesce(sum({name}), 0) + {new}" for name, new in zip(PARTY_COUNTS, count_by_party()))
+    return rows.groupBy(*CHECKIN_KEY).agg(*exprs(*counts, "max(verdict) AS verdict"))
+
+
+def _signed_day_counts(days: DataFrame) -> DataFrame:
+    return split_parties(days.where("verdict.warm").selectExpr(*CHECKIN_KEY, *(f"{n} * sign AS {n}" for n in PARTY_COUNTS)))
