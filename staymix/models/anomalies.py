@@ -1,25 +1,25 @@
 """Score the bookings that pass the fixed rule for erroneous stays, yet are unlike their hotel's usual bookings.
 
-For each hotel, length of stay, party size and lead time each get a histogram with bins that double in width, shrunk
-towards the histogram of all hotels. A value's score is minus the decimal logarithm of the chance of a bin that rare
-or rarer: 0 for the most usual bin, and 3 for one in a thousand. A booking's score is the sum of its three.
+For each hotel, length of stay, party size and lead time each get a histogram with bins that double in width. It is
+shrunk towards a prior fitted to all hotels, the more so the more alike hotels are in that trait. A value's score is
+minus the decimal logarithm of the chance of a bin that rare or rarer: 0 for the most usual bin, and 3 for one in a
+thousand. A booking's score is the sum of its three.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymix.functions import doubles, exprs
 from staymix.functions.dates import lead_days
+from staymix.models.smoothing import fit_prior
 from staymix.operators.bookings import proper_stays
 from staymix.operators.skew import lookup_join
 from staymix.sources.scratch import materialize
 from staymix.sources.tables import read_table
 
-# The scored columns, by the name of the reason that each gives.
+# The scored columns, by the name of their trait.
 _TRAITS = {"length": "nights", "party": "party_size", "lead_time": "lead_days"}
 # Bin 0 holds impossible values, bin 1 zero, and bin n the values from 2^(n-2). The last is open-ended.
 _BINS = 12
-# All hotels together weigh as much in a hotel's histogram as this many of its own bookings.
-_PRIOR_BOOKINGS = 20
 
 _PARTY_SIZE = """IF(
     srch_adults_cnt < 1 OR srch_children_cnt < 0, -1, bigint(srch_adults_cnt) + coalesce(srch_children_cnt, 0))"""
@@ -33,15 +33,15 @@ def anomaly_scores(bookings: DataFrame, alarm_score: float = 3) -> DataFrame:
     stays = proper_stays(bookings, "srch_adults_cnt", "srch_children_cnt", "date_time").selectExpr(
         "id", "hotel_id", "durationOfStay AS nights", f"{_PARTY_SIZE} AS party_size", f"{lead_days()} AS lead_days"
     )
-    slots = (f"{index * _BINS} + {_bin(column)}" for index, column in enumerate(_TRAITS.values()))
-    binned = materialize(stays.selectExpr("*", f"array({', '.join(slots)}) AS slots"), "binned-stays")
-    scores = [f"{reason}_score" for reason in _TRAITS]
+    bins = (f"{_bin(column)} AS {trait}_bin" for trait, column in _TRAITS.items())
+    binned = materialize(stays.selectExpr("*", *bins), "binned-stays")
     scored = lookup_join(binned, _rarities(binned), ["hotel_id"]).selectExpr(
-        *stays.columns, *(f"coalesce(rarities[slots[{index}]], 0D) AS {score}" for index, score in enumerate(scores))
+        *stays.columns, *(f"coalesce({trait}_rarity[{trait}_bin], 0D) AS {trait}_score" for trait in _TRAITS)
     )
-    reasons = " ".join(f"WHEN {score} THEN '{reason}'" for reason, score in zip(_TRAITS, scores))
-    main_reason = f"IF(anomaly_score >= {alarm_score}, CASE greatest({', '.join(scores)}) {reasons} END, NULL)"
-    return scored.selectExpr("*", f"{' + '.join(scores)} AS anomaly_score").selectExpr("*", f"{main_reason} AS main_reason")
+    scores = [f"{trait}_score" for trait in _TRAITS]
+    cases = " ".join(f"WHEN {trait}_score THEN '{trait}'" for trait in _TRAITS)
+    reason = f"IF(anomaly_score >= {alarm_score}, CASE greatest({', '.join(scores)}) {cases} END, NULL)"
+    return scored.selectExpr("*", f"{' + '.join(scores)} AS anomaly_score").selectExpr("*", f"{reason} AS main_reason")
 
 
 def booking_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,21 +50,20 @@ def booking_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bin(value: str) -> str:
-    return f"CASE WHEN {value} < 0 THEN 0 WHEN {value} = 0 THEN 1 WHEN {value} > 0 THEN least(length(bin({value})) + 1, {_BINS - 1}) END"
+    cases = " ".join(f"WHEN {value} >= {2 ** (index - 2)} THEN {index}" for index in range(_BINS - 1, 1, -1))
+    return f"CASE {cases} WHEN {value} = 0 THEN 1 WHEN {value} < 0 THEN 0 END"
 
 
 def _rarities(binned: DataFrame) -> DataFrame:
-    """Each hotel's score for every slot, which is a bin of a trait."""
-    filled = binned.selectExpr("hotel_id", "explode(slots) AS slot").dropna()
-    everywhere = dict(filled.groupBy("slot").count().collect())
-    hotels = filled.groupBy("hotel_id", "slot").count().groupBy("hotel_id")
-    counts = hotels.agg(*exprs("map_from_entries(collect_list(struct(slot, count))) AS counts"))
+    """For each hotel and trait, the array of its bins' scores."""
+    counts = (f"count_if({trait}_bin = {index}) AS {trait}_{index}" for trait in _TRAITS for index in range(_BINS))
+    hotels = materialize(binned.groupBy("hotel_id").agg(*exprs(*counts)), "hotel-histograms")
     histograms, rarities = [], []
-    for index, reason in enumerate(_TRAITS):
-        overall = [everywhere.get(index * _BINS + position, 0) for position in range(_BINS)]
-        prior = doubles(_PRIOR_BOOKINGS * count / max(sum(overall), 1) for count in overall)
-        histograms.append(f"transform({prior}, (weight, bin) -> weight + coalesce(counts[{index * _BINS} + bin], 0)) AS {reason}")
-        whole = f"aggregate({reason}, 0D, (so_far, other) -> so_far + other)"
-        as_rare = f"aggregate({reason}, 0D, (so_far, other) -> so_far + IF(other <= weight, other, 0))"
-        rarities.append(f"transform({reason}, weight -> log10(try_divide({whole}, {as_rare})))")
-    return counts.selectExpr("hotel_id", *histograms).selectExpr("hotel_id", f"concat({', '.join(rarities)}) AS rarities")
+    for trait in _TRAITS:
+        bars = [f"{trait}_{index}" for index in range(_BINS)]
+        prior = doubles(fit_prior(hotels, bars))
+        histograms.append(f"zip_with(array({', '.join(bars)}), {prior}, (seen, weight) -> seen + weight) AS {trait}")
+        whole = f"aggregate({trait}, 0D, (so_far, other) -> so_far + other)"
+        as_rare = f"aggregate({trait}, 0D, (so_far, other) -> so_far + IF(other <= bar, other, 0))"
+        rarities.append(f"transform({trait}, bar -> log10(try_divide({whole}, {as_rare}))) AS {trait}_rarity")
+    return hotels.selectExpr("hotel_id", *histograms).selectExpr("hotel_id", *rarities)

@@ -21,4 +21,5 @@ def hotel_mixes(
 
 def mix_distance(one: str, other: str) -> str:
     """The Euclidean distance between two mixes."""
-    return f"sqrt({' + '.join(f'pow({one}[{axis}] - {other}[{axis}], 2)' for axis in range(len(TIE_ORDER)))})"
+    squares = (f"pow({one}[{axis}] - {other}[{axis}], 2)" for axis in range(len(TIE_ORDER)))
+    return f"sqrt({' + '.join(squares)})"

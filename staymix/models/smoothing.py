@@ -1,5 +1,7 @@
 """Steady the stay shares of groups with few bookings, by shrinking them towards a prior fitted to all groups."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,19 +12,19 @@ from staymix.sources.scratch import materialize
 from staymix.sources.tables import read_tables
 
 
-def fit_prior(counts: DataFrame, iterations: int = 25) -> list[float]:
-    """The weights of a Dirichlet prior over the five counts, by Minka's leave-one-out fixed point.
+def fit_prior(groups: DataFrame, counts: Sequence[str] = COUNTS, iterations: int = 25) -> list[float]:
+    """The weights of a Dirichlet prior over each group's ``counts``, by Minka's leave-one-out fixed point.
 
-    The update needs only how many groups have each count. N bookings allow fewer than sqrt(2N) different counts per
-    type, so one aggregation reduces any number of groups to a table that is small enough to iterate on.
+    The update needs only how many groups have each count. N bookings allow fewer than sqrt(2N) different values per
+    count, so one aggregation reduces any number of groups to a table that is small enough to iterate on.
     """
-    values = counts.selectExpr(f"posexplode(array({', '.join(COUNTS)}, {total()})) AS (slot, n)").where("n > 0")
-    histogram = values.groupBy("slot", "n").count().toArrow().sort_by("n")
-    slot, n, groups = (column.to_numpy() for column in histogram.columns)
-    weights = np.ones(len(COUNTS))
+    values = groups.selectExpr(f"posexplode(array({', '.join(counts)}, {' + '.join(counts)})) AS (slot, n)")
+    histogram = values.where("n > 0").groupBy("slot", "n").count().toArrow().sort_by("n")
+    slot, n, frequency = (column.to_numpy() for column in histogram.columns)
+    weights = np.ones(len(counts))
     for _ in range(iterations if len(histogram) else 0):
         prior = np.append(weights, weights.sum())
-        sums = np.bincount(slot, groups * n / (n - 1 + prior[slot]))
+        sums = np.bincount(slot, frequency * n / (n - 1 + prior[slot]))
         weights *= sums[:-1] / sums[-1]
     return weights.tolist()
 

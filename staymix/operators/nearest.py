@@ -1,9 +1,9 @@
 """An exact nearest-neighbour join that stays cheap where points crowd together.
 
 A plain grid join pairs every query with every point in the cells around it, which is quadratic in a dense city. Here
-a cell with more than a few dozen points is halved along each axis, again and again. Queries follow those cells down
-and drop each one that lies farther away than ``k`` points already known to exist. Only the points of the few small
-cells that remain are paired with a query, and no true neighbour is ever left out.
+a cell with more than a few dozen points is cut in four along each axis, again and again. Queries follow those cells
+down and drop each one that lies farther away than ``k`` points already known to exist. Only the points of the few
+small cells that remain are paired with a query, and no true neighbour is ever left out.
 """
 
 from collections.abc import Sequence
@@ -16,10 +16,12 @@ from staymix.functions import exprs, named
 from staymix.operators.skew import find_hot_keys, lookup_join
 from staymix.sources.scratch import materialize
 
-_LEVELS_PER_PASS = 6
+# Each level adds this many bits to a cell's index along each axis.
+_BITS_PER_LEVEL = 2
+_LEVELS_PER_PASS = 3
 # Cells are then as small as doubles can tell apart.
-_DEEPEST_LEVEL = 48
-# Keeps a cell whose distance differs from the bound by floating-point error only, as a share of the reach.
+_DEEPEST_LEVEL = 24
+# Keeps whatever lies beyond the bound by floating-point error only, as a share of the reach.
 _SLACK = 1e-9
 
 
@@ -37,85 +39,106 @@ class NearestSearch:
     reach: float
     k: int = 1
     within: Sequence[str] = ()
-    cell_capacity: int = 48
+    cell_capacity: int = 64
 
     def candidates(self, queries: DataFrame, points: DataFrame) -> DataFrame:
         """Pairs of a query and a point, among them every point as near as the query's ``k``-th nearest.
 
         Both inputs are read more than once.
         """
-        cell_key = [*self.within, "cell"]
+        pair_columns = [*queries.columns, *(name for name in points.columns if name not in self.within)]
+        points = self._unpack(points, "position")
         cells, depth = self._cells(points)
-        frontier = self._probe_top_cells(queries)
+        frontier = self._probe_top_cells(self._unpack(queries, "origin"))
         # No cell draws more queries than the top cell that it lies in.
-        skewed = find_hot_keys(frontier, cell_key) is not None
+        skewed = find_hot_keys(frontier, self._cell_key) is not None
 
         def join(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
             if skewed:
-                return lookup_join(materialize(rows, "frontier"), lookup, cell_key, how)
-            return rows.join(lookup, cell_key, how)
+                return lookup_join(materialize(rows, "frontier"), lookup, self._cell_key, how)
+            return rows.join(lookup, self._cell_key, how)
 
         if depth > 0:
-            frontier = self._prune(join(frontier, cells.where("level = 0").select(*cell_key, "box"), "inner"))
+            frontier = self._prune(join(frontier, cells.where("level = 0").drop("level", "parent"), "inner"))
         for level in range(1, depth + 1):
-            halves = cells.where(f"level = {level}").selectExpr(*self.within, "parent AS cell", "struct(cell, box) AS half")
-            descended = join(frontier, halves, "left").withColumns(
-                named(cell="coalesce(half.cell, cell)", box="coalesce(half.box, box)")
-            )
-            frontier = self._prune(descended.drop("half"))
-        return join(frontier.drop("box"), self._place(points, 0, depth).drop("level"), "inner").drop("cell")
+            parts = cells.where(f"level = {level}")
+            children = parts.selectExpr(*self.within, "parent AS cell", "struct(cell, box) AS child")
+            step_down = named(cell="coalesce(child.cell, cell)", box="coalesce(child.box, box)")
+            frontier = self._prune(join(frontier, children, "left").withColumns(step_down).drop("child"))
+        pairs = join(frontier.drop("box"), self._place(points, 0, depth).drop("level"), "inner")
+        near = pairs.where(self._within_bound("position{axis} - origin{axis}"))
+        return near.selectExpr(*(name for name in pair_columns if name not in ("origin", "position")))
+
+    @property
+    def _cell_key(self) -> list[str]:
+        return [*self.within, "cell"]
+
+    def _each_axis(self, template: str) -> list[str]:
+        return [template.format(axis=axis) for axis in range(self.dimensions)]
 
     def _per_axis(self, template: str, separator: str = ", ") -> str:
-        return separator.join(template.format(axis=axis, after=axis + 1) for axis in range(self.dimensions))
+        return separator.join(self._each_axis(template))
+
+    def _unpack(self, rows: DataFrame, array: str) -> DataFrame:
+        """One column per coordinate. The bounds checks of arrays would make the generated code too large to compile."""
+        return rows.selectExpr(f"* EXCEPT ({array})", *self._each_axis(f"{array}[{{axis}}] AS {array}{{axis}}"))
+
+    def _length(self, offset: str) -> str:
+        return f"sqrt({self._per_axis(f'pow({offset}, 2)', ' + ')})"
+
+    def _within_bound(self, offset: str) -> str:
+        return f"{self._length(offset)} <= bound + {self.reach * _SLACK!r}D"
 
     def _probe_top_cells(self, queries: DataFrame) -> DataFrame:
         """Top cells are twice the reach wide, so a query's ball meets two of them along each axis."""
         side, margin = f"{2 * self.reach!r}D", f"{self.reach * (1 + _SLACK)!r}D"
         probes = queries
         for axis in range(self.dimensions):
-            span = f"floor((origin[{axis}] - {margin}) / {side}), floor((origin[{axis}] + {margin}) / {side})"
+            span = f"floor((origin{axis} - {margin}) / {side}), floor((origin{axis} + {margin}) / {side})"
             probes = probes.selectExpr("*", f"explode(sequence({span})) AS _index{axis}")
-        return probes.selectExpr(*queries.columns, f"array(0L, {self._per_axis('_index{axis}')}) AS cell")
+        cell = f"array({self._per_axis('_index{axis}')}, 0L) AS cell"
+        return probes.selectExpr(*queries.columns, cell, f"{self.reach!r}D AS bound")
 
     def _place(self, points: DataFrame, first: int, last: int) -> DataFrame:
-        """One row per point and level, with its ``cell`` there: the level, then an index along each axis."""
-        indexes = self._per_axis(f"floor(position[{{axis}}] / {2 * self.reach!r}D * pow(2, level))")
-        levelled = points.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS level")
-        return levelled.selectExpr("*", f"array(level, {indexes}) AS cell")
+        """One row per point and level, with its ``cell`` there: an index along each axis, and then the level."""
+        scale = f"shiftleft(1L, level * {_BITS_PER_LEVEL})"
+        indexes = self._per_axis(f"floor(position{{axis}} / {2 * self.reach!r}D * {scale})")
+        levelled = points.selectExpr("*", f"explode(sequence({first}, {last})) AS level")
+        return levelled.selectExpr("*", f"array({indexes}, level) AS cell")
 
     def _cells(self, points: DataFrame) -> tuple[DataFrame, int]:
-        """The top cells and the halves of all crowded cells, and the deepest level among them."""
-        points = points.select(*self.within, "position")
+        """The top cells and the parts of all crowded cells, and the deepest level among them."""
+        points = points.select(*self.within, *self._each_axis("position{axis}"))
         passes, first, last = [], 0, 0
         while True:
-            passes.append(materialize(self._describe(points, first, last), "cells"))
+            cells = materialize(self._describe(points, first, last), "cells")
+            passes.append(cells)
             crowded = f"level = {last} AND box.size > {self.cell_capacity}"
-            depth, unfinished = passes[-1].selectExpr("max(level)", f"bool_or({crowded})").first()
+            depth, unfinished = cells.selectExpr("max(level)", f"bool_or({crowded})").first()
             if not unfinished or last >= _DEEPEST_LEVEL:
-                return reduce(DataFrame.union, passes), depth or 0
-            inside = self._place(points, last, last).join(passes[-1].where(crowded), [*self.within, "cell"], "left_semi")
+                return reduce(lambda one, other: one.union(other), passes), depth or 0
+            inside = self._place(points, last, last).join(cells.where(crowded), self._cell_key, "left_semi")
             points = materialize(inside.select(*points.columns), "crowded-points")
             first, last = last + 1, last + _LEVELS_PER_PASS
 
     def _describe(self, points: DataFrame, first: int, last: int) -> DataFrame:
         """Each cell's ``parent``, and its ``box``: the number of its points and their bounds."""
-        low, high = self._per_axis("min(position[{axis}])"), self._per_axis("max(position[{axis}])")
-        box = f"struct(count(*) AS size, array({low}) AS low, array({high}) AS high) AS box"
-        boxes = self._place(points, first, last).groupBy(*self.within, "level", "cell").agg(*exprs(box))
-        cells = boxes.selectExpr("*", f"array(level - 1, {self._per_axis('shiftright(cell[{after}], 1)')}) AS parent")
+        bounds = self._per_axis("min(position{axis}) AS low{axis}, max(position{axis}) AS high{axis}")
+        box = f"struct(count(*) AS size, {bounds}) AS box"
+        boxes = self._place(points, first, last).groupBy(*self._cell_key, "level").agg(*exprs(box))
+        coarser = self._per_axis(f"shiftright(cell[{{axis}}], {_BITS_PER_LEVEL})")
+        cells = boxes.selectExpr("*", f"array({coarser}, level - 1) AS parent")
         if first == last:
             return cells
         in_parent = f"sum(box.size) OVER (PARTITION BY {', '.join([*self.within, 'parent'])}) AS in_parent"
         return cells.selectExpr("*", in_parent).where(f"in_parent > {self.cell_capacity}").drop("in_parent")
 
     def _prune(self, frontier: DataFrame) -> DataFrame:
-        """Drop the cells whose nearest edge lies beyond the reach, or beyond the far corners of ``k`` points' cells."""
-        below, above = "box.low[{axis}] - origin[{axis}]", "origin[{axis}] - box.high[{axis}]"
-        near = self._per_axis(f"pow(greatest({below}, {above}, 0), 2)", " + ")
-        far = self._per_axis(f"pow(least({below}, {above}), 2)", " + ")
-        measured = frontier.selectExpr("*", f"sqrt({near}) - {self.reach * _SLACK!r}D AS near", f"sqrt({far}) AS far")
-        by_query = f"PARTITION BY {', '.join(self.query_key)}"
-        reachable = measured.where(f"near <= {self.reach!r}D")
-        counted = reachable.selectExpr("*", f"sum(box.size) OVER ({by_query} ORDER BY far) AS certain")
-        bounded = counted.selectExpr("*", f"min(IF(certain >= {self.k}, far, NULL)) OVER ({by_query}) AS bound")
-        return bounded.where("bound IS NULL OR near <= bound").selectExpr(*frontier.columns)
+        """Lower each query's ``bound`` to the far corners of cells with ``k`` points, and drop the cells beyond it."""
+        below, above = "box.low{axis} - origin{axis}", "origin{axis} - box.high{axis}"
+        is_near = self._within_bound(f"greatest({below}, {above}, 0)")
+        by_query = f"PARTITION BY {', '.join(self.query_key)} ORDER BY far"
+        measured = frontier.where(is_near).selectExpr("*", f"{self._length(f'least({below}, {above})')} AS far")
+        counted = measured.selectExpr("*", f"IF(sum(box.size) OVER ({by_query}) >= {self.k}, far, NULL) AS enough")
+        bound = f"least(bound, min(enough) OVER (PARTITION BY {', '.join(self.query_key)})) AS bound"
+        return counted.selectExpr("* EXCEPT (far, enough, bound)", bound).where(is_near)

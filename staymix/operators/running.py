@@ -36,6 +36,12 @@ class Measure:
             window += f" ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"{self.function}({self.value}) OVER ({window})"
 
+    def combine(self, over_rows: str, over_blocks: str) -> str:
+        """The measure from its two halves. Over a whole group, the blocks already include the row's own."""
+        if not self.direction:
+            return f"coalesce({over_blocks}, {over_rows})"
+        return _COMBINE[self.function].format(over_rows, over_blocks)
+
 
 def before(function: str, value: str) -> Measure:
     """A measure over the rows before a row."""
@@ -69,12 +75,12 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **m
     if BLOCK not in rows.columns:
         return rows.withColumns(named(**{name: measure.over(keys, order) for name, measure in measures.items()}))
     block = [*keys, BLOCK]
-    within, summaries, outside, combined = {}, [], [], {}
+    over_rows, per_block, over_blocks, combined = {}, [], [], {}
     for name, measure in measures.items():
-        within[name] = measure.over(block, order)
-        summaries.append(f"{measure.function}({measure.value}) AS {name}")
-        outside.append(f"{replace(measure, value=name).over(keys, [BLOCK])} AS _outside_{name}")
-        combined[name] = _COMBINE[measure.function].format(name, f"_outside_{name}")
-    other_blocks = rows.where(f"{BLOCK} IS NOT NULL").groupBy(*block).agg(*exprs(*summaries)).selectExpr(*block, *outside)
-    joined = rows.withColumns(named(**within)).join(other_blocks, block, "left")
-    return joined.withColumns(named(**combined)).drop(*(f"_outside_{name}" for name in measures))
+        over_rows[name] = measure.over(block, order)
+        per_block.append(f"{measure.function}({measure.value}) AS {name}")
+        over_blocks.append(f"{replace(measure, value=name).over(keys, [BLOCK])} AS _blocks_{name}")
+        combined[name] = measure.combine(name, f"_blocks_{name}")
+    summaries = rows.where(f"{BLOCK} IS NOT NULL").groupBy(*block).agg(*exprs(*per_block))
+    joined = rows.withColumns(named(**over_rows)).join(summaries.selectExpr(*block, *over_blocks), block, "left")
+    return joined.withColumns(named(**combined)).drop(*(f"_blocks_{name}" for name in measures))

@@ -13,43 +13,55 @@ from staymix.sources.parquet import write_table
 from staymix.sources.scratch import cached, scratch_folder
 from staymix.sources.tables import table_path
 
-
-def _json_type(field: str) -> str:
-    return f"coalesce(schema_of_variant(payload.{field}), 'VOID')"
-
-
+# A key and its payload exactly as the feed writes them, with a temperature of less than 60 degrees either way. Such a
+# payload is valid as it stands, which spares nearly all records the far slower check of their JSON types.
+_REGULAR_RECORD = (
+    r'^([-\d]+)/([-\d]+) \{"Id":\1,"wthr_date":"\2","avg_tmpr_c":-?[1-5]?\d(\.\d{1,20})?,'
+    r'"year":"\d+","month":"\d+","day":"\d+"\}\z'
+)
 _GOOD_KEY = (
     rf"text RLIKE r'^{HOTEL_ID}/{ISO_DATE}\z' AND {key_hotel('text')} IS NOT NULL "
     f"AND try_cast({key_day_text('text')} AS DATE) IS NOT NULL"
 )
-# An integer beyond 64 bits is parsed as a decimal of 19 or more digits.
-_INTEGER_ID = rf"{_json_type('Id')} RLIKE r'^(BIGINT|DECIMAL\((19|[23]\d),0\))'"
-_TEXT_FIELDS = " AND ".join(f"{_json_type(name)} = 'STRING'" for name, kind in PAYLOAD_FIELDS.items() if kind == "STRING")
-_GOOD_TEMPERATURE = (
-    f"{_json_type('avg_tmpr_c')} RLIKE '^(VOID|BIGINT|DECIMAL|DOUBLE)' "
-    f"AND coalesce({is_credible('try_cast(payload.avg_tmpr_c AS DOUBLE)')}, true)"
-)
 
-# What a record must meet, in the order of checking, under the name of the fault of not meeting it.
-_REQUIREMENTS = {
-    "bad_key": f"coalesce({_GOOD_KEY}, false)",
-    "malformed": "value IS NULL OR payload IS NOT NULL",
-    "missing_field": f"value IS NULL OR ({_INTEGER_ID} AND {_TEXT_FIELDS})",
-    "key_mismatch": "value IS NULL OR text = concat(string(payload.Id), '/', string(payload.wthr_date))",
-    "bad_temperature": f"value IS NULL OR ({_GOOD_TEMPERATURE})",
+
+def _has_type(field: str, pattern: str) -> str:
+    return f"coalesce(schema_of_variant(payload.{field}), 'VOID') RLIKE r'^({pattern})'"
+
+
+# What a payload must meet, in the order of checking, under the name of the fault of not meeting it. An integer
+# beyond 64 bits is parsed as a decimal of 19 or more digits.
+_PAYLOAD_REQUIREMENTS = {
+    "malformed": ["payload IS NOT NULL"],
+    "missing_field": [
+        _has_type("Id", r"BIGINT|DECIMAL\((19|[23]\d),0\)"),
+        *(_has_type(name, "STRING") for name, kind in PAYLOAD_FIELDS.items() if kind == "STRING"),
+    ],
+    "key_mismatch": ["text = concat(string(payload.Id), '/', string(payload.wthr_date))"],
+    "bad_temperature": [
+        _has_type("avg_tmpr_c", "VOID|BIGINT|DECIMAL|DOUBLE"),
+        f"coalesce({is_credible('try_cast(payload.avg_tmpr_c AS DOUBLE)')}, true)",
+    ],
 }
+FAULTS = ["bad_key", *_PAYLOAD_REQUIREMENTS]
 
 
 def with_fault(log: DataFrame) -> DataFrame:
     """Add each record's first ``fault``, null for a valid reading or deletion.
 
-    Fields are parsed as variants, which keep their JSON type.
+    Payload fields are parsed as variants, which keep their JSON type.
     """
+    sorted_out = log.selectExpr(
+        "*",
+        "string(key) AS text",
+        f"value IS NOT NULL AND concat(string(key), ' ', string(value)) NOT RLIKE r'{_REGULAR_RECORD}' AS suspect",
+    )
     variants = ", ".join(f"{name} VARIANT" for name in PAYLOAD_FIELDS)
-    parsed = log.selectExpr("*", "string(key) AS text", f"{bracketed_json('string(value)', variants)} AS parsed")
-    cases = " ".join(f"WHEN NOT ({requirement}) THEN '{fault}'" for fault, requirement in _REQUIREMENTS.items())
+    parsed = sorted_out.selectExpr("*", f"{bracketed_json('IF(suspect, string(value), NULL)', variants)} AS parsed")
+    cases = " ".join(f"WHEN NOT ({' AND '.join(tests)}) THEN '{name}'" for name, tests in _PAYLOAD_REQUIREMENTS.items())
+    fault = f"CASE WHEN NOT coalesce({_GOOD_KEY}, false) THEN 'bad_key' WHEN NOT suspect THEN NULL {cases} END"
     unwrapped = parsed.selectExpr("*", f"{sole_object('parsed')} AS payload")
-    return unwrapped.selectExpr(*log.columns, evaluated_once(fault=f"CASE {cases} END"))
+    return unwrapped.selectExpr(*log.columns, evaluated_once(fault=fault))
 
 
 def validate_log(spark: SparkSession, weather: str, valid: str, quarantine: str) -> Outcome:
@@ -60,7 +72,7 @@ def validate_log(spark: SparkSession, weather: str, valid: str, quarantine: str)
         faulty = write_table(judged.where("fault IS NOT NULL"), quarantine)
         write_table(judged.where("fault IS NULL").drop("fault"), valid)
     found = dict(faulty.groupBy("fault").count().collect())
-    return reported(faulty, **{fault: found.get(fault, 0) for fault in _REQUIREMENTS})
+    return reported(faulty, **{fault: found.get(fault, 0) for fault in FAULTS})
 
 
 def weather_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:

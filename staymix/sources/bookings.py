@@ -25,8 +25,3 @@ def stream_bookings(
     """Stream a folder's existing files, oldest first, and then new ones, at most ``max_files`` per micro-batch."""
     reader = spark.readStream.format(_format_of(path)).schema(ddl(BOOKING_FIELDS, fields))
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(path)
-
-
-def append_bookings(bookings: DataFrame, path: str) -> None:
-    """Add rows to a booking folder as new files."""
-    bookings.write.format(_format_of(path)).mode("append").save(path)

@@ -6,39 +6,39 @@ streaming job can be drained, stopped and resumed between one wave and the next.
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymix.sources import files
-from staymix.sources.bookings import append_bookings
+from staymix.sources.bookings import AVRO
 from staymix.sources.tables import read_table
 
 # The session setting for the number of waves, and its default: a backlog, and what arrives after a restart.
 REPLAY_WAVES = "spark.staymix.replayWaves"
 _DEFAULT_WAVES = 2
 
+# A wave lands as at least one file per core, unless that would make files smaller than this.
+_LEAST_FILE_ROWS = 30_000
+
 
 def restore_bookings(spark: SparkSession, data_dir: str, work: str, fields: Sequence[str]) -> str:
     """Write the given fields of a data folder's bookings to an Avro folder under ``work``, and return that folder."""
-    folder = f"{work}/bookings"
-    append_bookings(read_table(spark, data_dir, "bookings").select(*fields), folder)
-    return folder
+    read_table(spark, data_dir, "bookings").select(*fields).write.format(AVRO).save(f"{work}/bookings")
+    return f"{work}/bookings"
 
 
 def replay_bookings(
     spark: SparkSession, data_dir: str, work: str, fields: Sequence[str], order: str = "delivery_no"
 ) -> Iterator[str]:
     """Land a data folder's bookings in an Avro folder under ``work``, yielding that folder after each wave."""
-    folder = f"{work}/bookings"
-    for wave in _waves(read_table(spark, data_dir, "bookings"), order):
-        append_bookings(wave.select(*fields), folder)
-        yield folder
+    return _land(read_table(spark, data_dir, "bookings"), fields, order, AVRO, f"{work}/bookings")
 
 
 def queue_bookings(spark: SparkSession, data_dir: str, work: str, fields: Sequence[str]) -> tuple[str, int]:
     """Land all waves at once, for a job that also reads the folder in batch.
 
-    Returns the folder, and the number of files per micro-batch that gives about one micro-batch per wave.
+    Returns the folder, and the number of files per micro-batch that gives as many micro-batches as waves.
     """
     landings = list(replay_bookings(spark, data_dir, work, fields))
     file_count = sum(name.endswith(".avro") for name in files.list_names(spark, landings[0]))
@@ -47,16 +47,18 @@ def queue_bookings(spark: SparkSession, data_dir: str, work: str, fields: Sequen
 
 def replay_log(spark: SparkSession, data_dir: str, work: str) -> Iterator[str]:
     """Land a data folder's weather log in a folder under ``work`` by timestamp, yielding it after each wave."""
-    folder = f"{work}/weather_log"
-    for wave in _waves(read_table(spark, data_dir, "weather_log"), "unix_seconds(timestamp)"):
-        wave.write.mode("append").parquet(folder)
+    log = read_table(spark, data_dir, "weather_log")
+    return _land(log, log.columns, "unix_seconds(timestamp)", "parquet", f"{work}/weather_log")
+
+
+def _land(rows: DataFrame, fields: Sequence[str], order: str, file_format: str, folder: str) -> Iterator[str]:
+    """Append rows to a folder in equally wide ranges of a whole number, nulls first. A wave may be empty."""
+    spark = rows.sparkSession
+    waves = int(spark.conf.get(REPLAY_WAVES, str(_DEFAULT_WAVES)))
+    low, high, row_count = rows.selectExpr(f"nvl(min({order}), 0)", f"nvl(max({order}), 0)", "count(*)").first()
+    file_rows = max(row_count // (waves * spark.sparkContext.defaultParallelism), _LEAST_FILE_ROWS)
+    ends = [high - (high - low + 1) * remaining // waves for remaining in reversed(range(waves))]
+    later = [f"{order} > {start} AND {order} <= {end}" for start, end in pairwise(ends)]
+    for in_wave in [f"{order} IS NULL OR {order} <= {ends[0]}", *later]:
+        rows.where(in_wave).select(*fields).write.save(folder, file_format, "append", maxRecordsPerFile=file_rows)
         yield folder
-
-
-def _waves(rows: DataFrame, order: str) -> list[DataFrame]:
-    """Split rows into equally wide ranges of a whole number, nulls in the first. A wave may be empty."""
-    count = int(rows.sparkSession.conf.get(REPLAY_WAVES, str(_DEFAULT_WAVES)))
-    low, high = rows.selectExpr(f"coalesce(min({order}), 0)", f"coalesce(max({order}), 0)").first()
-    ends = [high - (high - low + 1) * (count - done) // count for done in range(1, count + 1)]
-    later = [f"{order} > {start} AND {order} <= {end}" for start, end in zip(ends, ends[1:])]
-    return [rows.where(test) for test in [f"{order} IS NULL OR {order} <= {ends[0]}", *later]]

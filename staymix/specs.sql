@@ -69,7 +69,9 @@ day_keys AS (
 readings AS (
     SELECT hotel_id, day, avg_tmpr_c FROM newest JOIN day_keys USING (key) WHERE avg_tmpr_c BETWEEN -90 AND 60
 ),
-counted AS (SELECT stays.*, avg_tmpr_c FROM stays JOIN newest USING (key) WHERE avg_tmpr_c > 0),
+counted AS (
+    SELECT stays.*, avg_tmpr_c FROM stays JOIN newest USING (key) WHERE checkin_date IS NOT NULL AND avg_tmpr_c > 0
+),
 -- The counted 2017 bookings with their group's opening balance: its counts in tie order, and its leader.
 seeded AS (
     SELECT counted.*,

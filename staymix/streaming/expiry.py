@@ -63,14 +63,14 @@ def read_closed_sessions(spark: SparkSession, output: str) -> DataFrame:
     return read_output(spark, output, f"{GROUP_DDL}, last_arrived_at TIMESTAMP, {STANDING_DDL}")
 
 
-def read_sessions(spark: SparkSession, baseline: str, output: str, run: Run, idle_ms: int = IDLE_MS) -> DataFrame:
+def read_sessions(spark: SparkSession, output: str, run: Run, idle_ms: int = IDLE_MS) -> DataFrame:
     """All sessions of a stopped job with ``expired``: those it has closed, and those still in its state."""
     closed = read_closed_sessions(spark, output).selectExpr("*", "true AS expired")
     if not files.list_names(spark, f"{run.progress}/commits"):
         return closed
     state = spark.read.format("statestore").load(run.progress)
     tallies = state.selectExpr(f"inline(array(CAST(value AS STRUCT<{_STATE}>)))")
-    held = materialize(_session_profiles(tallies, run.baseline(spark, baseline)), "open-sessions")
+    held = materialize(_session_profiles(tallies, run.read_frozen(spark, "baseline")), "open-sessions")
     newest = held.selectExpr("max(last_arrived_at)").scalar()
     deadline = F.expr(f"last_arrived_at + INTERVAL {idle_ms} MILLISECONDS")
     return closed.union(held.withColumn("expired", deadline < newest))
@@ -83,7 +83,7 @@ def stream_profile_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     output, run = f"{work}/sessions", replay_run(work)
     for bookings in replay_bookings(spark, data_dir, work, FIELDS, order="unix_seconds(arrived_at)"):
         start_expiring_profile(spark, bookings, weather, baseline, output, run).awaitTermination()
-    return read_sessions(spark, baseline, output, run)
+    return read_sessions(spark, output, run)
 
 
 def _session_profiles(tallies: DataFrame, baseline: DataFrame) -> DataFrame:

@@ -50,12 +50,15 @@ class Run:
 
         A cache would be rebuilt after a lost executor or a restart, from a source that may have moved on.
         """
-        path = f"{self.checkpoint}/frozen/{name}"
-        if files.exists(spark, f"{path}.schema"):
-            return read_output(spark, path, StructType.fromJson(json.loads(files.read_text(spark, f"{path}.schema"))))
-        rows = write_table(build(), path)
-        files.publish_text(spark, f"{path}.schema", rows.schema.json())
-        return rows
+        path = self._frozen_path(name)
+        if not files.exists(spark, f"{path}.schema"):
+            files.publish_text(spark, f"{path}.schema", write_table(build(), path).schema.json())
+        return self.read_frozen(spark, name)
+
+    def read_frozen(self, spark: SparkSession, name: str) -> DataFrame:
+        """A static input that an earlier start has frozen."""
+        path = self._frozen_path(name)
+        return read_output(spark, path, StructType.fromJson(json.loads(files.read_text(spark, f"{path}.schema"))))
 
     def warm_days(self, spark: SparkSession, weather: str, years: Sequence[int], compacted: bool = True) -> DataFrame:
         """The frozen snapshot of the years' warm days."""
@@ -75,6 +78,9 @@ class Run:
         writer = stream.writeStream.outputMode("update")
         return self.start(writer.foreachBatch(lambda rows, batch_id: write_batch(rows, batch_id, output)))
 
+    def _frozen_path(self, name: str) -> str:
+        return f"{self.checkpoint}/frozen/{name}"
+
 
 def replay_run(work: str, max_files: int | None = None) -> Run:
     """A run that drains its input and keeps its checkpoint under ``work``."""

@@ -26,11 +26,11 @@ def select(sql: str, data_dir: str) -> list[dict]:
     return run_sql(with_definitions(sql), data_dir).to_pylist()
 
 
-def assert_as_specified(result: DataFrame, query: Callable, data_dir: str) -> None:
+def assert_as_specified(result: DataFrame, query: Callable, data_dir: str, least_rows: int = 0) -> None:
     """The result has the columns, types and rows of the query's specification, in any order of rows."""
     actual, expected = _in_order(result.toArrow()), _in_order(run_sql(specification(query), data_dir))
     assert actual.schema == expected.schema
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows >= least_rows
     for field, found, wanted in zip(actual.schema, actual.columns, expected.columns):
         if pa.types.is_floating(field.type):
             assert found.is_null() == wanted.is_null(), field.name
