@@ -25,7 +25,7 @@ from staymix.plans.weather.history import build_weather_history
 from staymix.plans.weather.revisions import merge_revisions, store_weather
 from staymix.plans.weather.table import build_weather_table
 from staymix.plans.weather.validation import validate_log
-from staymix.streaming.corrections import start_amended_profile, start_live_weather_profile
+from staymix.streaming.amendments import start_amended_profile
 from staymix.streaming.deduplication import start_deduplication
 from staymix.streaming.delivery_profiles import start_change_feed, start_legacy_profile
 from staymix.streaming.delivery_quality import start_delivery_quality
@@ -33,6 +33,7 @@ from staymix.streaming.enrichment import start_enrichment
 from staymix.streaming.expiry import start_expiring_profile
 from staymix.streaming.feed_silence import start_silence_alerts
 from staymix.streaming.leader_alerts import start_leader_alerts
+from staymix.streaming.live_weather import start_live_weather_profile
 from staymix.streaming.profile_update import start_profile_update
 from staymix.streaming.weather_table import start_weather_table
 from staymix.streaming.weekly import start_weekly_counts

@@ -68,6 +68,11 @@ def count_by_type(where: str = "true", prefix: str = "", weight: str = "1") -> l
     ]
 
 
+def as_counts(weight: str = "1") -> list[str]:
+    """The five count columns of a single row: its ``weight`` under its ``stay_type``, and 0 under the others."""
+    return [f"IF(stay_type = '{kind.label}', {weight}, 0) AS {kind.count}" for kind in STAY_TYPES]
+
+
 def sum_counts(where: str = "true", prefix: str = "") -> list[str]:
     """Aggregates that add up the five count columns."""
     return [f"sum(IF({where}, {count}, 0)) AS {prefix}{count}" for count in COUNTS]

@@ -20,31 +20,20 @@ from staymix.operators.weather import warm_days
 from staymix.schemas import CHECKIN_KEY, GROUP
 
 _PARTIES = {"false": "adults_", "true": "family_"}
-PARTY_COUNTS = [prefix + count for prefix in _PARTIES.values() for count in COUNTS]
-
-
-def count_by_party(weight: str = "1") -> list[str]:
-    """Aggregates for the ten ``PARTY_COUNTS``: the five stay types without children, and the five with."""
-    by_party = (count_by_type(f"withChildren = {flag}", prefix, weight) for flag, prefix in _PARTIES.items())
-    return [count for counts in by_party for count in counts]
-
-
-def split_parties(days: DataFrame) -> DataFrame:
-    """Turn a row of ``PARTY_COUNTS`` into one row of five counts for each ``withChildren`` that has bookings."""
-    parties = ", ".join(
-        f"struct({flag} AS withChildren, {', '.join(f'{prefix}{count} AS {count}' for count in COUNTS)})"
-        for flag, prefix in _PARTIES.items()
-    )
-    return days.selectExpr(*CHECKIN_KEY, f"inline(array({parties}))").where(any_count())
 
 
 def daily_counts(stays: DataFrame, weight: str = "1") -> DataFrame:
-    """The five counts for each ``hotel_id``, ``srch_ci`` and ``withChildren``.
+    """The five counts for each ``hotel_id``, ``srch_ci`` and ``withChildren``, a stay counting ``weight`` times.
 
     The children flag is counted in columns and only then split into rows. The result thus stays partitioned by the
     weather key, ready for the join, and the busiest day is two rows.
     """
-    return split_parties(stays.groupBy(*CHECKIN_KEY).agg(*exprs(*count_by_party(weight))))
+    counters, parties = [], []
+    for flag, prefix in _PARTIES.items():
+        counters += count_by_type(f"withChildren = {flag}", prefix, weight)
+        parties.append(f"struct({flag} AS withChildren, {', '.join(f'{prefix}{n} AS {n}' for n in COUNTS)})")
+    days = stays.groupBy(*CHECKIN_KEY).agg(*exprs(*counters))
+    return days.selectExpr(*CHECKIN_KEY, f"inline(array({', '.join(parties)}))").where(any_count())
 
 
 def on_warm_days(counts: DataFrame, warm: DataFrame) -> DataFrame:

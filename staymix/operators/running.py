@@ -14,8 +14,9 @@ from staymix.operators.skew import HotKeys
 from staymix.session import shuffle_partitions
 from staymix.sources.scratch import materialize
 
-# The column that numbers a group's blocks in ascending order. It is null in a group that is left in one piece.
+# The column that numbers a group's blocks in ascending order, and its value in a group that is left in one piece.
 BLOCK = "_block"
+WHOLE = -(2**63)
 
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
@@ -66,8 +67,8 @@ def cut_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], h
     if hot is None:
         return rows
     ranges = rows.where(hot.condition).repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *keys, *order)
-    cut = materialize(ranges.selectExpr("*", f"spark_partition_id() AS {BLOCK}"), "blocks")
-    return rows.where(f"NOT {hot.condition}").unionByName(cut, allowMissingColumns=True)
+    cut = materialize(ranges.selectExpr("*", f"bigint(spark_partition_id()) AS {BLOCK}"), "blocks")
+    return rows.where(f"NOT {hot.condition}").selectExpr("*", f"{WHOLE} AS {BLOCK}").union(cut)
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
@@ -81,6 +82,6 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **m
         per_block.append(f"{measure.function}({measure.value}) AS {name}")
         over_blocks.append(f"{replace(measure, value=name).over(keys, [BLOCK])} AS _blocks_{name}")
         combined[name] = measure.combine(name, f"_blocks_{name}")
-    summaries = rows.where(f"{BLOCK} IS NOT NULL").groupBy(*block).agg(*exprs(*per_block))
+    summaries = rows.where(f"{BLOCK} != {WHOLE}").groupBy(*block).agg(*exprs(*per_block))
     joined = rows.withColumns(named(**over_rows)).join(summaries.selectExpr(*block, *over_blocks), block, "left")
     return joined.withColumns(named(**combined)).drop(*(f"_blocks_{name}" for name in measures))

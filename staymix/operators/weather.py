@@ -24,8 +24,6 @@ from staymix.functions.weather import (
 from staymix.operators.latest import latest_per_key
 from staymix.schemas import CHECKIN_KEY, HOTEL_DAY, PAYLOAD_FIELDS, RECORD_ORDER, ddl
 
-VERDICT_DDL = "verdict STRUCT<timestamp: TIMESTAMP, log_offset: BIGINT, log_partition: BIGINT, warm: BOOLEAN>"
-
 
 def decode(log: DataFrame) -> DataFrame:
     """The log with its keys and values as text."""

@@ -55,40 +55,41 @@ class KeyedTable:
             rows = rows.join(changes, self.keys, "left_anti").unionByName(self._newest(changes, later))
         return self._visible(rows, *([VERSION] if with_version else []))
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose keys occur in ``wanted``, leaving out the effect of version ``before`` if it is published."""
-        parts = self._parts[:-1] if before == self.version else self._parts
-        if not parts:
-            return self._visible(self._scan(parts)).limit(0)
-        return self._visible(self._newest(self._scan(parts).join(wanted, self.keys, "left_semi"), parts))
-
-    def upsert(self, rows: DataFrame, version: int | None = None, delete_if: str = "false", **notes: Any) -> DataFrame:
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``wanted``."""
+        if not self.exists:
+            return self.read().limit(0)
+        found = self._scan(self._parts).join(wanted.selectExpr(*self.keys).distinct(), self.keys, "left_semi")
+        return self._visible(self._newest(found, self._parts))
+
+    def upsert(self, rows: DataFrame, version: int | None = None, delete_if: str = "false", **notes: Any) -> None:
         """Store rows in place of those with the same keys, or delete the keys of those that meet ``delete_if``.
 
-        ``notes`` are published together with the rows. Returns the stored rows of this version.
+        ``notes`` are published together with the rows.
         """
         version = self.version + 1 if version is None else version
         if version < self.version:
             raise ValueError(f"{self.path} is at version {self.version} and can't go back to {version}")
-        if version > self.version:
-            parts = self._parts
-            if len(parts) >= self._max_parts:
-                parts = [self._write_part(self.read(with_version=True), VERSION, "false")]
-            parts = [*parts, self._write_part(rows, f"{version}L", delete_if)]
-            notes = {**self.notes, **notes}
-            files.publish_text(self.spark, self._manifest_path(version), json.dumps({"parts": parts, "notes": notes}))
-            self.version, self._parts, self.notes = version, parts, notes
-        return self._visible(self._scan(self._parts[-1:]))
+        if version == self.version:
+            # A replayed micro-batch must still be computed, because that is what updates its stream's state.
+            rows.write.format("noop").mode("append").save()
+            return
+        parts = self._parts
+        if len(parts) >= self._max_parts:
+            parts = [self._write_part(self.read(with_version=True), VERSION, "false")]
+        parts = [*parts, self._write_part(rows, f"{version}L", delete_if)]
+        notes = {**self.notes, **notes}
+        files.publish_text(self.spark, self._manifest_path(version), json.dumps({"parts": parts, "notes": notes}))
+        self.version, self._parts, self.notes = version, parts, notes
 
     def merge(
         self, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None, **options: Any
-    ) -> DataFrame:
+    ) -> None:
         """Upsert what ``combine`` makes of the arrivals together with the stored rows of their keys.
 
-        Arrivals may repeat a key. A column that only one side has is null on the other.
+        Arrivals may repeat a key, and are read twice. A column that only one side has is null on the other.
         """
-        stored = self.lookup(arrivals.selectExpr(*self.keys).distinct(), before=version)
-        return self.upsert(combine(arrivals.unionByName(stored, allowMissingColumns=True)), version, **options)
+        self.upsert(combine(arrivals.unionByName(self.lookup(arrivals), allowMissingColumns=True)), version, **options)
 
     def unused_parts(self) -> list[str]:
         """Folders that the current version doesn't use: folded parts, and the leftovers of stopped upserts."""

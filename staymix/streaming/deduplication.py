@@ -5,25 +5,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staymix.functions import exprs
 from staymix.schemas import BOOKING_FIELDS, ddl
-from staymix.session import configured
 from staymix.sources.bookings import stream_bookings
 from staymix.sources.parquet import read_output
 from staymix.sources.replay import replay_bookings
 from staymix.sources.scratch import scratch_folder
-from staymix.streaming.run import Run, replay_run
+from staymix.streaming.run import Run, replay_run, state_on_disk
+from staymix.streaming.sightings import SEEN_AT
 
 _IDENTITY = ["id", "hotel_id", "srch_ci", "srch_co", "srch_children_cnt"]
 FIELDS = [*_IDENTITY, "delivery_no"]
 
-# A resend may come any time later, so the state grows with the bookings and is kept off the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def first_sightings(bookings: DataFrame) -> DataFrame:
     """A stream, for update mode, of each distinct booking once, with the lowest delivery that brought it.
@@ -31,15 +22,18 @@ def first_sightings(bookings: DataFrame) -> DataFrame:
     ``dropDuplicates`` would keep an arbitrary delivery when a micro-batch holds several. An aggregation keeps the
     lowest, and a booking is new as long as all its rows carry the timestamp of the same micro-batch.
     """
-    sightings = bookings.selectExpr("*", "current_timestamp() AS seen_at").groupBy(*_IDENTITY)
+    sightings = bookings.selectExpr("*", SEEN_AT).groupBy(*_IDENTITY)
     seen = sightings.agg(*exprs("min(delivery_no) AS first_delivery_no", "min(seen_at) = max(seen_at) AS is_new"))
     return seen.where("is_new").drop("is_new")
 
 
 def start_deduplication(spark: SparkSession, bookings: str, output: str, run: Run) -> StreamingQuery:
-    """Append each distinct booking to a Parquet table once. Deliveries must arrive in order."""
+    """Append each distinct booking to a Parquet table once. Deliveries must arrive in order.
+
+    A resend may come any time later, so no booking is ever forgotten.
+    """
     run.claim(spark, [output], [bookings])
-    with configured(spark, _STATE_ON_DISK):
+    with state_on_disk(spark):
         return run.write_batches(first_sightings(stream_bookings(spark, bookings, FIELDS, run.max_files)), output)
 
 

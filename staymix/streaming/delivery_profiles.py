@@ -8,7 +8,7 @@ from staymix.functions import exprs
 from staymix.functions.stays import LONG
 from staymix.operators.bookings import prepare
 from staymix.operators.profiles import profile_on, stamp
-from staymix.operators.tallies import TALLY_FIELDS, apply_tallies, merge_tallies, tally, warm_lots
+from staymix.operators.tallies import LOT_KEY, TALLY_FIELDS, apply_tallies, merge_tallies, tally, warm_lots
 from staymix.schemas import BASELINE_YEAR, GROUP, STAMPED_PROFILE, UPDATE_YEAR
 from staymix.sources.bookings import read_bookings, stream_bookings
 from staymix.sources.parquet import read_output, replace_partitions
@@ -33,7 +33,7 @@ def start_change_feed(
             _publish(_running_tallies(journal), seed, output)
 
     stream = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [year])
-    return run.start(stream.drop("key").writeStream.foreachBatch(publish))
+    return run.each_batch(stream.selectExpr(*LOT_KEY, "id"), publish)
 
 
 def start_legacy_profile(
@@ -59,7 +59,7 @@ def start_legacy_profile(
             _publish(touched.groupBy(*_KEY).agg(*exprs(*merge_tallies())), seed, output)
 
     stream = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [year], zero_nights=LONG)
-    return run.start(stream.drop("key").writeStream.foreachBatch(publish))
+    return run.each_batch(stream.selectExpr(*LOT_KEY, "id"), publish)
 
 
 def read_deliveries(spark: SparkSession, output: str) -> DataFrame:

@@ -7,43 +7,40 @@ from staymix.functions import exprs
 from staymix.functions.stays import ERRONEOUS
 from staymix.operators.bookings import classify
 from staymix.operators.tallies import TALLY_FIELDS
-from staymix.schemas import BOOKING_ORDER
 from staymix.sources.bookings import stream_bookings
-from staymix.sources.parquet import read_output, replace_partitions
+from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.replay import replay_bookings
 from staymix.sources.scratch import scratch_folder
-from staymix.streaming.journal import Journal, file_by_delivery
-from staymix.streaming.run import Run, replay_run
+from staymix.streaming.run import Run, replay_run, state_on_disk
+from staymix.streaming.sightings import SEEN_AT, now_and_formerly, sightings
 
 _ROW_COUNTS = {
     "row_cnt": "true",
     "unusable_cnt": "hotel_id IS NULL OR checkin_date IS NULL",
     "erroneous_cnt": f"stay_type = '{ERRONEOUS.label}'",
 }
-_SUMS = [f"sum({name}) AS {name}" for name in _ROW_COUNTS]
 _SCHEMA = (
     "delivery_no BIGINT, row_cnt BIGINT, repeat_cnt BIGINT, resent_cnt BIGINT, unusable_cnt BIGINT, "
     "erroneous_cnt BIGINT, erroneous_share DOUBLE, earlier_erroneous_share DOUBLE"
 )
 
 
-def start_delivery_quality(spark: SparkSession, bookings: str, output: str, run: Run) -> StreamingQuery:
-    """Write each delivery's figures to a metrics table as it arrives, in a folder ``delivery_no=<n>``."""
-    run.claim(spark, [output], [bookings])
+def start_delivery_quality(spark: SparkSession, bookings: str, table: str, run: Run) -> StreamingQuery:
+    """Maintain a metrics table with one row per delivery, written as the delivery's files arrive."""
+    run.claim(spark, [table], [bookings])
+    metrics = KeyedTable(spark, table, _SCHEMA, ["delivery_no"])
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        if journal := file_by_delivery(rows.groupBy(*BOOKING_ORDER).agg(*exprs(*_SUMS)), batch_id, run, "ids"):
-            settled = read_metrics(spark, output).where(f"NOT {journal.affected}")
-            replace_partitions(_with_shares(_figures(journal), settled).where(journal.affected), output, "delivery_no")
+    def apply(news: DataFrame, batch_id: int) -> None:
+        stored = metrics.read().selectExpr("delivery_no", *_ROW_COUNTS, "row_cnt - repeat_cnt AS ids", "resent_cnt")
+        metrics.upsert(_figures(news.unionByName(stored)), batch_id)
 
-    stays = classify(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files))
-    flags = stays.selectExpr(*BOOKING_ORDER, *(f"int({test}) AS {name}" for name, test in _ROW_COUNTS.items()))
-    return run.start(flags.writeStream.foreachBatch(publish))
+    with state_on_disk(spark):
+        return run.each_batch(_news(classify(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files))), apply)
 
 
-def read_metrics(spark: SparkSession, output: str) -> DataFrame:
+def read_metrics(spark: SparkSession, table: str) -> DataFrame:
     """The figures of all deliveries so far."""
-    return read_output(spark, output, _SCHEMA)
+    return KeyedTable(spark, table, _SCHEMA, ["delivery_no"]).read()
 
 
 def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,23 +51,31 @@ def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_metrics(spark, f"{work}/metrics")
 
 
-def _figures(journal: Journal) -> DataFrame:
-    """The counts of the affected deliveries. Of earlier deliveries, only the ids are read."""
-    recent = journal.rows.where(journal.affected)
-    seen_before = journal.rows.where(f"NOT {journal.affected}").select(*BOOKING_ORDER).join(recent, "id", "left_semi")
-    sightings = recent.unionByName(seen_before, allowMissingColumns=True).repartition("id")
-    ids = sightings.groupBy(*BOOKING_ORDER).agg(*exprs(*_SUMS))
-    marked = ids.selectExpr("*", "delivery_no > min(delivery_no) OVER (PARTITION BY id) AS resent").where(journal.affected)
-    return marked.groupBy("delivery_no").agg(
-        *exprs(*_SUMS, "sum(row_cnt) - count(*) AS repeat_cnt", "count_if(resent) AS resent_cnt")
+def _news(stays: DataFrame) -> DataFrame:
+    """A stream of each touched delivery's row counts so far, and of what each touched id adds to a delivery.
+
+    One aggregation keeps both kinds of state. An id is resent in each of its deliveries but the lowest.
+    """
+    states = stays.selectExpr("*", SEEN_AT).groupingSets([["id"], ["delivery_no"]], "id", "delivery_no")
+    totals = (f"count_if({test}) AS {name}" for name, test in _ROW_COUNTS.items())
+    touched = now_and_formerly(states.agg(*exprs(sightings("delivery_no"), *totals))).drop("delivery_no")
+    known = "array_contains(formerly, delivery_no)"
+    return touched.selectExpr("*", "explode(now) AS delivery_no").selectExpr(
+        "delivery_no",
+        *(f"IF(id IS NULL, {name}, 0) AS {name}" for name in _ROW_COUNTS),
+        f"int(id IS NOT NULL AND NOT {known}) AS ids",
+        f"int(delivery_no > array_min(now)) - int({known} AND delivery_no > array_min(formerly)) AS resent_cnt",
     )
 
 
-def _with_shares(figures: DataFrame, settled: DataFrame) -> DataFrame:
-    """The window here has one row per delivery."""
+def _figures(rows: DataFrame) -> DataFrame:
+    """All deliveries' metrics. Row counts only grow, so the highest is the latest. The window has a row per delivery."""
+    latest = (f"max({name}) AS {name}" for name in _ROW_COUNTS)
+    deliveries = rows.groupBy("delivery_no").agg(*exprs(*latest, "sum(ids) AS ids", "sum(resent_cnt) AS resent_cnt"))
     earlier = "OVER (ORDER BY delivery_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return settled.drop("erroneous_share", "earlier_erroneous_share").unionByName(figures).selectExpr(
+    return deliveries.selectExpr(
         "*",
+        "row_cnt - ids AS repeat_cnt",
         "erroneous_cnt / row_cnt AS erroneous_share",
         f"sum(erroneous_cnt) {earlier} / sum(row_cnt) {earlier} AS earlier_erroneous_share",
     )

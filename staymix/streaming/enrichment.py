@@ -38,7 +38,7 @@ def start_enrichment(
         write_batch(lookup_join(stays, warm, CHECKIN_KEY, "inner").selectExpr(*_STAY, "avg_tmpr_c"), batch_id, output)
 
     stream = prepare(stream_bookings(spark, bookings, FIELDS, run.max_files), [year]).selectExpr(*_STAY)
-    return run.start(stream.writeStream.foreachBatch(append))
+    return run.each_batch(stream, append)
 
 
 def read_enriched(spark: SparkSession, output: str) -> DataFrame:

@@ -36,16 +36,16 @@ def start_silence_alerts(spark: SparkSession, weather: str, table: str, run: Run
     def apply(signs: DataFrame, batch_id: int) -> None:
         slots = signs.groupBy(*exprs("hotel_id", f"instant - pmod(instant, {limit}) AS slot"))
         arrivals = slots.agg(*exprs("array(struct(min(instant) AS since, max(instant) AS until)) AS spans"))
-        heard = feeds.merge(arrivals, lambda rows: _merge_spans(rows, limit), batch_id)
+        feeds.merge(arrivals, lambda rows: _merge_spans(rows, limit), batch_id)
         previous = alerts.notes.get("clock", _BEFORE_ALL_TIME)
-        clock = heard.selectExpr(f"greatest(max(last_seen), {previous})").first()[0]
+        clock = feeds.read().selectExpr(f"coalesce(max(last_seen), {previous})").first()[0]
         just_overdue = f"last_seen >= {previous - limit} AND last_seen < {clock - limit}"
         affected = feeds.read(with_version=True).where(f"{VERSION} = {batch_id} OR ({just_overdue})")
         stored = alerts.read().join(affected, "hotel_id", "left_semi")
         alerts.upsert(_differences(_silences(affected, clock - limit), stored), batch_id, "withdrawn", clock=clock)
 
     records = checkin_records(stream_log(spark, weather, run.max_files).where("timestamp IS NOT NULL"))
-    return run.start(records.selectExpr("hotel_id", "unix_micros(timestamp) AS instant").writeStream.foreachBatch(apply))
+    return run.each_batch(records.selectExpr("hotel_id", "unix_micros(timestamp) AS instant"), apply)
 
 
 def read_silence_alerts(spark: SparkSession, table: str) -> DataFrame:

@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staymix.functions import exprs
-from staymix.functions.stays import COUNTS, STAY_TYPES, by_label, count_by_type, sum_counts
+from staymix.functions.stays import COUNTS, by_label, count_by_type, sum_counts
 from staymix.operators.bookings import prepare
 from staymix.operators.latest import latest_per_key
-from staymix.operators.running import before, cut_hot_groups, with_running
+from staymix.operators.running import BLOCK, WHOLE, before, cut_hot_groups, with_running
 from staymix.operators.skew import find_hot_keys, lookup_join, salted_join
-from staymix.operators.tallies import TALLY_FIELDS, attach_seed
+from staymix.operators.tallies import TALLY_FIELDS, attach_seed, holding_leader, merge_tallies, tally
 from staymix.schemas import BOOKING_ORDER, CHECKIN_KEY, GROUP, GROUP_DDL, UPDATE_YEAR
 from staymix.sources.bookings import stream_bookings
 from staymix.sources.parquet import read_output, replace_partitions
 from staymix.sources.replay import replay_bookings
-from staymix.sources.scratch import scratch_folder
+from staymix.sources.scratch import materialize, scratch_folder
 from staymix.sources.tables import table_paths
 from staymix.streaming.journal import Journal, file_by_delivery
 from staymix.streaming.run import Run, replay_run
 
 _STAY = [*GROUP, *BOOKING_ORDER, "stay_type"]
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ADVANCED_SEED = [f"seed_{count} + {count} AS seed_{count}" for count in COUNTS]
 _SCHEMA = (
     f"{GROUP_DDL}, change_no INT, id BIGINT, old_leader STRING, new_leader STRING, new_leader_cnt BIGINT, "
     "delivery_no BIGINT"
@@ -29,33 +31,19 @@ _SCHEMA = (
 def leader_changes(stays: DataFrame, openings: DataFrame) -> DataFrame:
     """Every change of leader that counted stays cause, from each group's seed and number of ``earlier_changes``.
 
-    No group is walked row by row. A running sum gives each booking its type's count. The leader before a booking is
-    whoever first reached the highest count so far, which is a running minimum over (-count, position). Both can be
-    split into blocks, so a hot group is spread over many tasks.
+    A hot group is cut into blocks. The tallies of the blocks before one give its opening counts and leader, so all
+    blocks can be worked through at the same time.
     """
     hot = find_hot_keys(stays, GROUP)
-    steps = salted_join(stays.groupBy(*_STAY).agg(*exprs("count(*) AS copies")), openings, GROUP, hot)
-    sums = {kind.count: before("sum", f"IF(stay_type = '{kind.label}', copies, 0)") for kind in STAY_TYPES}
-    summed = with_running(cut_hot_groups(steps, GROUP, BOOKING_ORDER, hot), GROUP, BOOKING_ORDER, **sums)
-    own_count = by_label("stay_type", lambda kind: f"seed_{kind.count} + coalesce({kind.count}, 0)")
-    claim = "struct(-(own_count + copies) AS deficit, struct(delivery_no, id) AS reached_at, stay_type AS label)"
-    claimed = with_running(summed.selectExpr("*", f"{own_count} AS own_count"), GROUP, BOOKING_ORDER, best=before("min", claim))
-    seed_count = by_label("seed_leader", lambda kind: f"seed_{kind.count}")
-    standings = claimed.selectExpr(
-        "*",
-        f"greatest(-best.deficit, {seed_count}) AS leader_count",
-        f"IF(-best.deficit > {seed_count}, best.label, seed_leader) AS old_leader",
-    )
-    overtakes = standings.where("stay_type != old_leader AND own_count + copies > leader_count")
-    return with_running(overtakes, GROUP, BOOKING_ORDER, recent_changes=before("sum", "1")).selectExpr(
-        *GROUP,
-        "int(earlier_changes + coalesce(recent_changes, 0) + 1) AS change_no",
-        "id",
-        "old_leader",
-        "stay_type AS new_leader",
-        "greatest(own_count, leader_count) + 1 AS new_leader_cnt",
-        "delivery_no",
-    )
+    steps = cut_hot_groups(stays.groupBy(*_STAY).agg(*exprs("count(*) AS booking_cnt")), GROUP, BOOKING_ORDER, hot)
+    if hot:
+        block = [*GROUP, BLOCK]
+        overtakes = materialize(_overtakes(steps.join(_block_openings(steps, openings), block), block), "overtakes")
+    else:
+        overtakes = _overtakes(steps.join(openings, GROUP), GROUP)
+    numbered = with_running(overtakes, GROUP, BOOKING_ORDER, recent_changes=before("sum", "1"))
+    change_no = "int(earlier_changes + coalesce(recent_changes, 0) + 1) AS change_no"
+    return numbered.selectExpr(*GROUP, change_no, "id", "old_leader", "new_leader", "new_leader_cnt", "delivery_no")
 
 
 def start_leader_alerts(
@@ -76,7 +64,7 @@ def start_leader_alerts(
             replace_partitions(leader_changes(journal.rows.where(journal.affected), openings), output, "delivery_no")
 
     stream = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [year])
-    return run.start(stream.selectExpr(*_STAY, "srch_ci").writeStream.foreachBatch(publish))
+    return run.each_batch(stream.selectExpr(*_STAY, "srch_ci"), publish)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -101,7 +89,41 @@ def _openings(counts: Journal, alerts: DataFrame, baseline: DataFrame) -> DataFr
     seeded = attach_seed(earlier.where("affected"), baseline)
     return seeded.join(latest_per_key(changes, GROUP, ["change_no"]), GROUP, "left").selectExpr(
         *GROUP,
-        *(f"seed_{count} + {count} AS seed_{count}" for count in COUNTS),
+        *_ADVANCED_SEED,
         "coalesce(new_leader, seed_leader) AS seed_leader",
         "coalesce(change_no, 0) AS earlier_changes",
     )
+
+
+def _block_openings(steps: DataFrame, openings: DataFrame) -> DataFrame:
+    """Where a group stands at the start of each of its blocks."""
+    tallies = steps.where(f"{BLOCK} != {WHOLE}").groupBy(*GROUP, BLOCK).agg(*exprs(*tally()))
+    earlier_blocks = merge_tallies(f"OVER (PARTITION BY {', '.join(GROUP)} ORDER BY {BLOCK} {_EARLIER})")
+    seeded = tallies.selectExpr(*GROUP, BLOCK, *earlier_blocks).fillna(0, COUNTS).join(openings, GROUP)
+    cut = seeded.selectExpr(*GROUP, BLOCK, *_ADVANCED_SEED, f"{holding_leader()} AS seed_leader", "earlier_changes")
+    return cut.unionByName(openings.selectExpr("*", f"{WHOLE} AS {BLOCK}"))
+
+
+def _overtakes(steps: DataFrame, keys: list[str]) -> DataFrame:
+    """The seeded steps at which a type takes the lead. The leader is whoever first reached the highest count so far."""
+    earlier = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(BOOKING_ORDER)} {_EARLIER})"
+    own_count = by_label(
+        "stay_type",
+        lambda kind: f"seed_{kind.count} + coalesce(sum(IF(stay_type = '{kind.label}', booking_cnt, 0)) {earlier}, 0)",
+    )
+    best = f"min(struct(-(own_count + booking_cnt) AS deficit, delivery_no, id, stay_type)) {earlier}"
+    seed_count = by_label("seed_leader", lambda kind: f"seed_{kind.count}")
+    ranked = steps.selectExpr("*", f"{own_count} AS own_count").selectExpr("*", f"{best} AS best")
+    standings = ranked.selectExpr(
+        "*",
+        f"greatest(-best.deficit, {seed_count}) AS leader_count",
+        f"IF(-best.deficit > {seed_count}, best.stay_type, seed_leader) AS old_leader",
+    )
+    return standings.where("stay_type != old_leader AND own_count + booking_cnt > leader_count").selectExpr(
+        *keys,
+        *BOOKING_ORDER,
+        "earlier_changes",
+        "old_leader",
+        "stay_type AS new_leader",
+        "greatest(own_count, leader_count) + 1 AS new_leader_cnt",
+    )

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
 
 from staymix.operators.tallies import LOT_KEY, weigh_lots
 
@@ -20,7 +19,7 @@ def streamed_warm_lots(stays: DataFrame, warm: DataFrame, *columns: str) -> Data
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lots = pa.table(batch).group_by(keys, use_threads=False).aggregate([("id", "max"), ([], "count_all")])
-            yield from lots.select([*keys, "id_max", "count_all"]).rename_columns([*keys, "id", "booking_cnt"]).to_batches()
+            yield from lots.rename_columns({"id_max": "id", "count_all": "booking_cnt"}).to_batches()
 
     rows = stays.selectExpr(*keys, "id")
-    return weigh_lots(rows.mapInArrow(gather, StructType([*rows.schema, StructField("booking_cnt", LongType())])), warm)
+    return weigh_lots(rows.mapInArrow(gather, rows.selectExpr("*", "1L AS booking_cnt").schema), warm)

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from staymix.operators.weather import warm_days
+from staymix.session import configured
 from staymix.sources import files
 from staymix.sources.locations import require_apart
 from staymix.sources.logs import read_log
 from staymix.sources.parquet import read_output, write_batch, write_table
 from staymix.sources.tables import read_profile
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -73,15 +83,23 @@ class Run:
         paced = writer.trigger(availableNow=True) if self.drain else writer
         return paced.option("checkpointLocation", self.progress).start()
 
+    def each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start or resume a stream that hands each micro-batch's new or changed rows, and its id, to ``apply``."""
+        return self.start(stream.writeStream.outputMode("update").foreachBatch(apply))
+
     def write_batches(self, stream: DataFrame, output: str) -> StreamingQuery:
         """Start or resume a stream that writes each micro-batch's new or changed rows to ``<output>/batch_id=<n>``."""
-        writer = stream.writeStream.outputMode("update")
-        return self.start(writer.foreachBatch(lambda rows, batch_id: write_batch(rows, batch_id, output)))
+        return self.each_batch(stream, lambda rows, batch_id: write_batch(rows, batch_id, output))
 
     def _frozen_path(self, name: str) -> str:
         return f"{self.checkpoint}/frozen/{name}"
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the streams started in a ``with`` block keep their state in RocksDB, for state that grows with the rows."""
+    return configured(spark, _ROCKSDB)
+
+
 def replay_run(work: str, max_files: int | None = None) -> Run:
     """A run that drains its input and keeps its checkpoint under ``work``."""
     return Run(f"{work}/checkpoint", drain=True, max_files=max_files)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from staymix.operators.weather import compact, decode
+from staymix.operators.weather import compact
 from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.logs import stream_log
 from staymix.sources.replay import replay_log
 from staymix.sources.scratch import scratch_folder
-from staymix.streaming.run import Run, replay_run
+from staymix.streaming.run import Run, replay_run, state_on_disk
 
 _SCHEMA = "key STRING, value STRING, timestamp TIMESTAMP, log_partition BIGINT, log_offset BIGINT"
 
@@ -16,21 +16,22 @@ _SCHEMA = "key STRING, value STRING, timestamp TIMESTAMP, log_partition BIGINT,
 def start_weather_table(spark: SparkSession, weather: str, table: str, run: Run) -> StreamingQuery:
     """Apply each micro-batch's upserts and deletions to a stored table, in which a key's newest record wins.
 
-    A deletion stays stored, unseen by readers, so that an older record that arrives later can't revive its key.
+    The state remembers a deletion, so that an older record that arrives later can't revive its key. A micro-batch
+    reads and writes only the keys that it touches.
     """
     run.claim(spark, [table], [weather])
     stored = KeyedTable(spark, table, _SCHEMA, ["key"])
 
-    def apply(records: DataFrame, batch_id: int) -> None:
-        stored.merge(records, compact, batch_id)
+    def apply(newest: DataFrame, batch_id: int) -> None:
+        stored.upsert(newest, batch_id, delete_if="value IS NULL")
 
-    stream = decode(stream_log(spark, weather, run.max_files).where("key IS NOT NULL"))
-    return run.start(stream.writeStream.foreachBatch(apply))
+    with state_on_disk(spark):
+        return run.each_batch(compact(stream_log(spark, weather, run.max_files).where("key IS NOT NULL")), apply)
 
 
 def read_weather_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest record of each key that isn't deleted."""
-    return KeyedTable(spark, table, _SCHEMA, ["key"]).read().where("value IS NOT NULL")
+    return KeyedTable(spark, table, _SCHEMA, ["key"]).read()
 
 
 def stream_weather_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staymix.functions import exprs
 from staymix.functions.dates import monday_of, utc_date
-from staymix.functions.stays import COUNTS, COUNTS_DDL, STAY_TYPES
+from staymix.functions.stays import COUNTS, COUNTS_DDL, as_counts
 from staymix.operators.bookings import classify
 from staymix.operators.tallies import TALLY_FIELDS
 from staymix.schemas import BOOKING_FIELDS, ddl
@@ -63,12 +63,12 @@ def start_weekly_counts(
             settled = {delivery_no: clock.advance(delivery_no, day) for delivery_no, day in latest_days}
             judged = rows.selectExpr("*", f"{_is_late(settled, grace_days)} AS late")
             write_batch(judged.where("late").selectExpr(*FIELDS, "week_start"), batch_id, late)
-            ones = (f"int(NOT late AND stay_type = '{kind.label}') AS {kind.count}" for kind in STAY_TYPES)
-            weeks.merge(judged.selectExpr(*_KEY, *ones, "int(late) AS late_cnt"), _add_weeks, batch_id, **asdict(clock))
+            arrivals = judged.selectExpr(*_KEY, *as_counts("int(NOT late)"), "int(late) AS late_cnt")
+            weeks.merge(arrivals, _add_weeks, batch_id, **asdict(clock))
 
     kept = classify(stream_bookings(spark, bookings, FIELDS, run.max_files).dropna(subset=["hotel_id", "date_time"]))
     dated = kept.selectExpr(*FIELDS, "stay_type", f"{utc_date('date_time')} AS booked_on")
-    return run.start(dated.selectExpr("*", f"{monday_of('booked_on')} AS week_start").writeStream.foreachBatch(apply))
+    return run.each_batch(dated.selectExpr("*", f"{monday_of('booked_on')} AS week_start"), apply)
 
 
 def read_weekly_counts(spark: SparkSession, table: str) -> DataFrame:

@@ -74,7 +74,6 @@ def test_an_empty_micro_batch_makes_no_folder_and_a_replayed_one_leaves_one_copy
 def test_a_keyed_table_follows_a_dictionary_through_upserts_deletions_and_folding(spark, tmp_path):
     expected = {}
     for version, ids in enumerate([range(0, 6), range(4, 8), range(0, 0), range(2, 5), range(7, 9)]):
-        formerly = dict(expected)
         doomed = 4 + version % 2
         open_table(spark, tmp_path, max_parts=3).upsert(rows(spark, ids, version), delete_if=f"id = {doomed}")
         expected |= dict.fromkeys(ids, version)
@@ -82,7 +81,7 @@ def test_a_keyed_table_follows_a_dictionary_through_upserts_deletions_and_foldin
             del expected[doomed]
         table = open_table(spark, tmp_path)
         assert rows_of(table.read()) == sorted(expected.items())
-        assert rows_of(table.lookup(spark.range(10), before=version)) == sorted(formerly.items())
+        assert rows_of(table.lookup(spark.range(3, 10))) == sorted(row for row in expected.items() if row[0] >= 3)
     assert all(value == version for _, value, version in rows_of(table.read(with_version=True)))
     assert len(table.unused_parts()) == 3
 
@@ -90,7 +89,8 @@ def test_a_keyed_table_follows_a_dictionary_through_upserts_deletions_and_foldin
 def test_a_version_is_applied_once_and_an_older_one_is_refused(spark, tmp_path):
     open_table(spark, tmp_path).upsert(rows(spark, range(1), 1), version=3, note="first")
     table = open_table(spark, tmp_path)
-    assert rows_of(table.upsert(rows(spark, range(1), 2), version=3, note="again")) == [(0, 1)]
+    table.upsert(rows(spark, range(1), 2), version=3, note="again")
+    assert rows_of(table.read()) == [(0, 1)]
     assert table.notes == {"note": "first"}
     with pytest.raises(ValueError):
         table.upsert(rows(spark, range(1), 2), version=2)

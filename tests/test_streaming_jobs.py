@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from staymix.sources.tables import table_path
 from staymix.streaming import (
-    corrections,
+    amendments,
     deduplication,
     delivery_profiles,
     delivery_quality,
@@ -18,10 +18,12 @@ from staymix.streaming import (
     expiry,
     feed_silence,
     leader_alerts,
+    live_weather,
     profile_update,
     weather_table,
     weekly,
 )
+from staymix.streaming.profile_table import read_profile_table
 from staymix.streaming.run import Run
 from tests.awkward import awkward_tables
 from tests.builders import balance, booking, instant, land_bookings, land_records, record, rows_of, write_tables
@@ -106,15 +108,15 @@ _JOBS = [
         outputs=("output", "late"),
     ),
     Job(
-        corrections.stream_profile_amendments,
-        corrections.start_amended_profile,
-        corrections.read_corrected_profile,
+        amendments.stream_profile_amendments,
+        amendments.start_amended_profile,
+        read_profile_table,
         static=_WEATHER,
     ),
     Job(
-        corrections.stream_profile_live_weather,
-        corrections.start_live_weather_profile,
-        corrections.read_corrected_profile,
+        live_weather.stream_profile_live_weather,
+        live_weather.start_live_weather_profile,
+        read_profile_table,
         streamed=("bookings", "weather_log"),
     ),
     Job(
@@ -225,16 +227,16 @@ def test_a_group_is_removed_when_its_last_booking_moves_away(spark, tmp_path, on
     table = str(tmp_path / "profile")
     for delivery_no, children in enumerate([0, 1]):
         bookings = land_bookings(spark, tmp_path / "in", [booking(1, DAY, 1, children, id=1, delivery_no=delivery_no)])
-        corrections.start_amended_profile(spark, bookings, one_hotel[0], table, drained(tmp_path)).awaitTermination()
-        assert rows_of(corrections.read_corrected_profile(spark, table), "withChildren") == [(bool(children),)]
+        amendments.start_amended_profile(spark, bookings, one_hotel[0], table, drained(tmp_path)).awaitTermination()
+        assert rows_of(read_profile_table(spark, table), "withChildren") == [(bool(children),)]
 
 
 def test_a_late_reading_admits_a_waiting_booking_and_a_cold_correction_withdraws_it(spark, tmp_path):
     bookings, table = land_bookings(spark, tmp_path / "in", [booking(1, DAY, 1)]), str(tmp_path / "profile")
     for records, groups in [([], 0), ([record(1, DAY, 5)], 1), ([record(1, DAY, 0)], 0)]:
         weather = land_records(tmp_path / "log", records)
-        corrections.start_live_weather_profile(spark, bookings, weather, table, drained(tmp_path)).awaitTermination()
-        assert corrections.read_corrected_profile(spark, table).count() == groups
+        live_weather.start_live_weather_profile(spark, bookings, weather, table, drained(tmp_path)).awaitTermination()
+        assert read_profile_table(spark, table).count() == groups
 
 
 def test_a_closed_week_never_changes_and_late_rows_are_set_aside(spark, tmp_path):
