@@ -58,14 +58,15 @@ def forecast_demand(spark: SparkSession, bookings: str, output: str, start: date
     require_apart(spark, output, bookings)
     forecast = write_table(weekly_forecast(read_bookings(spark, bookings, TALLY_FIELDS), start), output)
     errors = forecast.selectExpr(
-        "sum(abs(forecast_cnt - actual_cnt)) AS absolute_error", "sum(abs(yearly_mean - actual_cnt)) AS yearly_mean_error"
+        "sum(abs(forecast_cnt - actual_cnt)) AS absolute_error",
+        "sum(abs(yearly_mean - actual_cnt)) AS yearly_mean_error",
     )
     return reported(forecast.drop("yearly_mean"), **errors.first().asDict())
 
 
 def hotel_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel's forecast for the 13 weeks from 3 July 2017."""
-    return forecast_demand(spark, table_path(data_dir, "bookings"), f"{scratch_folder(spark, 'forecast')}/weeks").rows
+    return forecast_demand(spark, table_path(data_dir, "bookings"), scratch_folder(spark, "forecast")).rows
 
 
 def _weekly_series(bookings: DataFrame, start: date) -> DataFrame:
@@ -107,7 +108,10 @@ def _evidence(series: DataFrame, origin: int) -> DataFrame:
 
 
 def _best_setting(series: DataFrame) -> tuple[float, int]:
-    settings = ", ".join(f"struct({blur}D AS blur, {damping} AS damping)" for blur, damping in product(_BLURS, _DAMPINGS))
-    trials = _evidence(series, _HISTORY - _QUARTER).selectExpr("*", f"inline(array({settings}))")
-    errors = trials.groupBy("blur", "damping").agg(*exprs(f"bigint(sum(abs({_FORECAST} - actual_cnt))) AS error")).collect()
-    return min(((row.error, row.blur, row.damping) for row in errors), default=(0, _BLURS[0], _DAMPINGS[0]))[1:]
+    """The blur and damping that would best have forecast the last quarter of history, the first of equals."""
+    settings = list(product(_BLURS, _DAMPINGS))
+    structs = ", ".join(f"struct({blur}D AS blur, {damping} AS damping)" for blur, damping in settings)
+    trials = _evidence(series, _HISTORY - _QUARTER).selectExpr("*", f"inline(array({structs}))")
+    totals = trials.groupBy("blur", "damping").agg(*exprs(f"sum(bigint(1000 * abs({_FORECAST} - actual_cnt)))"))
+    errors = {(blur, damping): error for blur, damping, error in totals.collect()}
+    return min(settings, key=lambda setting: errors.get(setting, 0))

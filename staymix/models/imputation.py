@@ -37,7 +37,7 @@ def estimate_temperatures(
 ) -> DataFrame:
     """``estimate_c`` for the held-out days and the check-in days without a reading, at hotels with a known reading.
 
-    ``measured_c`` and ``previous_c``, the last known reading, are there to judge the held-out estimates by.
+    ``measured_c`` and ``previous_c``, the last known reading, serve to measure the held-out error.
     """
     days = materialize(_with_own_history(_hotel_days(bookings, log, hotels, years)), "hotel-days")
     rows = materialize(_with_features(days), "temperature-features")
@@ -74,7 +74,7 @@ def impute_temperatures(
 def temperature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the held-out readings and for the 2016 and 2017 check-in days that lack one."""
     inputs = table_paths(data_dir, "bookings", "weather_log", "hotels")
-    return impute_temperatures(spark, *inputs, f"{scratch_folder(spark, 'imputation')}/estimates").rows
+    return impute_temperatures(spark, *inputs, scratch_folder(spark, "imputation")).rows
 
 
 def _limited(difference: str) -> str:
@@ -84,7 +84,8 @@ def _limited(difference: str) -> str:
 def _hotel_days(bookings: DataFrame, log: DataFrame, hotels: DataFrame, years: Sequence[int]) -> DataFrame:
     """Every day with a reading or a check-in. A reading is either ``known_c`` or ``held_out_c``."""
     days = readings(log).join(daily_checkins(bookings, years), HOTEL_DAY, "full")
-    cities = hotels.where("trim(city) != ''").selectExpr("hotel_id", "xxhash64(lower(trim(country)), lower(trim(city))) AS city")
+    city = "xxhash64(lower(trim(country)), lower(trim(city))) AS city"
+    cities = hotels.where("trim(city) != ''").selectExpr("hotel_id", city)
     return days.join(cities, "hotel_id", "left").selectExpr(
         *HOTEL_DAY,
         "coalesce(city, xxhash64(hotel_id)) AS city",
@@ -139,8 +140,9 @@ def _with_features(days: DataFrame) -> DataFrame:
 
 def _fit_correction(examples: DataFrame) -> str:
     """The fitted correction to ``line_c``, as an expression over ``features``."""
-    labelled = examples.select(array_to_vector("features").alias("features"), *exprs(f"{_limited('known_c - line_c')} AS label"))
+    labelled = examples.selectExpr("features", f"{_limited('known_c - line_c')} AS label")
     if not labelled.selectExpr("max(label) > min(label)").first()[0]:
         return "0"
-    model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3).fit(labelled)
+    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3)
+    model = regression.fit(labelled.withColumn("features", array_to_vector("features")))
     return " + ".join(f"{float(weight)!r}D * features[{slot}]" for slot, weight in enumerate(model.coefficients))

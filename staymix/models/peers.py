@@ -34,7 +34,8 @@ def similar_hotels(mixes: DataFrame, peers: int = 5, tolerance: float = 0.02) ->
     bins = materialize(numbered.where(f"place <= {peers + 1}").groupBy("bin").agg(*exprs(members)), "stand-ins")
     is_full = f"size(stand_ins) > {peers}"
 
-    from_own_bin = lookup_join(hotels, bins.where(is_full), ["bin"], "inner").selectExpr("*", "explode(stand_ins) AS peer")
+    in_full_bins = lookup_join(hotels, bins.where(is_full), ["bin"], "inner")
+    from_own_bin = in_full_bins.selectExpr("*", "explode(stand_ins) AS peer")
     searched = NearestSearch(["hotel_id"], _DIMENSIONS, reach=_FARTHEST, k=peers + 1).candidates(
         bins.where(f"NOT {is_full}").selectExpr("inline(stand_ins)").withColumnRenamed("position", "origin"),
         bins.selectExpr("explode(stand_ins) AS peer").selectExpr("peer", "peer.position"),
@@ -52,8 +53,6 @@ def approx_similar_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _helmert_coordinates(mix: str) -> str:
     """A mix in an orthonormal basis of the plane that all mixes lie in."""
-    contrasts = (
-        f"({' + '.join(f'{mix}[{earlier}]' for earlier in range(axis))} - {axis} * {mix}[{axis}]) / sqrt({axis * (axis + 1)})"
-        for axis in range(1, _DIMENSIONS + 1)
-    )
+    shares = [f"{mix}[{index}]" for index in range(len(TIE_ORDER))]
+    contrasts = (f"({' + '.join(shares[:n])} - {n} * {shares[n]}) / sqrt({n * (n + 1)})" for n in range(1, len(shares)))
     return f"array({', '.join(contrasts)})"

@@ -42,6 +42,8 @@ def _matrix(rows: Sequence[Sequence[float]]) -> str:
 
 
 def _assign(mixes: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    measured = mixes.selectExpr("*", f"transform({_matrix(centres)}, centre -> {mix_distance('mix', 'centre')}) AS gaps")
+    measured = mixes.selectExpr(
+        "*", f"transform({_matrix(centres)}, centre -> {mix_distance('mix', 'centre')}) AS gaps"
+    )
     nearest = f"array_position(transform(gaps, gap -> gap <= array_min(gaps) + {_TIE}), true)"
     return measured.selectExpr("hotel_id", "mix", f"int({nearest}) AS segment")

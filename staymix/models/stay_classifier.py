@@ -47,7 +47,9 @@ def examples(bookings: DataFrame, log: DataFrame) -> DataFrame:
     stays = current_stays(bookings, *keys, "withChildren", "date_time", "stay_type")
     weather = readings(log).withColumnRenamed("day", "checkin_date")
     joined = salted_join(stays, weather, keys, find_hot_keys(classify(bookings), keys))
-    return joined.selectExpr("id", "year(checkin_date) AS checkin_year", "hotel_id", f"{_CONTEXT} AS context", "stay_type")
+    return joined.selectExpr(
+        "id", "year(checkin_date) AS checkin_year", "hotel_id", f"{_CONTEXT} AS context", "stay_type"
+    )
 
 
 def train(training: DataFrame, model: str) -> None:
@@ -64,7 +66,9 @@ def train(training: DataFrame, model: str) -> None:
     )
     write_table(expected.agg(*exprs(f"array({', '.join(lifts)}) AS lifts")), f"{model}/contexts")
     shares = (f"greatest(sum({count}) / sum({total()}), 1e-12)" for count in COUNTS)
-    write_table(cells.selectExpr(f"{unseen} AS unseen_hotel", f"array({', '.join(shares)}) AS shares"), f"{model}/overall")
+    write_table(
+        cells.selectExpr(f"{unseen} AS unseen_hotel", f"array({', '.join(shares)}) AS shares"), f"{model}/overall"
+    )
 
 
 def score(rows: DataFrame, model: str) -> DataFrame:
@@ -82,7 +86,12 @@ def score(rows: DataFrame, model: str) -> DataFrame:
 
 
 def classify_stays(
-    spark: SparkSession, bookings: str, weather: str, model: str, training_year: int = BASELINE_YEAR, year: int = UPDATE_YEAR
+    spark: SparkSession,
+    bookings: str,
+    weather: str,
+    model: str,
+    training_year: int = BASELINE_YEAR,
+    year: int = UPDATE_YEAR,
 ) -> Outcome:
     """Train and save a model, and score another year with the saved copy.
 

@@ -36,11 +36,11 @@ def compact(log: DataFrame) -> DataFrame:
 
 
 def parse_payloads(records: DataFrame, fields: Sequence[str] = tuple(PAYLOAD_FIELDS)) -> DataFrame:
-    """Replace the text ``value`` by the named fields of the declared payload schema.
+    """Parse the text ``value`` with the declared payload schema, and replace it by the named fields.
 
     A missing or mistyped field is null, and so are all fields of a value that isn't one well-formed JSON object.
     """
-    parsed = records.selectExpr("*", f"{bracketed_json('value', ddl(PAYLOAD_FIELDS, fields))} AS _parsed")
+    parsed = records.selectExpr("*", f"{bracketed_json('value', ddl(PAYLOAD_FIELDS))} AS _parsed")
     payload = {field: f"{sole_object('_parsed')}.{field}" for field in fields}
     return parsed.selectExpr("*", evaluated_once(**payload)).drop("value", "_parsed")
 
@@ -51,7 +51,7 @@ def with_temperature(records: DataFrame) -> DataFrame:
 
 
 def with_verdict(records: DataFrame) -> DataFrame:
-    """Replace the text ``value`` by a ``verdict``. A key's greatest verdict is its newest, and says if it is ``warm``."""
+    """Replace the text ``value`` by a ``verdict`` of whether it is ``warm``. A key's greatest is its newest."""
     verdict = f"struct({', '.join(RECORD_ORDER)}, {is_warm()} AS warm) AS verdict"
     return with_temperature(records).selectExpr("* EXCEPT (avg_tmpr_c)", verdict)
 
@@ -80,13 +80,18 @@ def warm_days(log: DataFrame, years: Sequence[int] | None = None, compacted: boo
     return records.groupBy(*CHECKIN_KEY).agg(*exprs("count(*) AS weight"))
 
 
+def day_records(log: DataFrame) -> DataFrame:
+    """The records whose key spells a real day as ``yyyy-MM-dd``, keyed by ``hotel_id`` and ``day``."""
+    records = _split_keys(log, rf"{ISO_DATE}\z", day=f"try_cast({key_day_text('key')} AS DATE)")
+    return records.where("day IS NOT NULL")
+
+
 def readings(log: DataFrame) -> DataFrame:
-    """The credible current ``avg_tmpr_c`` of each ``hotel_id`` and ``day`` whose key spells the day ``yyyy-MM-dd``.
+    """The current ``avg_tmpr_c`` of each ``hotel_id`` and ``day``, if it is credible.
 
     A hotel has at most one row per calendar day, so windows over a hotel's readings are bounded by the calendar.
     """
-    records = _split_keys(log, rf"{ISO_DATE}\z", day=f"try_cast({key_day_text('key')} AS DATE)")
-    newest = latest_per_key(records.where("day IS NOT NULL"), HOTEL_DAY, RECORD_ORDER)
+    newest = latest_per_key(day_records(log), HOTEL_DAY, RECORD_ORDER)
     return with_temperature(newest).where(is_credible()).drop(*RECORD_ORDER)
 
 

@@ -9,8 +9,8 @@ from staymix.schemas import BOTH_YEARS, STAY_FIELDS
 from staymix.sources.bookings import read_bookings
 from staymix.sources.locations import require_apart
 from staymix.sources.parquet import write_table
-from staymix.sources.replay import restore_bookings
 from staymix.sources.scratch import scratch_folder
+from staymix.sources.tables import bookings_as_avro
 
 FIELDS = ["id", *STAY_FIELDS]
 
@@ -28,5 +28,4 @@ def prepare_bookings(spark: SparkSession, bookings: str, output: str, years: Seq
 
 def bookings_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared bookings of 2016 and 2017."""
-    work = scratch_folder(spark, "prepared")
-    return prepare_bookings(spark, restore_bookings(spark, data_dir, work, FIELDS), f"{work}/prepared")
+    return prepare_bookings(spark, bookings_as_avro(spark, data_dir, FIELDS), scratch_folder(spark, "prepared"))

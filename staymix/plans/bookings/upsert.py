@@ -23,7 +23,9 @@ def booking_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _SCHEMA, ["id"])
 
 
-def merge_deliveries(spark: SparkSession, bookings: str, table: str, deliveries: Sequence[int] | None = None) -> DataFrame:
+def merge_deliveries(
+    spark: SparkSession, bookings: str, table: str, deliveries: Sequence[int] | None = None
+) -> DataFrame:
     """Merge complete deliveries, all by default, into the table of current bookings.
 
     Deliveries may be merged in any order. Those that the table has recorded are skipped.

@@ -38,16 +38,14 @@ def with_reasons(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def validate_bookings(spark: SparkSession, bookings: str, hotels: str, clean: str, quarantine: str) -> Outcome:
-    """Store clean bookings unchanged, and faulty ones whole with their reasons. Reports the stored row counts."""
+    """Store clean bookings unchanged, and faulty ones whole with their reasons. Reports all three row counts."""
     require_apart(spark, clean, bookings, hotels, quarantine)
     require_apart(spark, quarantine, bookings, hotels)
-    judged = with_reasons(read_bookings(spark, bookings, BOOKING_FIELDS), read_hotels(spark, hotels))
-    passed = write_table(judged.where("reasons = ''").drop("reasons"), clean)
-    failed = write_table(judged.where("reasons != ''"), quarantine)
-    clean_rows, quarantined_rows = passed.count(), failed.count()
-    return reported(
-        failed, input_rows=clean_rows + quarantined_rows, clean_rows=clean_rows, quarantined_rows=quarantined_rows
-    )
+    rows = read_bookings(spark, bookings, BOOKING_FIELDS)
+    checked = with_reasons(rows, read_hotels(spark, hotels))
+    passed = write_table(checked.where("reasons = ''").drop("reasons"), clean)
+    failed = write_table(checked.where("reasons != ''"), quarantine)
+    return reported(failed, input_rows=rows.count(), clean_rows=passed.count(), quarantined_rows=failed.count())
 
 
 def bookings_validation(spark: SparkSession, data_dir: str) -> DataFrame:

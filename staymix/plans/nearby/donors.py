@@ -29,12 +29,18 @@ def borrowed_weather(
     addresses = days.where("avg_tmpr_c IS NOT NULL AND latitude IS NOT NULL").groupBy("day", "latitude", "longitude")
     donors = addresses.agg(*exprs("min(hotel_id) AS hotel_id", "min_by(avg_tmpr_c, hotel_id) AS avg_tmpr_c"))
     pairs = NearestSearch(HOTEL_DAY, dimensions=3, reach=chord_km(reach_km), within=["day"]).candidates(
-        missing.where("latitude IS NOT NULL").selectExpr(*HOTEL_DAY, "latitude", "longitude", f"{cartesian_km()} AS origin"),
-        donors.selectExpr("day", "struct(hotel_id, avg_tmpr_c, latitude, longitude) AS donor", f"{cartesian_km()} AS position"),
+        missing.where("latitude IS NOT NULL").selectExpr(
+            *HOTEL_DAY, "latitude", "longitude", f"{cartesian_km()} AS origin"
+        ),
+        donors.selectExpr(
+            "day", "struct(hotel_id, avg_tmpr_c, latitude, longitude) AS donor", f"{cartesian_km()} AS position"
+        ),
     )
     distance = great_circle_km("latitude", "longitude", "donor.latitude", "donor.longitude")
     offers = pairs.selectExpr("*", f"{distance} AS distance_km").where(f"distance_km <= {reach_km}")
-    nearest = offers.groupBy(*HOTEL_DAY).agg(*exprs("min(struct(distance_km, donor.hotel_id, donor.avg_tmpr_c)) AS best"))
+    nearest = offers.groupBy(*HOTEL_DAY).agg(
+        *exprs("min(struct(distance_km, donor.hotel_id, donor.avg_tmpr_c)) AS best")
+    )
     return missing.join(nearest, HOTEL_DAY, "left").selectExpr(
         "hotel_id",
         "day AS checkin_date",

@@ -70,7 +70,9 @@ def _adjacent(sites: DataFrame) -> DataFrame:
 
 
 def _links(queries: DataFrame, sites: DataFrame, link_km: float) -> DataFrame:
-    search = NearestSearch(["target", "latitude", "longitude"], dimensions=3, reach=chord_km(link_km), within=["target"])
+    search = NearestSearch(
+        ["target", "latitude", "longitude"], dimensions=3, reach=chord_km(link_km), within=["target"]
+    )
     pairs = search.candidates(
         queries.selectExpr("*", f"{cartesian_km()} AS origin"),
         sites.selectExpr("patch AS target", "struct(latitude, longitude) AS other", f"{cartesian_km()} AS position"),

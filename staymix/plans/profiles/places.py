@@ -19,7 +19,9 @@ def place_profiles(bookings: DataFrame, log: DataFrame, hotels: DataFrame, year:
     return with_leader(places.select("level", "country", "city", "hotel_cnt", *COUNTS))
 
 
-def top_hotels(bookings: DataFrame, log: DataFrame, hotels: DataFrame, year: int = UPDATE_YEAR, top: int = 10) -> DataFrame:
+def top_hotels(
+    bookings: DataFrame, log: DataFrame, hotels: DataFrame, year: int = UPDATE_YEAR, top: int = 10
+) -> DataFrame:
     """The hotels with most counted bookings of each stay type in each country, ties to the lower ``hotel_id``.
 
     Spark applies the rank limit before the shuffle too, so a large country sends on only ``top`` rows per task.
@@ -27,7 +29,10 @@ def top_hotels(bookings: DataFrame, log: DataFrame, hotels: DataFrame, year: int
     per_hotel = add_up(warm_counts(bookings, log, [year]), "hotel_id")
     by_type = ", ".join(f"'{kind.label}', {kind.count}" for kind in STAY_TYPES)
     types = per_hotel.join(hotels.where("country IS NOT NULL"), "hotel_id").selectExpr(
-        "country", "hotel_id", f"{total()} AS all_cnt", f"stack({len(STAY_TYPES)}, {by_type}) AS (stay_type, booking_cnt)"
+        "country",
+        "hotel_id",
+        f"{total()} AS all_cnt",
+        f"stack({len(STAY_TYPES)}, {by_type}) AS (stay_type, booking_cnt)",
     )
     ranked = types.where("booking_cnt > 0").selectExpr(
         "country",

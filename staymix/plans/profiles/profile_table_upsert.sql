@@ -1,7 +1,8 @@
 WITH stored AS (SELECT * RENAME (with_children AS withChildren) FROM profile_baseline),
 added AS (SELECT hotel_id, withChildren, COLUMNS('(data|stay)_cnt') FROM counted WHERE checkin_year = 2016),
 merged AS (
-    SELECT hotel_id, withChildren, sum(COLUMNS('(data|stay)_cnt'))::INT, if(bool_or(old), 'updated', 'inserted') AS action
+    SELECT hotel_id, withChildren, sum(COLUMNS('(data|stay)_cnt'))::INT,
+           if(bool_or(old), 'updated', 'inserted') AS action
     FROM (FROM added UNION ALL BY NAME SELECT *, true AS old FROM stored SEMI JOIN added USING (hotel_id, withChildren))
     GROUP BY ALL
 ),

@@ -1,5 +1,6 @@
 WITH weighted AS (
-    SELECT *, if(checkin_year = 2016, -1, 1) / count(*) OVER (PARTITION BY hotel_id, withChildren, checkin_year) AS share
+    SELECT *,
+           if(checkin_year = 2016, -1, 1) / count(*) OVER (PARTITION BY hotel_id, withChildren, checkin_year) AS share
     FROM counted WHERE checkin_year IN (2016, 2017)
 )
 SELECT hotel_id, withChildren,

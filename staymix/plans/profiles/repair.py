@@ -22,12 +22,16 @@ def published_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, PROFILE, GROUP)
 
 
-def publish_profile(spark: SparkSession, bookings: str, weather: str, table: str, year: int = BASELINE_YEAR) -> DataFrame:
+def publish_profile(
+    spark: SparkSession, bookings: str, weather: str, table: str, year: int = BASELINE_YEAR
+) -> DataFrame:
     """Publish a year's profile as a table that can be repaired. An existing table is left as it is."""
     require_apart(spark, table, bookings, weather)
     stored = published_table(spark, table)
     if not stored.exists:
-        stored.upsert(stay_profile(read_bookings(spark, bookings), read_log(spark, weather), year), year=year, applied={})
+        stored.upsert(
+            stay_profile(read_bookings(spark, bookings), read_log(spark, weather), year), year=year, applied={}
+        )
     return stored.read()
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymix.functions import exprs
-from staymix.functions.stays import LEADER, sum_counts
+from staymix.functions.stays import sum_counts
 from staymix.operators.profiles import add_up, warm_counts, with_leader
 from staymix.schemas import BASELINE_YEAR, GROUP, PROFILE
 from staymix.sources.bookings import read_bookings
 from staymix.sources.keyed_table import VERSION, KeyedTable
 from staymix.sources.locations import require_apart
 from staymix.sources.logs import read_log
-from staymix.sources.scratch import cached, scratch_folder
+from staymix.sources.scratch import materialize, scratch_folder
 from staymix.sources.tables import read_profile, table_paths
 
 
@@ -32,8 +32,7 @@ def merge_year(
         stored.upsert(read_profile(spark, baseline).selectExpr("*", "'unchanged' AS action"), years=[])
     if year not in stored.notes["years"]:
         counts = add_up(warm_counts(read_bookings(spark, bookings), read_log(spark, weather), [year]), *GROUP)
-        with cached(counts.selectExpr("*", f"string(NULL) AS {LEADER}", "string(NULL) AS action")) as arrivals:
-            stored.merge(arrivals, _add_counts, years=[*stored.notes["years"], year])
+        stored.merge(materialize(counts, "year-counts"), _add_counts, years=[*stored.notes["years"], year])
     action = f"IF({VERSION} = {stored.version}, action, 'unchanged') AS action"
     return stored.read(with_version=True).selectExpr(f"* EXCEPT (action, {VERSION})", action)
 

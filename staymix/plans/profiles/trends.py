@@ -10,7 +10,9 @@ from staymix.schemas import BASELINE_YEAR, GROUP, UPDATE_YEAR
 from staymix.sources.tables import read_tables
 
 
-def compare_years(bookings: DataFrame, log: DataFrame, first: int = BASELINE_YEAR, second: int = UPDATE_YEAR) -> DataFrame:
+def compare_years(
+    bookings: DataFrame, log: DataFrame, first: int = BASELINE_YEAR, second: int = UPDATE_YEAR
+) -> DataFrame:
     """Each group's volume and leader in two years, and ``mix_shift``, the share of stays that changed type."""
     counts = warm_counts(bookings, log, [first, second]).selectExpr("*", f"year({parse_date('srch_ci')}) AS year")
     paired = counts.groupBy(*GROUP).agg(

@@ -48,4 +48,4 @@ def update_profile(
 def profile_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening balances updated with the 2017 bookings."""
     inputs = table_paths(data_dir, "bookings", "weather_log", "profile_baseline")
-    return update_profile(spark, *inputs, f"{scratch_folder(spark, 'update')}/profile").drop("batch_timestamp")
+    return update_profile(spark, *inputs, scratch_folder(spark, "update")).drop("batch_timestamp")

@@ -13,9 +13,8 @@ from staymix.sources.bookings import read_bookings
 from staymix.sources.locations import require_apart
 from staymix.sources.logs import read_log
 from staymix.sources.parquet import read_output, write_table
-from staymix.sources.replay import restore_bookings
-from staymix.sources.scratch import cached, scratch_folder
-from staymix.sources.tables import table_path, table_paths
+from staymix.sources.scratch import materialize, scratch_folder
+from staymix.sources.tables import bookings_as_avro, table_path, table_paths
 
 DEFAULT_CUTOFF = datetime(2016, 10, 2, tzinfo=timezone.utc)
 
@@ -31,7 +30,9 @@ def build_profile(
     return write_table(stay_profile(read_bookings(spark, bookings), read_log(spark, weather), year, compacted), output)
 
 
-def profile_at(spark: SparkSession, bookings: str, weather: str, cutoff: datetime, year: int = BASELINE_YEAR) -> DataFrame:
+def profile_at(
+    spark: SparkSession, bookings: str, weather: str, cutoff: datetime, year: int = BASELINE_YEAR
+) -> DataFrame:
     """A year's profile from only the bookings and weather known at the cutoff, which is UTC unless it has a zone."""
     instant = F.lit(cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=timezone.utc))
     arrived = read_bookings(spark, bookings, [*STAY_FIELDS, "arrived_at"]).where(F.col("arrived_at") <= instant)
@@ -59,17 +60,16 @@ def backfill_profiles(
     profiles = to_profile(by_year, ["checkin_year", *GROUP])
     if not years:
         return write_table(profiles, output, "checkin_year")
-    with cached(profiles):
-        for year in years:
-            write_table(profiles.where(f"checkin_year = {year}").drop("checkin_year"), f"{output}/checkin_year={year}")
+    built = materialize(profiles, "profiles")
+    for year in years:
+        write_table(built.where(f"checkin_year = {year}").drop("checkin_year"), f"{output}/checkin_year={year}")
     return read_output(spark, output, f"checkin_year INT, {PROFILE}")
 
 
 def yearly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2016 profile: warm-day check-ins by length of stay for each hotel, with and without children."""
-    work = scratch_folder(spark, "profile")
-    bookings = restore_bookings(spark, data_dir, work, STAY_FIELDS)
-    return build_profile(spark, bookings, table_path(data_dir, "weather_log"), f"{work}/profile")
+    bookings = bookings_as_avro(spark, data_dir, STAY_FIELDS)
+    return build_profile(spark, bookings, table_path(data_dir, "weather_log"), scratch_folder(spark, "profile"))
 
 
 def profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +79,5 @@ def profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles of all check-in years."""
-    output = f"{scratch_folder(spark, 'backfill')}/profiles"
+    output = scratch_folder(spark, "backfill")
     return backfill_profiles(spark, *table_paths(data_dir, "bookings", "weather_log"), output)

@@ -9,16 +9,14 @@ from staymix.operators.latest import latest_per_key
 from staymix.operators.weather import decode, parse_payloads, with_temperature
 from staymix.schemas import STAY_FIELDS
 from staymix.sources.bookings import read_bookings
-from staymix.sources.replay import restore_bookings
-from staymix.sources.scratch import scratch_folder
-from staymix.sources.tables import read_table
+from staymix.sources.tables import bookings_as_avro, read_table
 
 _CLASSIFIED = ["id", "delivery_no", "durationOfStay", "stay_type"]
 
 
 def avro_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four declared fields of every booking, read from Avro files that hold more."""
-    return read_bookings(spark, restore_bookings(spark, data_dir, scratch_folder(spark, "avro"), ["id", *STAY_FIELDS]))
+    return read_bookings(spark, bookings_as_avro(spark, data_dir, ["id", *STAY_FIELDS]))
 
 
 def latest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

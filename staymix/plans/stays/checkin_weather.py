@@ -28,7 +28,9 @@ def with_recent_reading(
     gap = "datediff(lead(day) OVER (PARTITION BY hotel_id ORDER BY day), day) - 1"
     lasting = readings(log).selectExpr("*", f"least({gap}, {max_age_days}) AS lasts")
     aged = lasting.selectExpr("*", "explode(sequence(0, lasts)) AS reading_age_days")
-    days = aged.selectExpr("hotel_id", "date_add(day, reading_age_days) AS checkin_date", "avg_tmpr_c", "reading_age_days")
+    days = aged.selectExpr(
+        "hotel_id", "date_add(day, reading_age_days) AS checkin_date", "avg_tmpr_c", "reading_age_days"
+    )
     checkins = prepare(bookings, years).select("id", "delivery_no", "hotel_id", "checkin_date")
     joined = lookup_join(checkins, days, ["hotel_id", "checkin_date"])
     return joined.select(*checkins.columns, "avg_tmpr_c", "reading_age_days")
@@ -50,5 +52,5 @@ def enrich_checkins(
 
 def checkin_weather_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings of 2016 and 2017 with a temperature at most three days old."""
-    output = f"{scratch_folder(spark, 'checkin-weather')}/bookings"
+    output = scratch_folder(spark, "checkin-weather")
     return enrich_checkins(spark, *table_paths(data_dir, "bookings", "weather_log"), output)

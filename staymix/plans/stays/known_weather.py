@@ -30,11 +30,15 @@ def hindsight(bookings: DataFrame, log: DataFrame, year: int = UPDATE_YEAR) -> D
     lots = stays.groupBy(*exprs(*CHECKIN_KEY, "delivery_no", "arrived_at AS timestamp"))
     arrivals = lots.agg(*exprs("count(*) AS booking_cnt", "true AS is_arrival"))
     records = checkin_records(log, [year])
-    verdicts = with_verdict(records).selectExpr(*CHECKIN_KEY, "timestamp", "log_offset", "false AS is_arrival", "verdict")
+    verdicts = with_verdict(records).selectExpr(
+        *CHECKIN_KEY, "timestamp", "log_offset", "false AS is_arrival", "verdict"
+    )
     hot = find_hot_keys(stays.select(*CHECKIN_KEY).union(records.select(*CHECKIN_KEY)), CHECKIN_KEY)
     timeline = arrivals.unionByName(verdicts, allowMissingColumns=True)
     blocks = cut_hot_groups(timeline, CHECKIN_KEY, _TIMELINE_ORDER, hot)
-    seen = with_running(blocks, CHECKIN_KEY, _TIMELINE_ORDER, known=before("max", "verdict"), newest=overall("max", "verdict"))
+    seen = with_running(
+        blocks, CHECKIN_KEY, _TIMELINE_ORDER, known=before("max", "verdict"), newest=overall("max", "verdict")
+    )
     judged = seen.where("is_arrival").selectExpr(
         "*", "known.timestamp IS NOT NULL AND known.warm AS warm_then", "coalesce(newest.warm, false) AS warm_now"
     )

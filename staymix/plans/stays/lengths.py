@@ -21,9 +21,13 @@ def guest_profiles(bookings: DataFrame) -> DataFrame:
     """
     stays = current_stays(bookings, "user_id", "hotel_id", "checkin_date", "withChildren", "stay_type")
     visits = stays.where("user_id IS NOT NULL AND checkin_date IS NOT NULL").groupBy("user_id", "hotel_id")
-    per_hotel = visits.agg(*exprs(*count_by_type(), "count_if(withChildren) AS family_cnt", "max(checkin_date) AS last"))
+    per_hotel = visits.agg(
+        *exprs(*count_by_type(), "count_if(withChildren) AS family_cnt", "max(checkin_date) AS last")
+    )
     guests = per_hotel.groupBy("user_id").agg(
-        *exprs(*sum_counts(), "count(hotel_id) AS hotel_cnt", "sum(family_cnt) AS family_cnt", "max(last) AS last_checkin")
+        *exprs(
+            *sum_counts(), "count(hotel_id) AS hotel_cnt", "sum(family_cnt) AS family_cnt", "max(last) AS last_checkin"
+        )
     )
     return with_leader(guests).select("user_id", *COUNTS, LEADER, "hotel_cnt", "family_cnt", "last_checkin")
 

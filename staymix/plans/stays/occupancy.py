@@ -25,7 +25,9 @@ def occupancy(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     )
     occupied = levels.where("stay_cnt > 0").join(hotels.where("room_cnt > 0"), "hotel_id", "left")
     nights = occupied.selectExpr("*", "explode(sequence(0, datediff(next_change, day) - 1)) AS later")
-    return nights.selectExpr("hotel_id", "date_add(day, later) AS night", *_LOAD, "booked_rooms / room_cnt AS occupancy")
+    return nights.selectExpr(
+        "hotel_id", "date_add(day, later) AS night", *_LOAD, "booked_rooms / room_cnt AS occupancy"
+    )
 
 
 def nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

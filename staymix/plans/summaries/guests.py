@@ -39,4 +39,4 @@ def guest_estimates(spark: SparkSession, sketches: str) -> DataFrame:
 
 def approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct guests of 2016 and 2017, per hotel and year and in total."""
-    return sketch_guests(spark, table_path(data_dir, "bookings"), f"{scratch_folder(spark, 'guests')}/sketches")
+    return sketch_guests(spark, table_path(data_dir, "bookings"), scratch_folder(spark, "guests"))

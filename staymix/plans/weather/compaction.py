@@ -24,13 +24,15 @@ def compact_log(spark: SparkSession, source: str, destination: str) -> DataFrame
 
 def compact_export(records: DataFrame) -> DataFrame:
     """The latest record per key of a log that was exported with text timestamps and without offsets."""
-    typed = records.selectExpr("string(key) AS key", "string(value) AS value", f"{parse_instant('timestamp')} AS timestamp")
+    typed = records.selectExpr(
+        "string(key) AS key", "string(value) AS value", f"{parse_instant('timestamp')} AS timestamp"
+    )
     return latest_per_key(typed, ["key"], ["timestamp"])
 
 
 def weather_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record of each weather key."""
-    destination = f"{scratch_folder(spark, 'compaction')}/log"
+    destination = scratch_folder(spark, "compaction")
     return compact_log(spark, table_path(data_dir, "weather_log"), destination)
 
 

@@ -55,4 +55,4 @@ def build_weather_history(spark: SparkSession, weather: str, output: str) -> Dat
 
 def weather_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive temperatures of each weather key."""
-    return build_weather_history(spark, table_path(data_dir, "weather_log"), f"{scratch_folder(spark, 'history')}/table")
+    return build_weather_history(spark, table_path(data_dir, "weather_log"), scratch_folder(spark, "history"))

@@ -32,7 +32,7 @@ def merge_revisions(spark: SparkSession, revisions: str, table: str) -> DataFram
     """
     require_apart(spark, table, revisions)
     stored = revised_weather_table(spark, table)
-    stored.merge(_newest(read_log(spark, revisions)).selectExpr("*", "string(NULL) AS action"), _settle)
+    stored.merge(_newest(read_log(spark, revisions)), _settle)
     action = f"IF({VERSION} = {stored.version}, action, 'kept') AS action"
     return stored.read(with_version=True).selectExpr("key", "value", "timestamp", action)
 

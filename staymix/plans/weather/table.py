@@ -25,4 +25,4 @@ def build_weather_table(spark: SparkSession, weather: str, output: str) -> DataF
 
 def weather_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of current weather."""
-    return build_weather_table(spark, table_path(data_dir, "weather_log"), f"{scratch_folder(spark, 'weather')}/table")
+    return build_weather_table(spark, table_path(data_dir, "weather_log"), scratch_folder(spark, "weather"))

@@ -25,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(target)]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder, or 0 if it doesn't exist."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength() if file_system.exists(target) else 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, target = _resolve(spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymix.schemas import LOG
 from staymix.sources.locations import Topic, as_topic
+from staymix.sources.parquet import write_table
 
 
 def read_log(spark: SparkSession, location: str) -> DataFrame:
@@ -26,11 +27,11 @@ def stream_log(spark: SparkSession, location: str, max_files: int | None = None)
 
 def publish_log(records: DataFrame, location: str) -> None:
     """Publish keys and values. They are appended to a topic, and they replace the content of a folder."""
-    writer = records.selectExpr("binary(key) AS key", "binary(value) AS value").write
+    encoded = records.selectExpr("binary(key) AS key", "binary(value) AS value")
     if topic := as_topic(location):
-        writer.format("kafka").options(**producer_options(topic)).save()
+        encoded.write.format("kafka").options(**producer_options(topic)).save()
     else:
-        writer.mode("overwrite").parquet(location)
+        write_table(encoded, location)
 
 
 def consumer_options(topic: Topic) -> dict[str, str]:

@@ -15,7 +15,10 @@ def read_output(spark: SparkSession, path: str, schema: str | StructType) -> Dat
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace a whole table, and return it as stored."""
+    """Write a table in place of an earlier one, and return it as stored. Any other content of the folder is refused."""
+    table_parts = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
+    if foreign := [name for name in files.list_names(rows.sparkSession, path) if not name.startswith(table_parts)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier output")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return read_output(rows.sparkSession, path, rows.schema)

@@ -1,9 +1,13 @@
 """The input tables. A data folder holds each of them as ``<name>.parquet``, a file or a folder of files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staymix import schemas
 from staymix.functions.stays import COUNTS, LEADER
+from staymix.sources.bookings import AVRO
+from staymix.sources.scratch import scratch_folder
 
 TABLE_SCHEMAS = {
     "bookings": schemas.BOOKINGS,
@@ -35,6 +39,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def bookings_as_avro(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> str:
+    """Copy a data folder's bookings to a scratch folder of Avro files, the form in which they are delivered."""
+    folder = scratch_folder(spark, "avro")
+    read_table(spark, data_dir, "bookings").select(*fields).write.save(folder, AVRO, "append")
+    return folder
+
+
 def read_hotels(spark: SparkSession, path: str) -> DataFrame:
     """Read the hotel directory."""
     return spark.read.schema(schemas.HOTELS).parquet(path)

@@ -9,16 +9,14 @@ from staymix.operators.profiles import daily_counts, on_warm_days
 from staymix.operators.tallies import TALLY_FIELDS
 from staymix.schemas import STAY_FIELDS, UPDATE_YEAR
 from staymix.sources.bookings import stream_bookings
-from staymix.sources.replay import replay_bookings
-from staymix.sources.scratch import scratch_folder
-from staymix.sources.tables import table_path
 from staymix.streaming.profile_table import profile_mover, read_profile_table
-from staymix.streaming.run import Run, replay_run, state_on_disk
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run, state_on_disk
 from staymix.streaming.sightings import SEEN_AT, now_and_formerly, sightings
 
 
 def version_changes(bookings: DataFrame) -> DataFrame:
-    """A stream, for update mode, of the versions that become current, with ``sign`` 1, and those they replace, with -1."""
+    """A stream, for update mode, of each touched booking's current version (``sign`` 1) and former one (-1)."""
     version = f"struct(delivery_no, struct({', '.join(STAY_FIELDS)}) AS stay)"
     seen = now_and_formerly(bookings.selectExpr("*", SEEN_AT).groupBy("id").agg(*exprs(sightings(version))))
     current = seen.selectExpr("array_max(now).stay AS new", "array_max(formerly).stay AS old")
@@ -30,7 +28,7 @@ def start_amended_profile(
     spark: SparkSession, bookings: str, weather: str, table: str, run: Run, year: int = UPDATE_YEAR
 ) -> StreamingQuery:
     """Maintain a year's profile in which each booking counts once, as in its highest delivery, in any arrival order."""
-    run.claim(spark, [table], [bookings, weather])
+    run.claim(spark, [table], [bookings, weather], year=year)
     warm, move = run.warm_days(spark, weather, [year]), profile_mover(spark, table)
 
     def apply(changes: DataFrame, batch_id: int) -> None:
@@ -42,8 +40,8 @@ def start_amended_profile(
 
 def stream_profile_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2017 profile of the current version of every booking."""
-    work = scratch_folder(spark, "amendments")
-    weather, table = table_path(data_dir, "weather_log"), f"{work}/profile"
-    for bookings in replay_bookings(spark, data_dir, work, TALLY_FIELDS):
-        start_amended_profile(spark, bookings, weather, table, replay_run(work)).awaitTermination()
-    return read_profile_table(spark, table)
+    replay = Replay(spark, data_dir)
+    for bookings in replay.booking_waves(TALLY_FIELDS):
+        query = start_amended_profile(spark, bookings, replay.weather, replay.output, replay.run)
+        query.awaitTermination()
+    return read_profile_table(spark, replay.output)

@@ -7,9 +7,8 @@ from staymix.functions import exprs
 from staymix.schemas import BOOKING_FIELDS, ddl
 from staymix.sources.bookings import stream_bookings
 from staymix.sources.parquet import read_output
-from staymix.sources.replay import replay_bookings
-from staymix.sources.scratch import scratch_folder
-from staymix.streaming.run import Run, replay_run, state_on_disk
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run, state_on_disk
 from staymix.streaming.sightings import SEEN_AT
 
 _IDENTITY = ["id", "hotel_id", "srch_ci", "srch_co", "srch_children_cnt"]
@@ -44,7 +43,8 @@ def read_distinct_bookings(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_bookings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct bookings of all deliveries."""
-    work = scratch_folder(spark, "deduplication")
-    for bookings in replay_bookings(spark, data_dir, work, FIELDS):
-        start_deduplication(spark, bookings, f"{work}/distinct", replay_run(work)).awaitTermination()
-    return read_distinct_bookings(spark, f"{work}/distinct")
+    replay = Replay(spark, data_dir)
+    for bookings in replay.booking_waves(FIELDS):
+        query = start_deduplication(spark, bookings, replay.output, replay.run)
+        query.awaitTermination()
+    return read_distinct_bookings(spark, replay.output)

@@ -1,4 +1,7 @@
-"""Profiles published per delivery, each in a folder ``delivery_no=<n>`` that holds the groups it touched."""
+"""Profiles published per delivery, each in a folder ``delivery_no=<n>`` that holds the groups it touched.
+
+Where the booking files carry no ``delivery_no``, each micro-batch is a delivery.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +15,9 @@ from staymix.operators.tallies import LOT_KEY, TALLY_FIELDS, apply_tallies, merg
 from staymix.schemas import BASELINE_YEAR, GROUP, STAMPED_PROFILE, UPDATE_YEAR
 from staymix.sources.bookings import read_bookings, stream_bookings
 from staymix.sources.parquet import read_output, replace_partitions
-from staymix.sources.replay import queue_bookings, replay_bookings
-from staymix.sources.scratch import scratch_folder
-from staymix.sources.tables import table_path, table_paths
 from staymix.streaming.journal import Journal, file_by_delivery
-from staymix.streaming.run import Run, replay_run
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run
 
 _KEY = ["delivery_no", *GROUP]
 
@@ -25,7 +26,7 @@ def start_change_feed(
     spark: SparkSession, bookings: str, weather: str, baseline: str, output: str, run: Run, year: int = UPDATE_YEAR
 ) -> StreamingQuery:
     """Publish, for each delivery, the running profile of the groups that it touched, starting from a baseline."""
-    run.claim(spark, [output], [bookings, weather, baseline])
+    run.claim(spark, [output], [bookings, weather, baseline], year=year)
     warm, seed = run.warm_days(spark, weather, [year]), run.baseline(spark, baseline)
 
     def publish(stays: DataFrame, batch_id: int) -> None:
@@ -49,7 +50,7 @@ def start_legacy_profile(
 
     Nothing carries over between deliveries, the weather isn't compacted, and a streamed stay of zero nights is long.
     """
-    run.claim(spark, [output], [bookings, weather])
+    run.claim(spark, [output], [bookings, weather], baseline_year=baseline_year, year=year)
     warm = run.warm_days(spark, weather, [baseline_year, year], compacted=False)
     seed = run.frozen(spark, "baseline", lambda: profile_on(read_bookings(spark, bookings), warm, baseline_year))
 
@@ -69,24 +70,24 @@ def read_deliveries(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_profile_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed of the opening balances through the 2017 bookings."""
-    work = scratch_folder(spark, "change-feed")
-    inputs, output = table_paths(data_dir, "weather_log", "profile_baseline"), f"{work}/feed"
-    for bookings in replay_bookings(spark, data_dir, work, TALLY_FIELDS):
-        start_change_feed(spark, bookings, *inputs, output, replay_run(work)).awaitTermination()
-    return read_deliveries(spark, output).drop("batch_timestamp")
+    replay = Replay(spark, data_dir)
+    for bookings in replay.booking_waves(TALLY_FIELDS):
+        query = start_change_feed(spark, bookings, replay.weather, replay.baseline, replay.output, replay.run)
+        query.awaitTermination()
+    return read_deliveries(spark, replay.output).drop("batch_timestamp")
 
 
 def stream_profile_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2016 profile plus each single delivery of 2017 bookings, by the legacy rules."""
-    work = scratch_folder(spark, "legacy-profile")
-    bookings, max_files = queue_bookings(spark, data_dir, work, TALLY_FIELDS)
-    weather, output = table_path(data_dir, "weather_log"), f"{work}/deliveries"
-    start_legacy_profile(spark, bookings, weather, output, replay_run(work, max_files)).awaitTermination()
-    return read_deliveries(spark, output).drop("batch_timestamp")
+    replay = Replay(spark, data_dir)
+    bookings, run = replay.booking_backlog(TALLY_FIELDS)
+    start_legacy_profile(spark, bookings, replay.weather, replay.output, run).awaitTermination()
+    return read_deliveries(spark, replay.output).drop("batch_timestamp")
 
 
 def _file_tallies(stays: DataFrame, warm: DataFrame, batch_id: int, run: Run) -> Journal | None:
-    return file_by_delivery(warm_lots(stays, warm).groupBy(*_KEY).agg(*exprs(*tally())), batch_id, run, "tallies")
+    lots = warm_lots(stays.fillna(batch_id, "delivery_no"), warm)
+    return file_by_delivery(lots.groupBy(*_KEY).agg(*exprs(*tally())), batch_id, run, "tallies")
 
 
 def _running_tallies(journal: Journal) -> DataFrame:

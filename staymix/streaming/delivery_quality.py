@@ -9,9 +9,8 @@ from staymix.operators.bookings import classify
 from staymix.operators.tallies import TALLY_FIELDS
 from staymix.sources.bookings import stream_bookings
 from staymix.sources.keyed_table import KeyedTable
-from staymix.sources.replay import replay_bookings
-from staymix.sources.scratch import scratch_folder
-from staymix.streaming.run import Run, replay_run, state_on_disk
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run, state_on_disk
 from staymix.streaming.sightings import SEEN_AT, now_and_formerly, sightings
 
 _ROW_COUNTS = {
@@ -45,10 +44,11 @@ def read_metrics(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality figures of every delivery."""
-    work = scratch_folder(spark, "delivery-quality")
-    for bookings in replay_bookings(spark, data_dir, work, TALLY_FIELDS):
-        start_delivery_quality(spark, bookings, f"{work}/metrics", replay_run(work)).awaitTermination()
-    return read_metrics(spark, f"{work}/metrics")
+    replay = Replay(spark, data_dir)
+    for bookings in replay.booking_waves(TALLY_FIELDS):
+        query = start_delivery_quality(spark, bookings, replay.output, replay.run)
+        query.awaitTermination()
+    return read_metrics(spark, replay.output)
 
 
 def _news(stays: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def _news(stays: DataFrame) -> DataFrame:
 
 
 def _figures(rows: DataFrame) -> DataFrame:
-    """All deliveries' metrics. Row counts only grow, so the highest is the latest. The window has a row per delivery."""
+    """One row per delivery, which is all the window sorts. Row counts only grow, so the highest is the latest."""
     latest = (f"max({name}) AS {name}" for name in _ROW_COUNTS)
     deliveries = rows.groupBy("delivery_no").agg(*exprs(*latest, "sum(ids) AS ids", "sum(resent_cnt) AS resent_cnt"))
     earlier = "OVER (ORDER BY delivery_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -11,10 +11,8 @@ from staymix.schemas import CHECKIN_KEY, STAY_FIELDS, UPDATE_YEAR
 from staymix.sources.bookings import stream_bookings
 from staymix.sources.logs import read_log
 from staymix.sources.parquet import read_output, write_batch
-from staymix.sources.replay import replay_bookings
-from staymix.sources.scratch import scratch_folder
-from staymix.sources.tables import table_path
-from staymix.streaming.run import Run, replay_run
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run
 
 FIELDS = ["id", *STAY_FIELDS]
 _STAY = ["id", "hotel_id", "srch_ci", "withChildren", "durationOfStay", "stay_type"]
@@ -31,7 +29,7 @@ def start_enrichment(
 
     The join runs per micro-batch, so it can salt whichever days are hot in that batch. The job keeps no state.
     """
-    run.claim(spark, [output], [bookings, weather])
+    run.claim(spark, [output], [bookings, weather], year=year)
     warm = run.frozen(spark, "temperatures", lambda: temperatures(read_log(spark, weather), [year]).where(is_warm()))
 
     def append(stays: DataFrame, batch_id: int) -> None:
@@ -48,8 +46,8 @@ def read_enriched(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_bookings_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2017 warm-day bookings, enriched as a stream."""
-    work = scratch_folder(spark, "enrichment")
-    weather, output = table_path(data_dir, "weather_log"), f"{work}/enriched"
-    for bookings in replay_bookings(spark, data_dir, work, FIELDS):
-        start_enrichment(spark, bookings, weather, output, replay_run(work)).awaitTermination()
-    return read_enriched(spark, output)
+    replay = Replay(spark, data_dir)
+    for bookings in replay.booking_waves(FIELDS):
+        query = start_enrichment(spark, bookings, replay.weather, replay.output, replay.run)
+        query.awaitTermination()
+    return read_enriched(spark, replay.output)

@@ -13,11 +13,10 @@ from staymix.session import configured
 from staymix.sources import files
 from staymix.sources.bookings import stream_bookings
 from staymix.sources.parquet import read_output
-from staymix.sources.replay import replay_bookings
-from staymix.sources.scratch import materialize, scratch_folder
-from staymix.sources.tables import table_paths
+from staymix.sources.scratch import materialize
 from staymix.streaming.lots import streamed_warm_lots
-from staymix.streaming.run import Run, replay_run
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run
 
 IDLE_MS = 2000
 FIELDS = [*TALLY_FIELDS, "arrived_at"]
@@ -47,7 +46,7 @@ def start_expiring_profile(
     A session closes once any counted booking has arrived more than ``idle_ms`` after its last. Files must be picked
     up in the order of ``arrived_at``, give or take ``disorder_ms``: Spark drops a row whose session has closed.
     """
-    run.claim(spark, [output], [bookings, weather, baseline])
+    run.claim(spark, [output], [bookings, weather, baseline], year=year, idle_ms=idle_ms)
     stays = prepare(stream_bookings(spark, bookings, FIELDS, run.max_files), [year])
     lots = streamed_warm_lots(stays, run.warm_days(spark, weather, [year]), "arrived_at")
     # The extra millisecond keeps a session open for a booking that arrives exactly at its deadline.
@@ -55,7 +54,7 @@ def start_expiring_profile(
     sessions = timed.groupBy(*GROUP, F.session_window("arrived_at", f"{idle_ms} milliseconds"))
     closed = _session_profiles(sessions.agg(*exprs(*tally(_ORDER))), run.baseline(spark, baseline))
     with configured(spark, _MERGE_BEFORE_SHUFFLE):
-        return run.start(closed.writeStream.format("parquet").option("path", output))
+        return run.append_to_table(closed, output)
 
 
 def read_closed_sessions(spark: SparkSession, output: str) -> DataFrame:
@@ -78,12 +77,11 @@ def read_sessions(spark: SparkSession, output: str, run: Run, idle_ms: int = IDL
 
 def stream_profile_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the 2017 bookings, each applied to the opening balances."""
-    work = scratch_folder(spark, "expiry")
-    weather, baseline = table_paths(data_dir, "weather_log", "profile_baseline")
-    output, run = f"{work}/sessions", replay_run(work)
-    for bookings in replay_bookings(spark, data_dir, work, FIELDS, order="unix_seconds(arrived_at)"):
-        start_expiring_profile(spark, bookings, weather, baseline, output, run).awaitTermination()
-    return read_sessions(spark, output, run)
+    replay = Replay(spark, data_dir)
+    for bookings in replay.booking_waves(FIELDS, order="unix_seconds(arrived_at)"):
+        query = start_expiring_profile(spark, bookings, replay.weather, replay.baseline, replay.output, replay.run)
+        query.awaitTermination()
+    return read_sessions(spark, replay.output, replay.run)
 
 
 def _session_profiles(tallies: DataFrame, baseline: DataFrame) -> DataFrame:

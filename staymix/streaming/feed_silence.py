@@ -13,9 +13,8 @@ from staymix.functions.dates import MICROS_PER_HOUR
 from staymix.operators.weather import checkin_records
 from staymix.sources.keyed_table import VERSION, KeyedTable
 from staymix.sources.logs import stream_log
-from staymix.sources.replay import replay_log
-from staymix.sources.scratch import scratch_folder
-from staymix.streaming.run import Run, replay_run
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run
 
 _FEEDS = "hotel_id BIGINT, spans ARRAY<STRUCT<since: BIGINT, until: BIGINT>>, last_seen BIGINT"
 _ALERTS = "hotel_id BIGINT, silent_since TIMESTAMP, resumed_at TIMESTAMP"
@@ -23,12 +22,14 @@ _ALERT_KEY = ["hotel_id", "silent_since"]
 _BEFORE_ALL_TIME = -(2**62)
 
 
-def start_silence_alerts(spark: SparkSession, weather: str, table: str, run: Run, silence_hours: int = 72) -> StreamingQuery:
+def start_silence_alerts(
+    spark: SparkSession, weather: str, table: str, run: Run, silence_hours: int = 72
+) -> StreamingQuery:
     """Maintain a table of silences longer than ``silence_hours``. An open alert has no ``resumed_at``.
 
     Time is the newest timestamp of any hotel, so an alert is raised without waiting for the hotel's next record.
     """
-    run.claim(spark, [table], [weather])
+    run.claim(spark, [table], [weather], silence_hours=silence_hours)
     feeds = KeyedTable(spark, f"{run.checkpoint}/feeds", _FEEDS, ["hotel_id"])
     alerts = KeyedTable(spark, table, _ALERTS, _ALERT_KEY)
     limit = silence_hours * MICROS_PER_HOUR
@@ -55,10 +56,11 @@ def read_silence_alerts(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_feed_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of over three days in a hotel's weather feed."""
-    work = scratch_folder(spark, "feed-silence")
-    for weather in replay_log(spark, data_dir, work):
-        start_silence_alerts(spark, weather, f"{work}/alerts", replay_run(work)).awaitTermination()
-    return read_silence_alerts(spark, f"{work}/alerts")
+    replay = Replay(spark, data_dir)
+    for weather in replay.log_waves():
+        query = start_silence_alerts(spark, weather, replay.output, replay.run)
+        query.awaitTermination()
+    return read_silence_alerts(spark, replay.output)
 
 
 def _merge_spans(rows: DataFrame, limit: int) -> DataFrame:
@@ -66,7 +68,9 @@ def _merge_spans(rows: DataFrame, limit: int) -> DataFrame:
     in_order = "PARTITION BY hotel_id ORDER BY since, until ROWS BETWEEN UNBOUNDED PRECEDING AND"
     pieces = rows.selectExpr("hotel_id", "inline(spans)")
     marked = pieces.selectExpr("*", f"since - {limit} > max(until) OVER ({in_order} 1 PRECEDING) AS after_silence")
-    numbered = marked.selectExpr("*", "count_if(after_silence) OVER (PARTITION BY hotel_id ORDER BY since, until) AS span")
+    numbered = marked.selectExpr(
+        "*", "count_if(after_silence) OVER (PARTITION BY hotel_id ORDER BY since, until) AS span"
+    )
     spans = numbered.groupBy("hotel_id", "span").agg(*exprs("min(since) AS since", "max(until) AS until"))
     return spans.groupBy("hotel_id").agg(
         *exprs("sort_array(collect_list(struct(since, until))) AS spans", "max(until) AS last_seen")
@@ -77,7 +81,9 @@ def _silences(feeds: DataFrame, overdue_before: int) -> DataFrame:
     """The silence after each span. The one after a hotel's last span counts once it is overdue."""
     ends = feeds.selectExpr("*", "posexplode(spans.until) AS (span, until)")
     return ends.where(f"until < last_seen OR until < {overdue_before}").selectExpr(
-        "hotel_id", "timestamp_micros(until) AS silent_since", "timestamp_micros(get(spans, span + 1).since) AS resumed_at"
+        "hotel_id",
+        "timestamp_micros(until) AS silent_since",
+        "timestamp_micros(get(spans, span + 1).since) AS resumed_at",
     )
 
 

@@ -33,7 +33,8 @@ def file_by_delivery(rows: DataFrame, batch_id: int, run: Run, name: str) -> Jou
     spark, path = rows.sparkSession, f"{run.checkpoint}/journals/{name}"
     write_batch(rows, batch_id, path, "delivery_no")
     latest = f"{path}/batch_id={batch_id}"
-    touched = [int(name.partition("=")[2]) for name in files.list_names(spark, latest) if name.startswith("delivery_no=")]
+    folders = (name.partition("=") for name in files.list_names(spark, latest))
+    touched = [int(value) for column, _, value in folders if column == "delivery_no"]
     if not touched:
         return None
     return Journal(read_output(spark, path, rows.schema), read_output(spark, latest, rows.schema), touched)

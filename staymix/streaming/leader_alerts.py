@@ -8,16 +8,15 @@ from staymix.functions.stays import COUNTS, by_label, count_by_type, sum_counts
 from staymix.operators.bookings import prepare
 from staymix.operators.latest import latest_per_key
 from staymix.operators.running import BLOCK, WHOLE, before, cut_hot_groups, with_running
-from staymix.operators.skew import find_hot_keys, lookup_join, salted_join
+from staymix.operators.skew import find_hot_keys, lookup_join
 from staymix.operators.tallies import TALLY_FIELDS, attach_seed, holding_leader, merge_tallies, tally
 from staymix.schemas import BOOKING_ORDER, CHECKIN_KEY, GROUP, GROUP_DDL, UPDATE_YEAR
 from staymix.sources.bookings import stream_bookings
 from staymix.sources.parquet import read_output, replace_partitions
-from staymix.sources.replay import replay_bookings
-from staymix.sources.scratch import materialize, scratch_folder
-from staymix.sources.tables import table_paths
+from staymix.sources.scratch import materialize
 from staymix.streaming.journal import Journal, file_by_delivery
-from staymix.streaming.run import Run, replay_run
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run
 
 _STAY = [*GROUP, *BOOKING_ORDER, "stay_type"]
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -53,7 +52,7 @@ def start_leader_alerts(
 
     Bookings take effect in ``id`` order, so a delivery's folder is written again if more of its files arrive.
     """
-    run.claim(spark, [output], [bookings, weather, baseline])
+    run.claim(spark, [output], [bookings, weather, baseline], year=year)
     warm, seed = run.warm_days(spark, weather, [year]), run.baseline(spark, baseline)
 
     def publish(stays: DataFrame, batch_id: int) -> None:
@@ -74,11 +73,11 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_leader_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of leader as the 2017 bookings are streamed into the opening balances."""
-    work = scratch_folder(spark, "leader-alerts")
-    inputs, output = table_paths(data_dir, "weather_log", "profile_baseline"), f"{work}/alerts"
-    for bookings in replay_bookings(spark, data_dir, work, TALLY_FIELDS):
-        start_leader_alerts(spark, bookings, *inputs, output, replay_run(work)).awaitTermination()
-    return read_alerts(spark, output).drop("delivery_no")
+    replay = Replay(spark, data_dir)
+    for bookings in replay.booking_waves(TALLY_FIELDS):
+        query = start_leader_alerts(spark, bookings, replay.weather, replay.baseline, replay.output, replay.run)
+        query.awaitTermination()
+    return read_alerts(spark, replay.output).drop("delivery_no")
 
 
 def _openings(counts: Journal, alerts: DataFrame, baseline: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from staymix.schemas import CHECKIN_KEY, GROUP, GROUP_DDL, STAY_FIELDS, UPDATE_Y
 from staymix.sources.bookings import stream_bookings
 from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.logs import stream_log
-from staymix.sources.replay import replay_bookings, replay_log
-from staymix.sources.scratch import cached, scratch_folder
+from staymix.sources.scratch import cached
 from staymix.streaming.profile_table import profile_mover, read_profile_table
-from staymix.streaming.run import Run, replay_run
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run
 
 _KEY = [*CHECKIN_KEY, "withChildren"]
 _LEDGER = (
@@ -35,7 +35,7 @@ def start_live_weather_profile(
 
     One checkpoint holds the position in both streams, and nothing is ever dropped as late.
     """
-    run.claim(spark, [table], [bookings, weather])
+    run.claim(spark, [table], [bookings, weather], year=year)
     ledger, move = KeyedTable(spark, f"{run.checkpoint}/ledger", _LEDGER, _KEY), profile_mover(spark, table)
 
     def apply(events: DataFrame, batch_id: int) -> None:
@@ -54,10 +54,11 @@ def start_live_weather_profile(
 
 def stream_profile_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2017 profile once both the bookings and the weather are streamed."""
-    work = scratch_folder(spark, "live-weather")
-    for inputs in zip(replay_bookings(spark, data_dir, work, STAY_FIELDS), replay_log(spark, data_dir, work)):
-        start_live_weather_profile(spark, *inputs, f"{work}/profile", replay_run(work)).awaitTermination()
-    return read_profile_table(spark, f"{work}/profile")
+    replay = Replay(spark, data_dir)
+    for bookings, weather in zip(replay.booking_waves(STAY_FIELDS), replay.log_waves()):
+        query = start_live_weather_profile(spark, bookings, weather, replay.output, replay.run)
+        query.awaitTermination()
+    return read_profile_table(spark, replay.output)
 
 
 def _touched_days(events: DataFrame, stored: DataFrame) -> DataFrame:

@@ -11,11 +11,9 @@ from staymix.operators.tallies import TALLY_FIELDS, apply_tallies, tally
 from staymix.schemas import BASELINE_YEAR, GROUP, STAMPED_PROFILE, UPDATE_YEAR
 from staymix.sources.bookings import read_bookings, stream_bookings
 from staymix.sources.parquet import read_output
-from staymix.sources.replay import queue_bookings
-from staymix.sources.scratch import scratch_folder
-from staymix.sources.tables import table_path
 from staymix.streaming.lots import streamed_warm_lots
-from staymix.streaming.run import Run, replay_run
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run
 
 
 def running_profile(stays: DataFrame, warm: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -35,17 +33,19 @@ def start_profile_update(
     run: Run,
     baseline_year: int = BASELINE_YEAR,
     year: int = UPDATE_YEAR,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep a profile current, writing each micro-batch's changed groups to ``<output>/batch_id=<n>``.
 
     The booking folder is read in batch for the baseline year, at the first start, and as a stream for ``year``. Both
-    years see one snapshot of the weather.
+    years see one snapshot of the weather. Without ``files_per_batch``, each state partition writes its own file.
     """
-    run.claim(spark, [output], [bookings, weather])
+    run.claim(spark, [output], [bookings, weather], baseline_year=baseline_year, year=year)
     warm = run.warm_days(spark, weather, [baseline_year, year])
     baseline = run.frozen(spark, "baseline", lambda: profile_on(read_bookings(spark, bookings), warm, baseline_year))
     stays = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [year])
-    return run.write_batches(running_profile(stays, warm, baseline), output)
+    changes = running_profile(stays, warm, baseline)
+    return run.write_batches(changes.repartition(files_per_batch, "hotel_id") if files_per_batch else changes, output)
 
 
 def read_changes(spark: SparkSession, output: str) -> DataFrame:
@@ -60,8 +60,7 @@ def read_current_profile(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_profile_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2016 profile after streaming the 2017 bookings into it."""
-    work = scratch_folder(spark, "profile-stream")
-    bookings, max_files = queue_bookings(spark, data_dir, work, TALLY_FIELDS)
-    weather, output = table_path(data_dir, "weather_log"), f"{work}/changes"
-    start_profile_update(spark, bookings, weather, output, replay_run(work, max_files)).awaitTermination()
-    return read_current_profile(spark, output)
+    replay = Replay(spark, data_dir)
+    bookings, run = replay.booking_backlog(TALLY_FIELDS)
+    start_profile_update(spark, bookings, replay.weather, replay.output, run).awaitTermination()
+    return read_current_profile(spark, replay.output)

@@ -31,29 +31,36 @@ class Run:
     """Where a streaming job keeps its progress, and how it consumes its input.
 
     With ``drain`` the job ends once it has read what was there at its start. Otherwise it runs until it is stopped.
-    ``max_files`` limits the files in a micro-batch.
+    ``max_files`` limits the files in a micro-batch. ``partitions`` overrides the session's shuffle partitions; for a
+    job with state, Spark keeps the number of the first start.
     """
 
     checkpoint: str
     drain: bool = False
     max_files: int | None = None
+    partitions: int | None = None
 
     @property
     def progress(self) -> str:
         """The part of the checkpoint folder that Spark manages."""
         return f"{self.checkpoint}/progress"
 
-    def claim(self, spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str]) -> None:
-        """Refuse outputs that overlap the job's other locations, or that hold data this checkpoint didn't write.
+    def claim(self, spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str], **rules: int) -> None:
+        """Tie the checkpoint to the job's outputs and rules at the first start, and hold every later start to them.
 
-        A new checkpoint numbers its micro-batches from 0 again, which would collide with earlier output.
+        Outputs must lie apart from the job's other locations, and be empty at first. A new checkpoint numbers its
+        micro-batches from 0 again, which would collide with earlier output.
         """
-        resuming = files.exists(spark, self.progress)
         require_apart(spark, self.checkpoint, *inputs)
         for index, output in enumerate(outputs):
             require_apart(spark, output, self.checkpoint, *inputs, *outputs[:index])
-            if not resuming and files.list_names(spark, output):
-                raise ValueError(f"{output} isn't empty, but {self.checkpoint} holds no progress to resume")
+        record, job = f"{self.checkpoint}/job.json", {"outputs": [output.rstrip("/") for output in outputs], **rules}
+        if not files.exists(spark, record):
+            if occupied := [output for output in outputs if files.list_names(spark, output)]:
+                raise ValueError(f"{occupied[0]} isn't empty, but {self.checkpoint} holds no progress to resume")
+            files.publish_text(spark, record, json.dumps(job))
+        elif (first := json.loads(files.read_text(spark, record))) != job:
+            raise ValueError(f"{self.checkpoint} was started with {first} and can't resume with {job}")
 
     def frozen(self, spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A static input, computed at the first start and then kept with the checkpoint.
@@ -78,19 +85,24 @@ class Run:
         """The frozen copy of a stored profile."""
         return self.frozen(spark, "baseline", lambda: read_profile(spark, path))
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start or resume a stream."""
-        paced = writer.trigger(availableNow=True) if self.drain else writer
-        return paced.option("checkpointLocation", self.progress).start()
+    def append_to_table(self, stream: DataFrame, output: str) -> StreamingQuery:
+        """Start or resume a stream that appends its final rows to a Parquet table."""
+        return self._start(stream, lambda writer: writer.format("parquet").option("path", output))
 
     def each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start or resume a stream that hands each micro-batch's new or changed rows, and its id, to ``apply``."""
-        return self.start(stream.writeStream.outputMode("update").foreachBatch(apply))
+        return self._start(stream, lambda writer: writer.outputMode("update").foreachBatch(apply))
 
     def write_batches(self, stream: DataFrame, output: str) -> StreamingQuery:
         """Start or resume a stream that writes each micro-batch's new or changed rows to ``<output>/batch_id=<n>``."""
         return self.each_batch(stream, lambda rows, batch_id: write_batch(rows, batch_id, output))
 
+    def _start(self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
+        writer = sink(stream.writeStream.option("checkpointLocation", self.progress))
+        settings = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with configured(stream.sparkSession, settings):
+            return (writer.trigger(availableNow=True) if self.drain else writer).start()
+
     def _frozen_path(self, name: str) -> str:
         return f"{self.checkpoint}/frozen/{name}"
 
@@ -98,8 +110,3 @@ class Run:
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the streams started in a ``with`` block keep their state in RocksDB, for state that grows with the rows."""
     return configured(spark, _ROCKSDB)
-
-
-def replay_run(work: str, max_files: int | None = None) -> Run:
-    """A run that drains its input and keeps its checkpoint under ``work``."""
-    return Run(f"{work}/checkpoint", drain=True, max_files=max_files)

@@ -8,41 +8,36 @@ from staymix.operators.tallies import LOT_KEY, TALLY_FIELDS
 from staymix.schemas import STAY_FIELDS, UPDATE_YEAR
 from staymix.sources.bookings import stream_bookings
 from staymix.sources.parquet import read_output
-from staymix.sources.replay import queue_bookings, replay_bookings
-from staymix.sources.scratch import scratch_folder
-from staymix.sources.tables import table_paths
 from staymix.streaming.lots import streamed_warm_lots
 from staymix.streaming.profile_update import read_changes, running_profile
-from staymix.streaming.run import replay_run
+from staymix.streaming.replay import Replay
 
 
 def avro_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four declared fields of every booking, streamed from Avro files into one Parquet folder per micro-batch."""
-    work = scratch_folder(spark, "avro-stream")
-    bookings, max_files = queue_bookings(spark, data_dir, work, ["id", *STAY_FIELDS])
-    stream = stream_bookings(spark, bookings, max_files=max_files)
-    replay_run(work).write_batches(stream, f"{work}/rows").awaitTermination()
-    return read_output(spark, f"{work}/rows", stream.schema)
+    replay = Replay(spark, data_dir)
+    bookings, run = replay.booking_backlog(["id", *STAY_FIELDS])
+    stream = stream_bookings(spark, bookings, max_files=run.max_files)
+    run.write_batches(stream, replay.output).awaitTermination()
+    return read_output(spark, replay.output, stream.schema)
 
 
 def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed 2017 bookings that meet a warm day, counted by day, children flag, stay type and delivery."""
-    work = scratch_folder(spark, "joined-stream")
-    bookings, max_files = queue_bookings(spark, data_dir, work, TALLY_FIELDS)
-    run = replay_run(work)
-    stays = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, max_files), [UPDATE_YEAR])
-    lots = streamed_warm_lots(stays, run.warm_days(spark, *table_paths(data_dir, "weather_log"), [UPDATE_YEAR]))
-    run.write_batches(lots, f"{work}/lots").awaitTermination()
-    return read_output(spark, f"{work}/lots", lots.schema).groupBy(*LOT_KEY).agg(*exprs("sum(booking_cnt) AS booking_cnt"))
+    replay = Replay(spark, data_dir)
+    bookings, run = replay.booking_backlog(TALLY_FIELDS)
+    stays = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [UPDATE_YEAR])
+    lots = streamed_warm_lots(stays, run.warm_days(spark, replay.weather, [UPDATE_YEAR]))
+    run.write_batches(lots, replay.output).awaitTermination()
+    written = read_output(spark, replay.output, lots.schema)
+    return written.groupBy(*LOT_KEY).agg(*exprs("sum(booking_cnt) AS booking_cnt"))
 
 
 def stream_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each micro-batch changes as the 2017 bookings are replayed, in waves, into the opening balances."""
-    work = scratch_folder(spark, "profile-changes")
-    weather, baseline = table_paths(data_dir, "weather_log", "profile_baseline")
-    run = replay_run(work)
-    warm, seed = run.warm_days(spark, weather, [UPDATE_YEAR]), run.baseline(spark, baseline)
-    for bookings in replay_bookings(spark, data_dir, work, TALLY_FIELDS):
+    replay = Replay(spark, data_dir)
+    warm, seed = replay.run.warm_days(spark, replay.weather, [UPDATE_YEAR]), replay.run.baseline(spark, replay.baseline)
+    for bookings in replay.booking_waves(TALLY_FIELDS):
         stays = prepare(stream_bookings(spark, bookings, TALLY_FIELDS), [UPDATE_YEAR])
-        run.write_batches(running_profile(stays, warm, seed), f"{work}/changes").awaitTermination()
-    return read_changes(spark, f"{work}/changes").drop("batch_timestamp")
+        replay.run.write_batches(running_profile(stays, warm, seed), replay.output).awaitTermination()
+    return read_changes(spark, replay.output).drop("batch_timestamp")

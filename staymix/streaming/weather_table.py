@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from staymix.operators.weather import compact
 from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.logs import stream_log
-from staymix.sources.replay import replay_log
-from staymix.sources.scratch import scratch_folder
-from staymix.streaming.run import Run, replay_run, state_on_disk
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run, state_on_disk
 
 _SCHEMA = "key STRING, value STRING, timestamp TIMESTAMP, log_partition BIGINT, log_offset BIGINT"
 
@@ -36,7 +35,8 @@ def read_weather_table(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_weather_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current weather after streaming the whole log."""
-    work = scratch_folder(spark, "weather-stream")
-    for weather in replay_log(spark, data_dir, work):
-        start_weather_table(spark, weather, f"{work}/table", replay_run(work)).awaitTermination()
-    return read_weather_table(spark, f"{work}/table")
+    replay = Replay(spark, data_dir)
+    for weather in replay.log_waves():
+        query = start_weather_table(spark, weather, replay.output, replay.run)
+        query.awaitTermination()
+    return read_weather_table(spark, replay.output)

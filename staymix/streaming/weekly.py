@@ -18,9 +18,9 @@ from staymix.schemas import BOOKING_FIELDS, ddl
 from staymix.sources.bookings import stream_bookings
 from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.parquet import read_output, write_batch
-from staymix.sources.replay import replay_bookings
-from staymix.sources.scratch import cached, scratch_folder
-from staymix.streaming.run import Run, replay_run
+from staymix.sources.scratch import cached
+from staymix.streaming.replay import Replay
+from staymix.streaming.run import Run
 
 FIELDS = [*TALLY_FIELDS, "date_time"]
 _KEY = ["hotel_id", "week_start"]
@@ -51,7 +51,7 @@ def start_weekly_counts(
     A week is closed once earlier deliveries hold a booking made ``grace_days`` after its end. Deliveries must arrive
     in order; one that doesn't is judged like the newest, so that a closed week still never changes.
     """
-    run.claim(spark, [table, late], [bookings])
+    run.claim(spark, [table, late], [bookings], grace_days=grace_days)
     weeks = KeyedTable(spark, table, _SCHEMA, _KEY)
 
     def apply(rows: DataFrame, batch_id: int) -> None:
@@ -83,10 +83,11 @@ def read_late_bookings(spark: SparkSession, late: str) -> DataFrame:
 
 def stream_weekly_stay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly counts of all deliveries, each week closing 14 days after its end."""
-    work = scratch_folder(spark, "weekly")
-    for bookings in replay_bookings(spark, data_dir, work, FIELDS):
-        start_weekly_counts(spark, bookings, f"{work}/weeks", f"{work}/late", replay_run(work)).awaitTermination()
-    return read_weekly_counts(spark, f"{work}/weeks")
+    replay = Replay(spark, data_dir)
+    for bookings in replay.booking_waves(FIELDS):
+        query = start_weekly_counts(spark, bookings, replay.output, f"{replay.work}/late", replay.run)
+        query.awaitTermination()
+    return read_weekly_counts(spark, replay.output)
 
 
 def _is_late(settled_days: dict[int, int | None], grace_days: int) -> str:

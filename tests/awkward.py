@@ -1,6 +1,6 @@
 """A small data folder that is hard on purpose. All of it is made up, including the broken keys, dates and payloads.
 
-It is dense in ties, copies, nulls and boundary values, and one hotel day holds over a third of the bookings and records.
+It is dense in ties, copies, nulls and boundary values. One hotel day holds over a third of the bookings and records.
 """
 
 import math
@@ -13,7 +13,8 @@ from tests.builders import balance, booking, instant, payload, record
 HOT_HOTEL, HOT_DAY = 7, "2017-01-02"
 _HOTELS = [HOT_HOTEL, 0, -3, 11, 12, 13, 14, 15, 16, 17, 2**63 - 1, 404]
 _CROWDED_HOTELS = range(1000, 1150)
-_DAYS = [str(date(2016, 12, 26) + timedelta(n)) for n in range(14)] + ["2015-12-31", "2016-02-29", "2016-09-30", "2017-12-31"]
+_AROUND_NEW_YEAR = [str(date(2016, 12, 26) + timedelta(n)) for n in range(14)]
+_DAYS = [*_AROUND_NEW_YEAR, "2015-12-31", "2016-02-29", "2016-09-30", "2017-12-31"]
 _NIGHTS = [-47, 0, 0, 1, 1, 1, 2, 7, 7, 8, 14, 14, 15, 30, 30, 31]
 _DEGREES = [-90, -90.1, -21, -5, -0.0, 0, 0.0, 0.1, 5, 5.0, 7.5, 12, 17.5, 20, 24.5, 29, 41, 60, 60.1, 999.9]
 _DELIVERIES = {-2: "2016-10-01T23:59:58", 1: "2017-01-02", 2: "2017-01-03", 5: "2017-01-05", 6: "2017-01-09"}
@@ -24,8 +25,8 @@ _STAMP_SHIFTS = [timedelta(0), timedelta(0), timedelta(microseconds=1), timedelt
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     return {
-        "bookings": _bookings(chance),
-        "weather_log": _log(chance, 420) + _crowd_records(chance) + [_newest_hot_record()],
+        "bookings": _bookings(chance) + _autumn_bookings(),
+        "weather_log": _log(chance, 420) + _crowd_records(chance) + _sure_records(),
         "weather_revisions": _log(chance, 150),
         "profile_baseline": _balances(chance),
         "hotels": _hotels(chance),
@@ -77,8 +78,18 @@ def _log(chance: random.Random, size: int) -> list[dict]:
     rows = []
     for place in chance.sample(range(2 * size), size):
         hotel_id, day = _hotel_day(chance)
-        row = record(hotel_id, day, chance.choice(_DEGREES), log_partition=place % 3, log_offset=place // 3 * 1000 - 70_000)
-        odd_keys = [None, "", "heartbeat", f"0{row['key']}", f"+{row['key']}", f"{2**64}/{day}", f"{hotel_id}/2017-02-29"]
+        row = record(
+            hotel_id, day, chance.choice(_DEGREES), log_partition=place % 3, log_offset=place // 3 * 1000 - 70_000
+        )
+        odd_keys = [
+            None,
+            "",
+            "heartbeat",
+            f"0{row['key']}",
+            f"+{row['key']}",
+            f"{2**64}/{day}",
+            f"{hotel_id}/2017-02-29",
+        ]
         text = row["value"]
         odd_values = [
             *(None, "", "null", "5", "{}", f"[{text}]", f"{text} x", text + text, text[:-1], f" {text}\n"),
@@ -96,8 +107,18 @@ def _log(chance: random.Random, size: int) -> list[dict]:
     return rows
 
 
-def _newest_hot_record() -> dict:
-    return record(HOT_HOTEL, HOT_DAY, 3, timestamp=instant("2017-01-09"), log_partition=9, log_offset=0)
+def _autumn_bookings() -> list[dict]:
+    """Bookings that arrive exactly at, and just after, the instant at which a past profile is taken."""
+    arrivals = {900: instant("2016-10-02"), 901: instant("2016-10-02T00:00:00.000001")}
+    return [booking(11, "2016-09-01", 1, id=n, delivery_no=-2, arrived_at=arrival) for n, arrival in arrivals.items()]
+
+
+def _sure_records() -> list[dict]:
+    """Records that keep the hot day and the autumn day warm, whatever chance brings."""
+    return [
+        record(HOT_HOTEL, HOT_DAY, 3, timestamp=instant("2017-01-09"), log_partition=9, log_offset=0),
+        record(11, "2016-09-01", 3, timestamp=instant("2016-10-02"), log_partition=9, log_offset=1),
+    ]
 
 
 def _crowd_records(chance: random.Random) -> list[dict]:
@@ -108,7 +129,9 @@ def _crowd_records(chance: random.Random) -> list[dict]:
 def _balances(chance: random.Random) -> list[dict]:
     leaders = [*(kind.label for kind in STAY_TYPES), "short stay", None]
     return [
-        balance(hotel_id, flag, (_sometimes(chance, chance.randrange(4), [None, -1, 40], 0.1) for _ in range(5)), leader)
+        balance(
+            hotel_id, flag, (_sometimes(chance, chance.randrange(4), [None, -1, 40], 0.1) for _ in range(5)), leader
+        )
         for hotel_id in [*_HOTELS[:-2], 555]
         for flag, leader in zip((False, True), chance.sample(leaders, 2))
     ]
@@ -142,6 +165,10 @@ def _notices(chance: random.Random) -> list[dict]:
     ]
     keys = [None, -1, *range(30)]
     return [
-        {"key": chance.choice(keys), "value": chance.choice([None, "open", "closed"]), "timestamp": chance.choice(stamps)}
+        {
+            "key": chance.choice(keys),
+            "value": chance.choice([None, "open", "closed"]),
+            "timestamp": chance.choice(stamps),
+        }
         for _ in range(80)
     ]

@@ -46,7 +46,14 @@ def booking(hotel_id: int | None, checkin: str, nights: int, children: int | Non
 
 def payload(hotel_id: int, day: str, degrees: object) -> str:
     year, month, day_of_month = day.split("-")
-    fields = {"Id": hotel_id, "wthr_date": day, "avg_tmpr_c": degrees, "year": year, "month": month, "day": day_of_month}
+    fields = {
+        "Id": hotel_id,
+        "wthr_date": day,
+        "avg_tmpr_c": degrees,
+        "year": year,
+        "month": month,
+        "day": day_of_month,
+    }
     return json.dumps(fields, separators=(",", ":"))
 
 

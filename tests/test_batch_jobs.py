@@ -86,7 +86,9 @@ def test_a_past_profile_ignores_later_arrivals_and_corrections(spark, tmp_path):
 def test_rebuilding_years_replaces_only_their_folders(spark, tmp_path):
     days = ["2015-08-04", "2016-08-04", "2017-08-04"]
     weather, output = land_records(tmp_path / "log", [record(1, day, 5) for day in days]), tmp_path / "out"
-    backfill_profiles(spark, land_bookings(spark, tmp_path / "old", [booking(1, day, 1) for day in days]), weather, str(output))
+    backfill_profiles(
+        spark, land_bookings(spark, tmp_path / "old", [booking(1, day, 1) for day in days]), weather, str(output)
+    )
     untouched = set((output / "checkin_year=2015").iterdir())
     corrected = land_bookings(spark, tmp_path / "new", [booking(1, day, 1) for day in days[:2] * 2])
     rebuilt = backfill_profiles(spark, corrected, weather, str(output), [2016, 2017])
@@ -104,7 +106,10 @@ def test_clean_and_quarantined_bookings_are_exactly_the_input(spark, awkward_dir
 
 def test_valid_and_quarantined_records_are_exactly_the_input(spark, tmp_path):
     # The bytes of the last record are made up, and are no UTF-8.
-    records = [*awkward_tables()["weather_log"], record(1, "2016-08-04", 5, key=b"1/\xff", value=b"\xfe", log_partition=5)]
+    records = [
+        *awkward_tables()["weather_log"],
+        record(1, "2016-08-04", 5, key=b"1/\xff", value=b"\xfe", log_partition=5),
+    ]
     weather = land_records(tmp_path / "log", records)
     outcome = validate_log(spark, weather, str(tmp_path / "valid"), str(tmp_path / "quarantine"))
     valid = spark.read.parquet(str(tmp_path / "valid"))

@@ -32,7 +32,14 @@ def test_a_query_writes_its_result(spark, awkward_dir, tmp_path):
 
 def test_a_batch_job_takes_typed_options(spark, awkward_dir, tmp_path):
     bookings, weather = table_paths(awkward_dir, "bookings", "weather_log")
-    run("build-profile-as-of", bookings=bookings, weather=weather, output=tmp_path, cutoff="2016-10-02T02:00+02:00", year=2016)
+    run(
+        "build-profile-as-of",
+        bookings=bookings,
+        weather=weather,
+        output=tmp_path,
+        cutoff="2016-10-02T02:00+02:00",
+        year=2016,
+    )
     assert_as_specified(spark.read.parquet(str(tmp_path)), profile_as_of, awkward_dir)
 
 

@@ -36,11 +36,19 @@ def test_a_year_mentioned_in_the_time_is_not_the_year(spark):
 
 
 def test_instants_and_utc_days_ignore_the_session_time_zone(spark):
-    spellings = ["2016-10-07", " 2016-10-07 00:00:00 ", "2016-10-07T00:00Z", "2016-10-07T09:00:00+09:00", "2016-10-06T19:00-05"]
+    spellings = [
+        "2016-10-07",
+        " 2016-10-07 00:00:00 ",
+        "2016-10-07T00:00Z",
+        "2016-10-07T09:00:00+09:00",
+        "2016-10-06T19:00-05",
+    ]
     unreadable = [None, "now", "10:00:00", "2016", "2016-10-07 25:00:00"]
     mondays = {instant("1969-12-28T23:59:59.9"): date(1969, 12, 22), instant("2017-01-02"): date(2017, 1, 2)}
     with configured(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_maps(spark, parse_instant("x"), dict.fromkeys(spellings, instant("2016-10-07")) | dict.fromkeys(unreadable))
+        assert_maps(
+            spark, parse_instant("x"), dict.fromkeys(spellings, instant("2016-10-07")) | dict.fromkeys(unreadable)
+        )
         assert_maps(spark, monday_of(utc_date("x")), mondays)
 
 
@@ -69,7 +77,12 @@ def test_warm_days_and_bands(spark):
 
 @pytest.mark.parametrize(
     ("counts", "leader"),
-    [((2, 0, 0, 0, 2), "Long Stay"), ((3, 2, 2, 2, 2), "Erroneous"), ((0, 0, 1, 1, 1), "Standard Stay"), ((0,) * 5, "Short Stay")],
+    [
+        ((2, 0, 0, 0, 2), "Long Stay"),
+        ((3, 2, 2, 2, 2), "Erroneous"),
+        ((0, 0, 1, 1, 1), "Standard Stay"),
+        ((0,) * 5, "Short Stay"),
+    ],
 )
 def test_ties_go_to_the_shorter_stay(spark, counts, leader):
     row = spark.range(1).selectExpr(*(f"{count} AS {name}" for count, name in zip(counts, COUNTS)))

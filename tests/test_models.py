@@ -34,10 +34,19 @@ def mix_frame(spark, mixes: np.ndarray):
 
 def test_guest_sketches_add_up_across_runs_within_their_error(spark, tmp_path):
     chance = random.Random(0)
-    visits = [(min(int(chance.paretovariate(1)), 40), chance.choice([2016, 2017]), chance.randrange(25_000)) for _ in range(40_000)]
+    visits = [
+        (min(int(chance.paretovariate(1)), 40), chance.choice([2016, 2017]), chance.randrange(25_000))
+        for _ in range(40_000)
+    ]
     rows = [booking(hotel, f"{year}-05-05", 1, user_id=guest) for hotel, year, guest in visits]
-    unusable = [booking(None, "2016-05-05", 1, user_id=1), booking(1, "2016-05-05", 1), booking(1, "2015-05-05", 1, user_id=1)]
-    bookings, sketches = table_path(write_tables(tmp_path / "data", bookings=rows + unusable), "bookings"), str(tmp_path / "out")
+    unusable = [
+        booking(None, "2016-05-05", 1, user_id=1),
+        booking(1, "2016-05-05", 1),
+        booking(1, "2015-05-05", 1, user_id=1),
+    ]
+    bookings, sketches = table_path(
+        write_tables(tmp_path / "data", bookings=rows + unusable), "bookings"
+    ), str(tmp_path / "out")
     for year in (2016, 2017, 2017):
         sketch_guests(spark, bookings, sketches, [year])
     guests = {}
@@ -53,7 +62,8 @@ def test_guest_sketches_add_up_across_runs_within_their_error(spark, tmp_path):
 
 def test_mixes_are_the_shares_of_hotels_with_enough_bookings(spark, sample_dir):
     shares = ", ".join(f"avg((tie_rank = {rank})::INT)" for rank in range(1, 6))
-    sql = f"SELECT hotel_id, [{shares}] AS mix FROM counted WHERE checkin_year IN (2016, 2017) GROUP BY 1 HAVING count(*) >= 20"
+    sql = f"""SELECT hotel_id, [{shares}] AS mix FROM counted
+              WHERE checkin_year IN (2016, 2017) GROUP BY hotel_id HAVING count(*) >= 20"""
     expected = {row["hotel_id"]: pytest.approx(row["mix"]) for row in select(sql, sample_dir)}
     assert dict(rows_of(hotel_mixes(*read_tables(spark, sample_dir, "bookings", "weather_log")))) == expected
 
@@ -62,8 +72,12 @@ def test_mixes_are_the_shares_of_hotels_with_enough_bookings(spark, sample_dir):
 def test_peers_are_within_the_tolerance_of_the_nearest_at_every_rank(spark, size):
     chance = np.random.default_rng(size)
     copies = np.tile([0.5, 0.5, 0, 0, 0], (300, 1))
-    mixes = np.concatenate([np.eye(5), copies, chance.dirichlet([900] * 5, 300), chance.dirichlet([0.7] * 5, 295)])[:size]
-    found = pd.DataFrame(rows_of(similar_hotels(mix_frame(spark, mixes))), columns=["hotel", "place", "peer", "distance"])
+    mixes = np.concatenate(
+        [np.eye(5), copies, chance.dirichlet([900] * 5, 300), chance.dirichlet([0.7] * 5, 295)]
+    )[:size]
+    found = pd.DataFrame(
+        rows_of(similar_hotels(mix_frame(spark, mixes))), columns=["hotel", "place", "peer", "distance"]
+    )
     distances = np.linalg.norm(mixes[:, None] - mixes, axis=2) + np.diag([np.inf] * size)
     peers = min(5, size - 1)
     assert len(found) == size * peers
@@ -115,15 +129,23 @@ def test_the_classifier_beats_the_overall_shares_without_seeing_checkouts(spark,
     chance = random.Random(0)
     tastes = [[chance.gammavariate(0.6, 1) for _ in NIGHTS] for _ in range(40)]
     rows = [
-        booking(hotel, f"{year}-05-05", chance.choices(NIGHTS, taste)[0], chance.randrange(2), date_time=instant("2016-01-01"))
+        booking(
+            hotel,
+            f"{year}-05-05",
+            chance.choices(NIGHTS, taste)[0],
+            chance.randrange(2),
+            date_time=instant("2016-01-01"),
+        )
         for hotel, taste in enumerate(tastes)
         for year in [2016, 2017] * 60
     ]
     blanked = [row | {"srch_co": None} if row["srch_ci"] > "2017" else row for row in rows]
-    seen, unseen = (
-        classify_stays(spark, *table_paths(write_tables(tmp_path / name, bookings=given), "bookings", "weather_log"), str(tmp_path / f"{name}-model"))
-        for name, given in [("seen", rows), ("unseen", blanked)]
-    )
+
+    def classify(name: str, bookings: list[dict]):
+        data_dir = write_tables(tmp_path / name, bookings=bookings)
+        return classify_stays(spark, *table_paths(data_dir, "bookings", "weather_log"), f"{data_dir}/model")
+
+    seen, unseen = classify("seen", rows), classify("unseen", blanked)
     assert seen.figures["log_loss"] < 0.85 * seen.figures["overall_shares_log_loss"]
     np.testing.assert_allclose(*(rows_of(outcome.rows.drop("predicted_stay_type")) for outcome in (seen, unseen)))
 
@@ -153,14 +175,18 @@ def test_the_forecast_beats_the_yearly_mean_from_history_alone(spark, tmp_path):
     weeks = Counter(seasonal | newly_opened | long_closed | not_yet_open)
     rows = [booking(hotel, str(DEFAULT_START + timedelta(7 * week + hotel % 7)), 1) for hotel, week in weeks.elements()]
     history = [row for row in rows if row["srch_ci"] < str(DEFAULT_START)]
-    full, blind = (
-        forecast_demand(spark, table_path(write_tables(tmp_path / name, bookings=given), "bookings"), str(tmp_path / f"{name}-out"))
-        for name, given in [("full", rows + rows[-50:]), ("blind", history)]
-    )
+
+    def forecast(name: str, bookings: list[dict]):
+        data_dir = write_tables(tmp_path / name, bookings=bookings)
+        return forecast_demand(spark, table_path(data_dir, "bookings"), f"{data_dir}/forecast")
+
+    full, blind = forecast("full", rows + rows[-50:]), forecast("blind", history)
     assert full.figures["absolute_error"] < 0.8 * full.figures["yearly_mean_error"]
     assert rows_of(full.rows.drop("actual_cnt")) == rows_of(blind.rows.drop("actual_cnt"))
     assert rows_of(full.rows.drop("forecast_cnt")) == [
-        (hotel, DEFAULT_START + timedelta(7 * week), weeks[hotel, week]) for hotel in [*range(12), 20, 21] for week in range(13)
+        (
+            hotel, DEFAULT_START + timedelta(7 * week), weeks[hotel, week]
+        ) for hotel in [*range(12), 20, 21] for week in range(13)
     ]
     assert set(rows_of(full.rows.where("hotel_id >= 20"), "hotel_id", "forecast_cnt")) == {(20, 4), (21, 0)}
 
@@ -173,15 +199,24 @@ def test_imputation_beats_the_last_reading_without_seeing_held_out_days(spark, t
         readings += [(hotel, day, degrees + hotel / 4 + chance.gauss(0, 0.5)) for hotel in range(-3, 7)]
 
     def impute(name: str, held_out_shift: float):
-        log = [record(hotel, str(day), value + held_out_shift * ((hotel + day.day) % 10 == 0)) for hotel, day, value in readings]
-        data_dir = write_tables(tmp_path / name, weather_log=log, hotels=[{"hotel_id": n, "city": city} for n in range(-3, 7)])
-        return impute_temperatures(spark, *table_paths(data_dir, "bookings", "weather_log", "hotels"), f"{data_dir}/estimates")
+        log = [
+            record(hotel, str(day), value + held_out_shift * ((hotel + day.day) % 10 == 0))
+            for hotel, day, value in readings
+        ]
+        data_dir = write_tables(
+            tmp_path / name, weather_log=log, hotels=[{"hotel_id": n, "city": city} for n in range(-3, 7)]
+        )
+        return impute_temperatures(
+            spark, *table_paths(data_dir, "bookings", "weather_log", "hotels"), f"{data_dir}/estimates"
+        )
 
     honest, tampered = impute("honest", 0), impute("tampered", 25)
     # One reading is held out per day, and that of the first day has no earlier one to be compared with.
     assert (honest.rows.count(), honest.figures["held_out_days"]) == (400, 399)
     assert honest.figures["mean_error_c"] < (0.5 if city else 0.9) * honest.figures["last_reading_error_c"]
-    np.testing.assert_allclose(*([row[-1] for row in rows_of(outcome.rows)] for outcome in (honest, tampered)), atol=1e-9)
+    np.testing.assert_allclose(
+        *([row[-1] for row in rows_of(outcome.rows)] for outcome in (honest, tampered)), atol=1e-9
+    )
 
 
 def test_imputation_covers_held_out_and_missing_days_at_hotels_with_a_reading(spark, awkward_dir, small_hot_keys):
@@ -207,5 +242,7 @@ def test_anomalies_are_judged_by_each_hotels_own_habits(spark):
 
 def test_every_proper_stay_gets_a_finite_anomaly_score(spark, awkward_dir, small_hot_keys):
     scored = rows_of(booking_anomaly_scores(spark, awkward_dir), "id", "anomaly_score")
-    assert [row[0] for row in scored] == [row["id"] for row in select("SELECT id FROM proper_stays ORDER BY id", awkward_dir)]
+    assert [row[0] for row in scored] == [
+        row["id"] for row in select("SELECT id FROM proper_stays ORDER BY id", awkward_dir)
+    ]
     assert all(0 <= score < 20 for _, score in scored)

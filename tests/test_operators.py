@@ -41,7 +41,9 @@ def test_salting_spreads_even_exact_copies_over_the_tasks(spark, small_hot_keys)
 def test_running_measures_over_blocks_equal_those_over_whole_groups(spark, small_hot_keys):
     rows = spark.range(600).selectExpr("IF(id % 2 = 0, 0, id % 50) AS key", "id", "IF(id % 7 < 3, NULL, hash(id)) AS x")
     measures = {
-        f"{part.__name__}_{function}": part(function, "x") for part in (before, after, overall) for function in ("sum", "min", "max")
+        f"{part.__name__}_{function}": part(function, "x") for part in (
+            before, after, overall
+        ) for function in ("sum", "min", "max")
     }
     blocks = cut_hot_groups(rows, ["key"], ["id"], find_hot_keys(rows, ["key"]))
     assert max(size for *_, size in rows_of(blocks.groupBy("key", BLOCK).count())) < 100

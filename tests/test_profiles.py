@@ -19,12 +19,16 @@ FIRST, SECOND = 111111111, 111111112
 
 
 def profile_rows(spark, bookings, records, **options):
-    return rows_of(stay_profile(frame(spark, "bookings", bookings), frame(spark, "weather_log", records), 2016, **options))
+    return rows_of(
+        stay_profile(frame(spark, "bookings", bookings), frame(spark, "weather_log", records), 2016, **options)
+    )
 
 
 def updated(spark, bookings, records, balances, **options):
     baseline = frame(spark, "profile_baseline", balances).withColumnRenamed("with_children", "withChildren")
-    return updated_profile(frame(spark, "bookings", bookings), frame(spark, "weather_log", records), baseline, **options)
+    return updated_profile(
+        frame(spark, "bookings", bookings), frame(spark, "weather_log", records), baseline, **options
+    )
 
 
 def test_preparing_keeps_the_year_and_adds_flag_nights_and_key(spark):
@@ -95,11 +99,14 @@ def test_only_the_uncompacted_log_multiplies_bookings_or_outlives_a_cold_correct
     bookings = [booking(1, "2016-08-04", 1), booking(2, "2016-08-04", 1)]
     records = [record(hotel, "2016-08-04", degrees) for hotel, degrees in [(1, 5), (1, 6), (2, 5), (2, 0)]]
     assert [row[:4] for row in profile_rows(spark, bookings, records)] == [(1, False, 0, 1)]
-    assert [row[:4] for row in profile_rows(spark, bookings, records, compacted=False)] == [(1, False, 0, 2), (2, False, 0, 1)]
+    uncompacted = profile_rows(spark, bookings, records, compacted=False)
+    assert [row[:4] for row in uncompacted] == [(1, False, 0, 2), (2, False, 0, 1)]
 
 
 def test_keys_are_matched_as_written(spark):
-    bookings = [booking(hotel, "2016-08-04", 1, srch_ci=text) for hotel, text in enumerate(["2016-8-4"] * 2 + ["2016-08-04"])]
+    bookings = [
+        booking(hotel, "2016-08-04", 1, srch_ci=text) for hotel, text in enumerate(["2016-8-4"] * 2 + ["2016-08-04"])
+    ]
     records = [record(0, "2016-08-04", 5, key=key) for key in ["0/2016-08-04", "1/2016-8-4", "02/2016-08-04"]]
     assert [row[0] for row in profile_rows(spark, bookings, records)] == [1]
 
@@ -111,7 +118,9 @@ def test_legacy_rules_count_zero_nights_as_long_once_per_warm_record(spark):
 
 
 def test_without_an_order_a_tie_stays_with_the_seed_and_otherwise_goes_to_the_shorter_stay(spark):
-    bookings = [booking(hotel, "2017-05-05", nights, id=None, delivery_no=None) for hotel in (1, 2) for nights in (20, 1)]
+    bookings = [
+        booking(hotel, "2017-05-05", nights, id=None, delivery_no=None) for hotel in (1, 2) for nights in (20, 1)
+    ]
     records = [record(hotel, "2017-05-05", 5) for hotel in (1, 2)]
     result = updated(spark, bookings, records, [balance(1, False, [0] * 5, "Long Stay")])
     assert rows_of(result, "hotel_id", LEADER) == [(1, "Long Stay"), (2, "Short Stay")]

@@ -11,9 +11,9 @@ from staymix.sources.bookings import AVRO, read_bookings
 from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.locations import as_topic, require_apart
 from staymix.sources.logs import consumer_options, from_kafka, producer_options, read_log
-from staymix.sources.parquet import read_output, write_batch
-from staymix.sources.replay import REPLAY_WAVES, replay_bookings
+from staymix.sources.parquet import read_output, write_batch, write_table
 from staymix.sources.scratch import materialize
+from staymix.streaming.replay import REPLAY_WAVES, Replay
 from tests.builders import booking, land_bookings, land_records, record, rows_of, write_tables
 
 
@@ -26,10 +26,14 @@ def rows(spark, ids: range, value: int):
 
 
 def test_avro_fields_beyond_the_declared_are_skipped_and_missing_ones_are_null(spark, tmp_path):
-    declared = read_bookings(spark, land_bookings(spark, tmp_path / "wide", [booking(1, "2016-08-04", 2, remark="hello")]))
+    declared = read_bookings(
+        spark, land_bookings(spark, tmp_path / "wide", [booking(1, "2016-08-04", 2, remark="hello")])
+    )
     assert rows_of(declared) == [("2016-08-04", "2016-08-06", 0, 1)]
     declared.write.format(AVRO).save(str(tmp_path / "narrow"))
-    assert rows_of(read_bookings(spark, str(tmp_path / "narrow"), ["id", *STAY_FIELDS]), "id", "hotel_id") == [(None, 1)]
+    assert rows_of(
+        read_bookings(spark, str(tmp_path / "narrow"), ["id", *STAY_FIELDS]), "id", "hotel_id"
+    ) == [(None, 1)]
 
 
 def test_topic_locations_become_connector_options():
@@ -55,7 +59,9 @@ def test_outputs_must_lie_apart_from_inputs(spark, tmp_path):
     source = tmp_path / "log"
     source.mkdir()
     (tmp_path / "link").symlink_to(source)
-    for output in (f"{source}/", f"file://{source}", f"{source}/../log", f"{source}/inner", tmp_path, tmp_path / "link"):
+    for output in (
+        f"{source}/", f"file://{source}", f"{source}/../log", f"{source}/inner", tmp_path, tmp_path / "link"
+    ):
         with pytest.raises(ValueError):
             require_apart(spark, str(output), str(source))
     with pytest.raises(ValueError):
@@ -64,6 +70,15 @@ def test_outputs_must_lie_apart_from_inputs(spark, tmp_path):
     require_apart(spark, "kafka://one:9092/compacted", "kafka://one:9092/weather")
 
 
+def test_a_table_replaces_only_an_earlier_table(spark, tmp_path):
+    write_table(spark.range(2), str(tmp_path))
+    assert rows_of(write_table(spark.range(1), str(tmp_path))) == [(0,)]
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_an_empty_micro_batch_makes_no_folder_and_a_replayed_one_leaves_one_copy(spark, tmp_path):
     for batch_id, size in [(0, 2), (1, 0), (2, 1), (2, 1)]:
         write_batch(spark.range(size), batch_id, str(tmp_path))
@@ -112,8 +127,10 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
 
 def test_a_replay_lands_every_row_once_and_deliveries_in_order(spark, tmp_path):
     deliveries = [9, 1, 4, 1, 2]
-    data_dir = write_tables(tmp_path / "data", bookings=[booking(1, "2016-08-04", 1, delivery_no=n) for n in deliveries])
+    data_dir = write_tables(
+        tmp_path / "data", bookings=[booking(1, "2016-08-04", 1, delivery_no=n) for n in deliveries]
+    )
     with configured(spark, {REPLAY_WAVES: "3"}):
-        waves = replay_bookings(spark, data_dir, str(tmp_path), ["delivery_no"])
+        waves = Replay(spark, data_dir).booking_waves(["delivery_no"])
         landed = [[n for (n,) in rows_of(read_bookings(spark, folder, ["delivery_no"]))] for folder in waves]
     assert landed == [[1, 1, 2], [1, 1, 2, 4], [1, 1, 2, 4, 9]]

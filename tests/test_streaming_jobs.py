@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from staymix.schemas import STAY_FIELDS
+from staymix.sources.bookings import AVRO
 from staymix.sources.tables import table_path
 from staymix.streaming import (
     amendments,
@@ -26,7 +28,7 @@ from staymix.streaming import (
 from staymix.streaming.profile_table import read_profile_table
 from staymix.streaming.run import Run
 from tests.awkward import awkward_tables
-from tests.builders import balance, booking, instant, land_bookings, land_records, record, rows_of, write_tables
+from tests.builders import balance, booking, frame, instant, land_bookings, land_records, record, rows_of, write_tables
 from tests.comparison import assert_as_specified
 
 DAY = "2017-05-05"
@@ -93,7 +95,9 @@ _JOBS = [
         lambda spark, output: leader_alerts.read_alerts(spark, output).drop("delivery_no"),
         static=_SEEDED,
     ),
-    Job(delivery_quality.stream_delivery_quality, delivery_quality.start_delivery_quality, delivery_quality.read_metrics),
+    Job(
+        delivery_quality.stream_delivery_quality, delivery_quality.start_delivery_quality, delivery_quality.read_metrics
+    ),
     Job(
         deduplication.stream_bookings_dedup,
         deduplication.start_deduplication,
@@ -181,7 +185,9 @@ def test_the_main_job_runs_until_stopped_and_writes_only_changes(spark, tmp_path
     weather = land_records(tmp_path / "log", [record(hotel, day, 5) for hotel in (1, 2) for day in ("2016-05-05", DAY)])
     bookings, output = tmp_path / "bookings", tmp_path / "output"
     land_bookings(spark, bookings, [*[booking(1, "2016-05-05", 1)] * 10, booking(1, DAY, 1), booking(2, DAY, 1)])
-    query = profile_update.start_profile_update(spark, str(bookings), weather, str(output), Run(str(tmp_path / "checkpoint")))
+    query = profile_update.start_profile_update(
+        spark, str(bookings), weather, str(output), Run(str(tmp_path / "checkpoint"))
+    )
     try:
         query.processAllAvailable()
         land_records(tmp_path / "log", [record(1, DAY, -5)])
@@ -198,11 +204,31 @@ def test_the_main_job_runs_until_stopped_and_writes_only_changes(spark, tmp_path
     assert changes.select("batch_timestamp").distinct().count() == 2
 
 
-def test_a_new_checkpoint_refuses_earlier_output(spark, tmp_path, one_hotel):
-    locations = land_bookings(spark, tmp_path / "bookings", [booking(1, DAY, 1)]), one_hotel[0], str(tmp_path / "output")
+def test_a_checkpoint_refuses_foreign_output_and_changed_rules(spark, tmp_path, one_hotel):
+    locations = land_bookings(
+        spark, tmp_path / "bookings", [booking(1, DAY, 1)]
+    ), one_hotel[0], str(tmp_path / "output")
     enrichment.start_enrichment(spark, *locations, drained(tmp_path)).awaitTermination()
     with pytest.raises(ValueError, match="no progress to resume"):
         enrichment.start_enrichment(spark, *locations, drained(tmp_path / "other"))
+    with pytest.raises(ValueError, match="can't resume"):
+        enrichment.start_enrichment(spark, *locations, drained(tmp_path), year=2018)
+
+
+def test_files_of_only_four_fields_accumulate_in_the_main_job_but_not_in_the_legacy_one(spark, tmp_path):
+    weather = land_records(tmp_path / "log", [record(hotel, day, 5) for hotel in (1, 2) for day in ("2016-05-05", DAY)])
+    bookings, main, legacy = (str(tmp_path / name) for name in ("bookings", "main", "legacy"))
+    earlier = [booking(1, "2016-05-05", 1)] * 10
+    for rows in ([*earlier, booking(1, DAY, 1), booking(2, DAY, 1, 1), booking(2, DAY, 1)], [booking(1, DAY, 1)]):
+        frame(spark, "bookings", rows).select(*STAY_FIELDS).write.save(bookings, AVRO, "append")
+        run = drained(tmp_path / "first")
+        profile_update.start_profile_update(spark, bookings, weather, main, run, files_per_batch=1).awaitTermination()
+        delivery_profiles.start_legacy_profile(spark, bookings, weather, legacy, drained(tmp_path)).awaitTermination()
+    accumulated = profile_update.read_changes(spark, main).where("hotel_id = 1")
+    separate = delivery_profiles.read_deliveries(spark, legacy).where("hotel_id = 1")
+    assert rows_of(accumulated, "batch_id", "short_stay_cnt") == [(0, 11), (1, 12)]
+    assert rows_of(separate, "delivery_no", "short_stay_cnt") == [(0, 11), (1, 11)]
+    assert len(list(Path(main, "batch_id=0").glob("*.parquet"))) == 1
 
 
 def test_an_idle_group_closes_once_drops_its_state_and_returns_from_the_baseline(spark, tmp_path, one_hotel):
@@ -210,7 +236,9 @@ def test_an_idle_group_closes_once_drops_its_state_and_returns_from_the_baseline
 
     def arrive(seconds: str, children: int) -> tuple[list, int]:
         row = booking(1, DAY, 1, children, arrived_at=instant(f"2017-06-01T00:00:{seconds}"))
-        query = expiry.start_expiring_profile(spark, land_bookings(spark, tmp_path / "in", [row]), *one_hotel, output, run)
+        query = expiry.start_expiring_profile(
+            spark, land_bookings(spark, tmp_path / "in", [row]), *one_hotel, output, run
+        )
         query.awaitTermination()
         closed = rows_of(expiry.read_closed_sessions(spark, output), "withChildren", "short_stay_cnt")
         return closed, query.lastProgress.stateOperators[0].numRowsTotal
