@@ -1,32 +1,30 @@
-"""Positions and distances on a spherical Earth."""
+"""Positions and distances on a spherical Earth. A *site* is a struct of ``latitude`` and ``longitude`` in degrees."""
 
 import math
 
 EARTH_RADIUS_KM = 6371
 
 
-def is_located(latitude: str = "latitude", longitude: str = "longitude") -> str:
-    """Whether coordinates name a place. Null, NaN and out-of-range values don't."""
-    return f"coalesce(abs({latitude}) <= 90 AND abs({longitude}) <= 180, false)"
+def is_located(site: str) -> str:
+    """Whether a site is on Earth. One with a null, NaN or out-of-range coordinate isn't."""
+    return f"coalesce(abs({site}.latitude) <= 90 AND abs({site}.longitude) <= 180, false)"
 
 
-def cartesian_km(latitude: str = "latitude", longitude: str = "longitude") -> str:
+def cartesian_km(site: str) -> str:
     """An array of three coordinates from the Earth's centre, which have no seam at the poles or the date line."""
     return f"""array(
-        {EARTH_RADIUS_KM} * cos(radians({latitude})) * cos(radians({longitude})),
-        {EARTH_RADIUS_KM} * cos(radians({latitude})) * sin(radians({longitude})),
-        {EARTH_RADIUS_KM} * sin(radians({latitude})))"""
+        {EARTH_RADIUS_KM} * cos(radians({site}.latitude)) * cos(radians({site}.longitude)),
+        {EARTH_RADIUS_KM} * cos(radians({site}.latitude)) * sin(radians({site}.longitude)),
+        {EARTH_RADIUS_KM} * sin(radians({site}.latitude)))"""
 
 
 def chord_km(arc_km: float) -> float:
-    """The straight-line distance between two places that lie ``arc_km`` apart along the surface."""
+    """The straight-line distance between two sites that lie ``arc_km`` apart along the surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(arc_km / (2 * EARTH_RADIUS_KM))
 
 
-def great_circle_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> str:
-    """The distance along the surface by the haversine formula, which stays accurate for close places."""
-    haversine = (
-        f"pow(sin(radians({other_latitude} - {latitude}) / 2), 2) + cos(radians({latitude})) "
-        f"* cos(radians({other_latitude})) * pow(sin(radians({other_longitude} - {longitude}) / 2), 2)"
-    )
+def great_circle_km(site: str, other: str) -> str:
+    """The distance along the surface by the haversine formula, which stays accurate for close sites."""
+    north, east = (f"pow(sin(radians({other}.{name} - {site}.{name}) / 2), 2)" for name in ("latitude", "longitude"))
+    haversine = f"{north} + cos(radians({site}.latitude)) * cos(radians({other}.latitude)) * {east}"
     return f"{2 * EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1D)))"

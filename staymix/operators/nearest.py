@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from staymix.functions import exprs, named
-from staymix.operators.skew import find_hot_keys, lookup_join
+from staymix.operators.skew import HotKeys, find_hot_keys, lookup_join, salted_join
 from staymix.sources.scratch import materialize
 
 # Each level adds this many bits to a cell's index along each axis.
@@ -46,28 +46,20 @@ class NearestSearch:
 
         Both inputs are read more than once.
         """
-        pair_columns = [*queries.columns, *(name for name in points.columns if name not in self.within)]
-        points = self._unpack(points, "position")
+        probes, points = self._probe_top_cells(queries), self._unpack(points, "position")
         cells, depth = self._cells(points)
-        frontier = self._probe_top_cells(self._unpack(queries, "origin"))
-        # No cell draws more queries than the top cell that it lies in.
-        skewed = find_hot_keys(frontier, self._cell_key) is not None
-
-        def join(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-            if skewed:
-                return lookup_join(materialize(rows, "frontier"), lookup, self._cell_key, how)
-            return rows.join(lookup, self._cell_key, how)
-
-        if depth > 0:
-            frontier = self._prune(join(frontier, cells.where("level = 0").drop("level", "parent"), "inner"))
-        for level in range(1, depth + 1):
-            parts = cells.where(f"level = {level}")
-            children = parts.selectExpr(*self.within, "parent AS cell", "struct(cell, box) AS child")
-            step_down = named(cell="coalesce(child.cell, cell)", box="coalesce(child.box, box)")
-            frontier = self._prune(join(frontier, children, "left").withColumns(step_down).drop("child"))
-        pairs = join(frontier.drop("box"), self._place(points, 0, depth).drop("level"), "inner")
-        near = pairs.where(self._within_bound("position{axis} - origin{axis}"))
-        return near.selectExpr(*(name for name in pair_columns if name not in ("origin", "position")))
+        members = self._place(points, 0, depth)
+        if depth == 0:
+            return self._pair(probes, members, find_hot_keys(probes, self._cell_key))
+        uncut = cells.where(f"box.size <= {self.cell_capacity} OR level = {depth}")
+        reached = self._descend(probes, cells, depth)
+        members = lookup_join(members, uncut, self._cell_key, "left_semi")
+        return self._pair(reached, members, find_hot_keys(reached, self._cell_key))
+
+    def within_reach(self, queries: DataFrame, points: DataFrame) -> DataFrame:
+        """The plain grid join: every pair within reach. It is only for queries and points that can't crowd together."""
+        members = self._place(self._unpack(points, "position"), 0, 0)
+        return self._pair(self._probe_top_cells(queries), members, hot=None)
 
     @property
     def _cell_key(self) -> list[str]:
@@ -92,12 +84,12 @@ class NearestSearch:
     def _probe_top_cells(self, queries: DataFrame) -> DataFrame:
         """Top cells are twice the reach wide, so a query's ball meets two of them along each axis."""
         side, margin = f"{2 * self.reach!r}D", f"{self.reach * (1 + _SLACK)!r}D"
-        probes = queries
+        probes = self._unpack(queries, "origin")
         for axis in range(self.dimensions):
             span = f"floor((origin{axis} - {margin}) / {side}), floor((origin{axis} + {margin}) / {side})"
             probes = probes.selectExpr("*", f"explode(sequence({span})) AS _index{axis}")
         cell = f"array({self._per_axis('_index{axis}')}, 0L) AS cell"
-        return probes.selectExpr(*queries.columns, cell, f"{self.reach!r}D AS bound")
+        return probes.selectExpr(f"* EXCEPT ({self._per_axis('_index{axis}')})", cell, f"{self.reach!r}D AS bound")
 
     def _place(self, points: DataFrame, first: int, last: int) -> DataFrame:
         """One row per point and level, with its ``cell`` there: an index along each axis, and then the level."""
@@ -116,8 +108,8 @@ class NearestSearch:
             crowded = f"level = {last} AND box.size > {self.cell_capacity}"
             depth, unfinished = cells.selectExpr("max(level)", f"bool_or({crowded})").first()
             if not unfinished or last >= _DEEPEST_LEVEL:
-                return reduce(lambda one, other: one.union(other), passes), depth or 0
-            inside = self._place(points, last, last).join(cells.where(crowded), self._cell_key, "left_semi")
+                return _union(passes), depth or 0
+            inside = lookup_join(self._place(points, last, last), cells.where(crowded), self._cell_key, "left_semi")
             points = materialize(inside.select(*points.columns), "crowded-points")
             first, last = last + 1, last + _LEVELS_PER_PASS
 
@@ -133,6 +125,29 @@ class NearestSearch:
         in_parent = f"sum(box.size) OVER (PARTITION BY {', '.join([*self.within, 'parent'])}) AS in_parent"
         return cells.selectExpr("*", in_parent).where(f"in_parent > {self.cell_capacity}").drop("in_parent")
 
+    def _descend(self, probes: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
+        """Each query with the uncut cells that may hold a neighbour. A query stops once none of its cells is cut."""
+        frontier = lookup_join(probes, cells.where("level = 0").drop("level", "parent"), self._cell_key, "inner")
+        goes_on = f"bool_or(box.size > {self.cell_capacity}) OVER (PARTITION BY {', '.join(self.query_key)})"
+        step_down = named(cell="coalesce(child.cell, cell)", box="coalesce(child.box, box)")
+        finished = []
+        for level in range(depth + 1):
+            kept = materialize(self._prune(frontier).selectExpr("*", f"{goes_on} AS goes_on"), "frontier")
+            if level == depth:
+                finished.append(kept)
+                break
+            finished.append(kept.where("NOT goes_on"))
+            parts = cells.where(f"level = {level + 1}")
+            children = parts.selectExpr(*self.within, "parent AS cell", "struct(cell, box) AS child")
+            descended = lookup_join(kept.where("goes_on"), children, self._cell_key)
+            frontier = descended.withColumns(step_down).drop("child", "goes_on")
+        return _union(finished).drop("box", "goes_on")
+
+    def _pair(self, probes: DataFrame, members: DataFrame, hot: HotKeys | None) -> DataFrame:
+        pairs = salted_join(probes, members, self._cell_key, hot, "inner")
+        near = pairs.where(self._within_bound("position{axis} - origin{axis}"))
+        return near.drop("cell", "level", "bound", *self._each_axis("origin{axis}"), *self._each_axis("position{axis}"))
+
     def _prune(self, frontier: DataFrame) -> DataFrame:
         """Lower each query's ``bound`` to the far corners of cells with ``k`` points, and drop the cells beyond it."""
         below, above = "box.low{axis} - origin{axis}", "origin{axis} - box.high{axis}"
@@ -142,3 +157,7 @@ class NearestSearch:
         counted = measured.selectExpr("*", f"IF(sum(box.size) OVER ({by_query}) >= {self.k}, far, NULL) AS enough")
         bound = f"least(bound, min(enough) OVER (PARTITION BY {', '.join(self.query_key)})) AS bound"
         return counted.selectExpr("* EXCEPT (far, enough, bound)", bound).where(is_near)
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other), frames)

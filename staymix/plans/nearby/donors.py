@@ -22,30 +22,24 @@ def borrowed_weather(
     Ties go to the lower ``hotel_id``, so of the donors at one address only that one takes part in the search.
     """
     hotel_days = readings(log).join(daily_checkins(bookings, years), HOTEL_DAY, "full")
-    places = hotels.where(is_located()).select("hotel_id", "latitude", "longitude")
-    days = materialize(hotel_days.join(places, "hotel_id", "left"), "hotel-days")
+    sites = hotels.selectExpr("hotel_id", "struct(latitude, longitude) AS site").where(is_located("site"))
+    days = materialize(hotel_days.join(sites, "hotel_id", "left"), "hotel-days")
     missing = days.where("avg_tmpr_c IS NULL")
 
-    addresses = days.where("avg_tmpr_c IS NOT NULL AND latitude IS NOT NULL").groupBy("day", "latitude", "longitude")
-    donors = addresses.agg(*exprs("min(hotel_id) AS hotel_id", "min_by(avg_tmpr_c, hotel_id) AS avg_tmpr_c"))
+    addresses = days.where("avg_tmpr_c IS NOT NULL AND site IS NOT NULL").groupBy(*exprs("day", "site AS donor_site"))
+    donors = addresses.agg(*exprs("min(hotel_id) AS donor_hotel_id", "min_by(avg_tmpr_c, hotel_id) AS avg_tmpr_c"))
     pairs = NearestSearch(HOTEL_DAY, dimensions=3, reach=chord_km(reach_km), within=["day"]).candidates(
-        missing.where("latitude IS NOT NULL").selectExpr(
-            *HOTEL_DAY, "latitude", "longitude", f"{cartesian_km()} AS origin"
-        ),
-        donors.selectExpr(
-            "day", "struct(hotel_id, avg_tmpr_c, latitude, longitude) AS donor", f"{cartesian_km()} AS position"
-        ),
-    )
-    distance = great_circle_km("latitude", "longitude", "donor.latitude", "donor.longitude")
-    offers = pairs.selectExpr("*", f"{distance} AS distance_km").where(f"distance_km <= {reach_km}")
-    nearest = offers.groupBy(*HOTEL_DAY).agg(
-        *exprs("min(struct(distance_km, donor.hotel_id, donor.avg_tmpr_c)) AS best")
+        missing.where("site IS NOT NULL").selectExpr(*HOTEL_DAY, "site", f"{cartesian_km('site')} AS origin"),
+        donors.selectExpr("*", f"{cartesian_km('donor_site')} AS position"),
     )
+    measured = pairs.selectExpr("*", f"{great_circle_km('site', 'donor_site')} AS distance_km")
+    offers = measured.where(f"distance_km <= {reach_km}").groupBy(*HOTEL_DAY)
+    nearest = offers.agg(*exprs("min(struct(distance_km, donor_hotel_id, avg_tmpr_c)) AS best"))
     return missing.join(nearest, HOTEL_DAY, "left").selectExpr(
         "hotel_id",
         "day AS checkin_date",
         "booking_cnt",
-        "best.hotel_id AS donor_hotel_id",
+        "best.donor_hotel_id",
         "best.distance_km",
         "best.avg_tmpr_c",
     )

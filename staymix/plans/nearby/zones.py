@@ -1,12 +1,11 @@
 """Chain neighbouring hotels into zones that could share one weather feed.
 
 Space is cut into *patches*, cubes so small that all hotels in one are linked. Zones are then the connected components
-of patches, and two patches are linked if some hotel's nearest neighbour in the other is close enough. The pairs of
-hotels in a dense city are never listed.
+of patches. Most pairs of patches are settled by one hotel of each or by their bounds. For the rest, each hotel of one
+patch looks for its nearest in the other. The pairs of hotels in a dense city are never listed.
 """
 
 import math
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +13,17 @@ from staymix.functions import exprs
 from staymix.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, great_circle_km, is_located
 from staymix.operators.components import connected_components
 from staymix.operators.nearest import NearestSearch
-from staymix.operators.skew import find_hot_keys, lookup_join, salted_join
+from staymix.operators.skew import HotKeys, find_hot_keys, lookup_join, salted_join
 from staymix.operators.weather import readings
 from staymix.sources.scratch import materialize
 from staymix.sources.tables import read_tables
 
+_AXES = range(3)
 # A patch is numbered by its three grid indexes, as digits of this base.
 _BASE = 2**21
 _SHORTEST_LINK_KM = 4 * EARTH_RADIUS_KM / _BASE
-
-# Linked hotels lie at most two patches apart along each axis. Half of those steps find every pair of patches once.
-_STEPS = [step for x, y, z in product(range(-2, 3), repeat=3) if (step := (x * _BASE + y) * _BASE + z) > 0]
+# Straight-line shortcuts keep this share clear of the limit, which only the great-circle distance decides.
+_MARGIN = 1e-6
 
 
 def zones(hotels: DataFrame, log: DataFrame, link_km: float = 2) -> DataFrame:
@@ -35,9 +34,8 @@ def zones(hotels: DataFrame, log: DataFrame, link_km: float = 2) -> DataFrame:
     placed = materialize(_in_patches(hotels, link_km).join(reporting, "hotel_id", "left"), "patches")
     hot = find_hot_keys(placed, ["patch"])
 
-    sites = placed.where("patch IS NOT NULL").select("patch", "latitude", "longitude").distinct()
-    queries = materialize(salted_join(sites, _adjacent(sites), ["patch"], hot, "inner"), "patch-borders")
-    components = connected_components(_links(queries, sites, link_km)).withColumnRenamed("node", "patch")
+    sites = placed.where("patch IS NOT NULL").select("patch", "site")
+    components = connected_components(_links(sites, hot, link_km)).withColumnRenamed("node", "patch")
     labelled = salted_join(placed, components, ["patch"], hot)
     members = materialize(labelled.selectExpr("hotel_id", "reports", "coalesce(component, patch) AS zone"), "zones")
 
@@ -56,26 +54,36 @@ def weather_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_patches(hotels: DataFrame, link_km: float) -> DataFrame:
-    side = chord_km(link_km) / math.sqrt(3) * (1 - 1e-6)
-    x, y, z = (f"floor({cartesian_km()}[{axis}] / {side!r}D)" for axis in range(3))
-    patch = f"IF({is_located()}, ({x} * {_BASE} + {y}) * {_BASE} + {z}, NULL) AS patch"
-    return hotels.selectExpr("hotel_id", "latitude", "longitude", patch)
-
-
-def _adjacent(sites: DataFrame) -> DataFrame:
-    """Each ``patch`` with every occupied ``target`` patch that is close enough to be linked to it."""
-    patches = sites.select("patch").distinct()
-    steps = patches.selectExpr("patch", f"explode(array({', '.join(f'{step}L' for step in _STEPS)})) AS step")
-    return steps.selectExpr("patch", "patch + step AS target").join(patches.toDF("target"), "target", "left_semi")
-
-
-def _links(queries: DataFrame, sites: DataFrame, link_km: float) -> DataFrame:
-    search = NearestSearch(
-        ["target", "latitude", "longitude"], dimensions=3, reach=chord_km(link_km), within=["target"]
+    side = chord_km(link_km) / math.sqrt(3) * (1 - _MARGIN)
+    x, y, z = (f"floor({cartesian_km('site')}[{axis}] / {side!r}D)" for axis in _AXES)
+    patch = f"IF({is_located('site')}, ({x} * {_BASE} + {y}) * {_BASE} + {z}, NULL) AS patch"
+    return hotels.selectExpr("hotel_id", "struct(latitude, longitude) AS site").selectExpr("*", patch)
+
+
+def _links(sites: DataFrame, hot: HotKeys | None, link_km: float) -> DataFrame:
+    """The edges between patches that have two linked hotels."""
+    is_linked = f"{great_circle_km('site', 'other_site')} <= {link_km}"
+    close = materialize(_close_patches(sites, chord_km(link_km) * (1 + _MARGIN)), "close-patches")
+    unsettled = close.where(f"NOT ({is_linked})").select("patch", "target")
+    addresses = sites.distinct()
+    queries = materialize(salted_join(addresses, unsettled, ["patch"], hot, "inner"), "unsettled-sites")
+    nearest = NearestSearch(["target", "site"], len(_AXES), chord_km(link_km), within=["target"]).candidates(
+        queries.selectExpr("*", f"{cartesian_km('site')} AS origin"),
+        addresses.selectExpr("patch AS target", "site AS other_site", f"{cartesian_km('site')} AS position"),
     )
-    pairs = search.candidates(
-        queries.selectExpr("*", f"{cartesian_km()} AS origin"),
-        sites.selectExpr("patch AS target", "struct(latitude, longitude) AS other", f"{cartesian_km()} AS position"),
+    return close.unionByName(nearest).where(is_linked).selectExpr("patch AS a", "target AS b")
+
+
+def _close_patches(sites: DataFrame, reach: float) -> DataFrame:
+    """Each pair of a ``patch`` and a higher ``target`` whose bounds come within reach, with a site of each."""
+    bounds = ", ".join(f"min(position[{n}]) AS low{n}, max(position[{n}]) AS high{n}" for n in _AXES)
+    located = sites.selectExpr("*", f"{cartesian_km('site')} AS position")
+    patches = located.groupBy("patch").agg(*exprs("min(site) AS site", f"struct({bounds}) AS box"))
+    others = patches.toDF("target", "other_site", "other_box")
+    # The sites of two linked patches lie at most a link and two diameters apart.
+    pairs = NearestSearch(["patch"], len(_AXES), 3 * reach).within_reach(
+        patches.selectExpr("*", f"{cartesian_km('site')} AS origin"),
+        others.selectExpr("*", f"{cartesian_km('other_site')} AS position"),
     )
-    distance = great_circle_km("latitude", "longitude", "other.latitude", "other.longitude")
-    return pairs.where(f"{distance} <= {link_km}").selectExpr("patch AS a", "target AS b")
+    gaps = (f"pow(greatest(box.low{n} - other_box.high{n}, other_box.low{n} - box.high{n}, 0), 2)" for n in _AXES)
+    return pairs.where(f"target > patch AND sqrt({' + '.join(gaps)}) <= {reach!r}D").drop("box", "other_box")

@@ -6,9 +6,10 @@ from staymix.functions import exprs
 from staymix.functions.stays import LEADER, STAY_TYPES, any_count, most_popular, total
 from staymix.functions.weather import is_warm
 from staymix.operators.bookings import prepare
+from staymix.operators.latest import latest_per_key
 from staymix.operators.profiles import add_up, daily_counts, on_warm_days, stay_profile
 from staymix.operators.weather import checkin_records, with_temperature
-from staymix.schemas import BASELINE_YEAR, CHECKIN_KEY, GROUP, PROFILE
+from staymix.schemas import BASELINE_YEAR, CHECKIN_KEY, GROUP, PROFILE, RECORD_ORDER
 from staymix.sources.bookings import read_bookings
 from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.locations import require_apart
@@ -39,10 +40,11 @@ def flipped_days(log: DataFrame, revisions: DataFrame, year: int, applied: str =
     """The days that revisions turn warm, with ``weight`` 1, or cold, with -1.
 
     ``applied`` tells the revisions that were in force before. A revision beats a logged record with an equal
-    timestamp. Only the log's records of revised keys are parsed.
+    timestamp. Of the log, only the newest records of revised keys are parsed.
     """
     revised = checkin_records(revisions, [year]).selectExpr("*", "true AS revised", f"{applied} AS in_force")
-    logged = checkin_records(log.join(revisions, "key", "left_semi"), [year])
+    newest = latest_per_key(checkin_records(log, [year]), CHECKIN_KEY, RECORD_ORDER)
+    logged = newest.join(revised.select(*CHECKIN_KEY).distinct(), CHECKIN_KEY, "left_semi")
     records = with_temperature(revised.unionByName(logged.selectExpr("*", "false AS revised", "true AS in_force")))
     verdict = f"struct(timestamp, revised, log_offset, log_partition, int({is_warm()}) AS warm)"
     change = f"max({verdict}).warm - coalesce(max(IF(in_force, {verdict}, NULL)).warm, 0) AS weight"
@@ -65,8 +67,8 @@ def repair_profile(spark: SparkSession, bookings: str, weather: str, revisions:
     changes = materialize(_apply_deltas(deltas, stored.read()), "repair")
     if ends != applied:
         stored.upsert(changes, delete_if=f"{total()} = 0", applied={**applied, **ends})
-    deltas = [f"int({kind.name}_delta) AS {kind.name}_delta" for kind in STAY_TYPES]
-    return changes.selectExpr(*GROUP, *deltas, "old_leader", f"{LEADER} AS new_leader")
+    reported = [f"int({kind.name}_delta) AS {kind.name}_delta" for kind in STAY_TYPES]
+    return changes.selectExpr(*GROUP, *reported, "old_leader", f"{LEADER} AS new_leader")
 
 
 def profile_repair(spark: SparkSession, data_dir: str) -> DataFrame:
