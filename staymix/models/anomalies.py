@@ -25,8 +25,8 @@ _PARTY_SIZE = """IF(
     srch_adults_cnt < 1 OR srch_children_cnt < 0, -1, bigint(srch_adults_cnt) + coalesce(srch_children_cnt, 0))"""
 
 
-def anomaly_scores(bookings: DataFrame, alarm_score: float = 3) -> DataFrame:
-    """One row per current, proper stay with its three scores, their sum, and ``main_reason`` if the sum is alarming.
+def anomaly_scores(bookings: DataFrame, alarm_score: float = 2) -> DataFrame:
+    """One row per current, proper stay with its three scores, their sum, and ``main_reason`` if any is alarming.
 
     ``party_size`` is -1 for a party without adults or with negative children. An unknown value scores 0.
     """
@@ -40,8 +40,8 @@ def anomaly_scores(bookings: DataFrame, alarm_score: float = 3) -> DataFrame:
     )
     scores = [f"{trait}_score" for trait in _TRAITS]
     cases = " ".join(f"WHEN {trait}_score THEN '{trait}'" for trait in _TRAITS)
-    reason = f"IF(anomaly_score >= {alarm_score}, CASE greatest({', '.join(scores)}) {cases} END, NULL)"
-    return scored.selectExpr("*", f"{' + '.join(scores)} AS anomaly_score").selectExpr("*", f"{reason} AS main_reason")
+    reason = f"CASE greatest({', '.join(scores)}, {alarm_score}) {cases} END"
+    return scored.selectExpr("*", f"{' + '.join(scores)} AS anomaly_score", f"{reason} AS main_reason")
 
 
 def booking_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def hotel_mixes(
     return materialize(hotels.selectExpr("hotel_id", f"array({shares}) AS mix"), "mixes")
 
 
-def mix_distance(one: str, other: str) -> str:
-    """The Euclidean distance between two mixes."""
-    squares = (f"pow({one}[{axis}] - {other}[{axis}], 2)" for axis in range(len(TIE_ORDER)))
+def distance(one: str, other: str, dimensions: int = len(TIE_ORDER)) -> str:
+    """The Euclidean distance between two arrays, by default two mixes."""
+    squares = (f"pow({one}[{axis}] - {other}[{axis}], 2)" for axis in range(dimensions))
     return f"sqrt({' + '.join(squares)})"

@@ -2,8 +2,7 @@
 
 Mixes are binned on a grid whose cells are no wider across than the allowed error, so hotels of one bin can stand in
 for each other. A bin needs only enough stand-ins to fill one hotel's list. A hotel in a full bin takes its peers from
-there, and any other searches the stand-ins exactly. The grid bounds both the stand-ins and the searching hotels,
-however many hotels there are.
+there, and any other searches the stand-ins. However many hotels share a mix, the search sees six of them.
 """
 
 import math
@@ -12,38 +11,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymix.functions import exprs
 from staymix.functions.stays import TIE_ORDER
-from staymix.models.mixes import hotel_mixes, mix_distance
-from staymix.operators.nearest import NearestSearch
+from staymix.models.mixes import distance, hotel_mixes
 from staymix.operators.skew import lookup_join
+from staymix.operators.tiles import neighbour_candidates
 from staymix.sources.scratch import materialize
 from staymix.sources.tables import read_tables
 
+# At any rank, a peer is at most this much farther away than the true one.
+TOLERANCE = 0.02
+
 # Shares sum to 1, so one coordinate fewer keeps all distances between mixes.
 _DIMENSIONS = len(TIE_ORDER) - 1
-_FARTHEST = math.sqrt(2)
-
-
-def similar_hotels(mixes: DataFrame, peers: int = 5, tolerance: float = 0.02) -> DataFrame:
-    """Each hotel's peers by rising true distance, which at no rank exceeds the least possible by over ``tolerance``."""
-    side = tolerance / math.sqrt(_DIMENSIONS)
-    located = mixes.selectExpr("*", f"{_helmert_coordinates('mix')} AS position")
-    hotels = located.selectExpr("*", f"transform(position, value -> floor(value / {side!r}D)) AS bin")
-
-    numbered = hotels.selectExpr("*", "row_number() OVER (PARTITION BY bin ORDER BY hotel_id) AS place")
-    members = "collect_list(struct(hotel_id, mix, position)) AS stand_ins"
-    bins = materialize(numbered.where(f"place <= {peers + 1}").groupBy("bin").agg(*exprs(members)), "stand-ins")
-    is_full = f"size(stand_ins) > {peers}"
-
-    in_full_bins = lookup_join(hotels, bins.where(is_full), ["bin"], "inner")
-    from_own_bin = in_full_bins.selectExpr("*", "explode(stand_ins) AS peer")
-    searched = NearestSearch(["hotel_id"], _DIMENSIONS, reach=_FARTHEST, k=peers + 1).candidates(
-        bins.where(f"NOT {is_full}").selectExpr("inline(stand_ins)").withColumnRenamed("position", "origin"),
-        bins.selectExpr("explode(stand_ins) AS peer").selectExpr("peer", "peer.position"),
-    )
-    pair = ["hotel_id", "peer.hotel_id AS peer_hotel_id", f"{mix_distance('mix', 'peer.mix')} AS distance"]
-    pairs = from_own_bin.selectExpr(*pair).union(searched.selectExpr(*pair)).where("peer_hotel_id != hotel_id")
-    rank = "row_number() OVER (PARTITION BY hotel_id ORDER BY distance, peer_hotel_id) AS peer_rank"
-    return pairs.selectExpr("hotel_id", rank, "peer_hotel_id", "distance").where(f"peer_rank <= {peers}")
+_BIN_SIDE = TOLERANCE / math.sqrt(_DIMENSIONS)
+# A block then has 256 bins, and all possible mixes lie in fewer than 100,000 blocks.
+_BLOCK_SIDE = 4 * _BIN_SIDE
+
+
+def similar_hotels(mixes: DataFrame, peers: int = 5, tile_size: int = 400) -> DataFrame:
+    """Each hotel's peers, ranked by their true distance."""
+    located = mixes.selectExpr("hotel_id AS id", f"{_helmert_coordinates('mix')} AS position")
+    hotels = located.selectExpr("*", f"transform(position, value -> floor(value / {_BIN_SIDE!r}D)) AS bin")
+
+    numbered = hotels.selectExpr("*", "row_number() OVER (PARTITION BY bin ORDER BY id) AS place")
+    chosen = numbered.where(f"place <= {peers + 1}").groupBy("bin")
+    content = exprs("collect_list(struct(id, position)) AS stand_ins", f"count(*) > {peers} AS is_full")
+    bins = materialize(chosen.agg(*content), "stand-ins")
+
+    bin_mates = lookup_join(
+        hotels, bins.where("is_full"), ["bin"], "inner"
+    ).selectExpr("*", "explode(stand_ins) AS mate")
+    apart = distance("position", "mate.position", _DIMENSIONS)
+    stand_ins = bins.selectExpr("inline(stand_ins)", "NOT is_full AS searching")
+    searched = neighbour_candidates(stand_ins, peers, _BLOCK_SIDE, tile_size, slack=TOLERANCE)
+    pairs = searched.union(bin_mates.where("mate.id != id").selectExpr("id", "mate.id", apart))
+    rank = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour) AS peer_rank"
+    ranked = pairs.selectExpr("id AS hotel_id", rank, "neighbour AS peer_hotel_id", "distance")
+    return ranked.where(f"peer_rank <= {peers}")
 
 
 def approx_similar_hotels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymix.functions import doubles, exprs
 from staymix.functions.stays import TIE_ORDER
-from staymix.models.mixes import hotel_mixes, mix_distance
+from staymix.models.mixes import distance, hotel_mixes
 from staymix.sources.tables import read_tables
 
 # Centres this close to equally near are tied, and the lower segment wins.
@@ -29,7 +29,7 @@ def segment_hotels(mixes: DataFrame, iterations: int = 20) -> DataFrame:
         if centres == previous:
             break
     placed = assigned.selectExpr("*", f"element_at({_matrix(centres)}, segment) AS centre")
-    return placed.selectExpr("hotel_id", "segment", f"{mix_distance('mix', 'centre')} AS distance")
+    return placed.selectExpr("hotel_id", "segment", f"{distance('mix', 'centre')} AS distance")
 
 
 def hotel_stay_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def _matrix(rows: Sequence[Sequence[float]]) -> str:
 
 def _assign(mixes: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     measured = mixes.selectExpr(
-        "*", f"transform({_matrix(centres)}, centre -> {mix_distance('mix', 'centre')}) AS gaps"
+        "*", f"transform({_matrix(centres)}, centre -> {distance('mix', 'centre')}) AS gaps"
     )
     nearest = f"array_position(transform(gaps, gap -> gap <= array_min(gaps) + {_TIE}), true)"
     return measured.selectExpr("hotel_id", "mix", f"int({nearest}) AS segment")

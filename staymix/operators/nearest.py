@@ -2,7 +2,7 @@
 
 A plain grid join pairs every query with every point in the cells around it, which is quadratic in a dense city. Here
 a cell with more than a few dozen points is cut in four along each axis, again and again. Queries follow those cells
-down and drop each one that lies farther away than ``k`` points already known to exist. Only the points of the few
+down and drop each one that lies farther away than a point already known to exist. Only the points of the few
 small cells that remain are paired with a query, and no true neighbour is ever left out.
 """
 
@@ -27,22 +27,21 @@ _SLACK = 1e-9
 
 @dataclass(frozen=True)
 class NearestSearch:
-    """The search for each query's ``k`` nearest points within ``reach``, by Euclidean distance.
+    """The search for each query's nearest point within ``reach``, by Euclidean distance on a plane or a sphere.
 
     Queries are unique by ``query_key`` and have an ``origin``, points have a ``position``, and both are arrays of
     ``dimensions`` doubles. A query sees only the points that equal it in the ``within`` columns. Points that share
-    a position can't be separated, so the caller reduces them to the ``k`` that it prefers.
+    a position can't be separated, so the caller reduces them to the one that it prefers.
     """
 
     query_key: Sequence[str]
     dimensions: int
     reach: float
-    k: int = 1
     within: Sequence[str] = ()
     cell_capacity: int = 64
 
     def candidates(self, queries: DataFrame, points: DataFrame) -> DataFrame:
-        """Pairs of a query and a point, among them every point as near as the query's ``k``-th nearest.
+        """Pairs of a query and a point, among them every point as near as the query's nearest.
 
         Both inputs are read more than once.
         """
@@ -149,14 +148,12 @@ class NearestSearch:
         return near.drop("cell", "level", "bound", *self._each_axis("origin{axis}"), *self._each_axis("position{axis}"))
 
     def _prune(self, frontier: DataFrame) -> DataFrame:
-        """Lower each query's ``bound`` to the far corners of cells with ``k`` points, and drop the cells beyond it."""
+        """Lower each query's ``bound`` to the nearest of its cells' far corners, and drop the cells beyond it."""
         below, above = "box.low{axis} - origin{axis}", "origin{axis} - box.high{axis}"
         is_near = self._within_bound(f"greatest({below}, {above}, 0)")
-        by_query = f"PARTITION BY {', '.join(self.query_key)} ORDER BY far"
-        measured = frontier.where(is_near).selectExpr("*", f"{self._length(f'least({below}, {above})')} AS far")
-        counted = measured.selectExpr("*", f"IF(sum(box.size) OVER ({by_query}) >= {self.k}, far, NULL) AS enough")
-        bound = f"least(bound, min(enough) OVER (PARTITION BY {', '.join(self.query_key)})) AS bound"
-        return counted.selectExpr("* EXCEPT (far, enough, bound)", bound).where(is_near)
+        far_corner = self._length(f"least({below}, {above})")
+        bound = f"least(bound, min({far_corner}) OVER (PARTITION BY {', '.join(self.query_key)}))"
+        return frontier.where(is_near).withColumns(named(bound=bound)).where(is_near)
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:

@@ -68,16 +68,15 @@ def test_mixes_are_the_shares_of_hotels_with_enough_bookings(spark, sample_dir):
     assert dict(rows_of(hotel_mixes(*read_tables(spark, sample_dir, "bookings", "weather_log")))) == expected
 
 
-@pytest.mark.parametrize("size", [1, 3, 900])
-def test_peers_are_within_the_tolerance_of_the_nearest_at_every_rank(spark, size):
+@pytest.mark.parametrize(("size", "tile_size"), [(1, 400), (3, 400), (900, 400), (900, 10)])
+def test_peers_are_within_the_tolerance_of_the_nearest_at_every_rank(spark, size, tile_size):
     chance = np.random.default_rng(size)
     copies = np.tile([0.5, 0.5, 0, 0, 0], (300, 1))
     mixes = np.concatenate(
         [np.eye(5), copies, chance.dirichlet([900] * 5, 300), chance.dirichlet([0.7] * 5, 295)]
     )[:size]
-    found = pd.DataFrame(
-        rows_of(similar_hotels(mix_frame(spark, mixes))), columns=["hotel", "place", "peer", "distance"]
-    )
+    result = similar_hotels(mix_frame(spark, mixes), tile_size=tile_size)
+    found = pd.DataFrame(rows_of(result), columns=["hotel", "place", "peer", "distance"])
     distances = np.linalg.norm(mixes[:, None] - mixes, axis=2) + np.diag([np.inf] * size)
     peers = min(5, size - 1)
     assert len(found) == size * peers
@@ -236,7 +235,7 @@ def test_anomalies_are_judged_by_each_hotels_own_habits(spark):
 
     usual = [stay(hotel, nights) for hotel, lengths in [(1, [1, 2]), (2, [14, 28])] for nights in lengths * 400]
     planted = [stay(1, 28, id=-3), stay(1, 1, adults=40, id=-2), stay(2, 14, booked="2017-06-01", id=-1)]
-    scored = anomaly_scores(frame(spark, "bookings", usual + planted), alarm_score=2)
+    scored = anomaly_scores(frame(spark, "bookings", usual + planted))
     assert rows_of(scored.dropna(), "id", "main_reason") == [(-3, "length"), (-2, "party"), (-1, "lead_time")]
 
 

@@ -10,6 +10,7 @@ from staymix.operators.components import connected_components
 from staymix.operators.nearest import NearestSearch
 from staymix.operators.running import BLOCK, after, before, cut_hot_groups, overall, with_running
 from staymix.operators.skew import find_hot_keys, lookup_join
+from staymix.operators.tiles import neighbour_candidates
 from staymix.session import configured
 from tests.builders import rows_of
 
@@ -51,23 +52,34 @@ def test_running_measures_over_blocks_equal_those_over_whole_groups(spark, small
     assert rows_of(in_blocks) == rows_of(with_running(rows, ["key"], ["id"], **measures))
 
 
-@pytest.mark.parametrize("k", [1, 4])
-def test_nearest_search_finds_every_true_neighbour_among_few_pairs(spark, k):
-    chance = np.random.default_rng(k)
+def test_nearest_search_finds_every_true_neighbour_among_few_pairs(spark):
+    chance = np.random.default_rng(1)
     points = np.concatenate([chance.normal(0, scale, (400, 2)) for scale in (1e-5, 0.02, 3)])
     beside_the_crowd = chance.normal(0.4, 0.001, (100, 2))
     queries = np.concatenate([chance.normal(0, scale, (100, 2)) for scale in (1e-5, 0.02, 6)] + [beside_the_crowd])
-    pairs = NearestSearch(["query"], dimensions=2, reach=1, k=k, cell_capacity=8).candidates(
+    pairs = NearestSearch(["query"], dimensions=2, reach=1, cell_capacity=8).candidates(
         spark.createDataFrame(pa.table({"query": range(len(queries)), "origin": queries.tolist()})),
         spark.createDataFrame(pa.table({"point": range(len(points)), "position": points.tolist()})),
     )
     found = rows_of(pairs, "query", "point")
     distances = np.linalg.norm(queries[:, None] - points, axis=2)
-    wanted = {(query, point) for query, row in enumerate(distances) for point in np.argsort(row)[:k] if row[point] <= 1}
+    wanted = {(query, row.argmin()) for query, row in enumerate(distances) if row.min() <= 1}
     assert wanted <= set(found)
     assert len(found) == len(set(found)) < 25 * len(queries)
 
 
+def test_tiles_give_every_true_neighbour_from_few_visits(spark):
+    chance = np.random.default_rng(4)
+    positions = np.concatenate([chance.normal(0, 1, (2000, 3)), [[50, 50, 50]]])
+    searching = np.arange(len(positions)) % 2 == 0
+    points = pa.table({"id": range(len(positions)), "position": positions.tolist(), "searching": searching})
+    pairs = neighbour_candidates(spark.createDataFrame(points), k=4, block_side=0.1, tile_size=40)
+    found = rows_of(pairs, "id", "neighbour")
+    order = np.linalg.norm(positions[:, None] - positions, axis=2).argsort()
+    assert {(point, other) for point in np.flatnonzero(searching) for other in order[point, 1:5]} <= set(found)
+    assert len(found) == len(set(found)) < 25 * searching.sum()
+
+
 def test_components_of_long_chains_a_star_and_a_loop(spark):
     nodes = random.Random(0).sample(range(-10_000, 10_000), 400)
     chain, other_chain, star = nodes[:250], nodes[250:300], nodes[300:399]
