@@ -71,7 +71,7 @@ class NearestSearch:
         return separator.join(self._each_axis(template))
 
     def _unpack(self, rows: DataFrame, array: str) -> DataFrame:
-        """One column per coordinate. The bounds checks of arrays would make the generated code too large to compile."""
+        """One column per coordinate, which is much faster to compute with than the elements of an array."""
         return rows.selectExpr(f"* EXCEPT ({array})", *self._each_axis(f"{array}[{{axis}}] AS {array}{{axis}}"))
 
     def _length(self, offset: str) -> str:

@@ -3,14 +3,10 @@
 import os
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, target = _resolve(spark, path)
@@ -25,12 +21,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(target)]
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or under a folder, or 0 if it doesn't exist."""
+def byte_count(spark: SparkSession, path: str) -> int:
+    """The size of a file or of all files under a folder, or 0 if it doesn't exist."""
     file_system, target = _resolve(spark, path)
     return file_system.getContentSummary(target).getLength() if file_system.exists(target) else 0
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files under a folder."""
+    file_system, target = _resolve(spark, folder)
+    return file_system.getContentSummary(target).getFileCount()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, target = _resolve(spark, path)
@@ -74,3 +76,9 @@ def _canonical(spark: SparkSession, path: str) -> str:
     uri = file_system.makeQualified(target).toUri()
     spelled = os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.toString()
     return spelled.rstrip("/") + "/"
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects. PySpark has no API of its own for them."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path

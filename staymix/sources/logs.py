@@ -9,18 +9,20 @@ from staymix.schemas import LOG
 from staymix.sources.locations import Topic, as_topic
 from staymix.sources.parquet import write_table
 
+CONNECTOR = "kafka"
+
 
 def read_log(spark: SparkSession, location: str) -> DataFrame:
     """Read a log from its earliest record to its present end."""
     if topic := as_topic(location):
-        return from_kafka(spark.read.format("kafka").options(**consumer_options(topic)).load())
+        return _from_kafka(spark.read.format(CONNECTOR).options(**_consumer_options(topic)).load())
     return spark.read.schema(LOG).parquet(location)
 
 
 def stream_log(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
     """Stream a log from its earliest record on. ``max_files`` limits the micro-batches of a folder."""
     if topic := as_topic(location):
-        return from_kafka(spark.readStream.format("kafka").options(**consumer_options(topic)).load())
+        return _from_kafka(spark.readStream.format(CONNECTOR).options(**_consumer_options(topic)).load())
     reader = spark.readStream.schema(LOG)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(location)
 
@@ -29,21 +31,21 @@ def publish_log(records: DataFrame, location: str) -> None:
     """Publish keys and values. They are appended to a topic, and they replace the content of a folder."""
     encoded = records.selectExpr("binary(key) AS key", "binary(value) AS value")
     if topic := as_topic(location):
-        encoded.write.format("kafka").options(**producer_options(topic)).save()
+        encoded.write.format(CONNECTOR).mode("append").options(**_producer_options(topic)).save()
     else:
         write_table(encoded, location)
 
 
-def consumer_options(topic: Topic) -> dict[str, str]:
+def _consumer_options(topic: Topic) -> dict[str, str]:
     """The connector's options for reading a topic from its start."""
     return {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.name, "startingOffsets": "earliest"}
 
 
-def producer_options(topic: Topic) -> dict[str, str]:
+def _producer_options(topic: Topic) -> dict[str, str]:
     """The connector's options for writing to a topic."""
     return {"kafka.bootstrap.servers": topic.servers, "topic": topic.name}
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
+def _from_kafka(records: DataFrame) -> DataFrame:
     """The connector's columns under the names and types of a log."""
     return records.selectExpr("key", "value", "timestamp", "bigint(partition) AS log_partition", "offset AS log_offset")

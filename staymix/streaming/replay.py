@@ -40,7 +40,7 @@ class Replay:
         self.output = f"{self.work}/output"
         self.weather = table_path(data_dir, "weather_log")
         self.baseline = table_path(data_dir, "profile_baseline")
-        input_bytes = sum(files.size(spark, path) for path in table_paths(data_dir, "bookings", "weather_log"))
+        input_bytes = sum(files.byte_count(spark, path) for path in table_paths(data_dir, "bookings", "weather_log"))
         partitions = min(shuffle_partitions(spark), max(self._cores, input_bytes // _INPUT_BYTES_PER_PARTITION))
         self.run = Run(f"{self.work}/checkpoint", drain=True, partitions=partitions)
 
@@ -60,8 +60,7 @@ class Replay:
         Returns the folder, and a run that takes about as many micro-batches as there are waves.
         """
         *_, folder = self.booking_waves(fields)
-        file_count = sum(name.endswith(".avro") for name in files.list_names(self._spark, folder))
-        return folder, replace(self.run, max_files=math.ceil(file_count / self._waves))
+        return folder, replace(self.run, max_files=math.ceil(files.file_count(self._spark, folder) / self._waves))
 
     def _land(self, rows: DataFrame, fields: Sequence[str], order: str, file_format: str, folder: str) -> Iterator[str]:
         """Append rows to a folder in equally wide ranges of a whole number, nulls first. A wave may be empty."""

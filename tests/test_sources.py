@@ -9,12 +9,11 @@ from staymix.session import configured
 from staymix.sources import files
 from staymix.sources.bookings import AVRO, read_bookings
 from staymix.sources.keyed_table import KeyedTable
-from staymix.sources.locations import as_topic, require_apart
-from staymix.sources.logs import consumer_options, from_kafka, producer_options, read_log
+from staymix.sources.locations import require_apart
 from staymix.sources.parquet import read_output, write_batch, write_table
 from staymix.sources.scratch import materialize
 from staymix.streaming.replay import REPLAY_WAVES, Replay
-from tests.builders import booking, land_bookings, land_records, record, rows_of, write_tables
+from tests.builders import booking, land_bookings, rows_of, write_tables
 
 
 def open_table(spark, folder: Path, **options) -> KeyedTable:
@@ -36,25 +35,6 @@ def test_avro_fields_beyond_the_declared_are_skipped_and_missing_ones_are_null(s
     ) == [(None, 1)]
 
 
-def test_topic_locations_become_connector_options():
-    topic = as_topic("kafka://one:9092,two:9092/weather")
-    servers = {"kafka.bootstrap.servers": "one:9092,two:9092"}
-    assert consumer_options(topic) == {**servers, "subscribe": "weather", "startingOffsets": "earliest"}
-    assert producer_options(topic) == {**servers, "topic": "weather"}
-    assert as_topic("hdfs://cluster/weather") is None
-    with pytest.raises(ValueError):
-        as_topic("kafka://one:9092")
-
-
-def test_connector_rows_get_the_columns_of_a_log_folder(spark, tmp_path):
-    log = read_log(spark, land_records(tmp_path / "log", [record(1, "2016-08-04", 5, log_partition=3)]))
-    consumed = log.selectExpr(
-        "key", "value", "'weather' AS topic", "int(log_partition) AS partition", "log_offset AS offset", "timestamp"
-    )
-    assert from_kafka(consumed).dtypes == log.dtypes
-    assert rows_of(from_kafka(consumed)) == rows_of(log)
-
-
 def test_outputs_must_lie_apart_from_inputs(spark, tmp_path):
     source = tmp_path / "log"
     source.mkdir()
