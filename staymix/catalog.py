@@ -25,6 +25,7 @@ from staymix.plans.weather.history import build_weather_history
 from staymix.plans.weather.revisions import merge_revisions, store_weather
 from staymix.plans.weather.table import build_weather_table
 from staymix.plans.weather.validation import validate_log
+from staymix.sources.keyed_table import read_keyed_table
 from staymix.streaming.amendments import start_amended_profile
 from staymix.streaming.deduplication import start_deduplication
 from staymix.streaming.delivery_profiles import start_change_feed, start_legacy_profile
@@ -76,6 +77,7 @@ JOBS = (
     start_delivery_quality,
     start_weather_table,
     start_silence_alerts,
+    read_keyed_table,
 )
 
 

@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staymix.catalog import JOBS, queries
 from staymix.outcome import Outcome
 from staymix.session import build_session
+from staymix.sources.keyed_table import read_keyed_table
 from staymix.streaming.run import Run
 
 _OPTION_BY_TYPE: dict[Any, dict[str, Any]] = {
@@ -34,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_path = options.pop("job"), options.pop("result", None)
     if "checkpoint" in options:
         options["run"] = Run(**{field.name: options.pop(field.name) for field in dataclasses.fields(Run)})
+    logging.basicConfig()
+    logging.getLogger("staymix").setLevel(logging.INFO)
     result = job(build_session(f"staymix {job.__name__}"), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -42,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = result.rows
     if result_path:
         result.write.parquet(result_path)
-    elif job is run_query:
+    elif job in (run_query, read_keyed_table):
         result.show(truncate=40)
 
 

@@ -9,6 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The window frame of all rows before the current one.
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def exprs(*expressions: str) -> list[Column]:
     """Columns from expression text, for the methods that don't take text, such as ``agg``."""

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from staymix.functions import exprs
+from staymix.functions import EARLIER_ROWS, exprs
 from staymix.functions.weather import HIGHEST_CREDIBLE, LOWEST_CREDIBLE
 from staymix.operators.bookings import daily_checkins
 from staymix.operators.skew import find_hot_keys, salted_join
@@ -97,14 +97,13 @@ def _hotel_days(bookings: DataFrame, log: DataFrame, hotels: DataFrame, years: S
 def _with_own_history(days: DataFrame) -> DataFrame:
     """Add what the hotel's other known readings say: ``previous_c``, ``line_c`` and ``fortnight_c``."""
     known = "IF(known_c IS NULL, NULL, struct(day, known_c))"
-    others = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     fortnight = "OVER (PARTITION BY hotel_id ORDER BY day RANGE BETWEEN 7 PRECEDING AND 7 FOLLOWING)"
     framed = days.selectExpr(
         "*",
-        f"max({known}) OVER (PARTITION BY hotel_id ORDER BY day {others}) AS earlier",
+        f"max({known}) OVER (PARTITION BY hotel_id ORDER BY day {EARLIER_ROWS}) AS earlier",
         f"try_divide(sum(known_c) {fortnight} - coalesce(known_c, 0), count(known_c) {fortnight} - nvl2(known_c, 1, 0))"
         " AS fortnight_c",
-        f"min({known}) OVER (PARTITION BY hotel_id ORDER BY day DESC {others}) AS later",
+        f"min({known}) OVER (PARTITION BY hotel_id ORDER BY day DESC {EARLIER_ROWS}) AS later",
     )
     progress = "datediff(day, earlier.day) / datediff(later.day, earlier.day)"
     line = f"coalesce(earlier.known_c + (later.known_c - earlier.known_c) * {progress}, earlier.known_c, later.known_c)"

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from staymix.functions import exprs, named
+from staymix.functions import EARLIER_ROWS, exprs, named
 from staymix.operators.skew import HotKeys
 from staymix.session import shuffle_partitions
 from staymix.sources.scratch import materialize
@@ -34,7 +34,7 @@ class Measure:
         window = f"PARTITION BY {', '.join(keys)}"
         if self.direction:
             ordering = ", ".join(f"{column} {self.direction}" for column in order)
-            window += f" ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            window += f" ORDER BY {ordering} {EARLIER_ROWS}"
         return f"{self.function}({self.value}) OVER ({window})"
 
     def combine(self, over_rows: str, over_blocks: str) -> str:

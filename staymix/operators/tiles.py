@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROWS_PER_CHUNK = 256
+_DIRECTORY = pa.schema({"block": pa.list_(pa.int64()), "tile": pa.int64()})
+_VISIT = "tile BIGINT, id BIGINT, position ARRAY<DOUBLE>"
 
 
 def neighbour_candidates(points: DataFrame, k: int, block_side: float, tile_size: int, slack: float = 0) -> DataFrame:
@@ -24,48 +26,15 @@ def neighbour_candidates(points: DataFrame, k: int, block_side: float, tile_size
     placed = points.selectExpr("*", f"transform(position, value -> floor(value / {block_side!r}D)) AS block")
     sizes = sorted(placed.groupBy("block").count().collect())
     tiles = list(_cut(np.array([block for block, _ in sizes]), np.array([size for _, size in sizes]), tile_size))
-    low = np.array([blocks.min(axis=0) for blocks in tiles]) * block_side
-    high = np.array([blocks.max(axis=0) + 1 for blocks in tiles]) * block_side
-
-    def positions(table: pa.Table) -> np.ndarray:
-        return np.array(table["position"].to_pylist())
-
-    def nearest(asking: pa.Table, held: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """For each asking point, the row numbers of its ``k`` + 1 nearest held points, and their distances."""
-        targets, rows, distances = positions(held), [], []
-        for chunk in np.array_split(positions(asking), len(asking) // _ROWS_PER_CHUNK + 1):
-            apart = np.linalg.norm(chunk[:, None] - targets, axis=2)
-            rows.append(np.argpartition(apart, min(k, len(held) - 1))[:, : k + 1].copy())
-            distances.append(np.take_along_axis(apart, rows[-1], axis=1))
-        return np.concatenate(rows), np.concatenate(distances)
-
-    def plan_visits(held: pa.Table) -> pa.Table:
-        asking = held.filter(held["searching"]).select(["id", "position"])
-        if not len(asking):
-            return pa.table({})
-        origins = positions(asking)
-        radius = nearest(asking, held)[1].max(axis=1) - slack if len(held) > k else np.full(len(asking), np.inf)
-        gaps = np.maximum(low - origins.max(axis=0), origins.min(axis=0) - high).clip(0)
-        around = np.flatnonzero(np.linalg.norm(gaps, axis=1) <= radius.max() + block_side + slack)
-        gaps = np.maximum(low[around] - origins[:, None], origins[:, None] - high[around]).clip(0)
-        row, column = np.nonzero((np.linalg.norm(gaps, axis=2) < radius[:, None]) | (around == held["tile"][0].as_py()))
-        return asking.take(row).append_column("tile", pa.array(around[column]))
-
-    def search(asking: pa.Table, held: pa.Table) -> pa.Table:
-        if not len(asking):
-            return pa.table({})
-        held = held.sort_by("id")
-        rows, distances = nearest(asking, held)
-        ids = asking["id"].to_numpy().repeat(rows.shape[1])
-        return pa.table({"id": ids, "neighbour": held["id"].take(rows.ravel()), "distance": distances.ravel()})
-
     directory = [{"block": block, "tile": tile} for tile, blocks in enumerate(tiles) for block in blocks.tolist()]
-    schema = pa.schema({"block": pa.list_(pa.int64()), "tile": pa.int64()})
-    tile_of = points.sparkSession.createDataFrame(pa.Table.from_pylist(directory, schema))
-    tiled = placed.join(F.broadcast(tile_of), "block").drop("block").groupBy("tile")
-    visits = tiled.applyInArrow(plan_visits, "id BIGINT, position ARRAY<DOUBLE>, tile BIGINT").groupBy("tile")
-    found = visits.cogroup(tiled).applyInArrow(search, "id BIGINT, neighbour BIGINT, distance DOUBLE")
-    return found.where("neighbour != id")
+    tile_of = points.sparkSession.createDataFrame(pa.Table.from_pylist(directory, _DIRECTORY))
+    tiled = placed.join(F.broadcast(tile_of), "block").drop("block")
+
+    at_home = _search(tiled.where("searching"), tiled, k)
+    reach = f"IF(size(distances) > {k}, array_max(distances) - {slack!r}D, double('Infinity')) AS reach"
+    found = _search(_plan_visits(at_home.selectExpr("tile", "id", "position", reach), tiles, block_side), tiled, k)
+    pairs = found.selectExpr("id", "inline(arrays_zip(neighbours, distances)) AS (neighbour, distance)")
+    return pairs.where("neighbour != id")
 
 
 def _cut(blocks: np.ndarray, sizes: np.ndarray, tile_size: int) -> Iterator[np.ndarray]:
@@ -77,3 +46,43 @@ def _cut(blocks: np.ndarray, sizes: np.ndarray, tile_size: int) -> Iterator[np.n
             yield from _cut(blocks[half], sizes[half], tile_size)
     elif len(blocks):
         yield blocks
+
+
+def _search(visits: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """Add to each visit its tile's ``k`` + 1 nearest points, which may include the visitor, and their distances."""
+
+    def search_tile(visitors: pa.Table, held: pa.Table) -> pa.Table:
+        if not len(visitors):
+            return pa.table({})
+        held = held.sort_by("neighbour")
+        ids, targets = held["neighbour"].to_numpy(), np.array(held["target"].to_pylist())
+        neighbours, distances = [], []
+        for chunk in visitors.to_batches(_ROWS_PER_CHUNK):
+            apart = np.linalg.norm(np.array(chunk["position"].to_pylist())[:, None] - targets, axis=2)
+            nearest = np.argpartition(apart, min(k, len(ids) - 1))[:, : k + 1]
+            neighbours += ids[nearest].tolist()
+            distances += np.take_along_axis(apart, nearest, axis=1).tolist()
+        return visitors.append_column("neighbours", [neighbours]).append_column("distances", [distances])
+
+    visitors = visits.select("tile", "id", "position").groupBy("tile")
+    held = points.selectExpr("tile AS home", "id AS neighbour", "position AS target").groupBy("home")
+    return visitors.cogroup(held).applyInArrow(
+        search_tile, f"{_VISIT}, neighbours ARRAY<BIGINT>, distances ARRAY<DOUBLE>"
+    )
+
+
+def _plan_visits(points: DataFrame, tiles: list[np.ndarray], block_side: float) -> DataFrame:
+    """A visit of each point to its own tile, and to every tile whose bounds lie within the point's ``reach``."""
+    low = np.array([blocks.min(axis=0) for blocks in tiles]) * block_side
+    high = np.array([blocks.max(axis=0) + 1 for blocks in tiles]) * block_side
+
+    def plan_tile(own: pa.Table) -> pa.Table:
+        origins, reach = np.array(own["position"].to_pylist()), own["reach"].to_numpy()
+        is_home = np.arange(len(low)) == own["tile"][0].as_py()
+        tile_gaps = np.maximum(low - origins.max(axis=0), origins.min(axis=0) - high).clip(0)
+        around = np.flatnonzero(is_home | (np.linalg.norm(tile_gaps, axis=1) < reach.max()))
+        gaps = np.maximum(low[around] - origins[:, None], origins[:, None] - high[around]).clip(0)
+        point, tile = np.nonzero(is_home[around] | (np.linalg.norm(gaps, axis=2) < reach[:, None]))
+        return own.select(["id", "position"]).take(point).add_column(0, "tile", [around[tile]])
+
+    return points.groupBy("tile").applyInArrow(plan_tile, _VISIT)

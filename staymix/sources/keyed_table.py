@@ -30,12 +30,10 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._schema = schema
         self._fields = StructType.fromDDL(schema).fields
-        self._stored_schema = f"{schema}, {VERSION} BIGINT, {_DELETED} BOOLEAN"
         self._max_parts = max_parts
-        names = files.list_names(spark, f"{path}/versions")
-        self.version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
-        manifest = json.loads(files.read_text(spark, self._manifest_path(self.version))) if self.exists else {}
+        self.version, manifest = _latest_manifest(spark, path)
         self._parts: list[str] = manifest.get("parts", [])
         self.notes: dict[str, Any] = manifest.get("notes", {})
 
@@ -49,7 +47,7 @@ class KeyedTable:
 
         The oldest and largest part is only filtered by the changed keys. It is never grouped or sorted.
         """
-        rows = self._scan(self._parts[:1])
+        rows = self._scan(self._parts[:1]) if self.exists else self._scan([]).limit(0)
         if later := self._parts[1:]:
             changes = self._scan(later)
             rows = rows.join(changes, self.keys, "left_anti").unionByName(self._newest(changes, later))
@@ -58,7 +56,7 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``wanted``."""
         if not self.exists:
-            return self.read().limit(0)
+            return self.read()
         found = self._scan(self._parts).join(wanted.selectExpr(*self.keys).distinct(), self.keys, "left_semi")
         return self._visible(self._newest(found, self._parts))
 
@@ -79,7 +77,8 @@ class KeyedTable:
             parts = [self._write_part(self.read(with_version=True), VERSION, "false")]
         parts = [*parts, self._write_part(rows, f"{version}L", delete_if)]
         notes = {**self.notes, **notes}
-        files.publish_text(self.spark, self._manifest_path(version), json.dumps({"parts": parts, "notes": notes}))
+        manifest = {"schema": self._schema, "keys": self.keys, "parts": parts, "notes": notes}
+        files.publish_text(self.spark, f"{self.path}/versions/{version}.json", json.dumps(manifest))
         self.version, self._parts, self.notes = version, parts, notes
 
     def merge(
@@ -91,16 +90,21 @@ class KeyedTable:
         """
         self.upsert(combine(arrivals.unionByName(self.lookup(arrivals), allowMissingColumns=True)), version, **options)
 
+    def replace(self, stored: DataFrame, wanted: DataFrame, version: int | None = None, **notes: Any) -> None:
+        """Turn some ``stored`` rows into the ``wanted`` ones. Only rows that are new, changed or gone are written."""
+        values = f"struct({', '.join(field.name for field in self._fields if field.name not in self.keys)})"
+        old, new = stored.selectExpr(*self.keys, f"{values} AS old"), wanted.selectExpr(*self.keys, f"{values} AS new")
+        changes = new.join(old, self.keys, "full").where("NOT (new <=> old)")
+        self.upsert(changes.selectExpr(*self.keys, "new.*", "new IS NULL AS gone"), version, delete_if="gone", **notes)
+
     def unused_parts(self) -> list[str]:
         """Folders that the current version doesn't use: folded parts, and the leftovers of stopped upserts."""
         names = set(files.list_names(self.spark, f"{self.path}/parts")) - set(self._parts)
         return [f"{self.path}/parts/{name}" for name in sorted(names)]
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/versions/{version}.json"
-
     def _scan(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/parts/{part}" for part in parts))
+        reader = self.spark.read.schema(f"{self._schema}, {VERSION} BIGINT, {_DELETED} BOOLEAN")
+        return reader.parquet(*(f"{self.path}/parts/{part}" for part in parts))
 
     def _newest(self, rows: DataFrame, parts: list[str]) -> DataFrame:
         return latest_per_key(rows, self.keys, [VERSION]) if len(parts) > 1 else rows
@@ -114,3 +118,18 @@ class KeyedTable:
         marked = rows.selectExpr(*typed, f"{version} AS {VERSION}", f"coalesce({deleted}, false) AS {_DELETED}")
         marked.write.parquet(f"{self.path}/parts/{part}")
         return part
+
+
+def read_keyed_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read the current rows of a table that any job maintains."""
+    _, manifest = _latest_manifest(spark, table)
+    if not manifest:
+        raise FileNotFoundError(f"no table is published at {table}")
+    return KeyedTable(spark, table, manifest["schema"], manifest["keys"]).read()
+
+
+def _latest_manifest(spark: SparkSession, path: str) -> tuple[int, dict[str, Any]]:
+    """The highest published version and its description, or -1 and an empty one."""
+    names = files.list_names(spark, f"{path}/versions")
+    version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+    return version, json.loads(files.read_text(spark, f"{path}/versions/{version}.json")) if version >= 0 else {}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from staymix.functions import exprs
+from staymix.functions import EARLIER_ROWS, exprs
 from staymix.functions.stays import ERRONEOUS
 from staymix.operators.bookings import classify
 from staymix.operators.tallies import TALLY_FIELDS
@@ -72,7 +72,7 @@ def _figures(rows: DataFrame) -> DataFrame:
     """One row per delivery, which is all the window sorts. Row counts only grow, so the highest is the latest."""
     latest = (f"max({name}) AS {name}" for name in _ROW_COUNTS)
     deliveries = rows.groupBy("delivery_no").agg(*exprs(*latest, "sum(ids) AS ids", "sum(resent_cnt) AS resent_cnt"))
-    earlier = "OVER (ORDER BY delivery_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"OVER (ORDER BY delivery_no {EARLIER_ROWS})"
     return deliveries.selectExpr(
         "*",
         "row_cnt - ids AS repeat_cnt",

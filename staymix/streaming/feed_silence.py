@@ -8,7 +8,7 @@ late and falls into a silence shortens or withdraws that alert.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from staymix.functions import exprs
+from staymix.functions import EARLIER_ROWS, exprs
 from staymix.functions.dates import MICROS_PER_HOUR
 from staymix.operators.weather import checkin_records
 from staymix.sources.keyed_table import VERSION, KeyedTable
@@ -38,12 +38,14 @@ def start_silence_alerts(
         slots = signs.groupBy(*exprs("hotel_id", f"instant - pmod(instant, {limit}) AS slot"))
         arrivals = slots.agg(*exprs("array(struct(min(instant) AS since, max(instant) AS until)) AS spans"))
         feeds.merge(arrivals, lambda rows: _merge_spans(rows, limit), batch_id)
+
+        # Alerts can change only for hotels that were heard from, or whose deadline the clock has just passed.
         previous = alerts.notes.get("clock", _BEFORE_ALL_TIME)
         clock = feeds.read().selectExpr(f"coalesce(max(last_seen), {previous})").first()[0]
         just_overdue = f"last_seen >= {previous - limit} AND last_seen < {clock - limit}"
         affected = feeds.read(with_version=True).where(f"{VERSION} = {batch_id} OR ({just_overdue})")
         stored = alerts.read().join(affected, "hotel_id", "left_semi")
-        alerts.upsert(_differences(_silences(affected, clock - limit), stored), batch_id, "withdrawn", clock=clock)
+        alerts.replace(stored, _silences(affected, clock - limit), batch_id, clock=clock)
 
     records = checkin_records(stream_log(spark, weather, run.max_files).where("timestamp IS NOT NULL"))
     return run.each_batch(records.selectExpr("hotel_id", "unix_micros(timestamp) AS instant"), apply)
@@ -65,12 +67,10 @@ def stream_feed_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_spans(rows: DataFrame, limit: int) -> DataFrame:
     """Join up a hotel's spans that overlap or lie at most ``limit`` microseconds apart."""
-    in_order = "PARTITION BY hotel_id ORDER BY since, until ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    pieces = rows.selectExpr("hotel_id", "inline(spans)")
-    marked = pieces.selectExpr("*", f"since - {limit} > max(until) OVER ({in_order} 1 PRECEDING) AS after_silence")
-    numbered = marked.selectExpr(
-        "*", "count_if(after_silence) OVER (PARTITION BY hotel_id ORDER BY since, until) AS span"
-    )
+    in_order = "PARTITION BY hotel_id ORDER BY since, until"
+    after_silence = f"since - {limit} > max(until) OVER ({in_order} {EARLIER_ROWS})"
+    pieces = rows.selectExpr("hotel_id", "inline(spans)").selectExpr("*", f"{after_silence} AS after_silence")
+    numbered = pieces.selectExpr("*", f"count_if(after_silence) OVER ({in_order}) AS span")
     spans = numbered.groupBy("hotel_id", "span").agg(*exprs("min(since) AS since", "max(until) AS until"))
     return spans.groupBy("hotel_id").agg(
         *exprs("sort_array(collect_list(struct(since, until))) AS spans", "max(until) AS last_seen")
@@ -85,10 +85,3 @@ def _silences(feeds: DataFrame, overdue_before: int) -> DataFrame:
         "timestamp_micros(until) AS silent_since",
         "timestamp_micros(get(spans, span + 1).since) AS resumed_at",
     )
-
-
-def _differences(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The alerts to raise or update, and as ``withdrawn`` the stored ones that no longer hold."""
-    old = stored.selectExpr(*_ALERT_KEY, "struct(resumed_at) AS old")
-    paired = wanted.selectExpr(*_ALERT_KEY, "struct(resumed_at) AS new").join(old, _ALERT_KEY, "full")
-    return paired.where("NOT (new <=> old)").selectExpr(*_ALERT_KEY, "new.resumed_at", "new IS NULL AS withdrawn")

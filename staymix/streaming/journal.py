@@ -2,7 +2,7 @@
 
 A delivery's files land seconds apart, so it may be spread over several micro-batches, while a backlog brings several
 deliveries in one. A job therefore files what each micro-batch contributes under its deliveries, and then publishes
-the deliveries that were touched from the journal. Publishing a delivery again replaces its folder.
+the deliveries that were touched from the journal.
 """
 
 from dataclasses import dataclass

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from staymix.functions import exprs
+from staymix.functions import EARLIER_ROWS, exprs
 from staymix.functions.stays import COUNTS, by_label, count_by_type, sum_counts
 from staymix.operators.bookings import prepare
 from staymix.operators.latest import latest_per_key
@@ -12,14 +12,14 @@ from staymix.operators.skew import find_hot_keys, lookup_join
 from staymix.operators.tallies import TALLY_FIELDS, attach_seed, holding_leader, merge_tallies, tally
 from staymix.schemas import BOOKING_ORDER, CHECKIN_KEY, GROUP, GROUP_DDL, UPDATE_YEAR
 from staymix.sources.bookings import stream_bookings
-from staymix.sources.parquet import read_output, replace_partitions
+from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.scratch import materialize
 from staymix.streaming.journal import Journal, file_by_delivery
 from staymix.streaming.replay import Replay
 from staymix.streaming.run import Run
 
 _STAY = [*GROUP, *BOOKING_ORDER, "stay_type"]
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_KEY = [*GROUP, "change_no"]
 _ADVANCED_SEED = [f"seed_{count} + {count} AS seed_{count}" for count in COUNTS]
 _SCHEMA = (
     f"{GROUP_DDL}, change_no INT, id BIGINT, old_leader STRING, new_leader STRING, new_leader_cnt BIGINT, "
@@ -46,29 +46,31 @@ def leader_changes(stays: DataFrame, openings: DataFrame) -> DataFrame:
 
 
 def start_leader_alerts(
-    spark: SparkSession, bookings: str, weather: str, baseline: str, output: str, run: Run, year: int = UPDATE_YEAR
+    spark: SparkSession, bookings: str, weather: str, baseline: str, table: str, run: Run, year: int = UPDATE_YEAR
 ) -> StreamingQuery:
-    """Add each delivery's alerts to a Parquet table, in a folder ``delivery_no=<n>``.
+    """Append alerts to a table as deliveries arrive.
 
-    Bookings take effect in ``id`` order, so a delivery's folder is written again if more of its files arrive.
+    Bookings take effect in ``id`` order, so a delivery's alerts are corrected if more of its files arrive later.
     """
-    run.claim(spark, [output], [bookings, weather, baseline], year=year)
+    run.claim(spark, [table], [bookings, weather, baseline], year=year)
     warm, seed = run.warm_days(spark, weather, [year]), run.baseline(spark, baseline)
+    alerts = KeyedTable(spark, table, _SCHEMA, _KEY)
 
     def publish(stays: DataFrame, batch_id: int) -> None:
         counted = lookup_join(stays, warm, CHECKIN_KEY, "left_semi").selectExpr(*_STAY)
         if journal := file_by_delivery(counted, batch_id, run, "stays"):
             counts = journal.added.groupBy("delivery_no", *GROUP).agg(*exprs(*count_by_type()))
-            openings = _openings(file_by_delivery(counts, batch_id, run, "counts"), read_alerts(spark, output), seed)
-            replace_partitions(leader_changes(journal.rows.where(journal.affected), openings), output, "delivery_no")
+            openings = _openings(file_by_delivery(counts, batch_id, run, "counts"), alerts.read(), seed)
+            changes = leader_changes(journal.rows.where(journal.affected), openings)
+            alerts.replace(alerts.read().where(journal.affected), changes, batch_id)
 
     stream = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [year])
     return run.each_batch(stream.selectExpr(*_STAY, "srch_ci"), publish)
 
 
-def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+def read_alerts(spark: SparkSession, table: str) -> DataFrame:
     """The alerts of all deliveries."""
-    return read_output(spark, output, _SCHEMA)
+    return KeyedTable(spark, table, _SCHEMA, _KEY).read()
 
 
 def stream_leader_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,7 @@ def _openings(counts: Journal, alerts: DataFrame, baseline: DataFrame) -> DataFr
 def _block_openings(steps: DataFrame, openings: DataFrame) -> DataFrame:
     """Where a group stands at the start of each of its blocks."""
     tallies = steps.where(f"{BLOCK} != {WHOLE}").groupBy(*GROUP, BLOCK).agg(*exprs(*tally()))
-    earlier_blocks = merge_tallies(f"OVER (PARTITION BY {', '.join(GROUP)} ORDER BY {BLOCK} {_EARLIER})")
+    earlier_blocks = merge_tallies(f"OVER (PARTITION BY {', '.join(GROUP)} ORDER BY {BLOCK} {EARLIER_ROWS})")
     seeded = tallies.selectExpr(*GROUP, BLOCK, *earlier_blocks).fillna(0, COUNTS).join(openings, GROUP)
     cut = seeded.selectExpr(*GROUP, BLOCK, *_ADVANCED_SEED, f"{holding_leader()} AS seed_leader", "earlier_changes")
     return cut.unionByName(openings.selectExpr("*", f"{WHOLE} AS {BLOCK}"))
@@ -105,7 +107,7 @@ def _block_openings(steps: DataFrame, openings: DataFrame) -> DataFrame:
 
 def _overtakes(steps: DataFrame, keys: list[str]) -> DataFrame:
     """The seeded steps at which a type takes the lead. The leader is whoever first reached the highest count so far."""
-    earlier = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(BOOKING_ORDER)} {_EARLIER})"
+    earlier = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(BOOKING_ORDER)} {EARLIER_ROWS})"
     own_count = by_label(
         "stay_type",
         lambda kind: f"seed_{kind.count} + coalesce(sum(IF(stay_type = '{kind.label}', booking_cnt, 0)) {earlier}, 0)",

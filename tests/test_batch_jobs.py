@@ -15,12 +15,12 @@ from staymix.plans.profiles.yearly import backfill_profiles, build_profile, buil
 from staymix.plans.weather.compaction import compact_log
 from staymix.plans.weather.revisions import merge_revisions, revised_weather_table, store_weather
 from staymix.plans.weather.validation import validate_log
-from staymix.sources import files
 from staymix.sources.tables import table_path, table_paths
 from staymix.streaming.profile_update import stream_profile_update
 from tests.awkward import awkward_tables
 from tests.builders import booking, instant, land_bookings, land_records, record, rows_of, write_tables
 from tests.comparison import assert_as_specified, select
+from tests.failures import interrupted_before_publishing
 
 _REBUILT_PROFILE = """
     SELECT hotel_id, withChildren, sum(COLUMNS('(data|stay)_cnt'))::INT, mode(stay_type ORDER BY tie_rank)
@@ -29,13 +29,7 @@ _REBUILT_PROFILE = """
 
 
 def stop_before_publishing(job, *arguments) -> None:
-    """Run a job that is interrupted after writing its rows but before publishing them."""
-
-    def interrupt(*_) -> None:
-        raise InterruptedError
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "publish_text", interrupt)
+    with interrupted_before_publishing(), pytest.raises(InterruptedError):
         job(*arguments)
 
 

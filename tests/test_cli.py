@@ -1,14 +1,17 @@
 """The command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
-from staymix.catalog import JOBS
+from staymix.catalog import JOBS, queries
 from staymix.cli import main
+from staymix.plans.bookings.upsert import bookings_upsert
 from staymix.plans.profiles.audits import baseline_audit
 from staymix.plans.profiles.yearly import profile_as_of
-from staymix.sources.tables import table_paths
+from staymix.sources.tables import table_path, table_paths
 from staymix.streaming.enrichment import read_enriched
 from tests.builders import booking, land_bookings, land_records, record
 from tests.comparison import assert_as_specified
@@ -25,6 +28,11 @@ def test_every_command_explains_itself(command, capsys):
     assert f"usage: staymix {command}" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    listed = re.findall(r"\[`(\w+)`\]", (Path(__file__).parents[1] / "docs" / "queries.md").read_text())
+    assert sorted(listed) == sorted(queries())
+
+
 def test_a_query_writes_its_result(spark, awkward_dir, tmp_path):
     run("query", "baseline_audit", data_dir=awkward_dir, result=tmp_path / "result")
     assert_as_specified(spark.read.parquet(str(tmp_path / "result")), baseline_audit, awkward_dir)
@@ -43,6 +51,14 @@ def test_a_batch_job_takes_typed_options(spark, awkward_dir, tmp_path):
     assert_as_specified(spark.read.parquet(str(tmp_path)), profile_as_of, awkward_dir)
 
 
+def test_a_maintained_table_can_be_exported(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("read-keyed-table", table=tmp_path / "table")
+    run("merge-deliveries", bookings=table_path(awkward_dir, "bookings"), table=tmp_path / "table")
+    run("read-keyed-table", table=tmp_path / "table", result=tmp_path / "export")
+    assert_as_specified(spark.read.parquet(str(tmp_path / "export")), bookings_upsert, awkward_dir)
+
+
 def test_a_job_prints_its_figures(spark, tmp_path, capsys):
     weather = land_records(tmp_path / "log", [record(1, "2016-08-04", 999.9)])
     run("validate-log", weather=weather, valid=tmp_path / "valid", quarantine=tmp_path / "quarantine")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from staymix.schemas import STAY_FIELDS
@@ -30,6 +31,7 @@ from staymix.streaming.run import Run
 from tests.awkward import awkward_tables
 from tests.builders import balance, booking, frame, instant, land_bookings, land_records, record, rows_of, write_tables
 from tests.comparison import assert_as_specified
+from tests.failures import forget_last_commit, interrupted_before_publishing
 
 DAY = "2017-05-05"
 
@@ -48,7 +50,10 @@ def any_order(_row: dict) -> int:
 
 @dataclass(frozen=True)
 class Job:
-    """A streaming job with its specified query, its reader, its inputs, and the least order in which rows may land."""
+    """A streaming job with its specified query, its reader, its inputs, and the least order in which rows may land.
+
+    ``published_last`` names the keyed table with which the job ends a micro-batch.
+    """
 
     query: Callable
     start: Callable
@@ -57,6 +62,7 @@ class Job:
     static: Sequence[str] = ()
     order: Callable[[dict], object] = any_order
     outputs: Sequence[str] = ("output",)
+    published_last: str | None = None
 
 
 _WEATHER, _SEEDED = ["weather_log"], ["weather_log", "profile_baseline"]
@@ -94,6 +100,7 @@ _JOBS = [
         leader_alerts.start_leader_alerts,
         lambda spark, output: leader_alerts.read_alerts(spark, output).drop("delivery_no"),
         static=_SEEDED,
+        published_last="output",
     ),
     Job(
         delivery_quality.stream_delivery_quality, delivery_quality.start_delivery_quality, delivery_quality.read_metrics
@@ -110,18 +117,21 @@ _JOBS = [
         weekly.read_weekly_counts,
         order=by_delivery,
         outputs=("output", "late"),
+        published_last="output",
     ),
     Job(
         amendments.stream_profile_amendments,
         amendments.start_amended_profile,
         read_profile_table,
         static=_WEATHER,
+        published_last="output",
     ),
     Job(
         live_weather.stream_profile_live_weather,
         live_weather.start_live_weather_profile,
         read_profile_table,
         streamed=("bookings", "weather_log"),
+        published_last="ledger",
     ),
     Job(
         weather_table.stream_weather_compaction,
@@ -134,6 +144,7 @@ _JOBS = [
         feed_silence.start_silence_alerts,
         feed_silence.read_silence_alerts,
         streamed=_WEATHER,
+        published_last="output",
     ),
 ]
 
@@ -142,14 +153,6 @@ def drained(folder: Path) -> Run:
     return Run(str(folder / "checkpoint"), drain=True)
 
 
-def forget_last_commit(run: Run) -> None:
-    """Leave the checkpoint as a crash just after the last micro-batch's output would, so that the batch is replayed."""
-    commits = Path(run.progress, "commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
-
-
 @pytest.fixture
 def one_hotel(tmp_path) -> tuple[str, str]:
     """The weather and baseline of a hotel with one warm day and ten earlier short stays."""
@@ -177,6 +180,9 @@ def test_restarts_replays_and_batch_boundaries_do_not_matter(spark, awkward_dir,
             land_bookings(spark, tmp_path / "bookings", pieces["bookings"])
         if "weather_log" in job.streamed:
             land_records(tmp_path / "weather_log", pieces["weather_log"])
+        if end == 1 and job.published_last:
+            with interrupted_before_publishing(job.published_last), pytest.raises(StreamingQueryException):
+                job.start(spark, *locations, run).awaitTermination()
         job.start(spark, *locations, run).awaitTermination()
     assert_as_specified(job.read(spark, str(tmp_path / "output")).drop("batch_timestamp"), job.query, awkward_dir)
 
@@ -267,6 +273,15 @@ def test_a_late_reading_admits_a_waiting_booking_and_a_cold_correction_withdraws
         assert read_profile_table(spark, table).count() == groups
 
 
+def test_an_alert_is_withdrawn_when_the_rest_of_its_delivery_keeps_the_old_leader(spark, tmp_path, one_hotel):
+    table = str(tmp_path / "alerts")
+    overtaking, ahead_of_it = [booking(1, DAY, 20, id=2)] * 11, [booking(1, DAY, 1, id=1)]
+    for rows, alerts in [(overtaking, [("Long Stay", 11)]), (ahead_of_it, [])]:
+        bookings = land_bookings(spark, tmp_path / "in", rows)
+        leader_alerts.start_leader_alerts(spark, bookings, *one_hotel, table, drained(tmp_path)).awaitTermination()
+        assert rows_of(leader_alerts.read_alerts(spark, table), "new_leader", "new_leader_cnt") == alerts
+
+
 def test_a_closed_week_never_changes_and_late_rows_are_set_aside(spark, tmp_path):
     table, late = str(tmp_path / "weeks"), str(tmp_path / "late")
     landings = [[(1, "2017-01-02"), (1, "2017-01-23")], [(1, "2017-01-03"), (2, "2017-01-04")], [(1, "2017-01-05")]]
