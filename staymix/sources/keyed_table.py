@@ -45,7 +45,7 @@ class KeyedTable:
     def read(self, with_version: bool = False) -> DataFrame:
         """The current rows, optionally with the version that last wrote each.
 
-        The oldest and largest part is only filtered by the changed keys. It is never grouped or sorted.
+        The oldest and largest part is only filtered by the changed keys, which takes no shuffle while they are few.
         """
         rows = self._scan(self._parts[:1]) if self.exists else self._scan([]).limit(0)
         if later := self._parts[1:]:
