@@ -113,7 +113,9 @@ def _with_own_history(days: DataFrame) -> DataFrame:
 def _with_features(days: DataFrame) -> DataFrame:
     """Add ``features``: how far the fortnight, the city's level and the city's own surprise pull from the line.
 
-    The other hotels of a city enter as sums per day less the hotel's own part, so they are never paired.
+    A *surprise* is how far a reading lies from its own line. The *level* is the other hotels' mean that day plus the
+    hotel's usual offset from them. ``trust`` shifts the weight from the fortnight to the city as more of them report.
+    The other hotels enter as sums per city and day less the hotel's own part, so they are never paired.
     """
     days = days.selectExpr("*", f"coalesce({_limited('known_c - line_c')}, 0) AS surprise_c")
     cities = days.groupBy(*_CITY_DAY).agg(

@@ -63,7 +63,7 @@ def salted_join(
     """
     if hot is None:
         return facts.join(lookup, list(keys), how)
-    salt = f"IF({hot.condition}, pmod(hash(spark_partition_id(), *), {hot.shards}), 0)"
+    salt = f"IF({hot.condition}, pmod(bigint(hash(*)) + spark_partition_id(), {hot.shards}), 0)"
     salts = f"explode(sequence(0, IF({hot.condition}, {hot.shards - 1}, 0)))"
     copies = lookup.selectExpr("*", f"{salts} AS _salt")
     return facts.selectExpr("*", f"{salt} AS _salt").join(copies, [*keys, "_salt"], how).drop("_salt")

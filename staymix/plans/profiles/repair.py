@@ -30,9 +30,8 @@ def publish_profile(
     require_apart(spark, table, bookings, weather)
     stored = published_table(spark, table)
     if not stored.exists:
-        stored.upsert(
-            stay_profile(read_bookings(spark, bookings), read_log(spark, weather), year), year=year, applied={}
-        )
+        profile = stay_profile(read_bookings(spark, bookings), read_log(spark, weather), year)
+        stored.upsert(profile, year=year, applied={})
     return stored.read()
 
 

@@ -9,27 +9,51 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from staymix.functions.stays import STAY_TYPES
 from staymix.models.anomalies import anomaly_scores, booking_anomaly_scores
 from staymix.models.demand_factors import temperature_demand_factors
-from staymix.models.forecast import DEFAULT_START, forecast_demand
+from staymix.models.forecast import DEFAULT_START, forecast_demand, hotel_demand_forecast
 from staymix.models.imputation import impute_temperatures, temperature_imputation
-from staymix.models.mixes import hotel_mixes
-from staymix.models.peers import similar_hotels
-from staymix.models.segments import segment_hotels
+from staymix.models.peers import approx_similar_hotels, similar_hotels
+from staymix.models.segments import hotel_stay_mix_clusters, segment_hotels
 from staymix.models.smoothing import profile_smoothing
 from staymix.models.stay_classifier import classify_stays, stay_type_classifier
-from staymix.plans.summaries.guests import guest_estimates, sketch_guests
-from staymix.sources.tables import read_tables, table_path, table_paths
+from staymix.plans.summaries.guests import approx_distinct_guests, guest_estimates, sketch_guests
+from staymix.sources.tables import table_path, table_paths
 from tests.builders import booking, frame, instant, record, rows_of, write_tables
 from tests.comparison import select
 
 NIGHTS = [0, 1, 3, 10, 20]
 
 
-def mix_frame(spark, mixes: np.ndarray):
-    return spark.createDataFrame(pa.table({"hotel_id": range(len(mixes)), "mix": mixes.tolist()}))
+def mix_frame(spark, mixes: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.table({"hotel_id": list(mixes.index), "mix": mixes.to_numpy().tolist()}))
+
+
+def assert_near_enough(result: DataFrame, mixes: pd.DataFrame) -> None:
+    """Every hotel has its peers at their true distances, at each rank within 0.02 of the nearest possible."""
+    found = pd.DataFrame(rows_of(result), columns=["hotel", "place", "peer", "distance"])
+    peers = min(5, len(mixes) - 1)
+    assert len(found) == len(mixes) * peers
+    for hotel, rows in found.groupby("hotel"):
+        distances = (mixes.drop(hotel) - mixes.loc[hotel]).pow(2).sum(axis=1).pow(0.5)
+        assert list(rows.place) == list(range(1, peers + 1))
+        assert rows.peer.is_unique and rows.distance.is_monotonic_increasing
+        np.testing.assert_allclose(rows.distance, distances.loc[rows.peer], atol=1e-12)
+        assert (rows.distance <= np.sort(distances)[:peers] + 0.02).all()
+
+
+def assert_plain_k_means(result: DataFrame, mixes: pd.DataFrame) -> None:
+    points, centres = mixes.to_numpy(), np.eye(5)
+    for _ in range(20):
+        distances = np.linalg.norm(points[:, None] - centres, axis=2)
+        segments = (distances <= distances.min(axis=1, keepdims=True) + 1e-12).argmax(axis=1)
+        for segment in set(segments):
+            centres[segment] = points[segments == segment].mean(axis=0)
+    to_centre = (pytest.approx(gap, abs=1e-9) for gap in np.linalg.norm(points - centres[segments], axis=1))
+    assert rows_of(result) == list(zip(mixes.index, segments + 1, to_centre))
 
 
 def test_guest_sketches_add_up_across_runs_within_their_error(spark, tmp_path):
@@ -60,44 +84,37 @@ def test_guest_sketches_add_up_across_runs_within_their_error(spark, tmp_path):
         assert estimate == pytest.approx(len(set(guests[hotel, year])), rel=0.05, abs=2)
 
 
-def test_mixes_are_the_shares_of_hotels_with_enough_bookings(spark, sample_dir):
-    shares = ", ".join(f"avg((tie_rank = {rank})::INT)" for rank in range(1, 6))
-    sql = f"""SELECT hotel_id, [{shares}] AS mix FROM counted
-              WHERE checkin_year IN (2016, 2017) GROUP BY hotel_id HAVING count(*) >= 20"""
-    expected = {row["hotel_id"]: pytest.approx(row["mix"]) for row in select(sql, sample_dir)}
-    assert dict(rows_of(hotel_mixes(*read_tables(spark, sample_dir, "bookings", "weather_log")))) == expected
+def test_guest_estimates_of_awkward_bookings_are_exact_for_so_few_guests(spark, awkward_dir):
+    sql = """SELECT hotel_id, checkin_year, count(*), count(DISTINCT user_id) FROM stays
+             WHERE checkin_year IN (2016, 2017) AND hotel_id IS NOT NULL AND user_id IS NOT NULL
+             GROUP BY CUBE (hotel_id, checkin_year) ORDER BY ALL NULLS FIRST"""
+    expected = [tuple(row.values()) for row in select(sql, awkward_dir)]
+    assert rows_of(approx_distinct_guests(spark, awkward_dir)) == expected
 
 
 @pytest.mark.parametrize(("size", "tile_size"), [(1, 400), (3, 400), (900, 400), (900, 10)])
-def test_peers_are_within_the_tolerance_of_the_nearest_at_every_rank(spark, size, tile_size):
+def test_peers_among_lone_identical_and_crowded_mixes(spark, size, tile_size):
     chance = np.random.default_rng(size)
-    copies = np.tile([0.5, 0.5, 0, 0, 0], (300, 1))
-    mixes = np.concatenate(
-        [np.eye(5), copies, chance.dirichlet([900] * 5, 300), chance.dirichlet([0.7] * 5, 295)]
-    )[:size]
-    result = similar_hotels(mix_frame(spark, mixes), tile_size=tile_size)
-    found = pd.DataFrame(rows_of(result), columns=["hotel", "place", "peer", "distance"])
-    distances = np.linalg.norm(mixes[:, None] - mixes, axis=2) + np.diag([np.inf] * size)
-    peers = min(5, size - 1)
-    assert len(found) == size * peers
-    for hotel, rows in found.groupby("hotel"):
-        assert list(rows.place) == list(range(1, peers + 1))
-        assert rows.peer.is_unique and rows.distance.is_monotonic_increasing
-        np.testing.assert_allclose(rows.distance, distances[hotel, rows.peer], atol=1e-12)
-        assert (rows.distance <= np.sort(distances[hotel])[:peers] + 0.02).all()
+    identical, crowded = np.tile([0.5, 0.5, 0, 0, 0], (300, 1)), chance.dirichlet([900] * 5, 300)
+    mixes = pd.DataFrame(np.concatenate([np.eye(5), identical, crowded, chance.dirichlet([0.7] * 5, 295)])[:size])
+    assert_near_enough(similar_hotels(mix_frame(spark, mixes), tile_size=tile_size), mixes)
 
 
-def test_segments_equal_plain_k_means(spark):
+def test_segments_of_tied_mixes_and_with_an_empty_centre(spark):
     ties = [[0.5, 0.5, 0, 0, 0], [0, 0, 0.5, 0.5, 0]]
-    mixes = np.concatenate([np.random.default_rng(0).dirichlet([3, 3, 1, 1, 0.01], 300), ties])
-    centres = np.eye(5)
-    for _ in range(20):
-        distances = np.linalg.norm(mixes[:, None] - centres, axis=2)
-        segments = (distances <= distances.min(axis=1, keepdims=True) + 1e-12).argmax(axis=1)
-        for segment in set(segments):
-            centres[segment] = mixes[segments == segment].mean(axis=0)
-    expected = np.column_stack([range(len(mixes)), segments + 1, np.linalg.norm(mixes - centres[segments], axis=1)])
-    np.testing.assert_allclose(rows_of(segment_hotels(mix_frame(spark, mixes))), expected, atol=1e-9)
+    mixes = pd.DataFrame(np.concatenate([np.random.default_rng(0).dirichlet([3, 3, 1, 1, 0.01], 300), ties]))
+    assert_plain_k_means(segment_hotels(mix_frame(spark, mixes)), mixes)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_peers_and_segments_from_bookings(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    shares = ", ".join(f"avg((tie_rank = {rank})::INT)" for rank in range(1, 6))
+    sql = f"""SELECT hotel_id, {shares} FROM counted
+              WHERE checkin_year IN (2016, 2017) GROUP BY hotel_id HAVING count(*) >= 20 ORDER BY hotel_id"""
+    mixes = pd.DataFrame(select(sql, data_dir)).set_index("hotel_id")
+    assert_near_enough(approx_similar_hotels(spark, data_dir), mixes)
+    assert_plain_k_means(hotel_stay_mix_clusters(spark, data_dir), mixes)
 
 
 def test_smoothing_equals_the_update_over_all_groups(spark, awkward_dir):
@@ -190,6 +207,13 @@ def test_the_forecast_beats_the_yearly_mean_from_history_alone(spark, tmp_path):
     assert set(rows_of(full.rows.where("hotel_id >= 20"), "hotel_id", "forecast_cnt")) == {(20, 4), (21, 0)}
 
 
+def test_every_awkward_hotel_with_history_gets_thirteen_finite_forecasts(spark, awkward_dir):
+    sql = "SELECT DISTINCT hotel_id FROM current_stays WHERE hotel_id IS NOT NULL AND checkin_date < '2017-07-03'"
+    forecasts = rows_of(hotel_demand_forecast(spark, awkward_dir), "hotel_id", "forecast_cnt")
+    assert Counter(hotel for hotel, _ in forecasts) == {row["hotel_id"]: 13 for row in select(sql, awkward_dir)}
+    assert all(0 <= forecast < math.inf for _, forecast in forecasts)
+
+
 @pytest.mark.parametrize("city", ["Wen", None])
 def test_imputation_beats_the_last_reading_without_seeing_held_out_days(spark, tmp_path, city):
     chance, degrees, readings = random.Random(0), 0.0, []

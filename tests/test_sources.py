@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql.conf import RuntimeConfig
 
 from staymix.schemas import STAY_FIELDS
 from staymix.session import configured
@@ -11,7 +12,7 @@ from staymix.sources.bookings import AVRO, read_bookings
 from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.locations import require_apart
 from staymix.sources.parquet import read_output, write_batch, write_table
-from staymix.sources.scratch import materialize
+from staymix.sources.scratch import materialize, scratch_folder
 from staymix.streaming.replay import REPLAY_WAVES, Replay
 from tests.builders import booking, land_bookings, rows_of, write_tables
 
@@ -105,6 +106,18 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(files.overlap(spark, root, path) for path in stored.inputFiles())
 
 
+def test_only_a_local_session_gets_a_scratch_folder_when_none_is_named(spark, monkeypatch):
+    context, chosen = spark.sparkContext, []
+    monkeypatch.setattr(RuntimeConfig, "get", lambda *_: None)
+    monkeypatch.setattr(context, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(context, "getCheckpointDir", lambda: next(iter(chosen), None))
+    monkeypatch.setattr(context, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark, "test")
+    monkeypatch.setattr(context, "master", "local[2]")
+    assert scratch_folder(spark, "test").startswith(chosen[0])
+
+
 def test_a_replay_lands_every_row_once_and_deliveries_in_order(spark, tmp_path):
     deliveries = [9, 1, 4, 1, 2]
     data_dir = write_tables(
