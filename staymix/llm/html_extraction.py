@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.llm.batches import Batches, chunks, offsets_of, ranges
-from staymix.llm.markup import ARTICLE, PLAIN, read_blocks
+from staymix.llm.markup import ARTICLE, PLAIN, PageReader
 from staymix.llm.suffix_array import Repeats
 from staymix.llm.tables import read_corpus
 from staymix.sources.scratch import materialize
@@ -33,6 +33,7 @@ _NEARLY_ALL = 0.8
 _ORIGINAL_SHARE = 0.25
 # Each step up from plain markup to <main> to <article> makes a word this much better evidence of the main text.
 _ZONE_FACTOR = 5.0
+_BLOCK_START, _BLOCK_END = -1, -2
 
 _HOST = r"lower(regexp_extract(coalesce(url, ''), r'^\s*(?:(?:\w[\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)', 1))"
 _BLOCKS = "ARRAY<STRUCT<text STRING, slot BIGINT, zone INT, reach INT>>"
@@ -77,7 +78,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parse(batches: Batches) -> Batches:
     for chunk in chunks(batches, "html", _CHUNK_BYTES):
-        blocks = pa.array([read_blocks(html or "") for html in chunk["html"].to_pylist()], _BLOCKS_TYPE)
+        reader = PageReader()
+        blocks = pa.array([reader.blocks(html or "") for html in chunk["html"].to_pylist()], _BLOCKS_TYPE)
         yield chunk.drop_columns("html").append_column("blocks", blocks)
 
 
@@ -137,22 +139,23 @@ class _Site:
         return inside[self._block_of_word]
 
     def _find_repeats(self, repeat_tokens: int) -> tuple[Repeats, np.ndarray, np.ndarray]:
-        """Repeats in the stream where each block is its slot, its words and an end, which is unique at a page's end."""
-        spans = self._sizes + 2
+        """The repeats in the token stream, the position of each word in it, and the block of each token.
+
+        A block is a start token, its words and an end token. A word's token includes its slot, so an article isn't
+        taken to repeat a footer that it quotes. Each page ends in a token of its own, so no repeat spans two pages.
+        """
+        ends_page = np.diff(self._page_of_block, append=self._pages) > 0
+        spans = self._sizes + 2 + ends_page
         offsets = offsets_of(spans)
         positions = ranges(offsets[:-1] + 1, self._sizes)
-        tokens = np.empty(offsets[-1], np.int64)
-        tokens[positions] = self._words.dictionary_encode().indices.to_numpy()
-        tokens[offsets[:-1]] = len(positions) + self._slots
-        ends_page = np.diff(self._page_of_block, append=self._pages) > 0
-        tokens[offsets[1:] - 1] = -1
+        tokens = np.full(offsets[-1], _BLOCK_END)
+        tokens[offsets[:-1]] = _BLOCK_START
+        tokens[offsets[1:][ends_page] - 1] = _BLOCK_END - 1 - self._page_of_block[ends_page]
+        spellings = self._words.dictionary_encode().indices.to_numpy()
+        tokens[positions] = self._slots[self._block_of_word] * len(positions) + spellings
         lengths = np.full(len(tokens), repeat_tokens)
-        lengths[offsets[:-1]] = np.minimum(spans, repeat_tokens)
-        blocks = np.repeat(np.arange(len(spans)), spans)
-        breaks = offsets[1:][ends_page]
-        tokens = np.insert(tokens, breaks, -2 - np.arange(len(breaks)))
-        lengths, blocks = np.insert(lengths, breaks, repeat_tokens), np.insert(blocks, breaks, blocks[breaks - 1])
-        return Repeats(tokens, lengths), positions + offsets_of(ends_page)[self._block_of_word], blocks
+        lengths[offsets[:-1]] = np.minimum(self._sizes + 2, repeat_tokens)
+        return Repeats(tokens, lengths), positions, np.repeat(np.arange(len(spans)), spans)
 
     def _in_template(self, repeated: np.ndarray, voting: np.ndarray, least_pages: np.ndarray) -> np.ndarray:
         """The mostly repeated blocks whose slot, on enough original pages, holds little but repeats."""

@@ -2,8 +2,8 @@
 
 import re
 import zlib
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
+from html import unescape
 from typing import NamedTuple
 
 # Zones, from the least to the most likely place of the main text. An article may stand inside FRAME but not ASIDE.
@@ -11,7 +11,7 @@ HIDDEN, ASIDE, FRAME, PLAIN, MAIN, ARTICLE = range(6)
 
 # HTML elements by how they take part in the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+_UNSEEN = frozenset("audio button canvas iframe noscript select svg template video".split())
 _CONTAINERS = frozenset("article aside body dialog div footer form header html main menu nav section".split())
 _BLOCKS = _CONTAINERS | frozenset(
     """address blockquote caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre
@@ -24,11 +24,28 @@ _ASIDE_NAMES = frozenset(
     cookies dialog footer modal newsletter notice popup promo related replies reply share sidebar social sponsor
     sponsored subscribe""".split()
 )
-_FRAME_NAMES = frozenset("banner breadcrumb breadcrumbs form header masthead menu nav navbar navigation pagination".split())
+_FRAME_NAMES = frozenset(
+    "banner breadcrumb breadcrumbs form header masthead menu nav navbar navigation pagination".split()
+)
+
+# Text, a comment or declaration, an element that holds no markup, or a tag. What is never closed runs to the end.
+_TOKEN = re.compile(
+    r"""([^<]+|<(?![a-z/!?]))
+    |<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![a-z]))[^>]*>?
+    |<(script|style|textarea|title)(?=[\s/>]).*?(?:</\2[^>]*>?|\Z)
+    |<(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+)>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read a number of thousands of digits. Eight are enough to show that it is no character.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 # Classes like these describe an element's state or topic, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|no|with|tag|category)[-_]\S*")
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)\S*?\b(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A generated name such as x7ad3f holds words only by accident.
+_GENERATED_NAME = re.compile(r"\b[a-zA-Z]*+\d++[a-zA-Z]\w*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -44,94 +61,87 @@ class Block(NamedTuple):
     reach: int
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and white space collapsed. Any text is a page."""
-    reader = _Reader()
-    reader.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html))
-    return reader.finish()
-
-
 class _Element(NamedTuple):
     tag: str = ""
-    block_tag: str = ""
     slot: int = 0
     container: int = 0
     zone: int = PLAIN
 
 
-class _Reader(HTMLParser):
+class PageReader:
+    """Reads pages one after another, remembering the elements that it has worked out."""
+
     def __init__(self) -> None:
-        super().__init__()
-        self._stack, self._open = [_Element()], Counter()
-        self._blocks: list[tuple[str, int, int, int]] = []
-        self._reach: dict[int, int] = {}
-        self._pieces: list[str] = []
-        self._linked = 0
-
-    def finish(self) -> list[Block]:
-        if self.rawdata.startswith("<") and self.rawdata[1:2].strip():
-            self.rawdata = ""
-        self.close()
-        self._end_block()
+        self._known: dict[tuple[_Element, str, str], _Element] = {}
+
+    def blocks(self, html: str) -> list[Block]:
+        """A page's visible blocks in order, with references decoded and white space collapsed. Any text is a page."""
+        self._stack, self._open = [_Element()], defaultdict(int)
+        self._blocks, self._reach = [], {}
+        self._pieces, self._linked, in_link = [], 0, False
+        for text, _, closing, tag, attributes in _TOKEN.findall(_LONG_REFERENCE.sub(r"&#\1", html)):
+            tag = tag.lower()
+            if text or tag == "br":
+                if self._stack[-1].zone != HIDDEN:
+                    self._pieces.append(unescape(text) or " ")
+                    self._linked += len(text.strip()) if in_link else 0
+            elif tag == "a":
+                in_link = not closing and "href" in attributes.lower()
+            elif closing:
+                in_link = in_link and tag not in _CONTAINERS
+                self._close(tag)
+            elif tag in _BLOCKS or tag in _UNSEEN or self._open[tag] or _MAY_HIDE.search(attributes):
+                self._start(tag, attributes)
         while len(self._stack) > 1:
-            self.handle_endtag(self._stack[-1].tag)
+            self._close(self._stack[-1].tag)
+        self._end_block()
         return [Block(*block, self._reach.get(container, len(self._blocks))) for *block, container in self._blocks]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-            while (unclosed := self._stack[-1].block_tag) == "p" or unclosed in _ENDED_BY_SIBLING.get(tag, ()):
-                self.handle_endtag(unclosed)
-        if tag == "br":
-            self.handle_data(" ")
-        elif tag not in _VOID:
-            self._stack.append(_child(self._stack[-1], tag, dict(attrs)))
+            while (unclosed := self._stack[-1].tag) == "p" or unclosed in _ENDED_BY_SIBLING.get(tag, ()):
+                self._close(unclosed)
+        if tag not in _VOID and not attributes.endswith("/"):
+            key = (self._stack[-1], tag, attributes)
+            self._stack.append(self._known.get(key) or self._known.setdefault(key, _child(*key)))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
+        """Close the innermost open element of a name, and whatever was left open inside it."""
+        closed = None
         if tag in _BLOCKS:
             self._end_block()
-        while self._open[tag]:
-            if self._stack[-1].tag in _BLOCKS:
-                self._end_block()
-                self._reach[self._stack[-1].slot] = len(self._blocks)
-            closed = self._stack.pop().tag
+        while self._open[tag] and closed != tag:
+            closed, slot, _, _ = self._stack.pop()
             self._open[closed] -= 1
-            if closed == tag:
-                break
-
-    def handle_data(self, data: str) -> None:
-        if self._stack[-1].zone != HIDDEN:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) if self._open["a"] else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers take ``<![`` for a comment, where the base class would refuse the page."""
-        return self.parse_bogus_comment(i, report)
+            if closed in _CONTAINERS:
+                self._reach[slot] = len(self._blocks)
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            element = self._stack[-1]
-            mostly_links = element.zone != ARTICLE and 2 * self._linked > len(text) and element.block_tag != "h1"
-            self._blocks.append((text, element.slot, FRAME if mostly_links else element.zone, element.container))
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            tag, slot, container, zone = next(outer for outer in reversed(self._stack) if outer.zone != HIDDEN)
+            mostly_links = zone != ARTICLE and 2 * self._linked > len(text) and tag != "h1"
+            self._blocks.append((text, slot, FRAME if mostly_links else zone, container))
         self._pieces, self._linked = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    hidden = parent.zone == HIDDEN or tag in _UNSEEN or "hidden" in attributes
-    hidden = hidden or _INVISIBLE_STYLE.search(attributes.get("style") or "")
+def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
+    attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
+    unseen = tag in _UNSEEN or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
+    if unseen or parent.zone == HIDDEN:
+        return parent._replace(tag=tag, slot=-1, zone=HIDDEN)
     if tag not in _BLOCKS:
-        return _Element(tag, parent.block_tag, parent.slot, parent.container, HIDDEN if hidden else parent.zone)
-    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-    names = [tag, *map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", labels)))]
-    slot = zlib.crc32(" ".join(names).encode(), parent.slot)
+        return parent._replace(tag=tag)
+    labels = "" if tag in ("html", "body") else " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    names = [tag, *map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub("", _DESCRIPTIVE_CLASS.sub("", labels))))]
+    first_class = attributes.get("class", "").split()[:1] if labels and tag not in ("article", "main") else []
+    slot = zlib.crc32(" ".join([tag, *_NAME_WORD.findall("".join(first_class))]).encode(), parent.slot)
     container = slot if tag in _CONTAINERS and parent.zone != ARTICLE else parent.container
-    return _Element(tag, tag, slot, container, HIDDEN if hidden else _zone(parent.zone, tag, names))
+    return _Element(tag, slot, container, _zone(parent.zone, tag, names))
 
 
 def _zone(outer: int, tag: str, names: list[str]) -> int:
-    if tag in ("html", "body"):
-        return outer
     if tag == "main":
         return max(outer, MAIN)
     if outer == ASIDE or not _ASIDE_NAMES.isdisjoint(names):
