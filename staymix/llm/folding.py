@@ -13,6 +13,8 @@ _SUBSTITUTES = str.maketrans(
     "01345789$l",
     "oieastbgsi",
 )
+# The combining diacritical marks of the Latin, Greek and Cyrillic scripts.
+_ACCENTS = range(0x300, 0x370)
 # Signs that are letters only inside a word, and runs of dollars that are decoration.
 _IN_CONTEXT = (
     (re.compile(r"@(?<=\w@)(?=\w)"), "a"),
@@ -38,6 +40,6 @@ class Folder(dict):
 
 def _plain(character: str) -> str:
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or ord(character) in _ACCENTS:
         return ""
     return character if category[0] in "LMN" else " "

@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts and terms are folded, so that homoglyphs, accents and digits don't hide a word. One Aho-Corasick automaton then
-finds all terms and exception phrases in a single pass. Terms match whole words, and not inside an exception. The
-weights found are divided by the length of the text.
+finds all terms and exception phrases in a single pass. A term matches whole words, or any word that it begins if it
+ends in ``*``, but nothing inside an exception. The weights found are divided by the length of the text.
 """
 
 import math
@@ -51,8 +51,10 @@ _PADDING_WORDS = 50
 # What learning assumes: the odds that a word is abusive, and the share of an abusive word's texts labelled toxic.
 _PRIOR_ODDS, _ABUSIVE_PRECISION = 1e-4, 0.95
 _LEAST_WEIGHT = 0.2
+# The lengths of the stems that are tried, and how many different words of toxic texts must begin with one.
+_SHORTEST_STEM, _LONGEST_STEM, _STEM_WORDS = 4, 8, 3
 _CHUNK_BYTES = 2**24
-_SIGHTINGS = pa.schema({"word": pa.string(), "context": pa.int64(), "texts": pa.int64()})
+_SIGHTINGS = pa.schema({"term": pa.string(), "context": pa.int64(), "texts": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -83,21 +85,20 @@ def learn_lexicon(
     max_labels: int = MAX_LABELS,
     max_terms: int = MAX_TERMS,
 ) -> Lexicon:
-    """Extend a lexicon by the words that mark ``labels.toxic``, in any language.
+    """Extend a lexicon by the words and stems that mark ``labels.toxic``, in any language, and fit its threshold.
 
     It learns from the texts of at most ``max_labels`` labelled ids (see ``labelled_sample``) and adds the heaviest
-    ``max_terms`` words. A word's weight is its precision times the probability that it isn't in toxic texts by chance.
+    ``max_terms`` terms. A term's weight is its precision times the probability that it isn't in toxic texts by chance.
     Sightings between the same neighbours count once towards that, so copies of one toxic text don't incriminate its
     other words. Without both toxic and clean examples, the lexicon stays as it is.
     """
     start = start or Lexicon()
-    sightings = labelled_sample(documents, labels, "toxic", max_labels).mapInArrow(
-        _sightings, "word STRING, context BIGINT, texts BIGINT"
-    )
+    examples = materialize(labelled_sample(documents, labels, "toxic", max_labels), "examples")
     tallies = exprs(
         "count(DISTINCT context) AS contexts", "sum(texts) AS texts", "sum(IF(context IS NULL, texts, 0)) AS clean"
     )
-    words = materialize(sightings.groupBy("word").agg(*tallies), "labelled-words")
+    sightings = examples.mapInArrow(_sightings, "term STRING, context BIGINT, texts BIGINT")
+    words = materialize(sightings.groupBy("term").agg(*tallies), "labelled-words")
     clean_share = words.selectExpr("sum(clean) / sum(texts)").first()[0]
     if clean_share in (None, 0, 1):
         return start
@@ -106,9 +107,11 @@ def learn_lexicon(
         + F.col("contexts") * math.log(_ABUSIVE_PRECISION / (1 - clean_share))
         + F.col("clean") * math.log((1 - _ABUSIVE_PRECISION) / clean_share)
     )
-    weighted = words.select("word", (F.expr("1 - clean / texts") / (1 + F.exp(-log_odds))).alias("weight"))
-    learnt = weighted.where(F.col("weight") >= _LEAST_WEIGHT).orderBy(F.desc("weight"), "word").take(max_terms)
-    return replace(start, terms={**start.terms, **dict(learnt)})
+    weight = (F.expr("1 - clean / texts") / (1 + F.exp(-log_odds))).alias("weight")
+    weighted = words.unionByName(_stems(words)).select("term", weight).where(F.col("weight") >= _LEAST_WEIGHT)
+    learnt = dict(weighted.orderBy(F.desc("weight"), "term").take(max_terms))
+    terms = learnt | {term: max(given, learnt.get(term, 0)) for term, given in start.terms.items()}
+    return _with_fitted_threshold(replace(start, terms=terms), examples)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +123,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Matcher:
-    """The automaton of a lexicon. Its patterns have a space at each end, and exceptions have no weight."""
+    """The automaton of a lexicon. Spaces in its patterns mark the ends of words, and exceptions have no weight."""
 
     def __init__(self, terms: Mapping[str, float], exceptions: Sequence[str]):
         self._folder = Folder()
@@ -128,22 +131,43 @@ class _Matcher:
         # Of phrases that fold alike the last one stands: the heaviest term, or an exception.
         for phrase, weight in [*sorted(terms.items(), key=lambda term: term[1]), *dict.fromkeys(exceptions).items()]:
             if words := self._folder.fold(phrase).split():
-                pattern = f" {' '.join(words)} "
+                pattern = " ".join(["", *words] if phrase.endswith("*") else ["", *words, ""])
                 self._automaton.add_word(pattern, (len(pattern), weight))
         self._automaton.make_automaton()
 
     def density(self, text: str) -> float:
-        """The weight per word of the terms that lie in no exception."""
+        """The weight per word of the terms that lie in no exception. Of terms that begin alike, the heaviest counts."""
         folded = f" {self._folder.fold(text)} "
         matches = list(self._automaton.iter(folded)) if len(self._automaton) else []
-        if not matches:
-            return 0.0
-        excused_to: dict[int, int] = {}
+        excused_to, heaviest = {}, {}
         for end, (length, weight) in matches:
             if weight is None:
                 excused_to.update(dict.fromkeys(range(end - length, end), end))
-        found = sum(weight for end, (length, weight) in matches if excused_to.get(end - length, -1) < end)
-        return found / (len(folded.split()) + _PADDING_WORDS)
+        for end, (length, weight) in matches:
+            if excused_to.get(end - length, -1) < end:
+                heaviest[end - length] = max(weight, heaviest.get(end - length, 0))
+        return sum(heaviest.values()) / (len(folded.split()) + _PADDING_WORDS) if heaviest else 0.0
+
+
+def _stems(words: DataFrame) -> DataFrame:
+    """The tallies of the words that begin alike, under their common beginning and a star."""
+    lengths = f"explode(sequence({_SHORTEST_STEM}, least(length(term), {_LONGEST_STEM}))) AS letters"
+    cut = words.where(F.length("term") >= _SHORTEST_STEM).selectExpr("*", lengths)
+    sums = (F.sum(name).alias(name) for name in ("contexts", "texts", "clean"))
+    stems = cut.groupBy(F.expr("concat(left(term, letters), '*') AS term"))
+    return stems.agg(*sums, F.expr("count_if(contexts > 0) AS forms")).where(f"forms >= {_STEM_WORDS}").drop("forms")
+
+
+def _with_fitted_threshold(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
+    """Move the density that scores 0.5, no further than needed, to where it misjudges the fewest examples."""
+    percent = F.floor(100 * lexicon.score()).alias("percent")
+    histogram = examples.select(percent, "label").groupBy("percent", "label").count().collect()
+
+    def errors(cut: int) -> int:
+        return sum(count for percent, label, count in histogram if (percent >= cut) != label)
+
+    best = min(range(1, 100), key=lambda cut: (errors(cut), abs(cut - 50)))
+    return replace(lexicon, toxic_density=lexicon.toxic_density * best / (100 - best))
 
 
 def _sightings(batches: Batches) -> Batches:
