@@ -11,7 +11,6 @@ of the links that it finds, never the pairs of a dense group.
 """
 
 import math
-from collections.abc import Iterable
 from itertools import combinations, repeat
 
 import numpy as np
@@ -23,8 +22,8 @@ from xxhash import xxh64_intdigest
 from staymix.functions import exprs
 from staymix.llm.batches import Batches, utf8
 from staymix.llm.bk_tree import Forest, build_forest, search
+from staymix.llm.clusters import clusters, spanning_edges
 from staymix.llm.tables import read_corpus, row_key
-from staymix.operators.components import connected_components
 from staymix.session import shuffle_partitions
 from staymix.sources.scratch import materialize
 
@@ -99,7 +98,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, part_nodes: in
             for row in zip(*batch.columns):
                 probe_buckets, probes, *arrays = (cell.values.to_numpy() for cell in row)
                 forest = Forest(*arrays)
-                yield _spanning_edges(probes, forest.fingerprints, search(forest, probe_buckets, probes, max_distance))
+                yield spanning_edges(probes, forest.fingerprints, search(forest, probe_buckets, probes, max_distance))
 
     trees = forests.selectExpr("*", "explode(sequence(part, parts - 1)) AS probing_part")
     probes = forests.selectExpr(
@@ -133,18 +132,18 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``row_key`` and ``fingerprint``, and the key of the ``keeper`` of its group.
 
-    Every join is to a stored table, which leaves Spark free to split the partition of a very large group.
+    No join reuses the partitioning of an aggregation, so Spark is free to split the partition of a very large group.
     """
     rows = documents.select(row_key(documents).alias("row_key"), simhash("text", shingle_words).alias("fingerprint"))
     rows = materialize(rows, "fingerprints")
     first = "min(struct(row_key.doc_id IS NULL AS anonymous, row_key)) AS first"
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.expr(first)), "distinct-fingerprints")
-    linked = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance))
-    members = materialize(linked.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint"), "members")
-    leaders = materialize(members.groupBy("component").agg(*exprs("min(first).row_key AS leader")), "leaders")
-    led = members.join(leaders, "component").select("fingerprint", "leader")
-    joined = rows.join(materialize(distinct.join(led, "fingerprint", "left"), "keepers"), "fingerprint")
-    return joined.selectExpr("row_key", "fingerprint", "coalesce(leader, first.row_key) AS keeper")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*exprs(first, "count(*) AS copies")), "distinct-fingerprints")
+    names = clusters(link_fingerprints(distinct.select("fingerprint"), max_distance))
+    named = distinct.join(names.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    named = materialize(named.withColumn("cluster", F.coalesce("cluster", "fingerprint")), "named-fingerprints")
+    groups = named.groupBy("cluster").agg(*exprs("min(first).row_key AS keeper", "sum(copies) AS members"))
+    keepers = named.join(materialize(groups.where("members > 1"), "keepers"), "cluster").select("fingerprint", "keeper")
+    return rows.join(keepers, "fingerprint", "left").withColumn("keeper", F.coalesce("keeper", "row_key"))
 
 
 def _fingerprint(words: list[bytes], shingle_words: int) -> int:
@@ -158,19 +157,3 @@ def _plant(nodes: pa.Table) -> pa.Table:
     forest = build_forest(nodes["bucket"].to_numpy(), nodes["fingerprint"].to_numpy())
     arrays = {name: pa.array([array], pa.list_(pa.int64())) for name, array in forest._asdict().items()}
     return pa.table({name: nodes[name][:1] for name in ("shard", "parts", "part")} | arrays)
-
-
-def _spanning_edges(
-    probes: np.ndarray, nodes: np.ndarray, links: Iterable[tuple[np.ndarray, np.ndarray]]
-) -> pa.RecordBatch:
-    """Union the ends of all links, and tie each linked fingerprint to the least one of its set."""
-    values, numbers = np.unique(np.concatenate([probes, nodes]), return_inverse=True)
-    roots = np.arange(len(values))
-    for probe_indices, node_indices in links:
-        ends = np.stack([numbers[probe_indices], numbers[len(probes) + node_indices]])
-        while (ends := roots[ends[:, roots[ends[0]] != roots[ends[1]]]]).size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(higher := roots[roots], roots):
-                roots = higher
-    linked = np.flatnonzero(roots != np.arange(len(values)))
-    return pa.record_batch({"a": values[roots[linked]], "b": values[linked]})
