@@ -34,7 +34,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times, so that sources, null among them, weigh 1, 2, 3 in turn. Copies keep their id."""
+    """Take each row up to three times, id and all, so that the sources, null among them, weigh 1, 2, 3 in turn."""
     return plan_mix(docs, cycling_weights).apply(docs)
 
 

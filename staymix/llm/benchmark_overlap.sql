@@ -11,7 +11,8 @@ WITH texts AS (
     FROM texts
 ), windows AS (
     SELECT row_no, item_id, start, width, ahead[:width] AS words
-    FROM (SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY start
+                                     ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
           FROM positions)
     JOIN widths ON width <= len(ahead) AND (item_id IS NULL OR width = least(n_words, 10))
 ), hits AS (

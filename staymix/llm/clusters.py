@@ -24,15 +24,17 @@ def clusters(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     edges = materialize(edges, "edges")
     while edges.count() > last_edges:
         rounds.append(materialize(_merges(edges, seed=len(rounds)), "merges"))
-        moved = _renamed(_renamed(edges, "a", rounds[-1]), "b", rounds[-1])
-        edges = materialize(moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+        moved = _renamed(_renamed(edges, "a", rounds[-1]), "b", rounds[-1]).where("a != b")
+        edges = materialize(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
     names = edges.coalesce(1).mapInArrow(_finish, "a BIGINT, b BIGINT").selectExpr("b AS node", "a AS cluster")
     for merges in reversed(rounds):
         names = _renamed(merges, "cluster", materialize(names, "clusters")).select("node", "cluster")
     return names
 
 
-def spanning_edges(left: np.ndarray, right: np.ndarray, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def spanning_edges(
+    left: np.ndarray, right: np.ndarray, links: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> pa.RecordBatch:
     """Edges that tie each linked node ``b`` to the least node ``a`` that it reaches.
 
     ``links`` yields indices into two arrays of nodes. However many it yields, memory follows only the nodes.

@@ -34,7 +34,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
-# A fingerprint with the ``passage`` that its windows cover. That begins at word ``start``; a window has ``width`` words.
+# A fingerprint with the ``passage``, from word ``start``, that its windows of ``width`` words cover.
 _MARKS = "ARRAY<STRUCT<fingerprint BIGINT, start BIGINT, width INT, passage BINARY>>"
 _MARKS_TYPE = pa.list_(
     pa.struct({"fingerprint": pa.int64(), "start": pa.int64(), "width": pa.int32(), "passage": pa.binary()})

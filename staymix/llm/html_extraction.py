@@ -40,7 +40,9 @@ _BLOCKS = "ARRAY<STRUCT<text STRING, slot BIGINT, zone INT, reach INT>>"
 _BLOCKS_TYPE = pa.list_(pa.struct({"text": pa.string(), "slot": pa.int64(), "zone": pa.int32(), "reach": pa.int32()}))
 
 
-def extract_main_text(pages: DataFrame, repeat_tokens: int = REPEAT_TOKENS, shard_pages: int = SHARD_PAGES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, repeat_tokens: int = REPEAT_TOKENS, shard_pages: int = SHARD_PAGES
+) -> DataFrame:
     """For each row of ``page_id, url, html``: ``page_id, url``, the main ``text``, and what was taken out of it.
 
     ``repeated_words`` counts the words removed as repeats, and ``marked_words`` those removed by their markup alone. A
@@ -61,8 +63,8 @@ def extract_main_text(pages: DataFrame, repeat_tokens: int = REPEAT_TOKENS, shar
         site = _Site(shard["blocks"].combine_chunks())
         repeated = site.boilerplate(repeat_tokens)
         kept = site.in_main_text(~repeated) & ~repeated
-        found = [site.join(kept), site.count(repeated), site.count(~repeated & ~kept)]
-        return pa.table([shard["page_id"], shard["url"], *found], ["page_id", "url", "text", "repeated_words", "marked_words"])
+        removed = {"repeated_words": site.count(repeated), "marked_words": site.count(~repeated & ~kept)}
+        return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": site.join(kept), **removed})
 
     schema = f"{identity}, text STRING, repeated_words BIGINT, marked_words BIGINT"
     return dealt.drop("draw", "shards").groupBy("host", "shard").applyInArrow(extract, schema)

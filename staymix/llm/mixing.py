@@ -47,7 +47,8 @@ class Mix:
 
     def allotment(self) -> DataFrame:
         """For each planned row: ``doc_id, source, size, source_size, target, rate`` and the number of ``copies``."""
-        return self._with_copies(self.sized).select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
+        allotted = self._with_copies(self.sized)
+        return allotted.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The planned documents with all their columns, each as many times as the mix takes it."""
@@ -188,7 +189,8 @@ def _find_cuts(ranked: DataFrame, sources: _Sources, target: np.ndarray) -> np.n
         near = _attach(ranked, sources.table(cut=cut, missing=missing))
         near = near.where(f"place >= cut AND place < cut + {step * _RADIX}")
         cells = near.groupBy(*exprs("source", "missing", f"(place - cut) DIV {step} AS digit"))
-        reached = cells.agg(F.sum("size").alias("words")).withColumn("before", F.expr(before)).where("before <= missing")
+        cells = cells.agg(F.sum("size").alias("words"))
+        reached = cells.withColumn("before", F.expr(before)).where("before <= missing")
         digit, taken, at_cut = sources.gather(reached, "max(digit)", "max(before)", "max_by(words, digit)")
         cut, missing = cut + step * digit.astype(np.int64), missing - taken
     return cut + (2 * missing > at_cut)

@@ -39,9 +39,8 @@ STATISTICS = (
 
 _PAUSES = ".,;:"
 _SYMBOLS = "".join(mark for mark in string.punctuation if mark not in _PAUSES)
-_BYTE_CLASSES = np.array(
-    [[chr(code) in members for code in range(256)] for members in (string.ascii_uppercase, string.digits, _PAUSES, _SYMBOLS)]
-).astype(np.float64)
+_CLASSES = (string.ascii_uppercase, string.digits, _PAUSES, _SYMBOLS)
+_BYTE_CLASSES = np.array([[chr(code) in members for code in range(256)] for members in _CLASSES], np.float64)
 # Shares are taken as if a text had this many more plain bytes or words, so that one mark can't condemn a short text.
 _PADDING_BYTES, _PADDING_WORDS = 50, 10
 _LEAST_SPREAD = 0.05

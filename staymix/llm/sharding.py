@@ -78,6 +78,9 @@ def write_shards(sharded: DataFrame, output: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document of a data folder among eight shards, and its shard once a ninth is appended."""
     described = read_corpus(spark, data_dir, "documents").selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0) + 1L AS size", "crc32(coalesce(text, '')) AS text_crc32", "'key' AS law"
+        "doc_id",
+        "coalesce(octet_length(text), 0) + 1L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'key' AS law",
     )
     return assign_shards(described, 8).withColumn("grown_shard", shard_of("doc_id", 9))

@@ -137,7 +137,7 @@ def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -
     rows = documents.select(row_key(documents).alias("row_key"), simhash("text", shingle_words).alias("fingerprint"))
     rows = materialize(rows, "fingerprints")
     first = "min(struct(row_key.doc_id IS NULL AS anonymous, row_key)) AS first"
-    distinct = materialize(rows.groupBy("fingerprint").agg(*exprs(first, "count(*) AS copies")), "distinct-fingerprints")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*exprs(first, "count(*) AS copies")), "distinct")
     names = clusters(link_fingerprints(distinct.select("fingerprint"), max_distance))
     named = distinct.join(names.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     named = materialize(named.withColumn("cluster", F.coalesce("cluster", "fingerprint")), "named-fingerprints")
