@@ -14,11 +14,17 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 def parse_date(text: str) -> str:
     """The date in ``yyyy[-m[-d]]`` text. White space around it and a time after a full date are ignored.
 
-    Spark's cast would also take signed and longer years. The pattern rules those out, and the cheap test before it
-    spares the usual spelling that cost.
+    Spark's cast would also take signed and longer years, and control characters at either end. The pattern rules
+    those out, and the cheap test before it spares the usual spelling that cost.
     """
-    four_digit_year = f"substr({text}, 5, 1) = '-' AND {text} >= '0'"
-    return f"CASE WHEN ({four_digit_year}) OR {text} RLIKE r'{_DATE}' THEN try_cast({text} AS DATE) END"
+    ends_in_digit = f"substr({text}, 10) >= '0' AND substr({text}, 10) <= '9'"
+    usual = f"octet_length({text}) = 10 AND {text} >= '0' AND substr({text}, 5, 1) = '-' AND {ends_in_digit}"
+    return f"CASE WHEN ({usual}) OR {text} RLIKE r'{_DATE}' THEN try_cast({text} AS DATE) END"
+
+
+def day_number(text: str) -> str:
+    """The days from 1970 to the date in a text."""
+    return f"unix_date({parse_date(text)})"
 
 
 def in_years(text: str, years: Sequence[int]) -> str:

@@ -1,5 +1,7 @@
 """Weather keys, payloads and temperatures."""
 
+import secrets
+
 # A hotel id as a booking spells it in a key: plain decimal, with no plus sign and no leading zeros.
 HOTEL_ID = r"(0|-?[1-9]\d*)"
 
@@ -9,6 +11,8 @@ LOWEST_CREDIBLE = -90
 HIGHEST_CREDIBLE = 60
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Drawn anew in every process, so that no payload can hold it.
+_END_MARK = secrets.randbits(62)
 
 
 def weather_key(hotel_id: str, day_text: str) -> str:
@@ -43,14 +47,16 @@ def band_top(temperature: str, width: int = 5, lowest: int = LOWEST_CREDIBLE, hi
 
 
 def bracketed_json(text: str, schema: str) -> str:
-    """Parse text as the first element of the JSON array ``[text, null]``; ``sole_object`` takes it out again.
+    """Parse text as the first element of a JSON array that ends in a secret mark; ``sole_object`` takes it out again.
 
     On its own, ``from_json`` stops at the closing brace and accepts whatever follows. Inside an array, anything
-    after the object breaks the array or changes its length.
+    after the object breaks the array, or takes the place of the mark.
     """
-    return f"from_json(concat('[', {text}, ',null]'), 'ARRAY<STRUCT<{schema}>>', {_STRICT_JSON})"
+    bracketed = f"""concat('[', {text}, ',{{"_end":{_END_MARK}}}]')"""
+    return f"from_json({bracketed}, 'ARRAY<STRUCT<{schema}, _end BIGINT>>', {_STRICT_JSON})"
 
 
 def sole_object(bracketed: str) -> str:
     """The struct in a ``bracketed_json`` column, or null unless the text was exactly one well-formed object."""
-    return f"IF(size({bracketed}) = 2 AND get({bracketed}, 1) IS NULL, get({bracketed}, 0), NULL)"
+    # Naming the whole array also keeps Spark from splitting it below a generator, which 4.1 gets wrong.
+    return f"IF(size({bracketed}) = 2 AND get({bracketed}, 1)._end = {_END_MARK}, get({bracketed}, 0), NULL)"

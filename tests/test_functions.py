@@ -25,6 +25,7 @@ def assert_maps(spark, expression: str, expected: dict) -> None:
 def test_dates(spark, ansi):
     readable = ["2016-08-04", "2016-8-4", " 2016-08-04\t", "2016-08-04T14:00:00", "2016-08-4 whenever"]
     unreadable = [None, "", "junk", "04.08.2016", "2016-02-30", "+2016-08-04", "02016-08-04", "2016-08T1", "    -2016"]
+    unreadable += ["2016-08-04\x00", "2016-08-04\x7f", "2016-8-04\x7f", "\x002016-08-04"]
     partial = {"2016": date(2016, 1, 1), " 2016-8 ": date(2016, 8, 1)}
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_maps(spark, parse_date("x"), dict.fromkeys(readable, date(2016, 8, 4)) | partial)
@@ -110,6 +111,7 @@ def test_temperatures_agree_with_a_strict_json_parser(spark):
     chance = random.Random(0)
     intact = [payload(12, "2016-08-04", 5.5), '{"station":{"avg_tmpr_c":[1,2]},"avg_tmpr_c":-3}']
     texts = {'{"avg_tmpr_c":NaN}', '{"avg_tmpr_c":5,}', '{"avg_tmpr_c":5},null', '{"avg_tmpr_c":5}]', *intact}
+    texts |= {'{"avg_tmpr_c":5},null] junk', '{"avg_tmpr_c":5},{"_end":0}] {}', '{"avg_tmpr_c":5,"_end":"x"}'}
     for text in intact * 2000:
         at = chance.randrange(len(text) + 1)
         texts.add(text[:at] + chance.choice(['', *'{}[]",:\\ x1.e-']) + text[at + chance.choice([0, 1, 99]) :])
