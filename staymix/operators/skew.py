@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymix.session import shuffle_partitions
+from staymix.session import fits_broadcast, shuffle_partitions
 
 # The session setting for the least number of rows that can make a key hot, and its default.
 HOT_KEY_ROWS = "spark.staymix.hotKeyRows"
@@ -49,8 +49,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts that must stay separate rows to a lookup with few rows per key, salting whichever keys are hot."""
-    return salted_join(facts, lookup, keys, find_hot_keys(facts, keys), how)
+    """Join facts that must stay separate rows to a lookup with few rows per key, salting whichever keys are hot.
+
+    A lookup that Spark will broadcast leaves the facts where they are, so they aren't searched for hot keys.
+    """
+    return salted_join(facts, lookup, keys, None if fits_broadcast(lookup) else find_hot_keys(facts, keys), how)
 
 
 def salted_join(
@@ -58,12 +61,13 @@ def salted_join(
 ) -> DataFrame:
     """Join with the facts of the ``hot`` keys spread over shards. Only the lookup rows of those keys are copied.
 
-    The salt depends on a row and its input partition but not on the order of rows, so a retried task sends every row
-    the same way.
+    Hot rows are dealt out in turn, which spreads even exact copies. They are first sorted by a hash of their content,
+    so a retried task deals them the same way in whatever order it reads them.
     """
     if hot is None:
         return facts.join(lookup, list(keys), how)
-    salt = f"IF({hot.condition}, pmod(bigint(hash(*)) + spark_partition_id(), {hot.shards}), 0)"
+    salt = f"IF({hot.condition}, pmod(monotonically_increasing_id() + spark_partition_id(), {hot.shards}), 0)"
     salts = f"explode(sequence(0, IF({hot.condition}, {hot.shards - 1}, 0)))"
     copies = lookup.selectExpr("*", f"{salts} AS _salt")
-    return facts.selectExpr("*", f"{salt} AS _salt").join(copies, [*keys, "_salt"], how).drop("_salt")
+    dealt = facts.sortWithinPartitions(F.expr(f"IF({hot.condition}, xxhash64({', '.join(facts.columns)}), NULL)"))
+    return dealt.selectExpr("*", f"{salt} AS _salt").join(copies, [*keys, "_salt"], how).drop("_salt")

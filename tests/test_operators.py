@@ -28,11 +28,18 @@ def test_only_a_key_with_both_many_rows_and_a_large_share_is_hot(spark):
 def test_salting_changes_no_row(spark, small_hot_keys, how):
     facts = spark.range(300).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id DIV 10 AS fact")
     lookup = spark.range(100).selectExpr("id DIV 2 AS key", "id AS found")
-    assert rows_of(lookup_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
+    with configured(spark, _PLAIN_SHUFFLES):
+        assert rows_of(lookup_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
+
+
+def test_facts_are_not_searched_for_hot_keys_if_the_lookup_is_broadcast(spark, small_hot_keys):
+    unreadable = spark.range(10).selectExpr("bigint(raise_error('the facts were read')) AS key")
+    assert lookup_join(unreadable, spark.range(10).toDF("key"), ["key"]).columns == ["key"]
 
 
-def test_salting_spreads_even_exact_copies_over_the_tasks(spark, small_hot_keys):
-    copies = spark.range(6400, numPartitions=64).selectExpr("0L AS key")
+@pytest.mark.parametrize("input_partitions", [1, 64])
+def test_salting_spreads_even_exact_copies_over_the_tasks(spark, small_hot_keys, input_partitions):
+    copies = spark.range(6400, numPartitions=input_partitions).selectExpr("0L AS key")
     with configured(spark, _PLAIN_SHUFFLES):
         joined = lookup_join(copies, spark.range(10).toDF("key"), ["key"])
         loads = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
