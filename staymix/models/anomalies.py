@@ -1,9 +1,10 @@
 """Score the bookings that pass the fixed rule for erroneous stays, yet are unlike their hotel's usual bookings.
 
 For each hotel, length of stay, party size and lead time each get a histogram with bins that double in width. It is
-shrunk towards a prior fitted to all hotels, the more so the more alike hotels are in that trait. A value's score is
-minus the decimal logarithm of the chance of a bin that rare or rarer: 0 for the most usual bin, and 3 for one in a
-thousand. A booking's score is the sum of its three.
+shrunk towards a prior fitted to all hotels, the more so the more alike hotels are in that trait, and the prior decides
+where a hotel has few stays. A booking is left out of the histogram that judges it. A value's score is minus the
+decimal logarithm of the chance of a bin that rare or rarer: 0 for the most usual bin, and 3 for one in a thousand. A
+booking's score is the sum of its three.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from staymix.sources.tables import read_table
 _TRAITS = {"length": "nights", "party": "party_size", "lead_time": "lead_days"}
 # Bin 0 holds impossible values, bin 1 zero, and bin n the values from 2^(n-2). The last is open-ended.
 _BINS = 12
+# The prior tops a hotel's histogram up to at least this many stays in all, and gives every bin at least this many.
+_LEAST_STAYS, _LEAST_BIN_STAYS = 100, 1e-3
 
 _PARTY_SIZE = """IF(
     srch_adults_cnt < 1 OR srch_children_cnt < 0, -1, bigint(srch_adults_cnt) + coalesce(srch_children_cnt, 0))"""
@@ -28,16 +31,19 @@ _PARTY_SIZE = """IF(
 def anomaly_scores(bookings: DataFrame, alarm_score: float = 2) -> DataFrame:
     """One row per current, proper stay with its three scores, their sum, and ``main_reason`` if any is alarming.
 
-    ``party_size`` is -1 for a party without adults or with negative children. An unknown value scores 0.
+    ``party_size`` is -1 for a party without adults or with negative children. That and a negative lead time are
+    impossible, and always alarming. An unknown value scores 0.
     """
     stays = proper_stays(bookings, "srch_adults_cnt", "srch_children_cnt", "date_time").selectExpr(
         "id", "hotel_id", "durationOfStay AS nights", f"{_PARTY_SIZE} AS party_size", f"{lead_days()} AS lead_days"
     )
     bins = (f"{_bin(column)} AS {trait}_bin" for trait, column in _TRAITS.items())
     binned = materialize(stays.selectExpr("*", *bins), "binned-stays")
-    scored = lookup_join(binned, _rarities(binned), ["hotel_id"]).selectExpr(
-        *stays.columns, *(f"coalesce({trait}_rarity[{trait}_bin], 0D) AS {trait}_score" for trait in _TRAITS)
+    rarities = (
+        f"greatest({trait}_rarity[{trait}_bin], IF({trait}_bin = 0, {alarm_score}D, 0D)) AS {trait}_score"
+        for trait in _TRAITS
     )
+    scored = lookup_join(binned, _rarities(binned), ["hotel_id"]).selectExpr(*stays.columns, *rarities)
     scores = [f"{trait}_score" for trait in _TRAITS]
     cases = " ".join(f"WHEN {trait}_score THEN '{trait}'" for trait in _TRAITS)
     reason = f"CASE greatest({', '.join(scores)}, {alarm_score}) {cases} END"
@@ -55,15 +61,19 @@ def _bin(value: str) -> str:
 
 
 def _rarities(binned: DataFrame) -> DataFrame:
-    """For each hotel and trait, the array of its bins' scores."""
+    """For each hotel and trait, the array of the scores that a booking in each bin gets from all the other bookings."""
     counts = (f"count_if({trait}_bin = {index}) AS {trait}_{index}" for trait in _TRAITS for index in range(_BINS))
     hotels = materialize(binned.groupBy("hotel_id").agg(*exprs(*counts)), "hotel-histograms")
     histograms, rarities = [], []
     for trait in _TRAITS:
         bars = [f"{trait}_{index}" for index in range(_BINS)]
-        prior = doubles(fit_prior(hotels, bars))
-        histograms.append(f"zip_with(array({', '.join(bars)}), {prior}, (seen, weight) -> seen + weight) AS {trait}")
-        whole = f"aggregate({trait}, 0D, (so_far, other) -> so_far + other)"
-        as_rare = f"aggregate({trait}, 0D, (so_far, other) -> so_far + IF(other <= bar, other, 0))"
-        rarities.append(f"transform({trait}, bar -> log10(try_divide({whole}, {as_rare}))) AS {trait}_rarity")
+        fitted = fit_prior(hotels, bars)
+        prior = doubles(max(weight, _LEAST_BIN_STAYS) for weight in fitted)
+        top_up = f"greatest(({_LEAST_STAYS} - ({' + '.join(bars)})) / {sum(fitted)!r}D, 1)"
+        shrunk = f"zip_with(array({', '.join(bars)}), {prior}, (seen, weight) -> seen + weight * {top_up})"
+        histograms.append(f"{shrunk} AS {trait}")
+        others = f"aggregate({trait}, -1D, (so_far, other) -> so_far + other)"
+        as_rare = f"aggregate({trait}, bar - 1, (so_far, other) -> so_far + IF(other <= bar - 1, other, 0))"
+        score = f"greatest(log10(try_divide({others}, {as_rare})), 0)"
+        rarities.append(f"transform({trait}, bar -> {score}) AS {trait}_rarity")
     return hotels.selectExpr("hotel_id", *histograms).selectExpr("hotel_id", *rarities)

@@ -1,9 +1,9 @@
 """Forecast each hotel's weekly check-ins from its own history.
 
-A week is predicted from the same week a year earlier, blurred with its neighbours and scaled by how the latest
-quarter compares with that quarter a year earlier. How much to blur, and how far to trust that growth, is learned by
-forecasting the last weeks of history and keeping the setting with the least error. A hotel without last year's
-season gets its recent median.
+A week is predicted from the same week of all earlier years, blurred with its neighbours and scaled by how the latest
+quarter compares with that quarter in those years. A year weighs by its bookings in that season, and half as much as
+the year after it. How much to blur, and how far to trust the growth, is learned by forecasting the last weeks of
+history and keeping the setting with the least error. A hotel without an earlier season gets its recent median.
 """
 
 from datetime import date
@@ -25,8 +25,7 @@ DEFAULT_START = date(2017, 7, 3)
 
 _YEAR = 52
 _QUARTER = 13
-# A forecast looks back a year and a quarter, and the trial forecast starts a quarter earlier.
-_HISTORY = _YEAR + 2 * _QUARTER
+_YEARLY_DECAY = 0.5
 
 # The settings tried: the share of last year's week that comes from its two neighbours, and the number of bookings
 # added to both quarters before they are compared.
@@ -35,7 +34,7 @@ _DAMPINGS = (10, 40, 160)
 _MOST_GROWTH = 1.5
 
 _FORECAST = f"""IF(
-    earlier_cnt = 0,
+    earlier_cnt < 0.5,
     recent_median,
     ((1 - blur) * year_ago + blur * around_year_ago)
         * least((recent_cnt + damping) / (recent_year_ago_cnt + damping), {_MOST_GROWTH}D))"""
@@ -48,7 +47,7 @@ def weekly_forecast(bookings: DataFrame, start: date = DEFAULT_START) -> DataFra
     """
     series = materialize(_weekly_series(bookings, start), "weekly-series")
     blur, damping = _best_setting(series)
-    ahead = _evidence(series, _HISTORY).selectExpr("*", f"{blur}D AS blur", f"{damping} AS damping")
+    ahead = _evidence(series, 0).selectExpr("*", f"{blur}D AS blur", f"{damping} AS damping")
     week_start = f"date_add(DATE '{start.isoformat()}', 7 * step) AS week_start"
     return ahead.selectExpr("hotel_id", week_start, f"{_FORECAST} AS forecast_cnt", "actual_cnt", "yearly_mean")
 
@@ -70,40 +69,52 @@ def hotel_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weekly_series(bookings: DataFrame, start: date) -> DataFrame:
-    """One row per hotel with history: ``weeks``, its check-ins in the recent history and then the forecast quarter."""
+    """One row per hotel with history: its check-ins ``by_week``, counted from ``start``, which the calendar bounds."""
     stays = current_stays(bookings, "hotel_id", "checkin_date").dropna()
-    week = f"greatest(floor(datediff(checkin_date, DATE '{start.isoformat()}') / 7), {-_HISTORY - 1}) AS week"
+    week = f"floor(datediff(checkin_date, DATE '{start.isoformat()}') / 7) AS week"
     counts = stays.selectExpr("hotel_id", week).where(f"week < {_QUARTER}").groupBy("hotel_id", "week").count()
     hotels = counts.groupBy("hotel_id").agg(
         *exprs("min(week) < 0 AS has_history", "map_from_entries(collect_list(struct(week, count))) AS by_week")
     )
-    weeks = f"transform(sequence({-_HISTORY}L, {_QUARTER - 1}L), week -> coalesce(by_week[week], 0)) AS weeks"
-    return hotels.where("has_history").selectExpr("hotel_id", weeks)
+    return hotels.where("has_history").drop("has_history")
 
 
 def _evidence(series: DataFrame, origin: int) -> DataFrame:
-    """A row per hotel and ``step`` of the quarter from week number ``origin``. Only ``actual_cnt`` looks beyond it."""
+    """A row per hotel and ``step`` of the quarter from week number ``origin``. Only ``actual_cnt`` looks beyond it.
 
-    def before_origin(weeks_back: int, length: int) -> str:
-        return f"slice(weeks, {origin - weeks_back + 1}, {length})"
+    ``typical`` is the weighted mean of the earlier years, from a quarter before the origin to a quarter after it.
+    """
+
+    def weeks(first: int | str, length: int) -> str:
+        return f"transform(sequence(0L, {length - 1}L), step -> coalesce(by_week[{first} + step], 0))"
 
-    def summed(weeks: str) -> str:
-        return f"aggregate({weeks}, 0L, (so_far, week) -> so_far + week)"
+    def summed(values: str, term: str = "item") -> str:
+        return f"aggregate({values}, 0D, (so_far, item) -> so_far + {term})"
 
+    first, length = origin - _QUARTER, 2 * _QUARTER
+    ages = f"transform(filter(map_keys(by_week), week -> week < {first}), week -> ceil(({first} - week) / {_YEAR}))"
+    season = f"struct(pow({_YEARLY_DECAY}, age - 1) AS decay, {weeks(f'{first} - {_YEAR} * age', length + 1)} AS weeks)"
+    weighed = f"struct(season.decay * {summed(f'slice(season.weeks, 1, {length})')} AS weight, season.weeks AS weeks)"
+    # With a divisor of at least one, a stray booking of long ago fades instead of standing for a whole season.
+    mean = f"{summed('seasons', 'item.weight * item.weeks[step]')} / greatest({summed('seasons.weight')}, 1)"
     hotels = series.selectExpr(
         "*",
-        f"{summed(before_origin(_QUARTER, _QUARTER))} AS recent_cnt",
-        f"{summed(before_origin(_YEAR + _QUARTER, _QUARTER))} AS recent_year_ago_cnt",
-        f"{summed(before_origin(_YEAR + _QUARTER, 2 * _QUARTER))} AS earlier_cnt",
-        f"{summed(before_origin(_YEAR, _YEAR))} / {_YEAR} AS yearly_mean",
-        f"sort_array({before_origin(_QUARTER, _QUARTER)})[{_QUARTER // 2}] AS recent_median",
+        f"{weeks(first, _QUARTER)} AS recent",
+        f"transform(transform(sort_array(array_distinct({ages})), age -> {season}), season -> {weighed}) AS seasons",
+    ).selectExpr("*", f"transform(sequence(0, {length}), step -> {mean}) AS typical")
+    hotels = hotels.selectExpr(
+        "*",
+        f"{summed('recent')} AS recent_cnt",
+        f"{summed(f'slice(typical, 1, {_QUARTER})')} AS recent_year_ago_cnt",
+        f"{summed(f'slice(typical, 1, {length})')} AS earlier_cnt",
+        f"{summed(weeks(origin - _YEAR, _YEAR))} / {_YEAR} AS yearly_mean",
+        f"sort_array(recent)[{_QUARTER // 2}] AS recent_median",
     )
-    year_ago = origin - _YEAR
     return hotels.selectExpr("*", f"explode(sequence(0, {_QUARTER - 1})) AS step").selectExpr(
         "*",
-        f"weeks[{year_ago} + step] AS year_ago",
-        f"(weeks[{year_ago - 1} + step] + weeks[{year_ago + 1} + step]) / 2 AS around_year_ago",
-        f"weeks[{origin} + step] AS actual_cnt",
+        f"typical[{_QUARTER} + step] AS year_ago",
+        f"(typical[{_QUARTER - 1} + step] + typical[{_QUARTER + 1} + step]) / 2 AS around_year_ago",
+        f"coalesce(by_week[{origin} + step], 0) AS actual_cnt",
     )
 
 
@@ -111,7 +122,7 @@ def _best_setting(series: DataFrame) -> tuple[float, int]:
     """The blur and damping that would best have forecast the last quarter of history, the first of equals."""
     settings = list(product(_BLURS, _DAMPINGS))
     structs = ", ".join(f"struct({blur}D AS blur, {damping} AS damping)" for blur, damping in settings)
-    trials = _evidence(series, _HISTORY - _QUARTER).selectExpr("*", f"inline(array({structs}))")
+    trials = _evidence(series, -_QUARTER).selectExpr("*", f"inline(array({structs}))")
     totals = trials.groupBy("blur", "damping").agg(*exprs(f"sum(bigint(1000 * abs({_FORECAST} - actual_cnt)))"))
     errors = {(blur, damping): error for blur, damping, error in totals.collect()}
     return min(settings, key=lambda setting: errors.get(setting, 0))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from staymix.functions.stays import STAY_TYPES
 from staymix.models.anomalies import anomaly_scores, booking_anomaly_scores
 from staymix.models.demand_factors import temperature_demand_factors
-from staymix.models.forecast import DEFAULT_START, forecast_demand, hotel_demand_forecast
+from staymix.models.forecast import DEFAULT_START, forecast_demand, hotel_demand_forecast, weekly_forecast
 from staymix.models.imputation import impute_temperatures, temperature_imputation
 from staymix.models.peers import approx_similar_hotels, similar_hotels
 from staymix.models.segments import hotel_stay_mix_clusters, segment_hotels
@@ -207,6 +207,16 @@ def test_the_forecast_beats_the_yearly_mean_from_history_alone(spark, tmp_path):
     assert set(rows_of(full.rows.where("hotel_id >= 20"), "hotel_id", "forecast_cnt")) == {(20, 4), (21, 0)}
 
 
+def test_seasons_two_and_three_years_back_move_the_forecast(spark):
+    def season(hotel: int, years_back: int, weekly: int) -> list[dict]:
+        mondays = (DEFAULT_START + timedelta(weeks=week - 52 * years_back) for week in range(13))
+        return [booking(hotel, str(monday), 1) for monday in mondays for _ in range(weekly)]
+
+    rows = [*season(1, 1, 2), *season(2, 1, 2), *season(2, 2, 8), *season(3, 1, 2), *season(3, 3, 8)]
+    forecast = weekly_forecast(frame(spark, "bookings", rows)).where("week_start = DATE '2017-08-07'")
+    assert dict(rows_of(forecast, "hotel_id", "forecast_cnt")) == pytest.approx({1: 2, 2: 6, 3: 5})
+
+
 def test_every_awkward_hotel_with_history_gets_thirteen_finite_forecasts(spark, awkward_dir):
     sql = "SELECT DISTINCT hotel_id FROM current_stays WHERE hotel_id IS NOT NULL AND checkin_date < '2017-07-03'"
     forecasts = rows_of(hotel_demand_forecast(spark, awkward_dir), "hotel_id", "forecast_cnt")
@@ -263,6 +273,16 @@ def test_anomalies_are_judged_by_each_hotels_own_habits(spark):
     assert rows_of(scored.dropna(), "id", "main_reason") == [(-3, "length"), (-2, "party"), (-1, "lead_time")]
 
 
+def test_a_huge_party_stands_out_at_a_hotel_with_twenty_stays(spark):
+    def stay(hotel: int, number: int, adults: int, **fields) -> dict:
+        booked = instant("2017-04-20") - timedelta(number)
+        return booking(hotel, "2017-05-05", 1 + number % 7, srch_adults_cnt=adults, date_time=booked, **fields)
+
+    usual = [stay(hotel, number, 1 + number % 4) for hotel in range(30) for number in range(19)]
+    scored = anomaly_scores(frame(spark, "bookings", [*usual, stay(0, 0, 100, id=-1)]))
+    assert rows_of(scored.dropna(), "id", "main_reason") == [(-1, "party")]
+
+
 def test_every_proper_stay_gets_a_finite_anomaly_score(spark, awkward_dir, small_hot_keys):
     scored = rows_of(booking_anomaly_scores(spark, awkward_dir), "id", "anomaly_score")
     assert [row[0] for row in scored] == [
