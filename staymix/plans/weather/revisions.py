@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymix.functions import exprs
+from staymix.functions.dates import day_number
+from staymix.functions.weather import key_day_text
 from staymix.operators.weather import compact
 from staymix.sources.keyed_table import VERSION, KeyedTable
 from staymix.sources.locations import require_apart
 from staymix.sources.logs import read_log
-from staymix.sources.scratch import scratch_folder
+from staymix.sources.scratch import materialize, scratch_folder
 from staymix.sources.tables import table_path
 
 
 def revised_weather_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored weather. A null value stays in it as the marker of a deletion."""
-    return KeyedTable(spark, path, "key STRING, value STRING, timestamp TIMESTAMP, action STRING", ["key"])
+    """The stored weather, laid out by day. A null value stays in it as the marker of a deletion."""
+    schema = "key STRING, value STRING, timestamp TIMESTAMP, action STRING"
+    return KeyedTable(spark, path, schema, ["key"], position=day_number(key_day_text("key")))
 
 
 def store_weather(spark: SparkSession, weather: str, table: str) -> DataFrame:
@@ -32,7 +35,7 @@ def merge_revisions(spark: SparkSession, revisions: str, table: str) -> DataFram
     """
     require_apart(spark, table, revisions)
     stored = revised_weather_table(spark, table)
-    stored.merge(_newest(read_log(spark, revisions)), _settle)
+    stored.merge(materialize(_newest(read_log(spark, revisions)), "revisions"), _settle)
     action = f"IF({VERSION} = {stored.version}, action, 'kept') AS action"
     return stored.read(with_version=True).selectExpr("key", "value", "timestamp", action)
 

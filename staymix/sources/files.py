@@ -65,6 +65,19 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def keep_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Let a folder from ``make_temporary_folder`` outlive the application."""
+    file_system, created = _resolve(spark, path)
+    file_system.cancelDeleteOnExit(created)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from ``make_temporary_folder`` now. Any other path is left alone."""
+    file_system, created = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(created):
+        file_system.delete(created, True)
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same, or one lies inside the other, however they are spelled."""
     first, second = _canonical(spark, first), _canonical(spark, second)

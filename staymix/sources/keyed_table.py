@@ -1,63 +1,107 @@
 """Upserts on plain Parquet, for the jobs that maintain a table instead of rebuilding it."""
 
+import copy
 import json
-import uuid
+import math
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from staymix.functions import exprs
 from staymix.operators.latest import latest_per_key
 from staymix.sources import files
 
 VERSION = "_version"
 _DELETED = "_deleted"
 
+# The session setting for the size above which a part is cut into ranges of about that size, and its default.
+RANGE_BYTES = "spark.staymix.rangeBytes"
+_DEFAULT_RANGE_BYTES = 32 * 2**20
+
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_PARTS_PER_FOLD = 4
+
+
+class _Part(NamedTuple):
+    """A folder, its bytes, and its ranges as ``(file, lowest position, highest position)``. A small one is uncut."""
+
+    folder: str
+    size: int
+    ranges: Sequence[tuple[str, int, int]] = (("", _LOWEST, _HIGHEST),)
+
 
 class KeyedTable:
     """A table with one row per non-null key, and one writer at a time.
 
-    An upsert writes only the changed rows, to a new folder under ``parts/``, and then publishes
-    ``versions/<n>.json``, which lists the folders that make up the table. Readers follow the highest version, so a
-    stop at any moment leaves the old or the new table whole. Once there are ``max_parts`` folders, the next upsert
-    folds them into one. No file is ever changed or removed; ``unused_parts`` names what housekeeping may take.
+    An upsert writes only the changed rows, to a new folder under ``parts/``, and then publishes the next file under
+    ``versions/``, which lists the folders that make up the table. So a stop at any moment leaves the old or the new
+    table whole. A stream passes its micro-batch id as the version, which makes a replayed micro-batch change nothing.
 
-    A stream passes its micro-batch id as the version, which makes a replayed micro-batch change nothing.
+    A large part is stored in ranges of ``position``, a whole number that follows from the key and is by default its
+    first column. A merge reads only the ranges that it touches. Parts are folded only with others of comparable size,
+    so small changes never rewrite a large table. Nothing published is ever changed or removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        position: str | None = None,
+        max_parts: int = 16,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._schema = schema
         self._fields = StructType.fromDDL(schema).fields
+        self._position = f"coalesce({position or keys[0]}, 0L)"
         self._max_parts = max_parts
-        self.version, manifest = _latest_manifest(spark, path)
-        self._parts: list[str] = manifest.get("parts", [])
-        self.notes: dict[str, Any] = manifest.get("notes", {})
+        self._range_bytes = int(spark.conf.get(RANGE_BYTES, str(_DEFAULT_RANGE_BYTES)))
+        self._load(_publications(spark, path))
 
     @property
     def exists(self) -> bool:
         """Whether anything was ever published."""
         return self.version >= 0
 
+    def before(self, version: int) -> "KeyedTable":
+        """The table as a micro-batch first found it, to read from even if that batch has published and is replayed."""
+        earlier = copy.copy(self)
+        if self.version == version:
+            earlier._load(self._published - 1)
+        return earlier
+
     def read(self, with_version: bool = False) -> DataFrame:
         """The current rows, optionally with the version that last wrote each.
 
         The oldest and largest part is only filtered by the changed keys, which takes no shuffle while they are few.
         """
-        rows = self._scan(self._parts[:1]) if self.exists else self._scan([]).limit(0)
+        rows = self._scan(self._parts[:1])
         if later := self._parts[1:]:
             changes = self._scan(later)
             rows = rows.join(changes, self.keys, "left_anti").unionByName(self._newest(changes, later))
         return self._visible(rows, *([VERSION] if with_version else []))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``."""
+    def read_last_upsert(self) -> DataFrame:
+        """The rows that the latest version stored."""
+        return self._visible(self._scan(self._parts[-1:]))
+
+    def between(self, low: int, high: int = _HIGHEST) -> DataFrame:
+        """The current rows with a position from ``low`` to ``high``."""
+        found = self._scan(self._parts, [(low, high)]).where(f"{self._position} BETWEEN {low}L AND {high}L")
+        return self._visible(self._newest(found, self._parts))
+
+    def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that match a ``wanted`` row in the key, or ``on`` a part of it that decides the position."""
         if not self.exists:
             return self.read()
-        found = self._scan(self._parts).join(wanted.selectExpr(*self.keys).distinct(), self.keys, "left_semi")
+        on = list(on or self.keys)
+        found = self._scan(self._parts, self._spans(wanted)).join(wanted.selectExpr(*on).distinct(), on, "left_semi")
         return self._visible(self._newest(found, self._parts))
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_if: str = "false", **notes: Any) -> None:
@@ -72,21 +116,19 @@ class KeyedTable:
             # A replayed micro-batch must still be computed, because that is what updates its stream's state.
             rows.write.format("noop").mode("append").save()
             return
-        parts = self._parts
-        if len(parts) >= self._max_parts:
-            parts = [self._write_part(self.read(with_version=True), VERSION, "false")]
-        parts = [*parts, self._write_part(rows, f"{version}L", delete_if)]
-        notes = {**self.notes, **notes}
-        manifest = {"schema": self._schema, "keys": self.keys, "parts": parts, "notes": notes}
-        files.publish_text(self.spark, f"{self.path}/versions/{version}.json", json.dumps(manifest))
-        self.version, self._parts, self.notes = version, parts, notes
+        typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields)
+        marked = rows.selectExpr(*typed, f"{version}L AS {VERSION}", f"coalesce({delete_if}, false) AS {_DELETED}")
+        parts, notes = [*self._folded(), self._write_part(marked)], {**self.notes, **notes}
+        manifest = {"schema": self._schema, "keys": self.keys, "version": version, "parts": parts, "notes": notes}
+        files.publish_text(self.spark, _manifest_path(self.path, self._published + 1), json.dumps(manifest))
+        self._published, self.version, self._parts, self.notes = self._published + 1, version, parts, notes
 
     def merge(
         self, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None, **options: Any
     ) -> None:
         """Upsert what ``combine`` makes of the arrivals together with the stored rows of their keys.
 
-        Arrivals may repeat a key, and are read twice. A column that only one side has is null on the other.
+        Arrivals may repeat a key, and are read up to three times. A column that only one side has is null on the other.
         """
         self.upsert(combine(arrivals.unionByName(self.lookup(arrivals), allowMissingColumns=True)), version, **options)
 
@@ -99,37 +141,101 @@ class KeyedTable:
 
     def unused_parts(self) -> list[str]:
         """Folders that the current version doesn't use: folded parts, and the leftovers of stopped upserts."""
-        names = set(files.list_names(self.spark, f"{self.path}/parts")) - set(self._parts)
+        names = set(files.list_names(self.spark, f"{self.path}/parts")) - {part.folder for part in self._parts}
         return [f"{self.path}/parts/{name}" for name in sorted(names)]
 
-    def _scan(self, parts: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._schema}, {VERSION} BIGINT, {_DELETED} BOOLEAN")
-        return reader.parquet(*(f"{self.path}/parts/{part}" for part in parts))
+    def _load(self, published: int) -> None:
+        manifest = _manifest(self.spark, self.path, published)
+        self._published = published
+        self._parts = [_Part(*part) for part in manifest.get("parts", [])]
+        self.version: int = manifest.get("version", -1)
+        self.notes: dict[str, Any] = manifest.get("notes", {})
 
-    def _newest(self, rows: DataFrame, parts: list[str]) -> DataFrame:
+    def _spans(self, wanted: DataFrame) -> Sequence[tuple[int, int]]:
+        """Ascending spans that hold all wanted positions of the cut parts. There are about 16 per range at most."""
+        ranges = [(low, high) for part in self._parts for file, low, high in part.ranges if file]
+        if not ranges:
+            return []
+        low, high = min(low for low, _ in ranges), max(high for _, high in ranges)
+        cell = f"shiftright(position, {((high - low) // (16 * len(ranges))).bit_length()})"
+        positions = wanted.selectExpr(f"{self._position} AS position").where(f"position BETWEEN {low}L AND {high}L")
+        cells = positions.groupBy(*exprs(cell)).agg(*exprs("min(position)", "max(position)"))
+        return sorted((first, last) for _, first, last in cells.collect())
+
+    def _scan(self, parts: Sequence[_Part], spans: Sequence[tuple[int, int]] = ((_LOWEST, _HIGHEST),)) -> DataFrame:
+        """The uncut parts, and the ranges of the others that one of the spans touches."""
+
+        def touched(low: int, high: int) -> bool:
+            following = bisect_left(spans, low, key=lambda span: span[1])
+            return following < len(spans) and spans[following][0] <= high
+
+        paths = [
+            f"{self.path}/parts/{part.folder}/{file}"
+            for part in parts
+            for file, low, high in part.ranges
+            if not file or touched(low, high)
+        ]
+        rows = self.spark.read.schema(f"{self._schema}, {VERSION} BIGINT, {_DELETED} BOOLEAN").parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _newest(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         return latest_per_key(rows, self.keys, [VERSION]) if len(parts) > 1 else rows
 
     def _visible(self, rows: DataFrame, *extra: str) -> DataFrame:
         return rows.where(f"NOT {_DELETED}").selectExpr(*(field.name for field in self._fields), *extra)
 
-    def _write_part(self, rows: DataFrame, version: str, deleted: str) -> str:
-        part = uuid.uuid4().hex
-        typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields)
-        marked = rows.selectExpr(*typed, f"{version} AS {VERSION}", f"coalesce({deleted}, false) AS {_DELETED}")
-        marked.write.parquet(f"{self.path}/parts/{part}")
-        return part
+    def _folded(self) -> list[_Part]:
+        """The parts, with the newest folded if there are enough that are each at most twice as large as all later."""
+        sizes, first = [part.size for part in self._parts], len(self._parts) - 1
+        crowded = len(sizes) >= self._max_parts
+        first -= crowded
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        kept, folded = self._parts[:first], self._parts[first:]
+        if not crowded and len(folded) < _PARTS_PER_FOLD:
+            return self._parts
+        rows = self._newest(self._scan(folded), folded)
+        # A deletion must be remembered as long as an older part may hold its key.
+        return [*kept, self._write_part(rows if kept else rows.where(f"NOT {_DELETED}"))]
+
+    def _write_part(self, rows: DataFrame) -> _Part:
+        """Write rows as they come, which evaluates them once, and then again in ranges if they turn out to be many."""
+        draft = files.make_temporary_folder(self.spark, f"{self.path}/parts", "part")
+        rows.write.mode("append").parquet(draft)
+        part = _Part(draft.rpartition("/")[2], files.byte_count(self.spark, draft))
+        if part.size <= self._range_bytes:
+            files.keep_temporary_folder(self.spark, draft)
+            return part
+        order, cut = exprs(self._position, *self.keys), part._replace(folder=f"{part.folder}-ranges")
+        ranged = self._scan([part]).repartitionByRange(math.ceil(part.size / self._range_bytes), *order)
+        ranged.sortWithinPartitions(*order).write.parquet(f"{self.path}/parts/{cut.folder}")
+        files.remove_temporary_folder(self.spark, draft)
+        bounds = exprs(f"min({self._position})", f"max({self._position})")
+        return cut._replace(ranges=self._scan([cut]).groupBy("_metadata.file_name").agg(*bounds).collect())
 
 
 def read_keyed_table(spark: SparkSession, table: str) -> DataFrame:
     """Read the current rows of a table that any job maintains."""
-    _, manifest = _latest_manifest(spark, table)
-    if not manifest:
+    if not (manifest := _manifest(spark, table, _publications(spark, table))):
         raise FileNotFoundError(f"no table is published at {table}")
     return KeyedTable(spark, table, manifest["schema"], manifest["keys"]).read()
 
 
-def _latest_manifest(spark: SparkSession, path: str) -> tuple[int, dict[str, Any]]:
-    """The highest published version and its description, or -1 and an empty one."""
-    names = files.list_names(spark, f"{path}/versions")
-    version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
-    return version, json.loads(files.read_text(spark, f"{path}/versions/{version}.json")) if version >= 0 else {}
+def _publications(spark: SparkSession, path: str) -> int:
+    """How often the table was published. Manifests are numbered from 1 without gaps, so none has to be listed."""
+
+    def missing(number: int) -> bool:
+        return not files.exists(spark, _manifest_path(path, number))
+
+    beyond = 1
+    while not missing(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
+
+
+def _manifest(spark: SparkSession, path: str, number: int) -> dict[str, Any]:
+    return json.loads(files.read_text(spark, _manifest_path(path, number))) if number else {}
+
+
+def _manifest_path(path: str, number: int) -> str:
+    return f"{path}/versions/{number}.json"

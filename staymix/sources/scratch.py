@@ -3,15 +3,33 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymix.sources import files
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.make_temporary_folder(spark, _shared_root(spark), f"staymix-{label}")
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application, or the ``scratch_scope``."""
+    folder = files.make_temporary_folder(spark, _shared_root(spark), f"staymix-{label}")
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, the scratch folders that this thread has made in it."""
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            files.remove_temporary_folder(spark, folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

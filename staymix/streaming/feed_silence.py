@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from staymix.functions import EARLIER_ROWS, exprs
 from staymix.functions.dates import MICROS_PER_HOUR
 from staymix.operators.weather import checkin_records
-from staymix.sources.keyed_table import VERSION, KeyedTable
+from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.logs import stream_log
+from staymix.sources.scratch import cached
 from staymix.streaming.replay import Replay
 from staymix.streaming.run import Run
 
 _FEEDS = "hotel_id BIGINT, spans ARRAY<STRUCT<since: BIGINT, until: BIGINT>>, last_seen BIGINT"
+_SIGNS = "last_seen BIGINT, hotel_id BIGINT"
 _ALERTS = "hotel_id BIGINT, silent_since TIMESTAMP, resumed_at TIMESTAMP"
 _ALERT_KEY = ["hotel_id", "silent_since"]
 _BEFORE_ALL_TIME = -(2**62)
@@ -31,21 +33,27 @@ def start_silence_alerts(
     """
     run.claim(spark, [table], [weather], silence_hours=silence_hours)
     feeds = KeyedTable(spark, f"{run.checkpoint}/feeds", _FEEDS, ["hotel_id"])
+    # When each micro-batch last heard from each hotel, laid out by time to find those whose deadline has just passed.
+    heard = KeyedTable(spark, f"{run.checkpoint}/heard", _SIGNS, ["last_seen", "hotel_id"])
     alerts = KeyedTable(spark, table, _ALERTS, _ALERT_KEY)
     limit = silence_hours * MICROS_PER_HOUR
 
     def apply(signs: DataFrame, batch_id: int) -> None:
+        if alerts.version == batch_id:
+            return
         slots = signs.groupBy(*exprs("hotel_id", f"instant - pmod(instant, {limit}) AS slot"))
-        arrivals = slots.agg(*exprs("array(struct(min(instant) AS since, max(instant) AS until)) AS spans"))
-        feeds.merge(arrivals, lambda rows: _merge_spans(rows, limit), batch_id)
+        span = "array(struct(min(instant) AS since, max(instant) AS until)) AS spans"
+        with cached(slots.agg(*exprs(span))) as arrivals:
+            feeds.merge(arrivals, lambda rows: _merge_spans(rows, limit), batch_id)
+        touched = feeds.read_last_upsert().select("last_seen", "hotel_id")
+        heard.upsert(touched, batch_id)
 
         # Alerts can change only for hotels that were heard from, or whose deadline the clock has just passed.
         previous = alerts.notes.get("clock", _BEFORE_ALL_TIME)
-        clock = feeds.read().selectExpr(f"coalesce(max(last_seen), {previous})").first()[0]
-        just_overdue = f"last_seen >= {previous - limit} AND last_seen < {clock - limit}"
-        affected = feeds.read(with_version=True).where(f"{VERSION} = {batch_id} OR ({just_overdue})")
-        stored = alerts.read().join(affected, "hotel_id", "left_semi")
-        alerts.replace(stored, _silences(affected, clock - limit), batch_id, clock=clock)
+        clock = touched.selectExpr(f"greatest(max(last_seen), {previous})").first()[0]
+        affected = touched.union(heard.between(previous - limit, clock - limit - 1))
+        silences = _silences(feeds.lookup(affected), clock - limit)
+        alerts.replace(alerts.lookup(affected, ["hotel_id"]), silences, batch_id, clock=clock)
 
     records = checkin_records(stream_log(spark, weather, run.max_files).where("timestamp IS NOT NULL"))
     return run.each_batch(records.selectExpr("hotel_id", "unix_micros(timestamp) AS instant"), apply)

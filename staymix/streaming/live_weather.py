@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staymix.functions import exprs
+from staymix.functions.dates import day_number
 from staymix.functions.stays import COUNTS, COUNTS_DDL, as_counts, sum_counts
 from staymix.operators.bookings import prepare
 from staymix.operators.weather import checkin_records, with_verdict
@@ -36,7 +37,8 @@ def start_live_weather_profile(
     One checkpoint holds the position in both streams, and nothing is ever dropped as late.
     """
     run.claim(spark, [table], [bookings, weather], year=year)
-    ledger, move = KeyedTable(spark, f"{run.checkpoint}/ledger", _LEDGER, _KEY), profile_mover(spark, table)
+    ledger = KeyedTable(spark, f"{run.checkpoint}/ledger", _LEDGER, _KEY, position=day_number("srch_ci"))
+    move = profile_mover(spark, table)
 
     def apply(events: DataFrame, batch_id: int) -> None:
         # The ledger is written last, so that a replay still finds the days as they were before the micro-batch.

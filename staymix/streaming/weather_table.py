@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from staymix.functions.dates import day_number
+from staymix.functions.weather import key_day_text
 from staymix.operators.weather import compact
 from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.logs import stream_log
@@ -19,7 +21,7 @@ def start_weather_table(spark: SparkSession, weather: str, table: str, run: Run)
     reads and writes only the keys that it touches.
     """
     run.claim(spark, [table], [weather])
-    stored = KeyedTable(spark, table, _SCHEMA, ["key"])
+    stored = KeyedTable(spark, table, _SCHEMA, ["key"], position=day_number(key_day_text("key")))
 
     def apply(newest: DataFrame, batch_id: int) -> None:
         stored.upsert(newest, batch_id, delete_if="value IS NULL")

@@ -52,7 +52,7 @@ def start_weekly_counts(
     in order; one that doesn't is judged like the newest, so that a closed week still never changes.
     """
     run.claim(spark, [table, late], [bookings], grace_days=grace_days)
-    weeks = KeyedTable(spark, table, _SCHEMA, _KEY)
+    weeks = KeyedTable(spark, table, _SCHEMA, _KEY, position="unix_date(week_start)")
 
     def apply(rows: DataFrame, batch_id: int) -> None:
         if weeks.version == batch_id:
