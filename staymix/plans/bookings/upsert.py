@@ -10,58 +10,66 @@ from staymix.schemas import BOOKING_FIELDS, ddl
 from staymix.sources.bookings import read_bookings
 from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.locations import require_apart
-from staymix.sources.scratch import scratch_folder
+from staymix.sources.scratch import materialize, scratch_folder
 from staymix.sources.tables import table_path
 
 _CONTENT = ["hotel_id", "srch_ci", "srch_co", "srch_children_cnt"]
 _FIELDS = ["id", *_CONTENT, "delivery_no"]
-_SCHEMA = f"{ddl(BOOKING_FIELDS, _FIELDS)}, first_delivery_no BIGINT, version_cnt INT, amended BOOLEAN"
+_SCHEMA = (
+    f"{ddl(BOOKING_FIELDS, _FIELDS)}, first_delivery_no BIGINT, version_cnt INT, amended BOOLEAN, "
+    "deliveries ARRAY<BIGINT>"
+)
 
 
 def booking_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of current bookings. Its ``deliveries`` note lists what has been merged."""
+    """The table of current bookings. Its ``deliveries`` note has a checksum of the merged files of each delivery."""
     return KeyedTable(spark, path, _SCHEMA, ["id"])
 
 
 def merge_deliveries(
     spark: SparkSession, bookings: str, table: str, deliveries: Sequence[int] | None = None
 ) -> DataFrame:
-    """Merge complete deliveries, all by default, into the table of current bookings.
+    """Merge deliveries, all by default, into the table of current bookings.
 
-    Deliveries may be merged in any order. Those that the table has recorded are skipped.
+    Deliveries may be merged in any order, and while their files are still landing. One is skipped only if its files
+    are those that the table has recorded, and merging a row again changes nothing.
     """
     require_apart(spark, table, bookings)
     current = booking_table(spark, table)
     rows = read_bookings(spark, bookings, _FIELDS)
-    merged = set(current.notes.get("deliveries", []))
-    if pending := set(_delivery_numbers(rows) if deliveries is None else deliveries) - merged:
-        versions = rows.where(F.col("delivery_no").isin(sorted(pending))).distinct()
-        arrivals = versions.selectExpr("*", "delivery_no AS first_delivery_no", "1 AS version_cnt", "false AS amended")
-        current.merge(arrivals, _combine, deliveries=sorted(merged | pending))
-    return current.read()
+    landed = _checksums(rows if deliveries is None else rows.where(F.col("delivery_no").isin(list(deliveries))))
+    merged = dict(current.notes.get("deliveries", []))
+    if pending := [number for number, checksum in landed.items() if merged.get(number) != checksum]:
+        versions = rows.where(F.col("delivery_no").isin(pending))
+        arrivals = versions.selectExpr("*", "array(delivery_no) AS deliveries", "false AS amended")
+        arrivals = materialize(arrivals, "arrivals") if current.exists else arrivals
+        current.merge(arrivals, _combine, deliveries=sorted((merged | landed).items()))
+    return current.read().drop("deliveries")
 
 
 def bookings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bookings, after loading the earlier deliveries and then merging the last."""
     bookings, table = table_path(data_dir, "bookings"), scratch_folder(spark, "current-bookings")
-    deliveries = _delivery_numbers(read_bookings(spark, bookings, ["delivery_no"]))
+    deliveries = sorted(_checksums(read_bookings(spark, bookings, ["delivery_no"])))
     merge_deliveries(spark, bookings, table, deliveries[:-1])
     return merge_deliveries(spark, bookings, table, deliveries[-1:])
 
 
-def _delivery_numbers(bookings: DataFrame) -> list[int]:
-    return sorted(row.delivery_no for row in bookings.select("delivery_no").distinct().collect())
+def _checksums(bookings: DataFrame) -> dict[int, int]:
+    """For each delivery, a number that changes with the names and sizes of the files that hold its rows."""
+    parts = bookings.selectExpr("delivery_no", "xxhash64(_metadata.file_path, _metadata.file_size) AS file").distinct()
+    return dict(parts.groupBy("delivery_no").agg(F.bit_xor("file")).collect())
 
 
 def _combine(histories: DataFrame) -> DataFrame:
-    """Merge rows that each sum up different deliveries of a booking."""
+    """Merge rows that each sum up some deliveries of a booking, which may overlap."""
     content = ", ".join(_CONTENT)
     merged = histories.groupBy("id").agg(
         *exprs(
             f"max(struct(delivery_no, {content})) AS latest",
-            "min(first_delivery_no) AS first_delivery_no",
-            "sum(version_cnt) AS version_cnt",
+            "sort_array(array_distinct(flatten(collect_set(deliveries)))) AS deliveries",
             f"bool_or(amended) OR min(struct({content})) != max(struct({content})) AS amended",
         )
     )
-    return merged.selectExpr("id", "latest.*", "first_delivery_no", "version_cnt", "amended")
+    history = ["deliveries[0] AS first_delivery_no", "size(deliveries) AS version_cnt", "amended", "deliveries"]
+    return merged.selectExpr("id", "latest.*", *history)

@@ -8,9 +8,10 @@ from staymix.operators.bookings import classify
 from staymix.operators.skew import lookup_join
 from staymix.outcome import Outcome, reported
 from staymix.schemas import BOOKING_FIELDS
+from staymix.session import fits_broadcast
 from staymix.sources.bookings import read_bookings
 from staymix.sources.locations import require_apart
-from staymix.sources.parquet import write_table
+from staymix.sources.parquet import write_verdicts
 from staymix.sources.scratch import materialize, scratch_folder
 from staymix.sources.tables import read_hotels, table_paths
 
@@ -27,30 +28,34 @@ _FAULTS = {
 def with_reasons(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Add ``reasons``: all of a row's faults, joined by commas, or empty text for a clean row.
 
-    The wide booking rows are joined only to the ids that the directory lacks. Those are stored first, so that Spark
-    sees how few they are and can leave the bookings unshuffled.
+    A small directory is broadcast. Otherwise the wide booking rows are joined only to the ids that it lacks. Those are
+    stored first, so that Spark sees how few they are and can still leave the bookings unshuffled.
     """
-    unlisted = bookings.select("hotel_id").dropna().distinct().join(hotels, "hotel_id", "left_anti")
-    marks = materialize(unlisted, "unlisted-hotels").selectExpr("hotel_id", "true AS unlisted")
+    if fits_broadcast(listed := hotels.selectExpr("hotel_id", "true AS listed").distinct()):
+        unknown = "hotel_id IS NOT NULL AND listed IS NULL AS unlisted"
+        marked = bookings.join(listed, "hotel_id", "left").selectExpr("*", unknown)
+    else:
+        unlisted = bookings.select("hotel_id").dropna().distinct().join(hotels, "hotel_id", "left_anti")
+        marks = materialize(unlisted, "unlisted-hotels").selectExpr("hotel_id", "true AS unlisted")
+        marked = lookup_join(bookings, marks, ["hotel_id"])
     faults = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in _FAULTS.items())
-    marked = classify(lookup_join(bookings, marks, ["hotel_id"]))
-    return marked.selectExpr(*bookings.columns, f"concat_ws(',', {faults}) AS reasons")
+    return classify(marked).selectExpr(*bookings.columns, f"concat_ws(',', {faults}) AS reasons")
 
 
-def validate_bookings(spark: SparkSession, bookings: str, hotels: str, clean: str, quarantine: str) -> Outcome:
-    """Store clean bookings unchanged, and faulty ones whole with their reasons. Reports all three row counts."""
-    require_apart(spark, clean, bookings, hotels, quarantine)
-    require_apart(spark, quarantine, bookings, hotels)
-    rows = read_bookings(spark, bookings, BOOKING_FIELDS)
-    checked = with_reasons(rows, read_hotels(spark, hotels))
-    passed = write_table(checked.where("reasons = ''").drop("reasons"), clean)
-    failed = write_table(checked.where("reasons != ''"), quarantine)
-    return reported(failed, input_rows=rows.count(), clean_rows=passed.count(), quarantined_rows=failed.count())
+def validate_bookings(spark: SparkSession, bookings: str, hotels: str, output: str) -> Outcome:
+    """Store clean bookings unchanged, and faulty ones whole with their reasons. Reports all three row counts.
+
+    The two tables are ``verdict=passed`` and ``verdict=quarantined`` under ``output``, and are written in one pass.
+    """
+    require_apart(spark, output, bookings, hotels)
+    checked = with_reasons(read_bookings(spark, bookings, BOOKING_FIELDS), read_hotels(spark, hotels))
+    counted = {"input_rows": "true", "clean_rows": "reasons = ''", "quarantined_rows": "reasons != ''"}
+    quarantine, counts = write_verdicts(checked, output, "reasons != ''", **counted)
+    return reported(quarantine, **counts)
 
 
 def bookings_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined bookings and their faults."""
-    work = scratch_folder(spark, "booking-validation")
     inputs = table_paths(data_dir, "bookings", "hotels")
-    outcome = validate_bookings(spark, *inputs, f"{work}/clean", f"{work}/quarantine")
+    outcome = validate_bookings(spark, *inputs, scratch_folder(spark, "booking-validation"))
     return outcome.rows.select("id", "delivery_no", "hotel_id", "srch_ci", "srch_co", "reasons")

@@ -7,17 +7,18 @@ from staymix.operators.latest import latest_per_key
 from staymix.operators.weather import compact
 from staymix.sources.locations import require_apart
 from staymix.sources.logs import publish_log, read_log
-from staymix.sources.scratch import scratch_folder
+from staymix.sources.scratch import materialize, scratch_folder
 from staymix.sources.tables import read_table, table_path
 
 
 def compact_log(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Publish the key and value of each key's newest record to another topic or folder.
 
-    Publishing to the source would add copies instead of removing any, so it is refused.
+    Publishing to the source would add copies instead of removing any, so it is refused. The source is read once, so
+    the rows returned are those published even if it has grown since.
     """
     require_apart(spark, destination, source)
-    newest = compact(read_log(spark, source)).select("key", "value", "timestamp")
+    newest = materialize(compact(read_log(spark, source)).select("key", "value", "timestamp"), "newest-records")
     publish_log(newest, destination)
     return newest
 

@@ -9,8 +9,8 @@ from staymix.outcome import Outcome, reported
 from staymix.schemas import PAYLOAD_FIELDS
 from staymix.sources.locations import require_apart
 from staymix.sources.logs import read_log
-from staymix.sources.parquet import write_table
-from staymix.sources.scratch import cached, scratch_folder
+from staymix.sources.parquet import write_verdicts
+from staymix.sources.scratch import scratch_folder
 from staymix.sources.tables import table_path
 
 # A key and its payload exactly as the feed writes them, with a temperature of less than 60 degrees either way. Such a
@@ -64,19 +64,18 @@ def with_fault(log: DataFrame) -> DataFrame:
     return unwrapped.selectExpr(*log.columns, evaluated_once(fault=fault))
 
 
-def validate_log(spark: SparkSession, weather: str, valid: str, quarantine: str) -> Outcome:
-    """Store valid records unchanged, and faulty ones with their original bytes. Reports the records per fault."""
-    require_apart(spark, valid, weather, quarantine)
-    require_apart(spark, quarantine, weather)
-    with cached(with_fault(read_log(spark, weather))) as judged:
-        faulty = write_table(judged.where("fault IS NOT NULL"), quarantine)
-        write_table(judged.where("fault IS NULL").drop("fault"), valid)
-    found = dict(faulty.groupBy("fault").count().collect())
-    return reported(faulty, **{fault: found.get(fault, 0) for fault in FAULTS})
+def validate_log(spark: SparkSession, weather: str, output: str) -> Outcome:
+    """Store valid records unchanged, and faulty ones with their original bytes. Reports the records per fault.
+
+    The two tables are ``verdict=passed`` and ``verdict=quarantined`` under ``output``, and are written in one pass.
+    """
+    require_apart(spark, output, weather)
+    counted = {fault: f"fault = '{fault}'" for fault in FAULTS}
+    quarantine, counts = write_verdicts(with_fault(read_log(spark, weather)), output, "fault IS NOT NULL", **counted)
+    return reported(quarantine, **counts)
 
 
 def weather_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined weather records and their faults."""
-    work = scratch_folder(spark, "log-validation")
-    outcome = validate_log(spark, table_path(data_dir, "weather_log"), f"{work}/valid", f"{work}/quarantine")
+    outcome = validate_log(spark, table_path(data_dir, "weather_log"), scratch_folder(spark, "log-validation"))
     return outcome.rows.selectExpr("log_partition", "log_offset", "string(key) AS key", "fault")

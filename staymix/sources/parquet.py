@@ -1,9 +1,10 @@
 """Parquet outputs that can be written again without adding rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staymix.session import configured
 from staymix.sources import files
 
 
@@ -24,6 +25,19 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_output(rows.sparkSession, path, rows.schema)
 
 
+def write_verdicts(rows: DataFrame, path: str, faulty: str, **counted: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write two tables in one pass: ``<path>/verdict=quarantined`` for ``faulty`` rows, and ``verdict=passed``.
+
+    Returns the quarantine as stored, and how many rows met each of the ``counted`` conditions.
+    """
+    counts = Observation()
+    observed = rows.observe(counts, *(F.count_if(F.expr(test)).alias(name) for name, test in counted.items()))
+    # With a file open for each verdict, a task needn't sort its rows first.
+    with configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        write_table(observed.selectExpr("*", f"IF({faulty}, 'quarantined', 'passed') AS verdict"), path, "verdict")
+    return read_output(rows.sparkSession, f"{path}/verdict=quarantined", rows.schema), counts.get
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partition folders that the rows belong to, and leave all others untouched."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)

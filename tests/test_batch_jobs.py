@@ -92,9 +92,10 @@ def test_rebuilding_years_replaces_only_their_folders(spark, tmp_path):
 
 def test_clean_and_quarantined_bookings_are_exactly_the_input(spark, awkward_dir, tmp_path):
     bookings, hotels = table_paths(awkward_dir, "bookings", "hotels")
-    outcome = validate_bookings(spark, bookings, hotels, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
-    clean, original = spark.read.parquet(str(tmp_path / "clean")), spark.read.parquet(bookings)
-    assert rows_of(clean.union(outcome.rows.drop("reasons"))) == rows_of(original)
+    outcome = validate_bookings(spark, bookings, hotels, str(tmp_path))
+    clean, original = spark.read.parquet(str(tmp_path / "verdict=passed")), spark.read.parquet(bookings)
+    assert rows_of(clean.select("reasons").distinct()) == [("",)]
+    assert rows_of(clean.union(outcome.rows).drop("reasons")) == rows_of(original)
     assert list(outcome.figures.values()) == [original.count(), clean.count(), outcome.rows.count()]
 
 
@@ -105,9 +106,10 @@ def test_valid_and_quarantined_records_are_exactly_the_input(spark, tmp_path):
         record(1, "2016-08-04", 5, key=b"1/\xff", value=b"\xfe", log_partition=5),
     ]
     weather = land_records(tmp_path / "log", records)
-    outcome = validate_log(spark, weather, str(tmp_path / "valid"), str(tmp_path / "quarantine"))
-    valid = spark.read.parquet(str(tmp_path / "valid"))
-    assert rows_of(valid.union(outcome.rows.drop("fault"))) == rows_of(spark.read.parquet(weather))
+    outcome = validate_log(spark, weather, str(tmp_path / "checked"))
+    valid = spark.read.parquet(str(tmp_path / "checked" / "verdict=passed"))
+    assert rows_of(valid.select("fault").distinct()) == [(None,)]
+    assert rows_of(valid.union(outcome.rows).drop("fault")) == rows_of(spark.read.parquet(weather))
     assert all(outcome.figures.values())
     assert sum(outcome.figures.values()) == len(records) - valid.count()
 
@@ -116,12 +118,33 @@ def test_deliveries_merge_in_any_order_once_each_and_all_or_nothing(spark, awkwa
     bookings, table = table_path(awkward_dir, "bookings"), str(tmp_path)
     partial = rows_of(merge_deliveries(spark, bookings, table, [6, 1]))
     stop_before_publishing(merge_deliveries, spark, bookings, table, [5])
-    assert rows_of(booking_table(spark, table).read()) == partial
+    assert rows_of(booking_table(spark, table).read().drop("deliveries")) == partial
     merge_deliveries(spark, bookings, table, [5, 6])
-    assert booking_table(spark, table).notes == {"deliveries": [1, 5, 6]}
+    assert list(dict(booking_table(spark, table).notes["deliveries"])) == [1, 5, 6]
     assert_as_specified(merge_deliveries(spark, bookings, table), bookings_upsert, awkward_dir)
 
 
+def test_a_delivery_merged_in_two_halves_equals_the_delivery_merged_whole(spark, tmp_path):
+    rows = [booking(1, "2016-08-04", 1, id=key, delivery_no=number) for key, number in [(1, 1), (1, 2), (2, 1), (1, 1)]]
+    table = str(tmp_path / "table")
+    for half in (rows[:2], rows[2:]):
+        merged = merge_deliveries(spark, land_bookings(spark, tmp_path / "in", half), table)
+    assert rows_of(merged, "id", "first_delivery_no", "delivery_no", "version_cnt") == [(1, 1, 2, 2), (2, 1, 1, 1)]
+    assert rows_of(merged) == rows_of(merge_deliveries(spark, str(tmp_path / "in"), str(tmp_path / "whole")))
+    merge_deliveries(spark, str(tmp_path / "in"), table)
+    assert booking_table(spark, table).version == 1
+
+
+def test_a_profile_from_the_published_log_follows_its_corrections_and_deletions(spark, tmp_path):
+    day, published = "2016-08-04", str(tmp_path / "published")
+    log = [record(1, day, -5), record(1, day, 5), record(2, day, 5), record(2, day, -5)]
+    log += [record(3, day, 5), record(3, day, 5, value=None)]
+    compact_log(spark, land_records(tmp_path / "log", log), published)
+    bookings = land_bookings(spark, tmp_path / "in", [booking(hotel, day, 3) for hotel in (1, 1, 2, 3)])
+    profile = build_profile(spark, bookings, published, str(tmp_path / "profile"), compacted=False)
+    assert rows_of(profile) == [(1, False, 0, 0, 2, 0, 0, "Standard Stay")]
+
+
 def test_a_year_is_merged_once_and_all_or_nothing(spark, awkward_dir, tmp_path):
     arguments = [spark, *table_paths(awkward_dir, "bookings", "weather_log", "profile_baseline"), str(tmp_path)]
     merge_year(*arguments, 2016)

@@ -61,7 +61,7 @@ def test_a_maintained_table_can_be_exported(spark, awkward_dir, tmp_path):
 
 def test_a_job_prints_its_figures(spark, tmp_path, capsys):
     weather = land_records(tmp_path / "log", [record(1, "2016-08-04", 999.9)])
-    run("validate-log", weather=weather, valid=tmp_path / "valid", quarantine=tmp_path / "quarantine")
+    run("validate-log", weather=weather, output=tmp_path / "checked")
     assert json.loads(capsys.readouterr().out)["bad_temperature"] == 1
 
 
