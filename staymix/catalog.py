@@ -27,12 +27,14 @@ from staymix.plans.weather.table import build_weather_table
 from staymix.plans.weather.validation import validate_log
 from staymix.sources.keyed_table import read_keyed_table
 from staymix.streaming.amendments import start_amended_profile
+from staymix.streaming.chain import start_profile_chain
 from staymix.streaming.deduplication import start_deduplication
 from staymix.streaming.delivery_profiles import start_change_feed, start_legacy_profile
 from staymix.streaming.delivery_quality import start_delivery_quality
 from staymix.streaming.enrichment import start_enrichment
 from staymix.streaming.expiry import start_expiring_profile
 from staymix.streaming.feed_silence import start_silence_alerts
+from staymix.streaming.idle_timeout import start_idle_timeout
 from staymix.streaming.leader_alerts import start_leader_alerts
 from staymix.streaming.live_weather import start_live_weather_profile
 from staymix.streaming.profile_update import start_profile_update
@@ -47,6 +49,7 @@ JOBS = (
     build_profile,
     update_profile,
     start_profile_update,
+    start_profile_chain,
     prepare_bookings,
     validate_bookings,
     merge_deliveries,
@@ -68,6 +71,7 @@ JOBS = (
     start_change_feed,
     start_legacy_profile,
     start_expiring_profile,
+    start_idle_timeout,
     start_amended_profile,
     start_live_weather_profile,
     start_leader_alerts,

@@ -11,21 +11,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from staymix.functions import exprs, named
-from staymix.functions.stays import COUNTS, ERRONEOUS, LEADER, STAY_TYPES, TIE_ORDER, count_by_type, is_label
-from staymix.schemas import BOOKING_ORDER, CHECKIN_KEY, GROUP, STAY_FIELDS
+from staymix.functions.stays import (
+    COUNTS,
+    COUNTS_DDL,
+    ERRONEOUS,
+    LEADER,
+    STAY_TYPES,
+    TIE_ORDER,
+    count_by_type,
+    is_label,
+)
+from staymix.schemas import BOOKING_FIELDS, BOOKING_ORDER, CHECKIN_KEY, GROUP, STAY_FIELDS, ddl
 
 TALLY_FIELDS = [*STAY_FIELDS, *BOOKING_ORDER]
 LOT_KEY = [*CHECKIN_KEY, "withChildren", "stay_type", "delivery_no"]
 LAST_POSITIONS = [f"last_{kind.name}" for kind in STAY_TYPES]
+TALLY = [*COUNTS, *LAST_POSITIONS]
 
 
-def warm_lots(stays: DataFrame, warm: DataFrame, *columns: str) -> DataFrame:
-    """Gather like stays of one delivery into *lots*, and keep those on ``warm_days``.
+def gather_lots(stays: DataFrame, *columns: str) -> DataFrame:
+    """Gather like stays of one delivery into *lots*.
 
     A lot has its ``booking_cnt`` and the ``id`` of its last booking, so a busy day meets the weather as a few rows.
     """
-    lots = stays.groupBy(*exprs(*LOT_KEY, *columns))
-    return weigh_lots(lots.agg(*exprs("count(*) AS booking_cnt", "max(id) AS id")), warm)
+    return stays.groupBy(*exprs(*LOT_KEY, *columns)).agg(*exprs("count(*) AS booking_cnt", "max(id) AS id"))
+
+
+def warm_lots(stays: DataFrame, warm: DataFrame, *columns: str) -> DataFrame:
+    """The lots of the stays on ``warm_days``."""
+    return weigh_lots(gather_lots(stays, *columns), warm)
 
 
 def weigh_lots(lots: DataFrame, warm: DataFrame) -> DataFrame:
@@ -40,6 +54,11 @@ def tally(order: Sequence[str] = BOOKING_ORDER) -> list[str]:
     return [*count_by_type(weight="booking_cnt"), *lasts]
 
 
+def tally_ddl(order: Sequence[str] = BOOKING_ORDER) -> str:
+    """The schema text of a tally."""
+    return ", ".join([COUNTS_DDL, *(f"{last} STRUCT<{ddl(BOOKING_FIELDS, order)}>" for last in LAST_POSITIONS)])
+
+
 def merge_tallies(over: str = "") -> list[str]:
     """Aggregates that merge tallies, or window functions if an ``OVER`` clause is given."""
     sums = [f"sum({count}) {over} AS {count}" for count in COUNTS]

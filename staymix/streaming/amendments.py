@@ -12,13 +12,11 @@ from staymix.sources.bookings import stream_bookings
 from staymix.streaming.profile_table import profile_mover, read_profile_table
 from staymix.streaming.replay import Replay
 from staymix.streaming.run import Run, state_on_disk
-from staymix.streaming.sightings import SEEN_AT, now_and_formerly, sightings
+from staymix.streaming.sightings import BATCH_FILE, now_and_formerly, sightings, traced
 
 
-def version_changes(bookings: DataFrame) -> DataFrame:
-    """A stream, for update mode, of each touched booking's current version (``sign`` 1) and former one (-1)."""
-    version = f"struct(delivery_no, struct({', '.join(STAY_FIELDS)}) AS stay)"
-    seen = now_and_formerly(bookings.selectExpr("*", SEEN_AT).groupBy("id").agg(*exprs(sightings(version))))
+def version_changes(seen: DataFrame) -> DataFrame:
+    """Each booking's highest version as seen by ``now``, with ``sign`` 1, and as seen ``formerly``, with -1."""
     current = seen.selectExpr("array_max(now).stay AS new", "array_max(formerly).stay AS old")
     signed = current.selectExpr("stack(2, new, 1, old, -1) AS (stay, sign)")
     return signed.where("stay IS NOT NULL").selectExpr("stay.*", "sign")
@@ -31,11 +29,14 @@ def start_amended_profile(
     run.claim(spark, [table], [bookings, weather], year=year)
     warm, move = run.warm_days(spark, weather, [year]), profile_mover(spark, table)
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        move(on_warm_days(daily_counts(prepare(changes, [year]), weight="sign"), warm), batch_id)
+    def apply(touched: DataFrame, batch_id: int) -> None:
+        with now_and_formerly(touched) as seen:
+            move(on_warm_days(daily_counts(prepare(version_changes(seen), [year]), weight="sign"), warm), batch_id)
 
+    versions = sightings(f"struct(delivery_no, struct({', '.join(STAY_FIELDS)}) AS stay)")
+    rows = traced(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files))
     with state_on_disk(spark):
-        return run.each_batch(version_changes(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files)), apply)
+        return run.each_batch(rows.groupBy("id", BATCH_FILE).agg(*exprs(versions)), apply)
 
 
 def stream_profile_amendments(spark: SparkSession, data_dir: str) -> DataFrame:

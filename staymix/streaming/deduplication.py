@@ -6,34 +6,31 @@ from pyspark.sql.streaming import StreamingQuery
 from staymix.functions import exprs
 from staymix.schemas import BOOKING_FIELDS, ddl
 from staymix.sources.bookings import stream_bookings
-from staymix.sources.parquet import read_output
+from staymix.sources.parquet import read_output, write_batch
 from staymix.streaming.replay import Replay
 from staymix.streaming.run import Run, state_on_disk
-from staymix.streaming.sightings import SEEN_AT
+from staymix.streaming.sightings import BATCH_FILE, now_and_formerly, sightings, traced
 
 _IDENTITY = ["id", "hotel_id", "srch_ci", "srch_co", "srch_children_cnt"]
 FIELDS = [*_IDENTITY, "delivery_no"]
 
 
-def first_sightings(bookings: DataFrame) -> DataFrame:
-    """A stream, for update mode, of each distinct booking once, with the lowest delivery that brought it.
-
-    ``dropDuplicates`` would keep an arbitrary delivery when a micro-batch holds several. An aggregation keeps the
-    lowest, and a booking is new as long as all its rows carry the timestamp of the same micro-batch.
-    """
-    sightings = bookings.selectExpr("*", SEEN_AT).groupBy(*_IDENTITY)
-    seen = sightings.agg(*exprs("min(delivery_no) AS first_delivery_no", "min(seen_at) = max(seen_at) AS is_new"))
-    return seen.where("is_new").drop("is_new")
-
-
 def start_deduplication(spark: SparkSession, bookings: str, output: str, run: Run) -> StreamingQuery:
     """Append each distinct booking to a Parquet table once. Deliveries must arrive in order.
 
-    A resend may come any time later, so no booking is ever forgotten.
+    A resend may come any time later, so no booking is ever forgotten. ``dropDuplicates`` would keep an arbitrary
+    delivery when a micro-batch holds several, whereas an aggregation can keep the lowest.
     """
     run.claim(spark, [output], [bookings])
+
+    def apply(touched: DataFrame, batch_id: int) -> None:
+        with now_and_formerly(touched) as seen:
+            new = seen.where("size(formerly) = 0").selectExpr(*_IDENTITY, "array_min(now) AS first_delivery_no")
+            write_batch(new, batch_id, output)
+
+    rows = traced(stream_bookings(spark, bookings, FIELDS, run.max_files))
     with state_on_disk(spark):
-        return run.write_batches(first_sightings(stream_bookings(spark, bookings, FIELDS, run.max_files)), output)
+        return run.each_batch(rows.groupBy(*_IDENTITY, BATCH_FILE).agg(*exprs(sightings("delivery_no"))), apply)
 
 
 def read_distinct_bookings(spark: SparkSession, output: str) -> DataFrame:

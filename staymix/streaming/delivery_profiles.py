@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staymix.functions import exprs
-from staymix.functions.stays import LONG
+from staymix.functions.stays import COUNTS, LONG
 from staymix.operators.bookings import prepare
-from staymix.operators.profiles import profile_on, stamp
-from staymix.operators.tallies import LOT_KEY, TALLY_FIELDS, apply_tallies, merge_tallies, tally, warm_lots
+from staymix.operators.latest import latest_per_key
+from staymix.operators.profiles import stamp
+from staymix.operators.tallies import LAST_POSITIONS, LOT_KEY, TALLY_FIELDS, apply_tallies, merge_tallies, tally
 from staymix.schemas import BASELINE_YEAR, GROUP, STAMPED_PROFILE, UPDATE_YEAR
-from staymix.sources.bookings import read_bookings, stream_bookings
+from staymix.sources.bookings import stream_bookings
+from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.parquet import read_output, replace_partitions
+from staymix.sources.scratch import cached
 from staymix.streaming.journal import Journal, file_by_delivery
+from staymix.streaming.lots import batch_warm_lots, of_year
+from staymix.streaming.profile_update import frozen_profile, running_tallies
 from staymix.streaming.replay import Replay
 from staymix.streaming.run import Run
 
@@ -28,10 +33,13 @@ def start_change_feed(
     """Publish, for each delivery, the running profile of the groups that it touched, starting from a baseline."""
     run.claim(spark, [output], [bookings, weather, baseline], year=year)
     warm, seed = run.warm_days(spark, weather, [year]), run.baseline(spark, baseline)
+    totals = running_tallies(spark, run)
 
     def publish(stays: DataFrame, batch_id: int) -> None:
-        if journal := _file_tallies(stays, warm, batch_id, run):
-            _publish(_running_tallies(journal), seed, output)
+        if totals.version != batch_id and (journal := _file_tallies(stays, warm, batch_id, run)):
+            with cached(_tallies_so_far(journal, totals, batch_id)) as tallies:
+                _publish(tallies, seed, output)
+                totals.upsert(latest_per_key(tallies, GROUP, ["delivery_no"]), batch_id)
 
     stream = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [year])
     return run.each_batch(stream.selectExpr(*LOT_KEY, "id"), publish)
@@ -52,10 +60,10 @@ def start_legacy_profile(
     """
     run.claim(spark, [output], [bookings, weather], baseline_year=baseline_year, year=year)
     warm = run.warm_days(spark, weather, [baseline_year, year], compacted=False)
-    seed = run.frozen(spark, "baseline", lambda: profile_on(read_bookings(spark, bookings), warm, baseline_year))
+    seed = frozen_profile(spark, bookings, warm, baseline_year, run)
 
     def publish(stays: DataFrame, batch_id: int) -> None:
-        if journal := _file_tallies(stays, warm, batch_id, run):
+        if journal := _file_tallies(stays, of_year(warm, year), batch_id, run):
             touched = journal.rows.where(F.col("delivery_no").isin(journal.touched))
             _publish(touched.groupBy(*_KEY).agg(*exprs(*merge_tallies())), seed, output)
 
@@ -86,13 +94,21 @@ def stream_profile_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_tallies(stays: DataFrame, warm: DataFrame, batch_id: int, run: Run) -> Journal | None:
-    lots = warm_lots(stays.fillna(batch_id, "delivery_no"), warm)
-    return file_by_delivery(lots.groupBy(*_KEY).agg(*exprs(*tally())), batch_id, run, "tallies")
+    with batch_warm_lots(stays.fillna(batch_id, "delivery_no"), warm) as lots:
+        return file_by_delivery(lots.groupBy(*_KEY).agg(*exprs(*tally())), batch_id, run, "tallies")
 
 
-def _running_tallies(journal: Journal) -> DataFrame:
-    """Each group's tally up to each affected delivery. All earlier deliveries are merged into one null delivery."""
-    steps = journal.rows.groupBy(*exprs(f"IF({journal.affected}, delivery_no, NULL) AS delivery_no", *GROUP))
+def _tallies_so_far(journal: Journal, totals: KeyedTable, batch_id: int) -> DataFrame:
+    """Each group's tally up to each affected delivery. All that came earlier is merged into one null delivery.
+
+    While deliveries come in order, that is the group's stored total, which already counts the earlier micro-batches.
+    """
+    rows = journal.rows
+    if journal.in_order:
+        new_counts = (f"IF(batch_id = {batch_id}, {count}, 0) AS {count}" for count in COUNTS)
+        earlier = totals.lookup(rows).selectExpr("bigint(NULL) AS delivery_no", "*")
+        rows = rows.selectExpr(*_KEY, *new_counts, *LAST_POSITIONS).unionByName(earlier)
+    steps = rows.groupBy(*exprs(f"IF({journal.affected}, delivery_no, NULL) AS delivery_no", *GROUP))
     so_far = merge_tallies(f"OVER (PARTITION BY {', '.join(GROUP)} ORDER BY delivery_no NULLS FIRST)")
     return steps.agg(*exprs(*merge_tallies())).selectExpr(*_KEY, *so_far).where("delivery_no IS NOT NULL")
 

@@ -11,7 +11,7 @@ from staymix.sources.bookings import stream_bookings
 from staymix.sources.keyed_table import KeyedTable
 from staymix.streaming.replay import Replay
 from staymix.streaming.run import Run, state_on_disk
-from staymix.streaming.sightings import SEEN_AT, now_and_formerly, sightings
+from staymix.streaming.sightings import BATCH_FILE, now_and_formerly, sightings, traced
 
 _ROW_COUNTS = {
     "row_cnt": "true",
@@ -29,12 +29,14 @@ def start_delivery_quality(spark: SparkSession, bookings: str, table: str, run:
     run.claim(spark, [table], [bookings])
     metrics = KeyedTable(spark, table, _SCHEMA, ["delivery_no"])
 
-    def apply(news: DataFrame, batch_id: int) -> None:
+    def apply(touched: DataFrame, batch_id: int) -> None:
         stored = metrics.read().selectExpr("delivery_no", *_ROW_COUNTS, "row_cnt - repeat_cnt AS ids", "resent_cnt")
-        metrics.upsert(_figures(news.unionByName(stored)), batch_id)
+        with now_and_formerly(touched) as seen:
+            metrics.upsert(_figures(_news(seen).unionByName(stored)), batch_id)
 
+    stays = classify(traced(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files)))
     with state_on_disk(spark):
-        return run.each_batch(_news(classify(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files))), apply)
+        return run.each_batch(_states(stays), apply)
 
 
 def read_metrics(spark: SparkSession, table: str) -> DataFrame:
@@ -51,16 +53,20 @@ def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_metrics(spark, replay.output)
 
 
-def _news(stays: DataFrame) -> DataFrame:
-    """A stream of each touched delivery's row counts so far, and of what each touched id adds to a delivery.
+def _states(stays: DataFrame) -> DataFrame:
+    """One aggregation that keeps both kinds of state: each id's deliveries, and each delivery's row counts."""
+    states = stays.groupingSets([["id", BATCH_FILE], ["delivery_no", BATCH_FILE]], "id", "delivery_no", BATCH_FILE)
+    totals = (f"count_if({test}) AS {name}" for name, test in _ROW_COUNTS.items())
+    return states.agg(*exprs(sightings("delivery_no"), *totals)).drop("delivery_no")
+
 
-    One aggregation keeps both kinds of state. An id is resent in each of its deliveries but the lowest.
+def _news(seen: DataFrame) -> DataFrame:
+    """Each touched delivery's row counts so far, and what each touched id adds to a delivery.
+
+    An id is resent in each of its deliveries but the lowest.
     """
-    states = stays.selectExpr("*", SEEN_AT).groupingSets([["id"], ["delivery_no"]], "id", "delivery_no")
-    totals = (f"count_if({test}) AS {name}" for name, test in _ROW_COUNTS.items())
-    touched = now_and_formerly(states.agg(*exprs(sightings("delivery_no"), *totals))).drop("delivery_no")
     known = "array_contains(formerly, delivery_no)"
-    return touched.selectExpr("*", "explode(now) AS delivery_no").selectExpr(
+    return seen.selectExpr("*", "explode(now) AS delivery_no").selectExpr(
         "delivery_no",
         *(f"IF(id IS NULL, {name}, 0) AS {name}" for name in _ROW_COUNTS),
         f"int(id IS NOT NULL AND NOT {known}) AS ids",

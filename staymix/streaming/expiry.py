@@ -1,33 +1,30 @@
-"""Bounded state: close a group's profile after a pause in its bookings, and start from the baseline if it returns."""
+"""Close a group's profile after a pause in its bookings, and start from the baseline if it returns.
+
+A watermark would silently drop every booking that is picked up late. Here sessions are rows of a table that is laid
+out by their last arrival. A micro-batch reads only the open ones at its end, and reaches further back only as far as
+its own earliest booking.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staymix.functions import exprs
-from staymix.functions.stays import COUNTS_DDL
 from staymix.operators.bookings import prepare
-from staymix.operators.tallies import LAST_POSITIONS, TALLY_FIELDS, apply_tallies, tally
-from staymix.schemas import BOOKING_FIELDS, BOOKING_ORDER, GROUP, GROUP_DDL, STANDING_DDL, UPDATE_YEAR, ddl
-from staymix.session import configured
-from staymix.sources import files
+from staymix.operators.sessions import IDLE_MS, SESSION_TALLY, SPAN, merge_sessions, session_pieces
+from staymix.operators.tallies import LOT_KEY, TALLY, TALLY_FIELDS, apply_tallies
+from staymix.schemas import GROUP, GROUP_DDL, STANDING_DDL, UPDATE_YEAR
 from staymix.sources.bookings import stream_bookings
-from staymix.sources.parquet import read_output
-from staymix.sources.scratch import materialize
-from staymix.streaming.lots import streamed_warm_lots
+from staymix.sources.keyed_table import KeyedTable
+from staymix.sources.scratch import cached
+from staymix.streaming.lots import batch_warm_lots
 from staymix.streaming.replay import Replay
 from staymix.streaming.run import Run
 
-IDLE_MS = 2000
 FIELDS = [*TALLY_FIELDS, "arrived_at"]
-_ORDER = ["arrived_at", *BOOKING_ORDER]
-_KEY = [*GROUP, "last_arrived_at"]
-
-# A value in the state store: the session, then the aggregates of its tally, which Spark stores without their names.
-_STATE = f"{GROUP_DDL}, session STRUCT<start TIMESTAMP, end TIMESTAMP>, {COUNTS_DDL}, " + ", ".join(
-    f"{last} STRUCT<{ddl(BOOKING_FIELDS, _ORDER)}>" for last in LAST_POSITIONS
+_SCHEMA = (
+    f"{GROUP_DDL}, last_arrived_at TIMESTAMP, {STANDING_DDL}, expired BOOLEAN, "
+    f"first_arrived_at TIMESTAMP, tally STRUCT<{SESSION_TALLY}>"
 )
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_LAST_MICROS = "unix_micros(last_arrived_at)"
 
 
 def start_expiring_profile(
@@ -35,55 +32,55 @@ def start_expiring_profile(
     bookings: str,
     weather: str,
     baseline: str,
-    output: str,
+    table: str,
     run: Run,
     year: int = UPDATE_YEAR,
     idle_ms: int = IDLE_MS,
-    disorder_ms: int = 0,
 ) -> StreamingQuery:
-    """Append one closing row for each session of a group, and drop its state.
+    """Maintain a table of sessions, in which an open session gives way to one closing row when it expires.
 
-    A session closes once any counted booking has arrived more than ``idle_ms`` after its last. Files must be picked
-    up in the order of ``arrived_at``, give or take ``disorder_ms``: Spark drops a row whose session has closed.
+    A session expires once any counted booking has arrived more than ``idle_ms`` after its last. Files may come in any
+    order: a late booking adds or corrects a closing row. One without ``arrived_at`` arrives with its micro-batch.
     """
-    run.claim(spark, [output], [bookings, weather, baseline], year=year, idle_ms=idle_ms)
+    run.claim(spark, [table], [bookings, weather, baseline], year=year, idle_ms=idle_ms)
+    warm, seed, sessions = run.warm_days(spark, weather, [year]), run.baseline(spark, baseline), _table(spark, table)
+
+    def apply(stays: DataFrame, batch_id: int) -> None:
+        if sessions.version == batch_id:
+            return
+        with batch_warm_lots(stays, warm, "arrived_at") as lots, cached(session_pieces(lots, idle_ms)) as pieces:
+            earliest, latest = pieces.selectExpr("min(unix_micros(first_arrived_at))", f"max({_LAST_MICROS})").first()
+            if earliest is None:
+                return
+            previous = sessions.notes.get("clock", latest)
+            clock, stored = max(previous, latest), sessions.between(min(previous, earliest) - 1000 * idle_ms)
+            merged = merge_sessions(pieces.unionByName(stored.select(*GROUP, *SPAN, "tally.*")), idle_ms)
+            state = [f"{_LAST_MICROS} < {clock - 1000 * idle_ms}L AS expired", f"struct({', '.join(TALLY)}) AS tally"]
+            sessions.replace(stored, apply_tallies(merged, seed, [*GROUP, *SPAN, *state]), batch_id, clock=clock)
+
     stays = prepare(stream_bookings(spark, bookings, FIELDS, run.max_files), [year])
-    lots = streamed_warm_lots(stays, run.warm_days(spark, weather, [year]), "arrived_at")
-    # The extra millisecond keeps a session open for a booking that arrives exactly at its deadline.
-    timed = lots.withWatermark("arrived_at", f"{disorder_ms + 1} milliseconds")
-    sessions = timed.groupBy(*GROUP, F.session_window("arrived_at", f"{idle_ms} milliseconds"))
-    closed = _session_profiles(sessions.agg(*exprs(*tally(_ORDER))), run.baseline(spark, baseline))
-    with configured(spark, _MERGE_BEFORE_SHUFFLE):
-        return run.append_to_table(closed, output)
+    arrival = "coalesce(arrived_at, current_timestamp()) AS arrived_at"
+    return run.each_batch(stays.selectExpr(*LOT_KEY, "id", arrival), apply)
 
 
-def read_closed_sessions(spark: SparkSession, output: str) -> DataFrame:
-    """The closing rows written so far."""
-    return read_output(spark, output, f"{GROUP_DDL}, last_arrived_at TIMESTAMP, {STANDING_DDL}")
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """All sessions so far, with ``expired``."""
+    return _table(spark, table).read().drop("first_arrived_at", "tally")
 
 
-def read_sessions(spark: SparkSession, output: str, run: Run, idle_ms: int = IDLE_MS) -> DataFrame:
-    """All sessions of a stopped job with ``expired``: those it has closed, and those still in its state."""
-    closed = read_closed_sessions(spark, output).selectExpr("*", "true AS expired")
-    if not files.list_names(spark, f"{run.progress}/commits"):
-        return closed
-    state = spark.read.format("statestore").load(run.progress)
-    tallies = state.selectExpr(f"inline(array(CAST(value AS STRUCT<{_STATE}>)))")
-    held = materialize(_session_profiles(tallies, run.read_frozen(spark, "baseline")), "open-sessions")
-    newest = held.selectExpr("max(last_arrived_at)").scalar()
-    deadline = F.expr(f"last_arrived_at + INTERVAL {idle_ms} MILLISECONDS")
-    return closed.union(held.withColumn("expired", deadline < newest))
+def read_closed_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The closing rows written so far."""
+    return read_sessions(spark, table).where("expired").drop("expired")
 
 
 def stream_profile_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the 2017 bookings, each applied to the opening balances."""
     replay = Replay(spark, data_dir)
-    for bookings in replay.booking_waves(FIELDS, order="unix_seconds(arrived_at)"):
+    for bookings in replay.booking_waves(FIELDS):
         query = start_expiring_profile(spark, bookings, replay.weather, replay.baseline, replay.output, replay.run)
         query.awaitTermination()
-    return read_sessions(spark, replay.output, replay.run)
+    return read_sessions(spark, replay.output)
 
 
-def _session_profiles(tallies: DataFrame, baseline: DataFrame) -> DataFrame:
-    last = f"greatest({', '.join(LAST_POSITIONS)}).arrived_at AS last_arrived_at"
-    return apply_tallies(tallies.selectExpr("*", last), baseline, _KEY)
+def _table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _SCHEMA, [*GROUP, "last_arrived_at"], position=_LAST_MICROS)

@@ -2,25 +2,31 @@
 
 A delivery's files land seconds apart, so it may be spread over several micro-batches, while a backlog brings several
 deliveries in one. A job therefore files what each micro-batch contributes under its deliveries, and then publishes
-the deliveries that were touched from the journal.
+the deliveries that were touched from the journal. A note beside each micro-batch says which batches hold the newest
+delivery, so older folders are neither listed nor read unless an older delivery changes.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from staymix.sources import files
-from staymix.sources.parquet import read_output, write_batch
+from staymix.sources.parquet import write_batch
 from staymix.streaming.run import Run
 
 
 @dataclass(frozen=True)
 class Journal:
-    """A job's filed ``rows``, those among them that the latest micro-batch ``added``, and the deliveries it touched."""
+    """The deliveries that a micro-batch ``touched``, and filed ``rows`` with their ``batch_id``.
+
+    The rows include all of the first touched delivery and of every later one. Unless the micro-batch came
+    ``in_order``, touching no delivery before the newest, they are the whole history.
+    """
 
     rows: DataFrame
-    added: DataFrame
     touched: list[int]
+    in_order: bool
 
     @property
     def affected(self) -> str:
@@ -29,12 +35,20 @@ class Journal:
 
 
 def file_by_delivery(rows: DataFrame, batch_id: int, run: Run, name: str) -> Journal | None:
-    """File a micro-batch's rows in the named journal, and return it unless there were no rows."""
+    """File a micro-batch's rows in the named journal, and return it unless there were no rows. Skip no micro-batch."""
     spark, path = rows.sparkSession, f"{run.checkpoint}/journals/{name}"
     write_batch(rows, batch_id, path, "delivery_no")
-    latest = f"{path}/batch_id={batch_id}"
-    folders = (name.partition("=") for name in files.list_names(spark, latest))
+    folders = (folder.partition("=") for folder in files.list_names(spark, f"{path}/batch_id={batch_id}"))
     touched = [int(value) for column, _, value in folders if column == "delivery_no"]
+
+    earlier = json.loads(files.read_text(spark, f"{path}-newest/{batch_id - 1}.json")) if batch_id else []
+    places = [*earlier, *([delivery_no, batch_id] for delivery_no in touched)]
+    if not files.exists(spark, note := f"{path}-newest/{batch_id}.json"):
+        files.publish_text(spark, note, json.dumps([place for place in places if place[0] == max(places)[0]]))
     if not touched:
         return None
-    return Journal(read_output(spark, path, rows.schema), read_output(spark, latest, rows.schema), touched)
+
+    in_order = all(delivery_no <= min(touched) for delivery_no, _ in earlier)
+    recent = [f"{path}/batch_id={batch}/delivery_no={number}" for number, batch in places if number in touched]
+    reader = spark.read.schema(rows.selectExpr("*", "0L AS batch_id").schema).option("basePath", path)
+    return Journal(reader.parquet(*(recent if in_order else [path])), touched, in_order)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staymix.functions import EARLIER_ROWS, exprs
-from staymix.functions.stays import COUNTS, by_label, count_by_type, sum_counts
+from staymix.functions.stays import COUNTS, COUNTS_DDL, by_label, count_by_type
 from staymix.operators.bookings import prepare
 from staymix.operators.latest import latest_per_key
 from staymix.operators.running import BLOCK, WHOLE, before, cut_hot_groups, with_running
@@ -13,18 +13,21 @@ from staymix.operators.tallies import TALLY_FIELDS, attach_seed, holding_leader,
 from staymix.schemas import BOOKING_ORDER, CHECKIN_KEY, GROUP, GROUP_DDL, UPDATE_YEAR
 from staymix.sources.bookings import stream_bookings
 from staymix.sources.keyed_table import KeyedTable
-from staymix.sources.scratch import materialize
-from staymix.streaming.journal import Journal, file_by_delivery
+from staymix.sources.scratch import cached, materialize
+from staymix.streaming.journal import file_by_delivery
+from staymix.streaming.lots import with_their_weather
 from staymix.streaming.replay import Replay
 from staymix.streaming.run import Run
 
 _STAY = [*GROUP, *BOOKING_ORDER, "stay_type"]
-_KEY = [*GROUP, "change_no"]
+_KEY = ["delivery_no", *GROUP, "change_no"]
 _ADVANCED_SEED = [f"seed_{count} + {count} AS seed_{count}" for count in COUNTS]
 _SCHEMA = (
     f"{GROUP_DDL}, change_no INT, id BIGINT, old_leader STRING, new_leader STRING, new_leader_cnt BIGINT, "
     "delivery_no BIGINT"
 )
+# A group's streamed counts, without its baseline, and its current leader with the number of changes that led there.
+_STANDINGS = f"{GROUP_DDL}, {COUNTS_DDL}, leader STRING, change_cnt INT"
 
 
 def leader_changes(stays: DataFrame, openings: DataFrame) -> DataFrame:
@@ -55,14 +58,20 @@ def start_leader_alerts(
     run.claim(spark, [table], [bookings, weather, baseline], year=year)
     warm, seed = run.warm_days(spark, weather, [year]), run.baseline(spark, baseline)
     alerts = KeyedTable(spark, table, _SCHEMA, _KEY)
+    standings = KeyedTable(spark, f"{run.checkpoint}/standings", _STANDINGS, GROUP)
 
     def publish(stays: DataFrame, batch_id: int) -> None:
-        counted = lookup_join(stays, warm, CHECKIN_KEY, "left_semi").selectExpr(*_STAY)
-        if journal := file_by_delivery(counted, batch_id, run, "stays"):
-            counts = journal.added.groupBy("delivery_no", *GROUP).agg(*exprs(*count_by_type()))
-            openings = _openings(file_by_delivery(counts, batch_id, run, "counts"), alerts.read(), seed)
-            changes = leader_changes(journal.rows.where(journal.affected), openings)
-            alerts.replace(alerts.read().where(journal.affected), changes, batch_id)
+        if standings.version == batch_id:
+            return
+        with with_their_weather(stays, warm) as (stays, days):
+            counted = lookup_join(stays, days, CHECKIN_KEY, "left_semi").selectExpr(*_STAY)
+            if not (journal := file_by_delivery(counted, batch_id, run, "stays")):
+                return
+        redone, stale = journal.rows.where(journal.affected), alerts.before(batch_id).between(min(journal.touched))
+        with cached(_openings(redone, stale, standings, seed, batch_id)) as openings:
+            with cached(leader_changes(redone, openings.drop(*COUNTS))) as changes:
+                alerts.replace(stale, changes, batch_id)
+                standings.upsert(_closings(openings, changes), batch_id)
 
     stream = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [year])
     return run.each_batch(stream.selectExpr(*_STAY, "srch_ci"), publish)
@@ -82,20 +91,31 @@ def stream_leader_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_alerts(spark, replay.output).drop("delivery_no")
 
 
-def _openings(counts: Journal, alerts: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Where the groups of the affected deliveries stood before the first of them."""
-    groups = counts.rows.groupBy(*GROUP)
-    earlier = groups.agg(*exprs(*sum_counts(f"NOT {counts.affected}"), f"bool_or({counts.affected}) AS affected"))
-    changes = alerts.where(f"NOT {counts.affected}").selectExpr(*GROUP, "change_no", "new_leader")
-    seeded = attach_seed(earlier.where("affected"), baseline)
-    return seeded.join(latest_per_key(changes, GROUP, ["change_no"]), GROUP, "left").selectExpr(
+def _openings(stays: DataFrame, alerts: DataFrame, standings: KeyedTable, seed: DataFrame, batch_id: int) -> DataFrame:
+    """Where groups stood before the deliveries that some stays and alerts belong to, and their new streamed counts.
+
+    Both follow from the stored standings by undoing those deliveries, so no earlier one is read.
+    """
+    filed, added = count_by_type(f"batch_id < {batch_id}", "filed_"), count_by_type(f"batch_id = {batch_id}", "added_")
+    groups = stays.groupBy(*GROUP).agg(*exprs(*filed, *added)).join(standings.lookup(stays), GROUP, "left")
+    undone = alerts.groupBy(*GROUP).agg(*exprs("min(struct(change_no, old_leader)) AS undone"))
+    seeded = attach_seed(groups.fillna(0, COUNTS), seed).join(undone, GROUP, "left")
+    return seeded.selectExpr(
         *GROUP,
-        *_ADVANCED_SEED,
-        "coalesce(new_leader, seed_leader) AS seed_leader",
-        "coalesce(change_no, 0) AS earlier_changes",
+        *(f"seed_{count} + {count} - filed_{count} AS seed_{count}" for count in COUNTS),
+        "coalesce(undone.old_leader, leader, seed_leader) AS seed_leader",
+        "coalesce(undone.change_no - 1, change_cnt, 0) AS earlier_changes",
+        *(f"{count} + added_{count} AS {count}" for count in COUNTS),
     )
 
 
+def _closings(openings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The groups' new standings."""
+    last = latest_per_key(changes.select(*GROUP, "change_no", "new_leader"), GROUP, ["change_no"])
+    outcome = ["coalesce(new_leader, seed_leader) AS leader", "coalesce(change_no, earlier_changes) AS change_cnt"]
+    return openings.join(last, GROUP, "left").selectExpr(*GROUP, *COUNTS, *outcome)
+
+
 def _block_openings(steps: DataFrame, openings: DataFrame) -> DataFrame:
     """Where a group stands at the start of each of its blocks."""
     tallies = steps.where(f"{BLOCK} != {WHOLE}").groupBy(*GROUP, BLOCK).agg(*exprs(*tally()))

@@ -1,25 +1,39 @@
-"""Gathering streamed stays into lots before they meet the weather."""
+"""Where a micro-batch of stays meets the frozen weather."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staymix.operators.tallies import LOT_KEY, weigh_lots
+from staymix.functions.dates import parse_date
+from staymix.operators.tallies import gather_lots, weigh_lots
+from staymix.session import fits_broadcast
+from staymix.sources.scratch import cached
 
+# The column by which a snapshot of warm days is partitioned, and its value for a check-in date.
+MONTH = "checkin_month"
+CHECKIN_MONTH = f"trunc({parse_date('srch_ci')}, 'month') AS {MONTH}"
 
-def streamed_warm_lots(stays: DataFrame, warm: DataFrame, *columns: str) -> DataFrame:
-    """The streaming form of ``warm_lots``, for a stream that goes on to an aggregation.
 
-    Spark allows such a stream no earlier aggregation and doesn't adapt its joins to skew, so all bookings of a busy
-    day would meet in one task. Each task therefore gathers its own rows, one Arrow batch at a time and without state.
-    """
-    keys = [*LOT_KEY, *columns]
+def of_year(warm: DataFrame, year: int) -> DataFrame:
+    """One year's folders of a snapshot."""
+    return warm.where(f"year({MONTH}) = {year}")
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lots = pa.table(batch).group_by(keys, use_threads=False).aggregate([("id", "max"), ([], "count_all")])
-            yield from lots.rename_columns({"id_max": "id", "count_all": "booking_cnt"}).to_batches()
 
-    rows = stays.selectExpr(*keys, "id")
-    return weigh_lots(rows.mapInArrow(gather, rows.selectExpr("*", "1L AS booking_cnt").schema), warm)
+@contextmanager
+def with_their_weather(rows: DataFrame, warm: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Rows and the months of a snapshot in which they check in. A snapshot that Spark will broadcast is left whole."""
+    if fits_broadcast(warm):
+        yield rows, warm
+        return
+    with cached(rows):
+        months = [month for (month,) in rows.selectExpr(CHECKIN_MONTH).distinct().collect()]
+        yield rows, warm.where(F.col(MONTH).isin(months))
+
+
+@contextmanager
+def batch_warm_lots(stays: DataFrame, warm: DataFrame, *columns: str) -> Iterator[DataFrame]:
+    """The ``warm_lots`` of a micro-batch, for the actions in a ``with`` block."""
+    with with_their_weather(gather_lots(stays, *columns), warm) as (lots, weather):
+        yield weigh_lots(lots, weather.drop(MONTH))

@@ -7,22 +7,53 @@ from staymix.functions import exprs
 from staymix.operators.bookings import prepare
 from staymix.operators.latest import latest_per_key
 from staymix.operators.profiles import profile_on, stamp
-from staymix.operators.tallies import TALLY_FIELDS, apply_tallies, tally
-from staymix.schemas import BASELINE_YEAR, GROUP, STAMPED_PROFILE, UPDATE_YEAR
+from staymix.operators.tallies import LOT_KEY, TALLY_FIELDS, apply_tallies, merge_tallies, tally, tally_ddl
+from staymix.schemas import BASELINE_YEAR, GROUP, GROUP_DDL, STAMPED_PROFILE, UPDATE_YEAR
 from staymix.sources.bookings import read_bookings, stream_bookings
-from staymix.sources.parquet import read_output
-from staymix.streaming.lots import streamed_warm_lots
+from staymix.sources.keyed_table import KeyedTable
+from staymix.sources.parquet import read_output, write_batch
+from staymix.sources.scratch import cached
+from staymix.streaming.lots import batch_warm_lots, of_year
 from staymix.streaming.replay import Replay
 from staymix.streaming.run import Run
 
 
-def running_profile(stays: DataFrame, warm: DataFrame, baseline: DataFrame) -> DataFrame:
-    """A stream, for update mode, of the stamped profile rows that each micro-batch of stays changes.
+def running_tallies(spark: SparkSession, run: Run) -> KeyedTable:
+    """A job's state of one tally per group."""
+    return KeyedTable(spark, f"{run.checkpoint}/tallies", f"{GROUP_DDL}, {tally_ddl()}", GROUP)
 
-    The state is one tally per group. The baseline is joined after the aggregation, so it is added exactly once.
+
+def frozen_profile(spark: SparkSession, bookings: str, warm: DataFrame, year: int, run: Run) -> DataFrame:
+    """The profile of a year's bookings as they were at the job's first start."""
+    return run.frozen(spark, "baseline", lambda: profile_on(read_bookings(spark, bookings), of_year(warm, year), year))
+
+
+def follow_bookings(
+    spark: SparkSession,
+    bookings: str,
+    warm: DataFrame,
+    baseline: DataFrame,
+    output: str,
+    run: Run,
+    year: int = UPDATE_YEAR,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Stream a year's bookings into a baseline, and write the stamped profile rows that each micro-batch changes.
+
+    A micro-batch is reduced to lots before it meets its months of the weather, and to tallies before it meets the
+    state. The baseline is joined last, so it is added exactly once.
     """
-    tallies = streamed_warm_lots(stays, warm).groupBy(*GROUP).agg(*exprs(*tally()))
-    return stamp(apply_tallies(tallies, baseline))
+    warm, state = of_year(warm, year), running_tallies(spark, run)
+
+    def apply(stays: DataFrame, batch_id: int) -> None:
+        if state.version != batch_id:
+            with batch_warm_lots(stays, warm) as lots, cached(lots.groupBy(*GROUP).agg(*exprs(*tally()))) as arrivals:
+                state.merge(arrivals, lambda rows: rows.groupBy(*GROUP).agg(*exprs(*merge_tallies())), batch_id)
+        changes = stamp(apply_tallies(state.read_last_upsert(), baseline))
+        write_batch(changes.repartition(files_per_batch, "hotel_id") if files_per_batch else changes, batch_id, output)
+
+    stays = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [year])
+    return run.each_batch(stays.selectExpr(*LOT_KEY, "id"), apply)
 
 
 def start_profile_update(
@@ -38,14 +69,12 @@ def start_profile_update(
     """Keep a profile current, writing each micro-batch's changed groups to ``<output>/batch_id=<n>``.
 
     The booking folder is read in batch for the baseline year, at the first start, and as a stream for ``year``. Both
-    years see one snapshot of the weather. Without ``files_per_batch``, each state partition writes its own file.
+    years see one snapshot of the weather. Without ``files_per_batch``, each task writes its own file.
     """
     run.claim(spark, [output], [bookings, weather], baseline_year=baseline_year, year=year)
     warm = run.warm_days(spark, weather, [baseline_year, year])
-    baseline = run.frozen(spark, "baseline", lambda: profile_on(read_bookings(spark, bookings), warm, baseline_year))
-    stays = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [year])
-    changes = running_profile(stays, warm, baseline)
-    return run.write_batches(changes.repartition(files_per_batch, "hotel_id") if files_per_batch else changes, output)
+    baseline = frozen_profile(spark, bookings, warm, baseline_year, run)
+    return follow_bookings(spark, bookings, warm, baseline, output, run, year, files_per_batch)
 
 
 def read_changes(spark: SparkSession, output: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staymix.session import shuffle_partitions
 from staymix.sources import files
 from staymix.sources.bookings import AVRO
+from staymix.sources.parquet import write_table
 from staymix.sources.scratch import scratch_folder
 from staymix.sources.tables import read_table, table_path, table_paths
 from staymix.streaming.run import Run
@@ -49,6 +50,18 @@ class Replay:
         bookings = read_table(self._spark, self._data_dir, "bookings")
         return self._land(bookings, fields, order, AVRO, f"{self.work}/bookings")
 
+    def booking_deliveries(self, fields: Sequence[str]) -> Iterator[str]:
+        """Land the bookings as Avro files one delivery at a time, yielding their folder after each.
+
+        The table is first split by delivery, so that it is scanned once however many deliveries it has.
+        """
+        bookings, folder = read_table(self._spark, self._data_dir, "bookings"), f"{self.work}/bookings"
+        columns = dict.fromkeys([*fields, "delivery_no"])
+        split = write_table(bookings.select(*columns), f"{self.work}/deliveries", "delivery_no")
+        for (number,) in split.select("delivery_no").distinct().orderBy("delivery_no").collect():
+            split.where(split["delivery_no"].eqNullSafe(number)).select(*fields).write.save(folder, AVRO, "append")
+            yield folder
+
     def log_waves(self) -> Iterator[str]:
         """Land the weather log in the order of its timestamps, yielding its folder after each wave."""
         log = read_table(self._spark, self._data_dir, "weather_log")

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from staymix.operators.weather import warm_days
@@ -15,7 +15,9 @@ from staymix.sources import files
 from staymix.sources.locations import require_apart
 from staymix.sources.logs import read_log
 from staymix.sources.parquet import read_output, write_batch, write_table
+from staymix.sources.scratch import scratch_scope
 from staymix.sources.tables import read_profile
+from staymix.streaming.lots import CHECKIN_MONTH, MONTH
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,49 +64,58 @@ class Run:
         elif (first := json.loads(files.read_text(spark, record))) != job:
             raise ValueError(f"{self.checkpoint} was started with {first} and can't resume with {job}")
 
-    def frozen(self, spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def once(self, spark: SparkSession, name: str, step: Callable[[], None]) -> None:
+        """Take a step unless an earlier start has completed it. A step that was interrupted is taken again."""
+        if not files.exists(spark, marker := f"{self.checkpoint}/steps/{name}"):
+            step()
+            files.publish_text(spark, marker, "")
+
+    def frozen(self, spark: SparkSession, name: str, build: Callable[[], DataFrame], *partition_by: str) -> DataFrame:
         """A static input, computed at the first start and then kept with the checkpoint.
 
         A cache would be rebuilt after a lost executor or a restart, from a source that may have moved on.
         """
-        path = self._frozen_path(name)
+        path = f"{self.checkpoint}/frozen/{name}"
         if not files.exists(spark, f"{path}.schema"):
-            files.publish_text(spark, f"{path}.schema", write_table(build(), path).schema.json())
-        return self.read_frozen(spark, name)
-
-    def read_frozen(self, spark: SparkSession, name: str) -> DataFrame:
-        """A static input that an earlier start has frozen."""
-        path = self._frozen_path(name)
+            stored = write_table(build(), path, *partition_by)
+            files.publish_text(spark, f"{path}.schema", stored.schema.json())
+            return stored
         return read_output(spark, path, StructType.fromJson(json.loads(files.read_text(spark, f"{path}.schema"))))
 
     def warm_days(self, spark: SparkSession, weather: str, years: Sequence[int], compacted: bool = True) -> DataFrame:
-        """The frozen snapshot of the years' warm days."""
-        return self.frozen(spark, "warm_days", lambda: warm_days(read_log(spark, weather), years, compacted))
+        """The frozen snapshot of the years' warm days, in a folder for each month."""
+
+        def build() -> DataFrame:
+            days = warm_days(read_log(spark, weather), years, compacted).selectExpr("*", CHECKIN_MONTH)
+            return days.hint("rebalance", MONTH)
+
+        return self.frozen(spark, "warm_days", build, MONTH)
 
     def baseline(self, spark: SparkSession, path: str) -> DataFrame:
         """The frozen copy of a stored profile."""
         return self.frozen(spark, "baseline", lambda: read_profile(spark, path))
 
-    def append_to_table(self, stream: DataFrame, output: str) -> StreamingQuery:
-        """Start or resume a stream that appends its final rows to a Parquet table."""
-        return self._start(stream, lambda writer: writer.format("parquet").option("path", output))
+    def each_batch(
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], every_ms: int = 0
+    ) -> StreamingQuery:
+        """Start or resume a stream that hands each micro-batch's new or changed rows, and its id, to ``apply``.
 
-    def each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start or resume a stream that hands each micro-batch's new or changed rows, and its id, to ``apply``."""
-        return self._start(stream, lambda writer: writer.outputMode("update").foreachBatch(apply))
+        The scratch tables of a micro-batch are removed when it ends. Running ones start at least ``every_ms`` apart.
+        """
 
-    def write_batches(self, stream: DataFrame, output: str) -> StreamingQuery:
-        """Start or resume a stream that writes each micro-batch's new or changed rows to ``<output>/batch_id=<n>``."""
-        return self.each_batch(stream, lambda rows, batch_id: write_batch(rows, batch_id, output))
+        def scoped(rows: DataFrame, batch_id: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                apply(rows, batch_id)
 
-    def _start(self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
-        writer = sink(stream.writeStream.option("checkpointLocation", self.progress))
+        writer = stream.writeStream.option("checkpointLocation", self.progress).outputMode("update")
+        trigger = {"availableNow": True} if self.drain else {"processingTime": f"{every_ms} milliseconds"}
         settings = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         with configured(stream.sparkSession, settings):
-            return (writer.trigger(availableNow=True) if self.drain else writer).start()
+            return writer.foreachBatch(scoped).trigger(**trigger).start()
 
-    def _frozen_path(self, name: str) -> str:
-        return f"{self.checkpoint}/frozen/{name}"
+    def write_batches(self, stream: DataFrame, output: str) -> StreamingQuery:
+        """Start or resume a stream that writes each micro-batch's new or changed rows to ``<output>/batch_id=<n>``."""
+        return self.each_batch(stream, lambda rows, batch_id: write_batch(rows, batch_id, output))
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,28 +1,40 @@
 """Telling, after a streaming aggregation, what is new to a key from what it knew before.
 
-In update mode Spark emits a touched key's new aggregates, but not its old ones. So rows are stamped with their
-micro-batch's timestamp, which rises from batch to batch and is the same in a replay. Whatever carries a key's newest
-stamp came with the current micro-batch.
+In update mode Spark emits a touched key's new aggregates, but not its old ones. So each value is remembered with the
+file that brought it, and each file is made a key of its own. A file belongs to exactly one micro-batch, so the files
+that the aggregation emits are those of the current one. No clock is involved.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-SEEN_AT = "current_timestamp() AS seen_at"
+from staymix.sources.scratch import cached
 
+# The grouping column that is null for real rows, and names the file in the rows that stand for one.
+BATCH_FILE = "batch_file"
 
-def sightings(value: str) -> str:
-    """An aggregate over rows with ``SEEN_AT``: each distinct value, once for every micro-batch that brought it.
 
-    Copies collapse before the shuffle, so a booking has as many sightings as times it was delivered.
-    """
-    return f"collect_set(struct(seen_at, {value} AS value)) AS sightings"
+def traced(stream: DataFrame) -> DataFrame:
+    """A file stream's rows with their ``file``, and beside each a row that has nothing but ``BATCH_FILE``."""
+    rows = stream.selectExpr("*", "xxhash64(_metadata.file_path) AS file")
+    return rows.selectExpr(f"stack(2, struct(*), NULL, NULL, file) AS (row, {BATCH_FILE})").select("row.*", BATCH_FILE)
 
 
-def now_and_formerly(aggregated: DataFrame) -> DataFrame:
-    """Replace ``sightings`` by two arrays of distinct values: those seen by ``now``, and those seen ``formerly``."""
-    earlier = "filter(sightings, sighting -> sighting.seen_at < this_batch)"
-    return aggregated.selectExpr("*", "array_max(sightings.seen_at) AS this_batch").selectExpr(
-        "* EXCEPT (sightings, this_batch)",
-        "array_distinct(sightings.value) AS now",
-        f"array_distinct({earlier}.value) AS formerly",
-    )
+def sightings(value: str) -> str:
+    """An aggregate over ``traced`` rows: each distinct value, once for every file that brought it."""
+    return f"collect_set(struct(file, {value} AS value)) AS sightings"
+
+
+@contextmanager
+def now_and_formerly(touched: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch's real keys, with two arrays of distinct values: those seen by ``now``, and ``formerly``."""
+    with cached(touched):
+        batch = [f"{file}L" for (file,) in touched.select(BATCH_FILE).dropna().collect()]
+        earlier = f"filter(sightings, sighting -> sighting.file NOT IN ({', '.join(batch) or 'NULL'}))"
+        yield touched.where(f"{BATCH_FILE} IS NULL").selectExpr(
+            f"* EXCEPT (sightings, {BATCH_FILE})",
+            "array_distinct(sightings.value) AS now",
+            f"array_distinct({earlier}.value) AS formerly",
+        )

@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from staymix.functions import exprs
 from staymix.operators.bookings import prepare
 from staymix.operators.tallies import LOT_KEY, TALLY_FIELDS
-from staymix.schemas import STAY_FIELDS, UPDATE_YEAR
+from staymix.schemas import GROUP_DDL, STAY_FIELDS, UPDATE_YEAR
 from staymix.sources.bookings import stream_bookings
-from staymix.sources.parquet import read_output
-from staymix.streaming.lots import streamed_warm_lots
-from staymix.streaming.profile_update import read_changes, running_profile
+from staymix.sources.parquet import read_output, write_batch
+from staymix.streaming.lots import batch_warm_lots
+from staymix.streaming.profile_update import follow_bookings, read_changes
 from staymix.streaming.replay import Replay
 
+_LOTS = f"{GROUP_DDL}, srch_ci STRING, stay_type STRING, delivery_no BIGINT, booking_cnt BIGINT"
+
 
 def avro_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four declared fields of every booking, streamed from Avro files into one Parquet folder per micro-batch."""
@@ -26,18 +28,22 @@ def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed 2017 bookings that meet a warm day, counted by day, children flag, stay type and delivery."""
     replay = Replay(spark, data_dir)
     bookings, run = replay.booking_backlog(TALLY_FIELDS)
+    warm = run.warm_days(spark, replay.weather, [UPDATE_YEAR])
+
+    def write_lots(stays: DataFrame, batch_id: int) -> None:
+        with batch_warm_lots(stays, warm) as lots:
+            write_batch(lots, batch_id, replay.output)
+
     stays = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [UPDATE_YEAR])
-    lots = streamed_warm_lots(stays, run.warm_days(spark, replay.weather, [UPDATE_YEAR]))
-    run.write_batches(lots, replay.output).awaitTermination()
-    written = read_output(spark, replay.output, lots.schema)
+    run.each_batch(stays.selectExpr(*LOT_KEY, "id"), write_lots).awaitTermination()
+    written = read_output(spark, replay.output, _LOTS)
     return written.groupBy(*LOT_KEY).agg(*exprs("sum(booking_cnt) AS booking_cnt"))
 
 
 def stream_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each micro-batch changes as the 2017 bookings are replayed, in waves, into the opening balances."""
+    """The rows that the main job changes as it streams 2017 into the opening balances, one delivery per micro-batch."""
     replay = Replay(spark, data_dir)
     warm, seed = replay.run.warm_days(spark, replay.weather, [UPDATE_YEAR]), replay.run.baseline(spark, replay.baseline)
-    for bookings in replay.booking_waves(TALLY_FIELDS):
-        stays = prepare(stream_bookings(spark, bookings, TALLY_FIELDS), [UPDATE_YEAR])
-        replay.run.write_batches(running_profile(stays, warm, seed), replay.output).awaitTermination()
+    for bookings in replay.booking_deliveries(TALLY_FIELDS):
+        follow_bookings(spark, bookings, warm, seed, replay.output, replay.run).awaitTermination()
     return read_changes(spark, replay.output).drop("batch_timestamp")

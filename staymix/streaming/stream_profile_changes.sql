@@ -1,9 +1,10 @@
--- A replay lands the lower half of the delivery numbers as micro-batch 0, and the rest as micro-batch 1.
-WITH steps AS (
-    SELECT *, (2 * delivery_no > (SELECT min(delivery_no) + max(delivery_no) FROM bookings))::BIGINT AS wave,
+-- Each delivery is one micro-batch, and micro-batches count from 0.
+WITH waves AS (SELECT delivery_no, row_number() OVER (ORDER BY delivery_no) - 1 AS wave FROM bookings GROUP BY 1),
+steps AS (
+    SELECT *,
            seed[tie_rank] + row_number() OVER (PARTITION BY hotel_id, withChildren, stay_type
                                                ORDER BY delivery_no, id) AS reached
-    FROM seeded
+    FROM seeded JOIN waves USING (delivery_no)
 ),
 touches AS (SELECT DISTINCT wave AS batch_id, hotel_id, withChildren FROM steps)
 SELECT hotel_id, withChildren,

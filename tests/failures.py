@@ -1,5 +1,6 @@
 """Stopping jobs at the worst moments."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -31,3 +32,19 @@ def forget_last_commit(run: Run) -> None:
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
+
+
+@contextmanager
+def restamp_last_batch(run: Run, shift_ms: int) -> Iterator[None]:
+    """Fail a micro-batch before it does anything, and set its planned time to that of the one before plus a shift."""
+
+    def interrupt(_spark) -> None:
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("staymix.streaming.run.scratch_scope", interrupt)
+        yield
+    previous, last = sorted(Path(run.progress).glob("offsets/[0-9]*"), key=lambda path: int(path.name))[-2:]
+    then, now = (json.loads(path.read_text().splitlines()[1])["batchTimestampMs"] for path in (previous, last))
+    last.write_text(last.read_text().replace(str(now), str(then + shift_ms)))
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)

@@ -1,8 +1,9 @@
 """The streaming jobs under restarts, replayed micro-batches and deliveries that are split or out of order."""
 
 import random
+import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pytest
@@ -14,12 +15,14 @@ from staymix.sources.bookings import AVRO
 from staymix.sources.tables import table_path
 from staymix.streaming import (
     amendments,
+    chain,
     deduplication,
     delivery_profiles,
     delivery_quality,
     enrichment,
     expiry,
     feed_silence,
+    idle_timeout,
     leader_alerts,
     live_weather,
     profile_update,
@@ -31,7 +34,7 @@ from staymix.streaming.run import Run
 from tests.awkward import awkward_tables
 from tests.builders import balance, booking, frame, instant, land_bookings, land_records, record, rows_of, write_tables
 from tests.comparison import assert_as_specified
-from tests.failures import forget_last_commit, interrupted_before_publishing
+from tests.failures import forget_last_commit, interrupted_before_publishing, restamp_last_batch
 
 DAY = "2017-05-05"
 
@@ -86,13 +89,33 @@ _JOBS = [
         delivery_profiles.start_change_feed,
         delivery_profiles.read_deliveries,
         static=_SEEDED,
+        published_last="tallies",
     ),
     Job(
         expiry.stream_profile_expiry,
         expiry.start_expiring_profile,
-        lambda spark, output: expiry.read_sessions(spark, output, drained(Path(output).parent)),
+        expiry.read_sessions,
         static=_SEEDED,
-        order=lambda row: row["arrived_at"],
+        published_last="output",
+    ),
+    Job(
+        idle_timeout.stream_idle_timeout,
+        idle_timeout.start_idle_timeout,
+        lambda spark, output: idle_timeout.total_counts(
+            idle_timeout.read_session_changes(spark, output),
+            spark.read.parquet(str(Path(output).with_name("checkpoint") / "frozen" / "baseline")),
+        ),
+        static=_SEEDED,
+        published_last="open_sessions",
+    ),
+    Job(
+        chain.compact_publish_profile,
+        chain.start_profile_chain,
+        chain.read_chain_profile,
+        static=_WEATHER,
+        order=baseline_year_first,
+        outputs=("published", "output"),
+        published_last="tallies",
     ),
     Job(enrichment.stream_bookings_enrich, enrichment.start_enrichment, enrichment.read_enriched, static=_WEATHER),
     Job(
@@ -147,6 +170,9 @@ _JOBS = [
         published_last="output",
     ),
 ]
+# The jobs that keep a journal take a shorter way while deliveries come in order.
+_STATES = {delivery_profiles.start_change_feed: "tallies", leader_alerts.start_leader_alerts: "standings"}
+_JOBS += [replace(job, order=by_delivery, published_last=_STATES[job.start]) for job in _JOBS if job.start in _STATES]
 
 
 def drained(folder: Path) -> Run:
@@ -247,16 +273,83 @@ def test_an_idle_group_closes_once_drops_its_state_and_returns_from_the_baseline
         )
         query.awaitTermination()
         closed = rows_of(expiry.read_closed_sessions(spark, output), "withChildren", "short_stay_cnt")
-        return closed, query.lastProgress.stateOperators[0].numRowsTotal
+        return closed, expiry.read_sessions(spark, output).where("NOT expired").count()
 
     assert arrive("00", children=0) == ([], 1)
     assert arrive("02", children=0) == ([], 1)
     assert arrive("04.001", children=1) == ([(False, 12)], 1)
     assert arrive("05", children=0) == ([(False, 12)], 2)
-    sessions = rows_of(expiry.read_sessions(spark, output, run), "withChildren", "short_stay_cnt", "expired")
+    sessions = rows_of(expiry.read_sessions(spark, output), "withChildren", "short_stay_cnt", "expired")
     assert sessions == [(False, 11, False), (False, 12, True), (True, 1, False)]
 
 
+def test_late_and_ancient_arrivals_add_join_and_reopen_sessions(spark, tmp_path, one_hotel):
+    output, ancient = str(tmp_path / "output"), instant("1969-12-31T23:59:59")
+    at = [instant(f"2017-06-01T00:00:{second:02d}") for second in range(11)]
+    steps = [
+        ([at[10]], [(at[10], 11, False)]),
+        ([ancient, at[2], at[6]], [(ancient, 11, True), (at[2], 11, True), (at[6], 11, True), (at[10], 11, False)]),
+        ([at[4], at[8]], [(ancient, 11, True), (at[10], 15, False)]),
+    ]
+    for arrivals, sessions in steps:
+        bookings = land_bookings(spark, tmp_path / "in", [booking(1, DAY, 1, arrived_at=when) for when in arrivals])
+        expiry.start_expiring_profile(spark, bookings, *one_hotel, output, drained(tmp_path)).awaitTermination()
+        assert rows_of(expiry.read_sessions(spark, output), "last_arrived_at", "short_stay_cnt", "expired") == sessions
+
+
+def test_files_of_only_four_fields_arrive_with_their_micro_batch(spark, tmp_path, one_hotel):
+    bookings, output, run = str(tmp_path / "in"), str(tmp_path / "output"), drained(tmp_path)
+    for copies in (2, 1):
+        rows = frame(spark, "bookings", [booking(1, DAY, 1)] * copies)
+        rows.select(*STAY_FIELDS).write.save(bookings, AVRO, "append")
+        expiry.start_expiring_profile(spark, bookings, *one_hotel, output, run, idle_ms=1).awaitTermination()
+    assert rows_of(expiry.read_sessions(spark, output), "short_stay_cnt", "expired") == [(11, False), (12, True)]
+
+
+def test_a_running_job_closes_an_idle_group_once_without_any_further_file(spark, tmp_path, one_hotel):
+    bookings, output = land_bookings(spark, tmp_path / "in", [booking(1, DAY, 1)] * 2), str(tmp_path / "output")
+
+    def changes() -> list[tuple]:
+        written = rows_of(idle_timeout.read_session_changes(spark, output), "batch_id", "short_stay_cnt", "expired")
+        return [row[1:] for row in written]
+
+    query = idle_timeout.start_idle_timeout(spark, bookings, *one_hotel, output, Run(str(tmp_path / "checkpoint")))
+    try:
+        closing, patience = tmp_path / "checkpoint" / "open_sessions" / "versions" / "2.json", time.monotonic() + 120
+        while not (closing.exists() and (12, True) in changes()) and time.monotonic() < patience:
+            query.awaitTermination(1)
+        committed = query.lastProgress.batchId
+        while query.lastProgress.batchId == committed and time.monotonic() < patience:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    land_bookings(spark, tmp_path / "in", [booking(1, DAY, 1)])
+    idle_timeout.start_idle_timeout(spark, bookings, *one_hotel, output, drained(tmp_path)).awaitTermination()
+    assert changes() == [(12, False), (12, True), (11, False)]
+
+
+_REMEMBERING = (
+    amendments.start_amended_profile,
+    deduplication.start_deduplication,
+    delivery_quality.start_delivery_quality,
+)
+
+
+@pytest.mark.parametrize("job", [job for job in _JOBS if job.start in _REMEMBERING], ids=lambda job: job.start.__name__)
+def test_a_clock_that_stands_still_or_steps_back_changes_nothing(spark, tmp_path, job):
+    deliveries = [[booking(1, DAY, nights, id=1, delivery_no=n)] for n, nights in enumerate([1, 1, 20])]
+    data_dir = write_tables(tmp_path / "data", bookings=sum(deliveries, []), weather_log=[record(1, DAY, 5)])
+    static = [table_path(data_dir, name) for name in job.static]
+    output, run = str(tmp_path / "output"), drained(tmp_path)
+    for rows, shift_ms in zip(deliveries, [None, 0, -5000]):
+        bookings = land_bookings(spark, tmp_path / "in", rows)
+        if shift_ms is not None:
+            with restamp_last_batch(run, shift_ms), pytest.raises(StreamingQueryException):
+                job.start(spark, bookings, *static, output, run).awaitTermination()
+        job.start(spark, bookings, *static, output, run).awaitTermination()
+    assert_as_specified(job.read(spark, output), job.query, data_dir, least_rows=1)
+
+
 def test_a_group_is_removed_when_its_last_booking_moves_away(spark, tmp_path, one_hotel):
     table = str(tmp_path / "profile")
     for delivery_no, children in enumerate([0, 1]):
