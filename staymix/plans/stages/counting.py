@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymix.functions import exprs
 from staymix.functions.stays import COUNTS, LEADER, highest
+from staymix.functions.weather import is_warm
 from staymix.operators.bookings import prepare
 from staymix.operators.profiles import add_up, warm_counts, with_leader
 from staymix.operators.skew import lookup_join
 from staymix.operators.tallies import attach_seed, holding_leader, tally, warm_lots
-from staymix.operators.weather import warm_days
-from staymix.schemas import BASELINE_YEAR, CHECKIN_KEY, GROUP, UPDATE_YEAR
+from staymix.operators.weather import checkin_records, warm_days, with_temperature
+from staymix.schemas import BASELINE_YEAR, CHECKIN_KEY, GROUP, RECORD_ORDER, UPDATE_YEAR
 from staymix.sources.tables import read_profile, read_tables, table_path
 
 
 def weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 2016 booking rows that match a warm record of the uncompacted log, and how many records each matches."""
+    """The 2016 booking rows that match warm records of the uncompacted log: how many, and the newest's temperature."""
     bookings, log = read_tables(spark, data_dir, "bookings", "weather_log")
     stays = prepare(bookings, [BASELINE_YEAR]).select("id", *CHECKIN_KEY, "withChildren", "stay_type")
-    joined = lookup_join(stays, warm_days(log, [BASELINE_YEAR], compacted=False), CHECKIN_KEY, "inner")
-    return joined.selectExpr(*stays.columns, "weight AS warm_record_cnt")
+    records = with_temperature(checkin_records(log, [BASELINE_YEAR])).where(is_warm())
+    newest = f"max(struct({', '.join(RECORD_ORDER)}, avg_tmpr_c)).avg_tmpr_c AS avg_tmpr_c"
+    days = records.groupBy(*CHECKIN_KEY).agg(*exprs("count(*) AS warm_record_cnt", newest))
+    return lookup_join(stays, days, CHECKIN_KEY, "inner").select(*stays.columns, "warm_record_cnt", "avg_tmpr_c")
 
 
 def stay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
