@@ -50,7 +50,7 @@ STARTER_EXCEPTIONS = (
 _PADDING_WORDS = 50
 # What learning assumes: the odds that a word is abusive, and the share of an abusive word's texts labelled toxic.
 _PRIOR_ODDS, _ABUSIVE_PRECISION = 1e-4, 0.95
-_LEAST_WEIGHT = 0.2
+_LEAST_WEIGHT, _LONGEST_TERM = 0.2, 64
 # The lengths of the stems that are tried, and how many different words of toxic texts must begin with one.
 _SHORTEST_STEM, _LONGEST_STEM, _STEM_WORDS = 4, 8, 3
 _CHUNK_BYTES = 2**24
@@ -108,8 +108,8 @@ def learn_lexicon(
         + F.col("clean") * math.log((1 - _ABUSIVE_PRECISION) / clean_share)
     )
     weight = (F.expr("1 - clean / texts") / (1 + F.exp(-log_odds))).alias("weight")
-    weighted = words.unionByName(_stems(words)).select("term", weight).where(F.col("weight") >= _LEAST_WEIGHT)
-    learnt = dict(weighted.orderBy(F.desc("weight"), "term").take(max_terms))
+    weighted = words.unionByName(_stems(words)).where(F.length("term") <= _LONGEST_TERM).select("term", weight)
+    learnt = dict(weighted.where(F.col("weight") >= _LEAST_WEIGHT).orderBy(F.desc("weight"), "term").take(max_terms))
     terms = learnt | {term: max(given, learnt.get(term, 0)) for term, given in start.terms.items()}
     return _with_fitted_threshold(replace(start, terms=terms), examples)
 
