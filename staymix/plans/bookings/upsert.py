@@ -17,7 +17,7 @@ _CONTENT = ["hotel_id", "srch_ci", "srch_co", "srch_children_cnt"]
 _FIELDS = ["id", *_CONTENT, "delivery_no"]
 _SCHEMA = (
     f"{ddl(BOOKING_FIELDS, _FIELDS)}, first_delivery_no BIGINT, version_cnt INT, amended BOOLEAN, "
-    "deliveries ARRAY<BIGINT>"
+    "_deliveries ARRAY<BIGINT>"
 )
 
 
@@ -41,10 +41,10 @@ def merge_deliveries(
     merged = dict(current.notes.get("deliveries", []))
     if pending := [number for number, checksum in landed.items() if merged.get(number) != checksum]:
         versions = rows.where(F.col("delivery_no").isin(pending))
-        arrivals = versions.selectExpr("*", "array(delivery_no) AS deliveries", "false AS amended")
+        arrivals = versions.selectExpr("*", "array(delivery_no) AS _deliveries", "false AS amended")
         arrivals = materialize(arrivals, "arrivals") if current.exists else arrivals
         current.merge(arrivals, _combine, deliveries=sorted((merged | landed).items()))
-    return current.read().drop("deliveries")
+    return current.read()
 
 
 def bookings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,9 @@ def _combine(histories: DataFrame) -> DataFrame:
     merged = histories.groupBy("id").agg(
         *exprs(
             f"max(struct(delivery_no, {content})) AS latest",
-            "sort_array(array_distinct(flatten(collect_set(deliveries)))) AS deliveries",
+            "sort_array(array_distinct(flatten(collect_set(_deliveries)))) AS _deliveries",
             f"bool_or(amended) OR min(struct({content})) != max(struct({content})) AS amended",
         )
     )
-    history = ["deliveries[0] AS first_delivery_no", "size(deliveries) AS version_cnt", "amended", "deliveries"]
+    history = ["_deliveries[0] AS first_delivery_no", "size(_deliveries) AS version_cnt", "amended", "_deliveries"]
     return merged.selectExpr("id", "latest.*", *history)

@@ -77,7 +77,7 @@ class KeyedTable:
         return earlier
 
     def read(self, with_version: bool = False) -> DataFrame:
-        """The current rows, optionally with the version that last wrote each.
+        """The current rows, optionally with the version that last wrote each, but no other column named ``_...``.
 
         The oldest and largest part is only filtered by the changed keys, which takes no shuffle while they are few.
         """
@@ -85,7 +85,8 @@ class KeyedTable:
         if later := self._parts[1:]:
             changes = self._scan(later)
             rows = rows.join(changes, self.keys, "left_anti").unionByName(self._newest(changes, later))
-        return self._visible(rows, *([VERSION] if with_version else []))
+        bookkeeping = (field.name for field in self._fields if field.name.startswith("_"))
+        return self._visible(rows, *([VERSION] if with_version else [])).drop(*bookkeeping)
 
     def read_last_upsert(self) -> DataFrame:
         """The rows that the latest version stored."""
@@ -99,7 +100,7 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The current rows that match a ``wanted`` row in the key, or ``on`` a part of it that decides the position."""
         if not self.exists:
-            return self.read()
+            return self._visible(self._scan([]))
         on = list(on or self.keys)
         found = self._scan(self._parts, self._spans(wanted)).join(wanted.selectExpr(*on).distinct(), on, "left_semi")
         return self._visible(self._newest(found, self._parts))

@@ -22,7 +22,7 @@ from staymix.streaming.run import Run
 FIELDS = [*TALLY_FIELDS, "arrived_at"]
 _SCHEMA = (
     f"{GROUP_DDL}, last_arrived_at TIMESTAMP, {STANDING_DDL}, expired BOOLEAN, "
-    f"first_arrived_at TIMESTAMP, tally STRUCT<{SESSION_TALLY}>"
+    f"first_arrived_at TIMESTAMP, _tally STRUCT<{SESSION_TALLY}>"
 )
 _LAST_MICROS = "unix_micros(last_arrived_at)"
 
@@ -54,8 +54,8 @@ def start_expiring_profile(
                 return
             previous = sessions.notes.get("clock", latest)
             clock, stored = max(previous, latest), sessions.between(min(previous, earliest) - 1000 * idle_ms)
-            merged = merge_sessions(pieces.unionByName(stored.select(*GROUP, *SPAN, "tally.*")), idle_ms)
-            state = [f"{_LAST_MICROS} < {clock - 1000 * idle_ms}L AS expired", f"struct({', '.join(TALLY)}) AS tally"]
+            merged = merge_sessions(pieces.unionByName(stored.select(*GROUP, *SPAN, "_tally.*")), idle_ms)
+            state = [f"{_LAST_MICROS} < {clock - 1000 * idle_ms}L AS expired", f"struct({', '.join(TALLY)}) AS _tally"]
             sessions.replace(stored, apply_tallies(merged, seed, [*GROUP, *SPAN, *state]), batch_id, clock=clock)
 
     stays = prepare(stream_bookings(spark, bookings, FIELDS, run.max_files), [year])
@@ -65,7 +65,7 @@ def start_expiring_profile(
 
 def read_sessions(spark: SparkSession, table: str) -> DataFrame:
     """All sessions so far, with ``expired``."""
-    return _table(spark, table).read().drop("first_arrived_at", "tally")
+    return _table(spark, table).read().drop("first_arrived_at")
 
 
 def read_closed_sessions(spark: SparkSession, table: str) -> DataFrame:
