@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.llm.batches import Batches, chunks, offsets_of, ranges
-from staymix.llm.markup import ARTICLE, PLAIN, PageReader
+from staymix.llm.markup import ARTICLE, PLAIN, Block, read_pages
 from staymix.llm.suffix_array import Repeats
 from staymix.llm.tables import read_corpus
 from staymix.sources.scratch import materialize
@@ -36,8 +36,8 @@ _ZONE_FACTOR = 5.0
 _BLOCK_START, _BLOCK_END = -1, -2
 
 _HOST = r"lower(regexp_extract(coalesce(url, ''), r'^\s*(?:(?:\w[\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)', 1))"
-_BLOCKS = "ARRAY<STRUCT<text STRING, slot BIGINT, zone INT, reach INT>>"
-_BLOCKS_TYPE = pa.list_(pa.struct({"text": pa.string(), "slot": pa.int64(), "zone": pa.int32(), "reach": pa.int32()}))
+_BLOCKS = "ARRAY<STRUCT<text STRING, slot BIGINT, zone INT, is_title BOOLEAN, reach INT>>"
+_BLOCKS_TYPE = pa.list_(pa.struct(zip(Block._fields, [pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int32()])))
 
 
 def extract_main_text(
@@ -80,8 +80,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parse(batches: Batches) -> Batches:
     for chunk in chunks(batches, "html", _CHUNK_BYTES):
-        reader = PageReader()
-        blocks = pa.array([reader.blocks(html or "") for html in chunk["html"].to_pylist()], _BLOCKS_TYPE)
+        blocks = pa.array(read_pages(chunk["html"].fill_null("").to_pylist()), _BLOCKS_TYPE)
         yield chunk.drop_columns("html").append_column("blocks", blocks)
 
 
@@ -97,6 +96,7 @@ class _Site:
         self._sizes = pc.list_value_length(words).to_numpy()
         self._slots = np.unique(blocks.field("slot").to_numpy(), return_inverse=True)[1]
         self._zones, self._reach = blocks.field("zone").to_numpy(), blocks.field("reach").to_numpy()
+        self._titles = np.flatnonzero(blocks.field("is_title").to_numpy(zero_copy_only=False))
         self._place_on_page = ranges(0, block_counts)
         self._page_of_block = np.repeat(np.arange(self._pages), block_counts)
         self._block_of_word = np.repeat(np.arange(len(blocks)), self._sizes)
@@ -130,7 +130,7 @@ class _Site:
         return repeats.cover(site_wide)[word_positions] | templated[self._block_of_word]
 
     def in_main_text(self, remaining: np.ndarray) -> np.ndarray:
-        """The words up to the end of each page's weightiest container, in zones no worse than that container's."""
+        """The words from each page's title to the end of its weightiest container, in that one's zone or a better."""
         evidence = self._per_block(remaining) * np.where(self._zones >= PLAIN, _ZONE_FACTOR**self._zones, 0)
         # A container is known by its last block.
         containers = np.arange(len(evidence)) - self._place_on_page + self._reach - 1
@@ -138,7 +138,12 @@ class _Site:
         ranked = np.lexsort([-weights, self._page_of_block])
         anchors = ranked[np.arange(len(ranked)) - self._place_on_page]
         inside = (self._zones >= np.maximum(self._zones[anchors], PLAIN)) & (self._place_on_page < self._reach[anchors])
-        return inside[self._block_of_word]
+        # The text starts at the last title before that container, or else with the container if the title is in it.
+        titles, starts = self._titles[inside[self._titles]], np.zeros(self._pages, np.int64)
+        starts[self._page_of_block[titles]] = anchors[titles]
+        leading = titles[titles < anchors[titles]]
+        starts[self._page_of_block[leading]] = leading
+        return (inside & (np.arange(len(inside)) >= starts[self._page_of_block]))[self._block_of_word]
 
     def _find_repeats(self, repeat_tokens: int) -> tuple[Repeats, np.ndarray, np.ndarray]:
         """The repeats in the token stream, the position of each word in it, and the block of each token.

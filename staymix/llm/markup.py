@@ -3,6 +3,8 @@
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Callable, Iterable
+from functools import cache
 from html import unescape
 from typing import NamedTuple
 
@@ -27,6 +29,7 @@ _ASIDE_NAMES = frozenset(
 _FRAME_NAMES = frozenset(
     "banner breadcrumb breadcrumbs form header masthead menu nav navbar navigation pagination".split()
 )
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 
 # Text, a comment or declaration, an element that holds no markup, or a tag. What is never closed runs to the end.
 _TOKEN = re.compile(
@@ -58,6 +61,7 @@ class Block(NamedTuple):
     text: str
     slot: int
     zone: int
+    is_title: bool
     reach: int
 
 
@@ -68,17 +72,24 @@ class _Element(NamedTuple):
     zone: int = PLAIN
 
 
-class PageReader:
-    """Reads pages one after another, remembering the elements that it has worked out."""
+def read_pages(pages: Iterable[str]) -> list[list[Block]]:
+    """Each page's visible blocks in order, with references decoded and white space collapsed. Any text is a page."""
+    child = cache(_child)
+    return [_Page(child).read(html) for html in pages]
 
-    def __init__(self) -> None:
-        self._known: dict[tuple[_Element, str, str], _Element] = {}
 
-    def blocks(self, html: str) -> list[Block]:
-        """A page's visible blocks in order, with references decoded and white space collapsed. Any text is a page."""
+class _Page:
+    """The open elements and the blocks so far. Inline elements are tracked only where they may hide text."""
+
+    def __init__(self, child: Callable[[_Element, str, str], _Element]):
+        self._child = child
         self._stack, self._open = [_Element()], defaultdict(int)
         self._blocks, self._reach = [], {}
-        self._pieces, self._linked, in_link = [], 0, False
+        self._pieces, self._linked = [], 0
+        self._unwrapped = False
+
+    def read(self, html: str) -> list[Block]:
+        in_link = False
         for text, _, closing, tag, attributes in _TOKEN.findall(_LONG_REFERENCE.sub(r"&#\1", html)):
             tag = tag.lower()
             if text or tag == "br":
@@ -102,11 +113,20 @@ class PageReader:
             self._end_block()
             while (unclosed := self._stack[-1].tag) == "p" or unclosed in _ENDED_BY_SIBLING.get(tag, ()):
                 self._close(unclosed)
+        zone = self._stack[-1].zone
+        if tag == "h1" and not self._unwrapped and (zone == ASIDE or (zone == FRAME and self._open["form"])):
+            self._unwrap()
         if tag not in _VOID and not attributes.endswith("/"):
-            key = (self._stack[-1], tag, attributes)
-            self._stack.append(self._known.get(key) or self._known.setdefault(key, _child(*key)))
+            self._stack.append(self._child(self._stack[-1], tag, attributes))
             self._open[tag] += 1
 
+    def _unwrap(self) -> None:
+        """A form or a "sidebar" that holds the page's title is its layout. Judge the open elements by tag alone."""
+        self._unwrapped = True
+        for depth, element in enumerate(self._stack[1:], 1):
+            names = [] if element.tag == "form" else [element.tag]
+            self._stack[depth] = element._replace(zone=_zone(self._stack[depth - 1].zone, element.tag, names))
+
     def _close(self, tag: str) -> None:
         """Close the innermost open element of a name, and whatever was left open inside it."""
         closed = None
@@ -122,7 +142,7 @@ class PageReader:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             tag, slot, container, zone = next(outer for outer in reversed(self._stack) if outer.zone != HIDDEN)
             mostly_links = zone != ARTICLE and 2 * self._linked > len(text) and tag != "h1"
-            self._blocks.append((text, slot, FRAME if mostly_links else zone, container))
+            self._blocks.append((text, slot, FRAME if mostly_links else zone, tag == "h1", container))
         self._pieces, self._linked = [], 0
 
 
@@ -149,4 +169,5 @@ def _zone(outer: int, tag: str, names: list[str]) -> int:
     if tag == "article":
         return ASIDE if outer == ARTICLE else ARTICLE
     # The header of an article holds its title.
-    return FRAME if _FRAME_NAMES.intersection(names) - ({"header"} if outer == ARTICLE else set()) else outer
+    excused = {"header"} if outer == ARTICLE or not _ARTICLE_NAMES.isdisjoint(names) else set()
+    return FRAME if _FRAME_NAMES.intersection(names) - excused else outer

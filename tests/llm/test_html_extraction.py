@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staymix.llm.html_extraction import extract_main_text, page_main_texts
-from staymix.llm.markup import PageReader
+from staymix.llm.markup import read_pages
 from staymix.llm.suffix_array import Repeats, suffix_array
 from tests.builders import rows_of
 from tests.llm.corpus import frame, in_order, prose, write_corpus
@@ -33,7 +33,7 @@ def test_suffixes_are_sorted_and_repeats_across_owners_are_covered(tokens, lengt
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(_FRAGMENTS)))
 def test_any_text_is_read_as_a_page(pieces):
-    blocks = PageReader().blocks("".join(pieces))
+    (blocks,) = read_pages(["".join(pieces)])
     assert all(block.text and place < block.reach <= len(blocks) for place, block in enumerate(blocks))
 
 
@@ -68,6 +68,9 @@ def test_markup_decides_where_a_host_has_one_page(spark):
         "<header>H</header><article><header><h1>Title</h1></header>Body<aside>S</aside></article><p>Else": "Title Body",
         "<article>Post<article>Comment</article></article><div id=comments><article>More</article></div>": "Post",
         "<div class='page has-sidebar'><p>Text<div class=cookieNotice>Accept</div><p>on</div>": "Text on",
+        "<div class=sidebar-left><div><h1>Title</h1>Body</div><div class=sidebar>Side</div></div>": "Title Body",
+        "<form><div class=x>Buy</div><div class=post-header><h1>Title</h1></div><div>The body</div>": "Title The body",
+        "<div class=x>Buy now</div><div><h1>Title</h1>The body</div>": "Title The body",
         "<form>Search</form><p>Found": "Found",
         "<form><main><p>Inside<span hidden><span>un</span>seen</span><button>Go</button> it</main></form>": "Inside it",
         "<ul><li><a href=/>Home</a><li><a href='/a>b'>About</a></ul>Text": "Text",
