@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staymix.functions import exprs
 from staymix.operators.latest import latest_per_key
-from staymix.session import shuffle_partitions
+from staymix.session import configured, shuffle_partitions
 from staymix.sources import files
 from staymix.sources.parquet import read_output, write_batch
 from staymix.sources.scratch import materialize, scratch_folder
@@ -36,6 +36,11 @@ _ELECTION = ("min(rank) AS keeper", "count(*) AS group_size")
 # Wanted rows are marked in a bitmap of at most this many 64-bit words, which bounds its broadcast.
 _BITMAP_WORDS = 2**20
 _INPUT_BYTES_PER_STATE_PARTITION = 64 * 2**20
+# Left to itself, RocksDB reserves disk space and write buffers for each state partition, however little that holds.
+_FRUGAL_STATE = {
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def start_exact_dedup(
@@ -65,7 +70,7 @@ def start_exact_dedup(
         bodies = rows.select(digest, "body").distinct().groupBy("digest").count()
         write_batch(bodies.where("count > 1").select("digest"), batch_id, f"{output}/collisions")
 
-    with state_on_disk(spark):
+    with state_on_disk(spark), configured(spark, _FRUGAL_STATE):
         changes = arrivals.select(digest, "*").unionByName(entries, allowMissingColumns=True)
         return run.each_batch(changes, file_and_verify)
 
