@@ -13,6 +13,9 @@ import numpy as np
 
 from staymix.llm.batches import offsets_of, ranges
 
+# Adam moves all entries of the query matrix at once. Unscaled, attention hardens before it has learnt where to look.
+_QUERY_SCALE = 1 / 64
+
 
 class Weights(NamedTuple):
     """Views into one flat vector. ``outputs[0]`` chooses the group, and ``outputs[1 + g]`` the place in group g."""
@@ -46,6 +49,7 @@ class Architecture:
         """Small random weights, with biases that make the model start out predicting each symbol's overall share."""
         vector = np.random.default_rng(seed).normal(0, 0.1, sum(map(math.prod, self._shapes))).astype(np.float32)
         groups = shares.reshape(self.branching, self.branching)
+        self.unpack(vector).embeddings[:] *= 3
         self.unpack(vector).outputs[:, :, -1] = np.log(np.vstack([groups.sum(axis=1), groups]) + 1e-12)
         return vector
 
@@ -86,7 +90,7 @@ class Evaluation:
     """The forward pass over a batch of windows."""
 
     def __init__(self, weights: Weights, windows: Windows):
-        self._weights = weights
+        self._weights = weights._replace(query=_QUERY_SCALE * weights.query)
         self._inputs = windows.symbols[:, :-1]
         self._attend()
         self._predict(windows.symbols[:, 1:].ravel(), np.flatnonzero(windows.scored))
@@ -158,7 +162,7 @@ class Evaluation:
         d_scores -= (d_scores * attention).sum(axis=0)
         d_scores *= attention
         d_queries = _flat(d_scores.transpose(1, 2, 0) @ vectors)
-        gradient.query[:] = _flat(vectors).T @ d_queries
+        gradient.query[:] = _QUERY_SCALE * (_flat(vectors).T @ d_queries)
         d_inputs = attention.transpose(1, 0, 2) @ d_mixed
         d_inputs += d_scores.transpose(1, 0, 2) @ self._queries
         d_inputs += (d_queries @ weights.query.T + d_hidden).reshape(vectors.shape)
