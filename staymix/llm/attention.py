@@ -7,12 +7,15 @@ and output maps. The next symbol is predicted in two steps, its group and then i
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from staymix.llm.batches import offsets_of, ranges
 
+# Logits are limited to this size, within which single precision holds their exponentials and any sum of those.
+_LOGIT_LIMIT = 40
 # Adam moves all entries of the query matrix at once. Unscaled, attention hardens before it has learnt where to look.
 _QUERY_SCALE = 1 / 64
 
@@ -91,81 +94,92 @@ class Evaluation:
 
     def __init__(self, weights: Weights, windows: Windows):
         self._weights = weights._replace(query=_QUERY_SCALE * weights.query)
-        self._inputs = windows.symbols[:, :-1]
+        self._inputs = windows.symbols[:, :-1].astype(np.intp)
         self._attend()
         self._predict(windows.symbols[:, 1:].ravel(), np.flatnonzero(windows.scored))
 
     def log_likelihoods(self) -> np.ndarray:
         """For each window, the natural logarithm of the probability of its scored targets."""
         count, context = self._inputs.shape
-        logs = np.log(np.maximum(self._odds.ravel()[self._chosen], np.finfo(np.float32).tiny))
-        return np.bincount(self._rows // context, logs.reshape(2, -1).sum(axis=0), count)
+        chances = self._odds.take(self._chosen) / self._totals
+        logs = np.zeros(count * context)
+        logs[self._rows] = np.log(chances).reshape(2, -1).sum(axis=0)
+        return logs.reshape(count, context) @ np.ones(context)
 
     def backpropagate(self, gradient: Weights) -> None:
         """Overwrite ``gradient`` with that of the negative log likelihood of the batch. This uses up the evaluation."""
         errors, targets = self._odds, len(self._rows)
+        errors *= 1 / self._totals
         errors.ravel()[self._chosen] -= 1
         by_step = np.empty((2 * targets, self._states.shape[1]), self._states.dtype)
         gradient.outputs.fill(0)
-        for node, rows, columns in self._nodes:
-            np.matmul(errors[:, columns], self._states[rows], out=gradient.outputs[node])
-            np.matmul(errors[:, columns].T, self._weights.outputs[node], out=by_step[columns])
-        d_hidden = np.zeros_like(self._hidden)
-        d_hidden[self._rows] = by_step[:targets] + by_step[targets:]
+        for node, states, columns in self._nodes:
+            own_errors = errors[:, columns]
+            np.matmul(own_errors, states, out=gradient.outputs[node])
+            np.matmul(own_errors.T, self._weights.outputs[node], out=by_step[columns])
+        # Both steps are summed into the first half, and the row after it stands for the positions that aren't scored.
+        by_step[:targets] += by_step[targets:]
+        by_step[targets] = 0
+        sources = np.full(self._inputs.size, targets)
+        sources[self._rows] = np.arange(targets)
+        d_hidden = by_step.take(sources, axis=0)
         d_hidden[:, -1] = 0
         d_inputs = self._backpropagate_attention(d_hidden, gradient)
         gradient.positions[:] = d_inputs.sum(axis=0)
-        inputs = self._inputs.ravel()
-        order, counts = np.argsort(inputs, kind="stable"), np.bincount(inputs)
-        seen = np.flatnonzero(counts)
-        gradient.embeddings.fill(0)
-        gradient.embeddings[seen] = np.add.reduceat(_flat(d_inputs).take(order, axis=0), offsets_of(counts)[seen])
+        for coordinate, slopes in enumerate(_flat(d_inputs).T.astype(np.float64, order="C")):
+            gradient.embeddings[:, coordinate] = np.bincount(self._inputs.ravel(), slopes, len(gradient.embeddings))
 
     def _attend(self) -> None:
-        weights, context = self._weights, self._inputs.shape[1]
+        weights = self._weights
         self._vectors = weights.embeddings.take(self._inputs, axis=0)
         self._vectors += weights.positions
         self._queries = (_flat(self._vectors) @ weights.query).reshape(self._vectors.shape)
         scores = _by_key(self._vectors, self._queries)
-        scores += np.tril(np.full((context, context), -np.inf, scores.dtype), -1)[:, None, :]
-        self._attention = _softmax(scores)
+        visible = np.tri(len(scores), dtype=scores.dtype).T[:, None, :]
+        self._attention = _odds(scores)
+        self._attention *= visible.repeat(scores.shape[1], axis=1)
+        self._attention *= 1 / self._attention.sum(axis=0)
         self._mixed = self._attention.transpose(1, 2, 0) @ self._vectors
         self._hidden = _flat(self._mixed) @ weights.value
         self._hidden += _flat(self._vectors)
 
     def _predict(self, targets: np.ndarray, rows: np.ndarray) -> None:
-        """Sort the scored rows by target, so that each group's rows are one slice and take one matrix product."""
+        """Sort the scored rows by their target's group, so that each group is one slice and one matrix product."""
         outputs, count = self._weights.outputs, len(rows)
         branching = outputs.shape[1]
-        self._rows = rows[np.argsort(targets[rows], kind="stable")]
-        groups, places = np.divmod(targets[self._rows], branching)
+        self._rows = rows[np.argsort((targets[rows] // branching).astype(np.uint8), kind="stable")]
+        targets = targets[self._rows]
+        groups = targets // branching
         self._states = self._hidden.take(self._rows, axis=0)
         # The last coordinate is constant, which makes the last column of each output matrix its bias.
         self._states[:, -1] = 1
         bounds = np.searchsorted(groups, np.arange(branching + 1, dtype=groups.dtype)).tolist()
-        self._nodes = [(0, slice(0, count), slice(0, count))] + [
-            (1 + group, slice(start, end), slice(count + start, count + end))
-            for group, (start, end) in enumerate(zip(bounds, bounds[1:]))
+        self._nodes = [(0, self._states, slice(0, count))] + [
+            (1 + group, self._states[start:end], slice(count + start, count + end))
+            for group, (start, end) in enumerate(pairwise(bounds))
             if start < end
         ]
         logits = np.empty((branching, 2 * count), outputs.dtype)
-        for node, own_rows, columns in self._nodes:
-            np.matmul(outputs[node], self._states[own_rows].T, out=logits[:, columns])
-        self._odds = _softmax(logits)
-        self._chosen = np.concatenate([groups, places], dtype=np.int64) * (2 * count) + np.arange(2 * count)
+        for node, states, columns in self._nodes:
+            np.matmul(outputs[node], states.T, out=logits[:, columns])
+        self._odds = _odds(logits)
+        self._totals = self._odds.sum(axis=0)
+        choices = np.concatenate([groups, targets - groups * branching], dtype=np.int64)
+        self._chosen = choices * (2 * count) + np.arange(2 * count)
 
     def _backpropagate_attention(self, d_hidden: np.ndarray, gradient: Weights) -> np.ndarray:
         weights, vectors, attention = self._weights, self._vectors, self._attention
         gradient.value[:] = _flat(self._mixed).T @ d_hidden
         d_mixed = (d_hidden @ weights.value.T).reshape(vectors.shape)
         d_scores = _by_key(vectors, d_mixed)
-        d_scores -= (d_scores * attention).sum(axis=0)
+        d_scores -= np.einsum("kwq,kwq->wq", d_scores, attention)
         d_scores *= attention
         d_queries = _flat(d_scores.transpose(1, 2, 0) @ vectors)
         gradient.query[:] = _QUERY_SCALE * (_flat(vectors).T @ d_queries)
         d_inputs = attention.transpose(1, 0, 2) @ d_mixed
         d_inputs += d_scores.transpose(1, 0, 2) @ self._queries
-        d_inputs += (d_queries @ weights.query.T + d_hidden).reshape(vectors.shape)
+        d_inputs += (d_queries @ weights.query.T).reshape(vectors.shape)
+        d_inputs += d_hidden.reshape(vectors.shape)
         return d_inputs
 
 
@@ -200,8 +214,16 @@ def _by_key(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return products
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """The numerators of a softmax. This uses up the logits.
+
+    In single precision, a logit is written straight into the bits of a float (Schraudolph, 1999). That is within 3%
+    of the exponential up to a common factor, and the probabilities still sum to one, since they are normalised after.
+    """
+    logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp(logits)
+    logits *= 2**23 / math.log(2)
+    bits = logits.astype(np.int32)
+    bits += 127 << 23
+    return bits.view(np.float32)
