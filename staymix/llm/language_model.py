@@ -10,7 +10,6 @@ their counts in the training texts, so every id has a probability and the probab
 
 import math
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,12 @@ from pyspark.sql import functions as F
 
 from staymix.llm.attention import Adam, Architecture, Evaluation, cut_windows
 from staymix.llm.batches import Batches, chunks, offsets_of, spans_of, sum_vectors
-from staymix.llm.subwords import BOUNDARY, ID_COUNT, subword_ids, unpack_ids
+from staymix.llm.subwords import BOUNDARY, ID_COUNT, read_ranks, unpack_ids
 from staymix.llm.tables import in_fold, keyed_texts, read_corpus
-from staymix.llm.unigram import unigram_scores
-from staymix.sources.scratch import materialize
+from staymix.llm.unigram import count_words
+from staymix.session import configured
+from staymix.sources.parquet import write_table
+from staymix.sources.scratch import scratch_folder
 
 OVERLAP = 4
 
@@ -32,6 +33,9 @@ _BATCH_WINDOWS = 250
 _LEARNING_RATE, _STEADY_STEPS = 0.03, 100
 _UNSEEN_COUNT = 0.01
 _CHUNK_BYTES = 2**22
+_SCORED_WINDOWS = 1000
+# Small Arrow batches keep the workers' memory low, and a file open for each round spares the tasks a sort.
+_LEAN_PASSES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m", "spark.sql.maxConcurrentOutputFileWriters": "6"}
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class LanguageModel:
     steps: float = 0.0
 
     def score(self, ids: Column | str = "ids", overlap: int = OVERLAP) -> Column:
-        """The log10 probability of a text's ``subword_ids``, its end included.
+        """The log10 probability of a text's packed subword ids, its end included.
 
         Windows overlap by ``overlap`` tokens, so every token is scored once and with at least that much context.
         """
@@ -61,55 +65,57 @@ class LanguageModel:
 
     def _log_likelihoods(self, packed: pa.Array, overlap: int) -> np.ndarray:
         ids, lengths = unpack_ids(packed)
-        windows = cut_windows(self.symbol_of[ids], lengths, self.architecture.context, overlap)
+        windows = cut_windows(self.symbol_of.take(ids), lengths, self.architecture.context, overlap)
         weights = self.architecture.unpack(self.weights)
-        batches = (slice(start, start + _BATCH_WINDOWS) for start in range(0, len(windows.owners), _BATCH_WINDOWS))
+        batches = (slice(start, start + _SCORED_WINDOWS) for start in range(0, len(windows.owners), _SCORED_WINDOWS))
         logs = np.concatenate([Evaluation(weights, windows.take(rows)).log_likelihoods() for rows in batches])
-        shares = np.add.reduceat(self.log_share[ids], offsets_of(lengths)[:-1]) - self.log_share[BOUNDARY]
+        shares = np.add.reduceat(self.log_share.take(ids), offsets_of(lengths)[:-1]) - self.log_share[BOUNDARY]
         return np.bincount(windows.owners, logs) + shares
 
 
 def train_language_model(texts: DataFrame, architecture: Architecture = Architecture(), seed: int = 0) -> LanguageModel:
-    """Train on all rows of a stored table of ``row_key`` and ``ids``. Without rows, all ids are about equally likely."""
-    counts = sum_vectors(texts.select("ids"), _count_ids, ID_COUNT) + _UNSEEN_COUNT
+    """Train on the ``ids`` of all rows that have a ``round``. Without any, all ids are about equally likely."""
+    counts = sum_vectors(texts.where("round IS NOT NULL").select("ids"), _count_ids, ID_COUNT) + _UNSEEN_COUNT
     symbol_of = np.empty(ID_COUNT, np.uint16)
     symbol_of[np.argsort(-counts, kind="stable")] = np.arange(ID_COUNT) % architecture.symbols
     totals = np.bincount(symbol_of, counts, architecture.symbols)
     weights = architecture.initial(totals / totals.sum(), seed)
     model = LanguageModel(architecture, weights, symbol_of, np.log(counts / totals[symbol_of]))
-    part = F.pmod(F.xxhash64(F.lit(seed), "row_key"), F.lit(_ROUND_ENDS[-1]))
-    for start, end in pairwise((0, *_ROUND_ENDS)):
-        model = _train_round(model, texts.where(part.between(start, end - 1)).select("ids"), seed)
+    for number in range(len(_ROUND_ENDS)):
+        model = _train_round(model, texts.where(F.col("round") == number).select("ids"), seed)
     return model
 
 
 def score_texts(
-    documents: DataFrame, training: Column, vocabulary: str | None = None, architecture: Architecture = Architecture()
+    documents: DataFrame,
+    training: Column,
+    vocabulary: str | None = None,
+    architecture: Architecture = Architecture(),
+    seed: int = 0,
 ) -> DataFrame:
     """Train on the documents for which ``training`` holds, and give every row its log10 probability as ``score``.
 
-    The other columns are ``doc_id``, ``row_key``, ``trained`` and ``n_subwords``. Texts of any length are scored
-    whole, and a null or empty one is just its end. Repeated rows are trained on again and each get a row. Other
-    columns are ignored, and no documents give no rows. For ``vocabulary``, see ``subword_ids``.
+    The other columns are ``doc_id``, ``held_out``, ``n_subwords`` and those of ``WordCounts.with_base_score``. Texts of
+    any length are scored whole, and a null or empty one is just its end. Repeated rows are trained on again and each
+    get a row. Other columns are ignored, and no documents give no rows. For ``vocabulary``, see ``read_ranks``.
     """
-    ids = subword_ids(documents.sparkSession, "text", vocabulary).alias("ids")
-    texts = keyed_texts(documents, training.eqNullSafe(True).alias("trained")).select("row_key", "trained", ids)
-    texts = materialize(texts, "subwords")
-    score = train_language_model(texts.where("trained"), architecture).score().alias("score")
-    return texts.select("row_key.doc_id", "row_key", "trained", F.expr("length(ids) DIV 2 - 1 AS n_subwords"), score)
+    spark, ranks = documents.sparkSession, read_ranks(vocabulary)
+    texts = keyed_texts(documents, training.alias("trained"))
+    part = f"pmod(xxhash64({seed}, row_key), {_ROUND_ENDS[-1]})"
+    rounds = " ".join(f"WHEN trained AND {part} < {end} THEN {number}" for number, end in enumerate(_ROUND_ENDS))
+    with configured(spark, _LEAN_PASSES):
+        words = count_words(texts.where("trained"))
+        encoded = words.encode(texts.selectExpr("row_key", "text", f"CASE {rounds} END AS round"), ranks)
+        encoded = write_table(encoded, scratch_folder(spark, "subwords"), "round")
+        model = train_language_model(encoded, architecture, seed)
+    scored = encoded.withColumns({"score": model.score(), "n_subwords": F.expr("length(ids) DIV 2 - 1")}).drop("ids")
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"]
+    return words.with_base_score(scored).selectExpr("row_key.doc_id", "round IS NULL AS held_out", *figures)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document of a data folder under the attention model and under word unigrams, one fold of ten held out."""
-    documents, training = read_corpus(spark, data_dir, "documents"), ~in_fold(0, folds=10)
-    base = unigram_scores(documents, training).dropDuplicates(["row_key"])
-    return (
-        score_texts(documents, training)
-        .join(base, "row_key")
-        .selectExpr(
-            "doc_id", "NOT trained AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
-        )
-    )
+    return score_texts(read_corpus(spark, data_dir, "documents"), training=~in_fold(0, folds=10))
 
 
 def _count_ids(batches: Batches) -> np.ndarray:
@@ -129,11 +135,12 @@ def _train_round(model: LanguageModel, texts: DataFrame, seed: int) -> LanguageM
         optimiser, random, tokens = Adam(vector), np.random.default_rng(seed), 0
         for chunk in chunks(batches, "ids", _CHUNK_BYTES):
             ids, lengths = unpack_ids(chunk["ids"])
-            windows = cut_windows(model.symbol_of[ids], lengths, architecture.context, overlap=0)
+            windows = cut_windows(model.symbol_of.take(ids), lengths, architecture.context, overlap=0)
             order = random.permutation(len(windows.owners))
             for rows in np.array_split(order, math.ceil(len(order) / _BATCH_WINDOWS)):
                 Evaluation(weights, windows.take(rows)).backpropagate(slopes)
-                optimiser.step(gradient, _LEARNING_RATE / math.sqrt(1 + (model.steps + optimiser.steps) / _STEADY_STEPS))
+                slowdown = math.sqrt(1 + (model.steps + optimiser.steps) / _STEADY_STEPS)
+                optimiser.step(gradient, _LEARNING_RATE / slowdown)
             tokens += len(ids)
         return tokens * np.concatenate([[1, optimiser.steps], vector], dtype=np.float64)
 

@@ -2,16 +2,14 @@
 
 import base64
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-from staymix.llm.batches import lower_words, offsets_of, spans_of
+from staymix.llm.batches import offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Ids are stored in 16 bits. The last one marks the start and the end of a text.
@@ -20,49 +18,42 @@ BOUNDARY = ID_COUNT - 1
 
 # Merging pairs is quadratic in the length of a piece, so a very long word is merged in stretches.
 _PIECES = r" ?[^ ]{1,64}"
-_CHUNK_BYTES = 2**23
 
 
-def subword_ids(spark: SparkSession, text: Column | str, vocabulary: str | None = None) -> Column:
-    """A text's ids between two ``BOUNDARY`` ids, packed as bytes.
-
-    Words lie between ASCII white space, have A-Z lower-cased, and are each encoded with one leading space. The file
-    ``vocabulary`` is read once and broadcast. By default it is the multilingual one in the folder ``TOKENIZER_DIR``.
-    """
+def read_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
+    """The pieces of a vocabulary file and their ids. The default is the multilingual one in ``TOKENIZER_DIR``."""
     lines = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
     if max(ranks.values()) >= BOUNDARY:
         raise ValueError(f"a vocabulary may have at most {BOUNDARY} ids")
-    shared = spark.sparkContext.broadcast(ranks)
-
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(shared.value)
-        for texts in batches:
-            yield pa.concat_arrays([encoder.pack(texts[span]) for span in spans_of(texts, _CHUNK_BYTES)])
-
-    return encode(text)
-
-
-def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of some texts laid end to end, and how many each text has."""
-    texts = packed.to_pylist()
-    return np.frombuffer(b"".join(texts), "<u2"), np.fromiter(map(len, texts), np.int64) // 2
+    return ranks
 
 
-class _Encoder:
-    """Encodes each distinct word of a lot of texts once."""
+class Speller:
+    """Spells words in subword ids, each word with one leading space."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._encoding = tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
         self._starts_word = np.zeros(ID_COUNT, bool)
         self._starts_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
 
-    def pack(self, texts: pa.Array) -> pa.Array:
-        words, owners = lower_words(texts)
-        spelled = self._encoding.encode_to_numpy(" ".join(["", *words.dictionary.tolist()]), disallowed_special=())
-        bounds = np.append(np.flatnonzero(self._starts_word[spelled]), len(spelled))
-        by_word = pa.LargeListArray.from_arrays(bounds, spelled.astype("<u2")).take(words.indices)
-        ends = by_word.offsets.to_numpy()[offsets_of(np.bincount(owners, minlength=len(texts)))[1:-1]]
-        mark = BOUNDARY.to_bytes(2, "little")
-        return pa.array([mark + ids.tobytes() + mark for ids in np.split(by_word.flatten().to_numpy(), ends)])
+    def spell(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, packed as bytes."""
+        line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        ids = self._encoding.encode_to_numpy(f" {line}", disallowed_special=())
+        bounds = 2 * np.append(np.flatnonzero(self._starts_word[ids]), len(ids))
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids.astype("<u2"))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+
+def pack_ids(spellings: pa.Array, word_counts: np.ndarray) -> pa.Array:
+    """Join the spelled words of consecutive texts, each text between two ``BOUNDARY`` ids."""
+    texts = pc.binary_join(pa.ListArray.from_arrays(offsets_of(word_counts).astype(np.int32), spellings), b"")
+    mark = BOUNDARY.to_bytes(2, "little")
+    return pc.binary_join_element_wise(mark, texts, mark, b"")
+
+
+def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts laid end to end, and how many each text has."""
+    texts = packed.to_pylist()
+    return np.frombuffer(b"".join(texts), "<u2"), np.fromiter(map(len, texts), np.int64) // 2

@@ -1,14 +1,22 @@
-"""A word unigram model, the yardstick that a language model's scores are read against."""
+"""A corpus's word counts, which give a unigram yardstick for language models and make encoding cheap.
+
+Tokens are a text's words between ASCII white space, with A-Z lower-cased, and one end. The commonest are broadcast
+with their counts and subword ids. Tasks thus spell only rare words, and the join that finds the counts of those has
+no hot keys.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staymix.functions import exprs
 from staymix.llm.batches import Batches, chunks, lower_words, offsets_of
-from staymix.llm.tables import keyed_texts
+from staymix.llm.subwords import Speller, pack_ids
 from staymix.sources.scratch import materialize
 
 SMOOTHING = 0.1
@@ -16,70 +24,93 @@ COMMON_WORDS = 500_000
 
 # The token that ends every text. No word can be spelled like it.
 _END = " "
+_COMMON_WORD_BYTES = 64
 _CHUNK_BYTES = 2**23
+_ENCODED = "ids BINARY, n_words BIGINT, common_gain DOUBLE, rare_words ARRAY<STRING>"
+
+
+@dataclass(frozen=True)
+class WordCounts:
+    """The ``common`` and the ``rare`` words with their counts, and the numbers of ends, tokens and distinct tokens."""
+
+    common: pa.Table
+    rare: DataFrame
+    ends: int
+    tokens: int
+    distinct: int
+
+    def encode(self, texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+        """Replace ``text`` by its packed subword ``ids``, and by what ``with_base_score`` needs to know of it."""
+        words, gains = self.common["word"].combine_chunks(), _gain(self.common["count"].to_numpy())
+        shared = texts.sparkSession.sparkContext.broadcast((ranks, words, gains, Speller(ranks).spell(words)))
+
+        def encode(batches: Batches) -> Batches:
+            pieces, *common = shared.value
+            speller = Speller(pieces)
+            return (_encoded(chunk, speller, *common) for chunk in chunks(batches, "text", _CHUNK_BYTES))
+
+        return texts.mapInArrow(encode, StructType([*texts.drop("text").schema, *StructType.fromDDL(_ENCODED)]))
+
+    def with_base_score(self, encoded: DataFrame) -> DataFrame:
+        """Add ``n_tokens, n_known, train_tokens`` and ``base_score``, the smoothed log10 probability of the tokens.
+
+        The rows need a ``row_key``. Their ``rare_words`` are read twice, and their other columns once.
+        """
+        texts = encoded.select("row_key", "rare_words").dropDuplicates(["row_key"])
+        found = texts.selectExpr("row_key", "explode(rare_words) AS word").join(self.rare, "word")
+        sums = exprs("count(*) AS known", f"sum(log10(1 + count / {SMOOTHING}D)) AS gain")
+        rare = found.groupBy("row_key").agg(*sums)
+        unknown = float(np.log10(SMOOTHING / (self.tokens + SMOOTHING * (self.distinct + 1))))
+        common = encoded.withColumn("common_words", F.expr("n_words - size(rare_words)")).drop("rare_words")
+        figures = {
+            "n_tokens": F.col("n_words") + 1,
+            "n_known": F.expr("common_words + coalesce(known, 0)") + int(self.ends > 0),
+            "train_tokens": F.lit(self.tokens).cast("long"),
+            "base_score": F.expr(f"(n_words + 1) * {unknown!r}D + common_gain + coalesce(gain, 0)") + _gain(self.ends),
+        }
+        scored = common.join(rare, "row_key", "left").withColumns(figures)
+        return scored.drop("n_words", "common_words", "common_gain", "known", "gain")
+
+
+def count_words(texts: DataFrame, common_words: int = COMMON_WORDS) -> WordCounts:
+    """Count the tokens of all texts exactly. At most ``common_words`` short words become the common ones."""
+    partial = texts.select("text").mapInArrow(_count_tokens, "word STRING, count BIGINT")
+    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    # Counts that sum to N take fewer than sqrt(2N) different values.
+    spectrum = counts.groupBy("count").agg(*exprs("count(*)", f"count_if(word = '{_END}')")).toArrow()
+    values, words, ends = (column.to_numpy() for column in spectrum.sort_by([("count", "descending")]).columns)
+    most_rare = int(values[np.cumsum(words) > common_words].max(initial=0))
+    is_common = f"count > {most_rare} AND octet_length(word) <= {_COMMON_WORD_BYTES}"
+    common, rare = counts.where(f"{is_common} AND word != '{_END}'").toArrow(), counts.where(f"NOT ({is_common})")
+    return WordCounts(common, rare, int(values @ ends), int(values @ words), int(words.sum()))
 
 
-def unigram_scores(documents: DataFrame, training: Column, common_words: int = COMMON_WORDS) -> DataFrame:
-    """For each row: ``row_key, n_tokens, n_known, train_tokens`` and ``base_score``, its smoothed log10 probability.
-
-    Tokens are a text's lower-cased words and one end. They are counted exactly, over all rows for which ``training``
-    holds. Up to ``common_words`` of the commonest are looked up in a broadcast, which takes the hot keys out of the
-    join that looks up all others.
-    """
-    texts = documents.where(training).select("text")
-    counts = texts.mapInArrow(_count_tokens, "word STRING, count BIGINT").groupBy("word").agg(F.sum("count").alias("count"))
-    counts = materialize(counts, "word-counts")
-    # Counts that sum to N take fewer than sqrt(2N) different values.
-    spectrum = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
-    values, words = spectrum["count"].to_numpy(), spectrum["words"].to_numpy()
-    tokens, distinct = int(values @ words), int(words.sum())
-    rare = F.col("count") <= int(values[np.cumsum(words) > common_words].max(initial=0))
-    scanned = materialize(_look_up_common(keyed_texts(documents), counts.where(~rare)), "common-word-scores")
-
-    occurrences = scanned.select("row_key", "rare_words").dropDuplicates(["row_key"])
-    found = occurrences.selectExpr("row_key", "explode(rare_words) AS word").join(counts.where(rare), "word")
-    rest = found.groupBy("row_key").agg(*exprs("count(*) AS known", f"sum(log10(1 + count / {SMOOTHING}D)) AS gain"))
-    unknown = np.log10(SMOOTHING / (tokens + SMOOTHING * (distinct + 1)))
-    return scanned.join(rest, "row_key", "left").select(
-        "row_key",
-        "n_tokens",
-        F.expr("common_known + coalesce(known, 0) AS n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("n_tokens") * float(unknown) + F.expr("common_gain + coalesce(gain, 0)")).alias("base_score"),
-    )
+def _gain(count: np.ndarray | int) -> np.ndarray:
+    """By how much a token's log10 probability exceeds that of an unknown one."""
+    return np.log10(1 + count / SMOOTHING)
 
 
 def _count_tokens(batches: Batches) -> Batches:
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        vocabulary, tokens, _ = _tokens(chunk["text"])
-        yield pa.record_batch({"word": vocabulary, "count": np.bincount(tokens)})
-
-
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of some texts, and for each occurrence the index of the token and of its text."""
-    words, owners = lower_words(texts)
-    vocabulary = pa.concat_arrays([words.dictionary, pa.array([_END], words.dictionary.type)])
-    ends = np.full(len(texts), len(words.dictionary), np.int32)
-    return vocabulary, np.concatenate([words.indices.to_numpy(), ends]), np.concatenate([owners, np.arange(len(texts))])
-
-
-def _look_up_common(texts: DataFrame, common: DataFrame) -> DataFrame:
-    """Sum up what the common tokens gain over unknown ones, and list each text's other tokens as ``rare_words``."""
-    shared = texts.sparkSession.sparkContext.broadcast(common.toArrow())
-
-    def look_up(batches: Batches) -> Batches:
-        table = shared.value
-        gains = np.append(np.log10(1 + table["count"].to_numpy() / SMOOTHING), 0.0)
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
-            vocabulary, tokens, owners = _tokens(chunk["text"])
-            gain = gains[pc.index_in(vocabulary, table["word"]).fill_null(-1).to_numpy()][tokens]
-            missed = np.flatnonzero(gain == 0)
-            missed = missed[np.argsort(owners[missed], kind="stable")]
-            sizes, misses = np.bincount(owners), np.bincount(owners[missed], minlength=len(chunk))
-            rare_words = pa.ListArray.from_arrays(offsets_of(misses).astype(np.int32), vocabulary.take(tokens[missed]))
-            columns = [chunk["row_key"], sizes, sizes - misses, np.bincount(owners, gain), rare_words]
-            yield pa.record_batch(columns, ["row_key", "n_tokens", "common_known", "common_gain", "rare_words"])
-
-    key_type = texts.schema["row_key"].dataType.simpleString()
-    fields = "n_tokens BIGINT, common_known BIGINT, common_gain DOUBLE, rare_words ARRAY<STRING>"
-    return texts.mapInArrow(look_up, f"row_key {key_type}, {fields}")
+        words, _ = lower_words(chunk["text"])
+        yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices.to_numpy())})
+        yield pa.record_batch({"word": [_END], "count": [len(chunk)]})
+
+
+def _encoded(
+    chunk: pa.RecordBatch, speller: Speller, common: pa.Array, gains: np.ndarray, spellings: pa.Array
+) -> pa.RecordBatch:
+    words, owners = lower_words(chunk["text"])
+    places = pc.index_in(words.dictionary, common).fill_null(-1).to_numpy().copy()
+    rare = words.dictionary.filter(places < 0)
+    places[places < 0] = len(common) + np.arange(len(rare))
+    tokens, sizes = places.take(words.indices.to_numpy()), np.bincount(owners, minlength=len(chunk))
+    missed = np.flatnonzero(tokens >= len(common))
+    misses = offsets_of(np.bincount(owners[missed], minlength=len(chunk))).astype(np.int32)
+    found = {
+        "ids": pack_ids(pa.concat_arrays([spellings, speller.spell(rare)]).take(tokens), sizes),
+        "n_words": sizes,
+        "common_gain": np.bincount(owners, np.pad(gains, (0, len(rare))).take(tokens), len(chunk)).astype(np.float64),
+        "rare_words": pa.ListArray.from_arrays(misses, rare.take(tokens[missed] - len(common))),
+    }
+    return pa.record_batch({name: chunk[name] for name in chunk.column_names if name != "text"} | found)
