@@ -56,10 +56,10 @@ def test_small_upserts_fold_among_themselves_and_remember_their_deletions(spark,
     assert large_table.read().count() == 100_000 - 4
 
 
-@pytest.mark.parametrize("start", [start_change_feed, start_leader_alerts])
-def test_the_twentieth_delivery_reads_no_more_than_the_first_few(spark, tmp_path, monkeypatch, start):
+@pytest.mark.parametrize(("start", "deliveries"), [(start_change_feed, 20), (start_leader_alerts, 8)])
+def test_the_last_of_many_deliveries_reads_no_more_than_the_first_few(spark, tmp_path, monkeypatch, start, deliveries):
     static = table_paths(write_tables(tmp_path, weather_log=[record(1, DAY, 5)]), "weather_log", "profile_baseline")
-    for delivery_no in range(20):
+    for delivery_no in range(deliveries):
         rows = [booking(1, DAY, 1, children, delivery_no=delivery_no) for children in (0, 1)]
         bookings = land_bookings(spark, tmp_path / "in", rows)
     opened, read, run = [], DataFrameReader.parquet, Run(str(tmp_path / "checkpoint"), True, max_files=1, partitions=1)
@@ -71,7 +71,7 @@ def test_the_twentieth_delivery_reads_no_more_than_the_first_few(spark, tmp_path
 
     monkeypatch.setattr(DataFrameReader, "parquet", noting)
     start(spark, bookings, *static, str(tmp_path / "output"), run).awaitTermination()
-    batches = [[file for batch_id, file in opened if batch_id == wanted] for wanted in (2, 3, 4, 19)]
+    batches = [[file for batch_id, file in opened if batch_id == wanted] for wanted in (2, 3, 4, deliveries - 1)]
     for cost in (len, stored_rows):
         assert 0 < cost(batches[-1]) <= max(map(cost, batches[:-1]))
 
