@@ -15,6 +15,7 @@ pytest.register_assert_rewrite("tests.comparison")
 
 _SETTINGS = {
     "spark.master": "local[4]",
+    "spark.driver.memory": "3g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "4",

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
+from staymix.catalog import queries
 from staymix.plans.weather import compaction
 from staymix.session import configured
 from staymix.sources.keyed_table import RANGE_BYTES, KeyedTable
@@ -19,6 +20,7 @@ from staymix.streaming.leader_alerts import start_leader_alerts
 from staymix.streaming.profile_update import start_profile_update
 from staymix.streaming.run import Run
 from tests.builders import booking, land_bookings, land_records, record, rows_of, write_tables
+from tests.comparison import assert_as_specified
 
 DAY = "2017-05-05"
 
@@ -56,6 +58,22 @@ def test_small_upserts_fold_among_themselves_and_remember_their_deletions(spark,
     assert large_table.read().count() == 100_000 - 4
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "weather_revisions_merge",
+        "bookings_upsert",
+        "stream_profile_expiry",
+        "stream_profile_live_weather",
+        "stream_feed_silence_alerts",
+    ],
+)
+def test_jobs_give_the_same_rows_from_tables_cut_into_ranges(spark, awkward_dir, name):
+    query = queries()[name]
+    with configured(spark, {RANGE_BYTES: "1500"}):
+        assert_as_specified(query(spark, awkward_dir), query, awkward_dir, least_rows=1)
+
+
 @pytest.mark.parametrize(("start", "deliveries"), [(start_change_feed, 20), (start_leader_alerts, 8)])
 def test_the_last_of_many_deliveries_reads_no_more_than_the_first_few(spark, tmp_path, monkeypatch, start, deliveries):
     static = table_paths(write_tables(tmp_path, weather_log=[record(1, DAY, 5)]), "weather_log", "profile_baseline")
