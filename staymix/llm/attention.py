@@ -18,6 +18,8 @@ from staymix.llm.batches import offsets_of, ranges
 _LOGIT_LIMIT = 40
 # Adam moves all entries of the query matrix at once. Unscaled, attention hardens before it has learnt where to look.
 _QUERY_SCALE = 1 / 64
+# In the average of the weights, a step counts by about this power of its number.
+_RECENCY = 8
 
 
 class Weights(NamedTuple):
@@ -52,7 +54,6 @@ class Architecture:
         """Small random weights, with biases that make the model start out predicting each symbol's overall share."""
         vector = np.random.default_rng(seed).normal(0, 0.1, sum(map(math.prod, self._shapes))).astype(np.float32)
         groups = shares.reshape(self.branching, self.branching)
-        self.unpack(vector).embeddings[:] *= 3
         self.unpack(vector).outputs[:, :, -1] = np.log(np.vstack([groups.sum(axis=1), groups]) + 1e-12)
         return vector
 
@@ -184,11 +185,15 @@ class Evaluation:
 
 
 class Adam:
-    """The Adam optimiser (Kingma and Ba, 2015), changing a vector of weights in place."""
+    """The Adam optimiser (Kingma and Ba, 2015), changing a vector of weights in place.
+
+    ``average`` follows the vector with a bias to its latest steps (Shamir and Zhang, 2013), without their noise.
+    """
 
     def __init__(self, vector: np.ndarray):
         self._vector = vector
         self._mean, self._square = np.zeros_like(vector), np.zeros_like(vector)
+        self.average = vector.copy()
         self.steps = 0
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
@@ -200,6 +205,7 @@ class Adam:
         self._square += 0.01 * (gradient * gradient - self._square)
         rate *= math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
         self._vector -= rate * self._mean / (np.sqrt(self._square) + 1e-3)
+        self.average += (_RECENCY + 1) / (_RECENCY + self.steps) * (self._vector - self.average)
 
 
 def _flat(vectors: np.ndarray) -> np.ndarray:

@@ -4,8 +4,8 @@ Texts become subword ids once. Training is one pass over every training token, i
 averaging: each task trains a copy of the broadcast weights on its own part of the round, and Spark averages the
 copies by their tokens. A task keeps nothing between rounds, so a lost one is simply run again.
 
-The model's symbols are the commonest subwords. Rarer subwords share those symbols and split their probability by
-their counts in the training texts, so every id has a probability and the probabilities sum to one.
+The model's symbols are the commonest subwords. A rarer subword shares the symbol of one that is spelled alike, and
+they split its probability by their counts in the training texts, so every id has a probability and they sum to one.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staymix.llm.attention import Adam, Architecture, Evaluation, cut_windows
 from staymix.llm.batches import Batches, chunks, offsets_of, spans_of, sum_vectors
-from staymix.llm.subwords import BOUNDARY, ID_COUNT, read_ranks, unpack_ids
+from staymix.llm.subwords import BOUNDARY, ID_COUNT, read_ranks, symbols_by_spelling, unpack_ids
 from staymix.llm.tables import in_fold, keyed_texts, read_corpus
 from staymix.llm.unigram import count_words
 from staymix.session import configured
@@ -29,8 +29,9 @@ OVERLAP = 4
 
 # Where the rounds end, in parts of the training texts. Early ones are short, so the copies don't drift apart.
 _ROUND_ENDS = (1, 4, 16, 64)
-_BATCH_WINDOWS = 250
-_LEARNING_RATE, _STEADY_STEPS = 0.03, 100
+# A fresh model gains more from many steps than from exact ones, so batches start small and grow by a window at a time.
+_FIRST_BATCH, _FULL_BATCH, _STEPS_PER_WINDOW = 32, 250, 16
+_LEARNING_RATE, _STEADY_STEPS = 0.05, 100
 _UNSEEN_COUNT = 0.01
 _CHUNK_BYTES = 2**22
 _SCORED_WINDOWS = 1000
@@ -73,11 +74,12 @@ class LanguageModel:
         return np.bincount(windows.owners, logs) + shares
 
 
-def train_language_model(texts: DataFrame, architecture: Architecture = Architecture(), seed: int = 0) -> LanguageModel:
+def train_language_model(
+    texts: DataFrame, ranks: dict[bytes, int], architecture: Architecture = Architecture(), seed: int = 0
+) -> LanguageModel:
     """Train on the ``ids`` of all rows that have a ``round``. Without any, all ids are about equally likely."""
     counts = sum_vectors(texts.where("round IS NOT NULL").select("ids"), _count_ids, ID_COUNT) + _UNSEEN_COUNT
-    symbol_of = np.empty(ID_COUNT, np.uint16)
-    symbol_of[np.argsort(-counts, kind="stable")] = np.arange(ID_COUNT) % architecture.symbols
+    symbol_of = symbols_by_spelling(ranks, counts, architecture.symbols)
     totals = np.bincount(symbol_of, counts, architecture.symbols)
     weights = architecture.initial(totals / totals.sum(), seed)
     model = LanguageModel(architecture, weights, symbol_of, np.log(counts / totals[symbol_of]))
@@ -107,7 +109,7 @@ def score_texts(
         words = count_words(texts.where("trained"))
         encoded = words.encode(texts.selectExpr("row_key", "text", f"CASE {rounds} END AS round"), ranks)
         encoded = write_table(encoded, scratch_folder(spark, "subwords"), "round")
-        model = train_language_model(encoded, architecture, seed)
+        model = train_language_model(encoded, ranks, architecture, seed)
     scored = encoded.withColumns({"score": model.score(), "n_subwords": F.expr("length(ids) DIV 2 - 1")}).drop("ids")
     figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"]
     return words.with_base_score(scored).selectExpr("row_key.doc_id", "round IS NULL AS held_out", *figures)
@@ -136,13 +138,14 @@ def _train_round(model: LanguageModel, texts: DataFrame, seed: int) -> LanguageM
         for chunk in chunks(batches, "ids", _CHUNK_BYTES):
             ids, lengths = unpack_ids(chunk["ids"])
             windows = cut_windows(model.symbol_of.take(ids), lengths, architecture.context, overlap=0)
-            order = random.permutation(len(windows.owners))
-            for rows in np.array_split(order, math.ceil(len(order) / _BATCH_WINDOWS)):
+            waiting = random.permutation(len(windows.owners))
+            while len(waiting):
+                steps = model.steps + optimiser.steps
+                rows, waiting = np.split(waiting, [min(_FIRST_BATCH + int(steps / _STEPS_PER_WINDOW), _FULL_BATCH)])
                 Evaluation(weights, windows.take(rows)).backpropagate(slopes)
-                slowdown = math.sqrt(1 + (model.steps + optimiser.steps) / _STEADY_STEPS)
-                optimiser.step(gradient, _LEARNING_RATE / slowdown)
+                optimiser.step(gradient, _LEARNING_RATE / math.sqrt(1 + steps / _STEADY_STEPS))
             tokens += len(ids)
-        return tokens * np.concatenate([[1, optimiser.steps], vector], dtype=np.float64)
+        return tokens * np.concatenate([[1, optimiser.steps], optimiser.average], dtype=np.float64)
 
     sums = sum_vectors(texts, train_copy, 2 + len(model.weights))
     if not sums[0]:

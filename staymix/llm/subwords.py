@@ -29,6 +29,19 @@ def read_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
     return ranks
 
 
+def symbols_by_spelling(ranks: dict[bytes, int], counts: np.ndarray, symbols: int) -> np.ndarray:
+    """Number the commonest ids in the alphabetical order of their pieces. A rarer id joins the common one before it.
+
+    Neighbouring symbols thus begin alike, and those that start a word lie together, so a range of them is predictable.
+    """
+    alphabetical = [rank for _, rank in sorted(ranks.items())]
+    order = np.concatenate([np.setdiff1d(np.arange(ID_COUNT), alphabetical), alphabetical])
+    is_common = np.isin(order, np.argsort(-counts, kind="stable")[:symbols])
+    symbol_of = np.empty(ID_COUNT, np.uint16)
+    symbol_of[order] = np.maximum(np.cumsum(is_common) - 1, 0)
+    return symbol_of
+
+
 class Speller:
     """Spells words in subword ids, each word with one leading space."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staymix.llm.attention import Architecture, Evaluation, Windows, cut_windows
 from staymix.llm.language_model import language_model_scores, score_texts
-from staymix.llm.subwords import BOUNDARY, read_ranks
+from staymix.llm.subwords import BOUNDARY, ID_COUNT, read_ranks, symbols_by_spelling
 from staymix.llm.tables import keyed_texts
 from staymix.llm.unigram import count_words
 from tests.builders import rows_of
@@ -70,6 +70,12 @@ def test_overlapping_windows_score_every_token_once(overlap):
         assert not own.scored[1:, :overlap].any()
 
 
+def test_a_rare_subword_shares_the_symbol_of_the_common_one_spelled_before_it():
+    ranks, counts = {b"ing": 0, b" the": 1, b" a": 2, b" then": 3, b"ings": 4, b" an": 5}, np.zeros(ID_COUNT)
+    counts[[*range(6), BOUNDARY]] = [7, 9, 8, 1, 2, 3, 5]
+    assert symbols_by_spelling(ranks, counts, 4)[[*range(6), BOUNDARY]].tolist() == [3, 2, 1, 2, 3, 1, 0]
+
+
 @pytest.mark.parametrize("common_words", [0, 40])
 def test_subword_ids_and_unigram_scores_are_exact_however_few_words_are_broadcast(spark, common_words):
     texts, ranks = keyed_texts(frame(spark, "documents", odd_documents())), read_ranks()
