@@ -7,18 +7,28 @@ nearly all pages have it, or if it fills a slot of the template that hardly ever
 The unique runs that remain are the text, less what repetition can't reveal and the markup does: reader comments,
 one-off adverts, and the menus of a host with a single page.
 
-A large host is dealt at random into shards of a few hundred pages. Every page is in one, and a template shows in each.
+A large host is dealt at random into shards of a few hundred pages, which bound a task's memory and decide nothing. A
+suffix array finds the repeats within a shard, and 64-bit hashes of all windows of tokens find those between shards.
+Pages, repeats and slots are then counted over the whole host.
 """
 
+import pickle
+import zlib
+from collections.abc import Callable
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from staymix.llm.batches import Batches, chunks, offsets_of, ranges
+from staymix.functions import exprs
+from staymix.llm.batches import Batches, chunks, offsets_of, ranges, utf8
 from staymix.llm.markup import ARTICLE, PLAIN, Block, read_pages
-from staymix.llm.suffix_array import Repeats
+from staymix.llm.shared_keys import LETTERS, answer, owner_bounds, post, told
+from staymix.llm.suffix_array import Repeats, cover
 from staymix.llm.tables import read_corpus
 from staymix.sources.scratch import materialize
 
@@ -34,9 +44,13 @@ _ORIGINAL_SHARE = 0.25
 # Each step up from plain markup to <main> to <article> makes a word this much better evidence of the main text.
 _ZONE_FACTOR = 5.0
 _BLOCK_START, _BLOCK_END = -1, -2
+# Hashes are first compared as cells, which are short. With this many per byte of a host's html, few meet by chance.
+_CELLS_PER_BYTE = 8
+_BUCKET_CELLS = 2**26
 
 _HOST = r"lower(regexp_extract(coalesce(url, ''), r'^\s*(?:(?:\w[\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)', 1))"
-_BLOCKS = "ARRAY<STRUCT<text STRING, slot BIGINT, zone INT, is_title BOOLEAN, reach INT>>"
+_VOTES = """host STRING, shards BIGINT, topic STRING, bucket BIGINT, key BIGINT,
+    pages BIGINT, words BIGINT, repeats BIGINT"""
 _BLOCKS_TYPE = pa.list_(pa.struct(zip(Block._fields, [pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int32()])))
 
 
@@ -50,24 +64,29 @@ def extract_main_text(
 
     Null, empty or textless html gives the empty text, and broken html is read as far as it makes sense. Pages without
     a usable url form one host. Copies of a page count as one page and each get a row. Other columns are ignored, and
-    no pages give no rows.
+    no pages give no rows. The result doesn't depend on ``shard_pages``.
     """
     hosted = pages.selectExpr("page_id", "url", f"{_HOST} AS host", "xxhash64(page_id, url, html) AS draw", "html")
     shards = f"ceil(greatest(count(*) / {shard_pages}, sum(octet_length(html)) / {_SHARD_BYTES})) AS shards"
-    large_hosts = materialize(hosted.groupBy("host").agg(F.expr(shards)).where("shards > 1"), "large-hosts")
+    sizes = hosted.groupBy("host").agg(*exprs(shards, f"{_CELLS_PER_BYTE} * sum(octet_length(html)) AS cells"))
+    large_hosts = materialize(sizes.where("shards > 1"), "large-hosts")
     identity = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url STRING"
-    parsed = hosted.mapInArrow(_parse, f"{identity}, host STRING, draw BIGINT, blocks {_BLOCKS}")
-    dealt = parsed.join(large_hosts, "host", "left").withColumn("shard", F.expr("pmod(draw, coalesce(shards, 1))"))
+    parsed = hosted.mapInArrow(_parse, f"{identity}, host STRING, draw BIGINT, blocks BINARY")
+    sized = parsed.join(large_hosts, "host", "left").fillna({"shards": 1, "cells": 0})
+    dealt = sized.withColumn("shard", F.expr("pmod(draw, shards)")).groupBy("host", "shard")
+
+    def each_shard(step: Callable[[_Site, pa.Table], pa.Table], answers: DataFrame, schema: str) -> DataFrame:
+        def apply(shard: pa.Table, mail: pa.Table) -> pa.Table:
+            return step(_Site(shard, repeat_tokens), mail) if len(shard) else pa.table({})
 
-    def extract(shard: pa.Table) -> pa.Table:
-        site = _Site(shard["blocks"].combine_chunks())
-        repeated = site.boilerplate(repeat_tokens)
-        kept = site.in_main_text(~repeated) & ~repeated
-        removed = {"repeated_words": site.count(repeated), "marked_words": site.count(~repeated & ~kept)}
-        return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": site.join(kept), **removed})
+        return dealt.cogroup(answers.groupBy("host", "shard")).applyInArrow(apply, schema)
 
+    # All steps are in one plan, so that they read the same shuffle of the text.
+    cells = answer(dealt.applyInArrow(lambda shard: _post_cells(_Site(shard, repeat_tokens)), LETTERS))
+    shared = answer(each_shard(_post_hashes, cells, LETTERS))
+    template = _template(each_shard(_Site.votes, shared, _VOTES))
     schema = f"{identity}, text STRING, repeated_words BIGINT, marked_words BIGINT"
-    return dealt.drop("draw", "shards").groupBy("host", "shard").applyInArrow(extract, schema)
+    return each_shard(_extract, shared.unionByName(template, allowMissingColumns=True), schema)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,27 +99,111 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parse(batches: Batches) -> Batches:
     for chunk in chunks(batches, "html", _CHUNK_BYTES):
-        blocks = pa.array(read_pages(chunk["html"].fill_null("").to_pylist()), _BLOCKS_TYPE)
-        yield chunk.drop_columns("html").append_column("blocks", blocks)
+        pages = read_pages(chunk["html"].fill_null("").to_pylist())
+        packed = [zlib.compress(pickle.dumps(list(map(tuple, blocks)))) for blocks in pages]
+        yield chunk.drop_columns("html").append_column("blocks", pa.array(packed, pa.binary()))
+
+
+def _post_cells(site: "_Site") -> pa.Table:
+    """Ask in which cells other shards have windows too. A window in any other cell is in no other shard."""
+    if site.shards == 1:
+        return pa.table({})
+    cells, owners, _ = owner_bounds(site.hashes % site.cells, np.full(len(site.hashes), site.number))
+    return pa.Table.from_pylist(post(site.shard, "cells", cells, owners, _BUCKET_CELLS))
+
+
+def _post_hashes(site: "_Site", mail: pa.Table) -> pa.Table:
+    """Ask which windows in those cells another edition has, and which editions have their first page elsewhere."""
+    if site.shards == 1:
+        return pa.table({})
+    width = (2**63 - 1) // site.buckets
+    asked = _among(site.hashes % site.cells, told(mail, "cells"))
+    hashes, least, greatest = owner_bounds(site.hashes[asked], site.editions[site.page_of_window[asked]])
+    # The shard itself owns what several of its editions have, which makes that a repeat wherever else it is.
+    windows = post(site.shard, "windows", hashes, np.where(least == greatest, least, site.number), width)
+    editions, draws, _ = owner_bounds(site.editions, site.shard["draw"].to_numpy())
+    return pa.Table.from_pylist(windows + post(site.shard, "copies", editions, draws, width, spare_least=True))
+
+
+def _template(votes: DataFrame) -> DataFrame:
+    """For every shard, its host's widespread windows and repetitive slots: ``key``, on ``pages`` of ``originals``."""
+    sums = exprs(*(f"sum({name}) AS {name}" for name in ("pages", "words", "repeats")))
+    totals = votes.groupBy("host", "shards", "topic", "bucket", "key").agg(*sums)
+    originals = F.expr("max(if(topic = 'originals', pages, 0)) OVER (PARTITION BY host, bucket)")
+    widespread = f"topic = 'spread' AND pages >= {_NEARLY_ALL}D * originals"
+    repetitive = f"topic = 'slots' AND repeats >= {_NEARLY_ALL}D * words AND pages >= originals / 10"
+    chosen = totals.withColumn("originals", originals).where(f"({widespread}) OR ({repetitive})")
+    every_shard = "explode(sequence(0L, shards - 1)) AS shard"
+    return chosen.selectExpr("host", every_shard, "topic", "key", "pages", "originals")
+
+
+def _extract(site: "_Site", mail: pa.Table) -> pa.Table:
+    repeated = site.boilerplate(mail)
+    kept = site.in_main_text(~repeated) & ~repeated
+    removed = {"repeated_words": site.count(repeated), "marked_words": site.count(~repeated & ~kept)}
+    return pa.table({"page_id": site.shard["page_id"], "url": site.shard["url"], "text": site.join(kept), **removed})
+
+
+def _pages_with(keys: np.ndarray, mail: pa.Table, topic: str) -> np.ndarray:
+    """For each key, the number of the host's original pages that have it, or 0 if it is no part of the template."""
+    rows = mail.filter(pc.equal(mail["topic"], topic))
+    return rows["pages"].take(pc.index_in(keys, rows["key"].combine_chunks())).fill_null(0).to_numpy()
+
+
+def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(keys, pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
+def _hash_texts(texts: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, utf8(texts)), np.uint64, len(texts))
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
 
 
 class _Site:
-    """The blocks and words of some pages of one host, laid end to end. Masks have one entry per word."""
+    """The blocks and words of one shard of a host, laid end to end. Masks have one entry per word, unless they say."""
 
-    def __init__(self, pages: pa.ListArray):
+    def __init__(self, shard: pa.Table, repeat_tokens: int):
+        self.shard = shard
+        self.number, self.shards, self.cells = (shard[name][0].as_py() for name in ("shard", "shards", "cells"))
+        self.buckets = self.cells // _BUCKET_CELLS + 1
+        pages = pa.array([pickle.loads(zlib.decompress(page)) for page in shard["blocks"].to_pylist()], _BLOCKS_TYPE)
         blocks = pages.flatten()
         words = pc.split_pattern(blocks.field("text"), " ")
         block_counts = pc.list_value_length(pages).to_numpy()
         self._pages = len(pages)
         self._words = words.flatten()
         self._sizes = pc.list_value_length(words).to_numpy()
-        self._slots = np.unique(blocks.field("slot").to_numpy(), return_inverse=True)[1]
+        self._slot_keys, self._slots = np.unique(blocks.field("slot").to_numpy(), return_inverse=True)
         self._zones, self._reach = blocks.field("zone").to_numpy(), blocks.field("reach").to_numpy()
         self._titles = np.flatnonzero(blocks.field("is_title").to_numpy(zero_copy_only=False))
         self._place_on_page = ranges(0, block_counts)
         self._page_of_block = np.repeat(np.arange(self._pages), block_counts)
         self._block_of_word = np.repeat(np.arange(len(blocks)), self._sizes)
         self._page_of_word = self._page_of_block[self._block_of_word]
+        self._content = (self._zones >= PLAIN)[self._block_of_word]
+        self._lay_out_tokens(repeat_tokens)
+
+    @cached_property
+    def editions(self) -> np.ndarray:
+        """A hash of each page's content, which its copies share."""
+        return _hash_texts(self.join(self._content)).view(np.int64)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A hash of each window's tokens, which is the same in any shard."""
+        tokens = np.pad(self._tokens, (0, self._lengths.max(initial=0))).view(np.uint64)
+        words = _hash_texts(self._spellings.dictionary)[self._spellings.indices.to_numpy()]
+        tokens[self._positions] = words ^ _mix(self._slot_keys.view(np.uint64))[self._slots][self._block_of_word]
+        hashes = np.zeros(len(self._tokens), np.uint64)
+        for depth in range(self._lengths.max(initial=0)):
+            np.copyto(hashes, _mix(hashes + tokens[depth : depth + len(hashes)]), where=depth < self._lengths)
+        return hashes[self._starts].view(np.int64)
 
     def count(self, mask: np.ndarray) -> np.ndarray:
         """The number of chosen words on each page."""
@@ -111,23 +214,52 @@ class _Site:
         lists = pa.ListArray.from_arrays(offsets_of(self.count(mask)).astype(np.int32), self._words.filter(mask))
         return pc.binary_join(lists, " ")
 
-    def boilerplate(self, repeat_tokens: int) -> np.ndarray:
-        """The words in site-wide repeats, and the repeated blocks in the template's slots."""
-        repeats, word_positions, block_of_token = self._find_repeats(repeat_tokens)
-        content = (self._zones >= PLAIN)[self._block_of_word]
-        editions = self.join(content).dictionary_encode().indices.to_numpy()
-        page_of_token = self._page_of_block[block_of_token]
-        repeated = repeats.cover(repeats.spread(editions[page_of_token]) > 1)[word_positions]
+    def votes(self, mail: pa.Table) -> pa.Table:
+        """What the original pages add to the host's counts: their number, their repeated windows and their slots."""
+        windows = self._repeated_windows(mail)
+        repeated = self._cover(windows)
+        # Of an edition's pages, only the one with the least draw on the whole host counts.
+        by_draw = np.argsort(self.shard["draw"].to_numpy())
+        original = np.isin(np.arange(self._pages), by_draw[np.unique(self.editions[by_draw], return_index=True)[1]])
+        original &= ~_among(self.editions, told(mail, "copies"))
+        original &= self.count(self._content & ~repeated) > _ORIGINAL_SHARE * self.count(self._content)
+
+        def ballot(topic: str, keys: np.ndarray, pages: np.ndarray, **sums: np.ndarray) -> pa.Table:
+            labels = {"host": self.shard["host"][0], "shards": self.shards, "topic": topic}
+            counts = {"pages": pages, "words": np.zeros_like(keys), "repeats": np.zeros_like(keys)} | sums
+            numbers = {"bucket": keys % self.buckets, "key": keys, **counts}
+            return pa.table(
+                {name: pa.repeat(label, len(keys)) for name, label in labels.items()}
+                | {name: values.astype(np.int64) for name, values in numbers.items()}
+            )
+
+        def pages_per(groups: np.ndarray, pages: np.ndarray) -> np.ndarray:
+            return np.bincount(np.unique(groups * self._pages + pages) // self._pages)
 
-        original = self.count(content & ~repeated) > _ORIGINAL_SHARE * self.count(content)
-        original &= np.isin(np.arange(self._pages), np.unique(editions, return_index=True)[1])
+        windows &= original[self.page_of_window]
+        hashes, hash_of_window = np.unique(self.hashes[windows], return_inverse=True)
+        voting = original[self._page_of_block]
+        keys, slots = np.unique(self._slot_keys[self._slots[voting]], return_inverse=True)
+        words, repeats = (np.bincount(slots, counts[voting]) for counts in (self._sizes, self._per_block(repeated)))
+        ballots = [
+            # Every bucket is told the number of originals, so that it can judge its keys alone.
+            ballot("originals", np.arange(self.buckets), np.full(self.buckets, original.sum())),
+            ballot("spread", hashes, pages_per(hash_of_window, self.page_of_window[windows])),
+            ballot("slots", keys, pages_per(slots, self._page_of_block[voting]), words=words, repeats=repeats),
+        ]
+        return pa.concat_tables(ballots).combine_chunks()
+
+    def boilerplate(self, mail: pa.Table) -> np.ndarray:
+        """The words in site-wide repeats, and the mostly repeated blocks in the template's slots."""
+        originals = pc.max(mail["originals"]).as_py()
+        if not originals:
+            return np.zeros(len(self._words), bool)
         # It takes more evidence to remove something from what a page declares to be its article.
-        in_article = self._zones == ARTICLE
-        least_pages = np.where(in_article, max(3, original.sum() / 2), max(2, original.sum() / 10))
-        spread = repeats.spread(np.where(original, editions, -1)[page_of_token])
-        site_wide = spread >= np.maximum(least_pages[block_of_token[repeats.starts]], _NEARLY_ALL * original.sum())
-        templated = self._in_template(self._per_block(repeated), original[self._page_of_block], least_pages)
-        return repeats.cover(site_wide)[word_positions] | templated[self._block_of_word]
+        least_pages = np.where(self._zones == ARTICLE, max(3, originals / 2), max(2, originals / 10))
+        site_wide = _pages_with(self.hashes, mail, "spread") >= least_pages[self._block_of_token[self._starts]]
+        templated = _pages_with(self._slot_keys, mail, "slots")[self._slots] >= least_pages
+        templated &= 2 * self._per_block(self._cover(self._repeated_windows(mail))) >= self._sizes
+        return self._cover(site_wide) | templated[self._block_of_word]
 
     def in_main_text(self, remaining: np.ndarray) -> np.ndarray:
         """The words from each page's title to the end of its weightiest container, in that one's zone or a better."""
@@ -145,8 +277,8 @@ class _Site:
         starts[self._page_of_block[leading]] = leading
         return (inside & (np.arange(len(inside)) >= starts[self._page_of_block]))[self._block_of_word]
 
-    def _find_repeats(self, repeat_tokens: int) -> tuple[Repeats, np.ndarray, np.ndarray]:
-        """The repeats in the token stream, the position of each word in it, and the block of each token.
+    def _lay_out_tokens(self, repeat_tokens: int) -> None:
+        """Make the token stream and its windows, which are ``repeat_tokens`` tokens of a page or a shorter block.
 
         A block is a start token, its words and an end token. A word's token includes its slot, so an article isn't
         taken to repeat a footer that it quotes. Each page ends in a token of its own, so no repeat spans two pages.
@@ -158,20 +290,27 @@ class _Site:
         tokens = np.full(offsets[-1], _BLOCK_END)
         tokens[offsets[:-1]] = _BLOCK_START
         tokens[offsets[1:][ends_page] - 1] = _BLOCK_END - 1 - self._page_of_block[ends_page]
-        spellings = self._words.dictionary_encode().indices.to_numpy()
-        tokens[positions] = self._slots[self._block_of_word] * len(positions) + spellings
+        self._spellings = self._words.dictionary_encode()
+        tokens[positions] = self._slots[self._block_of_word] * len(positions) + self._spellings.indices.to_numpy()
         lengths = np.full(len(tokens), repeat_tokens)
         lengths[offsets[:-1]] = np.minimum(self._sizes + 2, repeat_tokens)
-        return Repeats(tokens, lengths), positions, np.repeat(np.arange(len(spans)), spans)
-
-    def _in_template(self, repeated: np.ndarray, voting: np.ndarray, least_pages: np.ndarray) -> np.ndarray:
-        """The mostly repeated blocks whose slot, on enough original pages, holds little but repeats."""
-        slots, bins = self._slots[voting], len(self._slots)
-        words, repeats = (np.bincount(slots, counts[voting], bins) for counts in (self._sizes, repeated))
-        sightings = np.unique(slots * self._pages + self._page_of_block[voting])
-        pages = np.bincount(sightings // self._pages, minlength=bins)
-        in_slot = (repeats >= _NEARLY_ALL * words)[self._slots] & (pages[self._slots] >= least_pages)
-        return in_slot & (2 * repeated >= self._sizes)
+        self._tokens, self._lengths, self._positions = tokens, lengths, positions
+        self._block_of_token = np.repeat(np.arange(len(spans)), spans)
+        page_of_token = self._page_of_block[self._block_of_token]
+        page_ends = np.cumsum(np.bincount(page_of_token))
+        self._starts = np.flatnonzero(np.arange(len(tokens)) + lengths < page_ends[page_of_token])
+        self.page_of_window = page_of_token[self._starts]
+
+    def _repeated_windows(self, mail: pa.Table) -> np.ndarray:
+        """For each window, whether two editions have it, in this shard or anywhere on the host."""
+        repeats = Repeats(self._tokens, self._lengths)
+        owners = np.unique(self.editions, return_inverse=True)[1][self._page_of_block][self._block_of_token]
+        here = np.isin(self._starts, repeats.starts[repeats.spread(owners) > 1])
+        return here | _among(self.hashes, told(mail, "windows"))
+
+    def _cover(self, windows: np.ndarray) -> np.ndarray:
+        starts = self._starts[windows]
+        return cover(starts, starts + self._lengths[starts], len(self._tokens))[self._positions]
 
     def _per_block(self, mask: np.ndarray) -> np.ndarray:
         return np.bincount(self._block_of_word[mask], minlength=len(self._sizes))

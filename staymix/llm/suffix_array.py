@@ -23,6 +23,12 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
+def cover(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` tokens, whether it lies in one of the substrings from ``starts`` up to ``ends``."""
+    opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts, ends))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
 class Repeats:
     """The substrings that occur more than once, where the one that counts at position i has ``lengths[i]`` tokens.
 
@@ -54,5 +60,4 @@ class Repeats:
 
     def cover(self, chosen: np.ndarray) -> np.ndarray:
         """For each token, whether it lies in the substring at one of the chosen ``starts``."""
-        opened, closed = (np.bincount(at[chosen], minlength=self._size + 1) for at in (self.starts, self._ends))
-        return np.cumsum(opened - closed)[:-1] > 0
+        return cover(self.starts[chosen], self._ends[chosen], self._size)

@@ -48,6 +48,21 @@ def test_repetition_alone_clears_a_site_whose_markup_says_nothing_in_every_shard
     assert extracted(spark, [page(number) for number in range(120)], shard_pages=40) == articles
 
 
+def test_adverts_that_seldom_meet_in_a_shard_are_removed_whatever_its_size(spark):
+    articles = [prose(number) for number in range(120)]
+    pages = [f"<div><p>{text}<div class=q>{prose(1000 + n % 60, 12)}</div></div>" for n, text in enumerate(articles)]
+    for shard_pages in (1, 10, 120):
+        assert extracted(spark, pages, shard_pages=shard_pages) == articles
+
+
+def test_copies_count_once_and_a_rare_slot_stays_whatever_the_size_of_the_shards(spark):
+    articles = [[prose(number), prose(700, 12)] for number in range(4)] + [[prose(number)] for number in range(4, 60)]
+    articles += [[prose(60), prose(700, 12)]] * 60
+    pages = [f"<nav>Menu {n}</nav><div><p>{'<p class=q>'.join(blocks)}</div>" for n, blocks in enumerate(articles)]
+    for shard_pages in (8, 200):
+        assert extracted(spark, [*pages, None, ""], shard_pages=shard_pages) == [*map(" ".join, articles), "", ""]
+
+
 def test_quotations_copies_and_near_copies_keep_their_whole_article(spark):
     footer, quote = prose(900, 18), prose(901, 60)
     articles = [
