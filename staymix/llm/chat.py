@@ -10,10 +10,14 @@ backslashes there. All other text is left as it is, and the original turns can a
 """
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymix.functions import EARLIER_ROWS, exprs
+from staymix.sources.scratch import materialize
+
 OPEN, BODY, SEPARATOR, CLOSE = "<s>", "<msg>", "<sep>", "</s>"
 # The markers of this template, and those of other common ones that a tokenizer might also take for special tokens.
 CONTROL_STRINGS = (OPEN, BODY, SEPARATOR, CLOSE, "[INST]", "[/INST]", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
@@ -31,30 +35,40 @@ def unescape(text: Column) -> Column:
 
 
 def format_chats(turns: DataFrame, trained_role: str = "assistant", segment_turns: int = SEGMENT_TURNS) -> DataFrame:
-    """From rows of ``conv_id, turn, role, text``, the training examples ``conv_id, segment, formatted, loss_spans``.
+    """From rows of ``conv_id, turn, role, text``, examples ``conv_id, segment, formatted, loss_spans, carried_role``.
 
-    A conversation is one example, unless its turn numbers reach ``segment_turns``: each further range of that many is
-    another ``segment``, so a runaway conversation is spread over tasks and nothing of it is lost. ``loss_spans`` has
-    the ``start``, from 0, and the ``length`` in code points of each text of the ``trained_role``.
+    A conversation is one example, unless it has more than ``segment_turns`` turns: each further run of that many is
+    another ``segment``, so a runaway conversation is spread over tasks. Concatenated, the segments are exactly the
+    uncut conversation. One that starts inside a message has that message's role as ``carried_role``, the others null.
+    ``loss_spans`` has the ``start``, from 0, and the ``length`` in code points of each text of the ``trained_role``.
 
     A null role or text is empty, a null turn comes first, and null ids form one conversation. Rows with the same turn
     number all stay, ordered by role and text. Other columns are ignored, and no rows give no rows.
     """
-    segment = F.expr(f"greatest(turn, 0) DIV {segment_turns} AS segment")
-    turn = F.expr("struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text)")
-    collected = turns.select("conv_id", segment, turn.alias("turn")).groupBy("conv_id", "segment")
-    ordered = collected.agg(F.array_sort(F.collect_list("turn")).alias("turns"))
-    pieces = F.flatten(F.transform(_messages(F.col("turns")), lambda message: _pieces(message, trained_role)))
-    return ordered.withColumn("pieces", pieces).select(
+    rows = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
+    gathered = ["array_sort(collect_list(turn)) AS turns", "max(role_before) AS before", "max(role_after) AS after"]
+    ordered = _in_segments(rows, segment_turns).groupBy("conv_id", "segment").agg(*exprs(*gathered))
+    merged = ordered.where("size(turns) > 0").withColumn("messages", _messages(F.col("turns")))
+
+    def pieces(message: Column, index: Column) -> Column:
+        resumed = (index == 0) & (message["role"] == F.col("before"))
+        unfinished = (index == F.size("messages") - 1) & (message["role"] == F.col("after"))
+        return _pieces(message, trained_role, resumed, unfinished)
+
+    return merged.withColumn("pieces", F.flatten(F.transform("messages", pieces))).select(
         "conv_id",
         "segment",
         F.array_join("pieces.text", "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
+        F.expr("if(turns[0].role = before, before, NULL) AS carried_role"),
     )
 
 
-def parse_turns(formatted: Column) -> Column:
-    """The original turns of a formatted text, as an array of ``role`` and ``text``."""
+def parse_turns(formatted: Column, carried_role: Column | None = None) -> Column:
+    """The turns of a formatted text, or of a segment with its ``carried_role``, as an array of ``role, text``."""
+    if carried_role is not None:
+        rest = F.substr(formatted, F.lit(len(SEPARATOR) + 1))
+        formatted = F.when(carried_role.isNull(), formatted).otherwise(F.concat(_header(carried_role), rest))
 
     def turns_of(message: Column) -> Column:
         role = unescape(F.substring_index(F.substring_index(message, BODY, 1), OPEN, -1))
@@ -76,6 +90,37 @@ def _control_start(backslashes: str) -> str:
     return f"(?=[{first_characters}])({'|'.join(starts)})"
 
 
+def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Each ``turn`` with its ``segment``, and further rows with a segment's ``role_before`` or ``role_after``."""
+    turn, no_roles = "struct(turn, role, text) AS turn", ["string(NULL) AS role_before", "string(NULL) AS role_after"]
+    # As a struct, a null id joins like any other.
+    keyed = rows.withColumn("chat", F.struct("conv_id"))
+    long = materialize(keyed.groupBy("chat").count().where(f"count > {segment_turns}"), "long-chats")
+    if long.isEmpty():
+        return rows.selectExpr("conv_id", "0L AS segment", turn, *no_roles)
+    short = keyed.join(long, "chat", "left_anti").selectExpr("conv_id", "0L AS segment", turn, *no_roles)
+    ranked = _ranked(keyed.join(long, "chat", "left_semi"))
+    cut = ranked.selectExpr("*", f"rank DIV {segment_turns} AS segment", f"rank % {segment_turns} AS place")
+    lasts, firsts = cut.where(f"place = {segment_turns - 1}"), cut.where("place = 0 AND segment > 0")
+    parts = [
+        cut.selectExpr("conv_id", "segment", turn),
+        lasts.selectExpr("conv_id", "segment + 1 AS segment", "role AS role_before"),
+        firsts.selectExpr("conv_id", "segment - 1 AS segment", "role AS role_after"),
+    ]
+    return reduce(lambda union, part: union.unionByName(part, allowMissingColumns=True), parts, short)
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``rank`` in its chat, from 0. Turns are sorted in ranges, so no task needs a whole chat."""
+    ranges = rows.orderBy("conv_id", "turn", "role", "text")
+    numbered = ranges.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
+    stored = materialize(numbered, "sorted-turns")
+    parts = stored.groupBy("chat", "part").agg(*exprs("count(*) AS turns", "min(serial) AS start"))
+    shift = f"coalesce(sum(turns) OVER (PARTITION BY chat ORDER BY part {EARLIER_ROWS}), 0) - start AS shift"
+    shifts = materialize(parts.selectExpr("chat", "part", shift), "turn-shifts")
+    return stored.join(shifts, ["chat", "part"]).selectExpr("*", "serial + shift AS rank")
+
+
 def _messages(turns: Column) -> Column:
     """Merge adjacent turns of the same role into messages of ``role`` and ``texts``."""
 
@@ -89,18 +134,25 @@ def _messages(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("ARRAY<STRUCT<role STRING, texts ARRAY<STRING>>>"), add)
 
 
-def _pieces(message: Column, trained_role: str) -> Column:
-    """A message as consecutive pieces of ``text``, each saying whether it is ``trained`` on."""
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(OPEN), escape(role), F.lit(BODY))
+
+
+def _pieces(message: Column, trained_role: str, resumed: Column, unfinished: Column) -> Column:
+    """A message as consecutive pieces of ``text``, each saying whether it is ``trained`` on.
+
+    A message ``resumed`` from the segment before isn't opened again, and an ``unfinished`` one isn't closed.
+    """
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
     def pair(text: Column, index: Column) -> Column:
-        header = F.concat(F.lit(OPEN), escape(message["role"]), F.lit(BODY))
-        marker = F.when(index == 0, header).otherwise(SEPARATOR)
+        marker = F.when((index > 0) | resumed, SEPARATOR).otherwise(_header(message["role"]))
         return F.array(piece(marker), piece(escape(text), message["role"] == trained_role))
 
-    return F.concat(F.flatten(F.transform(message["texts"], pair)), F.array(piece(F.lit(CLOSE))))
+    ending = piece(F.when(unfinished, "").otherwise(CLOSE))
+    return F.concat(F.flatten(F.transform(message["texts"], pair)), F.array(ending))
 
 
 def _loss_spans(pieces: Column) -> Column:

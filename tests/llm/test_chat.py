@@ -5,13 +5,14 @@ import random
 from pyspark.sql import functions as F
 
 from staymix.llm.chat import CONTROL_STRINGS, escape, format_chats, masked_texts, parse_turns
+from staymix.session import configured
 from tests.builders import rows_of
 from tests.llm.corpus import frame, prose
 
 
 def read_back(examples) -> list[tuple]:
     text = F.col("formatted")
-    parts = parse_turns(text).alias("turns"), masked_texts(text, F.col("loss_spans"))
+    parts = parse_turns(text, F.col("carried_role")).alias("turns"), masked_texts(text, F.col("loss_spans"))
     found = examples.select("conv_id", "segment", *parts)
     return [(key, [tuple(turn.values()) for turn in turns], masked) for key, _, turns, masked in rows_of(found)]
 
@@ -31,6 +32,7 @@ def test_turns_are_sorted_merged_by_role_and_masked(spark):
             0,
             "<s>user<msg>Hi<sep>1 < 2</s><s>assistant<msg>\U0001f600<sep>a<\\/s></s>",
             [{"start": 45, "length": 1}, {"start": 51, "length": 6}],
+            None,
         )
     ]
 
@@ -49,6 +51,24 @@ def test_hostile_roles_and_texts_come_back_exactly_from_the_segments_of_a_long_c
     assert read_back(format_chats(rows, segment_turns=64)) == expected
 
 
+def test_a_short_conversation_numbered_by_timestamps_is_one_example(spark):
+    rows = frame(spark, "conversations", [(1, 1_700_000_000, "user", "Hi"), (1, 1_700_009_000, "assistant", "Yes")])
+    assert rows_of(format_chats(rows), "segment", "formatted") == [(0, "<s>user<msg>Hi</s><s>assistant<msg>Yes</s>")]
+
+
+def test_segments_have_equal_counts_of_turns_and_join_up_to_the_uncut_conversation(spark):
+    chance = random.Random(2)
+    roles, numbers = ["user", "assistant", None], [None, -5, 0, 7, 10**12]
+    turns = [(chance.choice(numbers), chance.choice(roles), text) for text in hostile_texts(90)]
+    rows = frame(spark, "conversations", [(key, *turn) for key in (None, 1) for turn in turns] + [(2, *turns[0])])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        examples = format_chats(rows, segment_turns=3)
+    assert [len(part) for _, part, _ in read_back(examples)] == [3] * 60 + [1]
+    segments = rows_of(examples, "conv_id", "segment", "formatted")
+    joined = [(key, "".join(text for owner, _, text in segments if owner == key)) for key in (None, 1, 2)]
+    assert joined == rows_of(format_chats(rows), "conv_id", "formatted")
+
+
 def test_odd_rows_all_stay_in_a_defined_order(spark):
     long = prose(1, 100_000)
     rows = [(1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, None, None, "x"), (1, 1, "assistant", None)]
