@@ -1,28 +1,32 @@
 """Expire idle groups by processing time, for booking files that say nothing about when they arrived."""
 
-import time
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staymix.functions import exprs
-from staymix.functions.stays import COUNTS
+from staymix.functions.stays import COUNTS, COUNTS_DDL, STAY_TYPES
 from staymix.operators.bookings import prepare
 from staymix.operators.latest import latest_per_key
-from staymix.operators.sessions import IDLE_MS, SESSION_TALLY, merge_sessions, session_pieces
-from staymix.operators.tallies import LOT_KEY, TALLY_FIELDS, apply_tallies, attach_seed
-from staymix.schemas import GROUP, GROUP_DDL, STAMPED_PROFILE, STAY_FIELDS, UPDATE_YEAR
+from staymix.operators.sessions import IDLE_MS
+from staymix.operators.tallies import LAST_POSITIONS, TALLY, TALLY_FIELDS, apply_tallies, attach_seed, weigh_lots
+from staymix.schemas import BOOKING_ORDER, CHECKIN_KEY, GROUP, GROUP_DDL, STAMPED_PROFILE, STAY_FIELDS, UPDATE_YEAR
+from staymix.session import configured
 from staymix.sources.bookings import stream_bookings
-from staymix.sources.keyed_table import KeyedTable
 from staymix.sources.parquet import read_output, write_batch
-from staymix.sources.scratch import cached
 from staymix.sources.tables import read_profile
-from staymix.streaming.lots import batch_warm_lots
 from staymix.streaming.replay import Replay
 from staymix.streaming.run import Run
 
-_KEY = [*GROUP, "first_arrived_at"]
-_OPEN_SESSIONS = f"{GROUP_DDL}, first_arrived_at TIMESTAMP, last_arrived_at TIMESTAMP, {SESSION_TALLY}"
+_SESSION = ["first_ms", "last_ms", *TALLY]
+_SESSION_DDL = ", ".join(["first_ms BIGINT, last_ms BIGINT", COUNTS_DDL, *(f"{n} STRING" for n in LAST_POSITIONS)])
+_KINDS = {kind.label: kind for kind in STAY_TYPES}
+# A booking's position as text that sorts the same way, nulls first. In pandas, numbers among nulls would be rounded.
+_POSITION = " || ".join(f"nvl(lpad(hex({name} ^ shiftleft(1L, 63)), 16, '0'), '-')" for name in BOOKING_ORDER)
 _CHANGES = f"{STAMPED_PROFILE}, first_arrived_at TIMESTAMP, expired BOOLEAN, batch_id BIGINT"
 
 
@@ -39,32 +43,32 @@ def start_idle_timeout(
     """Write each micro-batch's changed sessions to ``<output>/batch_id=<n>``, closing those that have been idle.
 
     A session starts from the baseline. After more than ``idle_ms`` of processing time without a counted booking it
-    gets one row with ``expired`` and leaves the state, whether or not any file arrives. Time never runs backwards.
+    gets one row with ``expired`` and leaves the state, whether or not any file arrives. Its time never runs backwards.
     """
     run.claim(spark, [output], [bookings, weather, baseline], year=year, idle_ms=idle_ms)
     warm, seed = run.warm_days(spark, weather, [year]), run.baseline(spark, baseline)
-    state = KeyedTable(spark, f"{run.checkpoint}/open_sessions", _OPEN_SESSIONS, _KEY)
-
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        stays = rows.where("srch_ci IS NOT NULL")
-        previous, deadline = state.notes.get("clock", 0), state.notes.get("deadline", -1)
-        quiet = stays.isEmpty()
-        if state.version == batch_id or (quiet and previous > deadline):
-            return
-        now = max(time.time_ns() // 1_000_000, previous + 1)
-        stamp, expired = f"timestamp_millis({now})", f"unix_millis(last_arrived_at) < {now - idle_ms} AS expired"
-        with batch_warm_lots(stays, warm) as lots:
-            pieces = session_pieces(lots.selectExpr("*", f"{stamp} AS arrived_at"), idle_ms).unionByName(state.read())
-            sessions = merge_sessions(pieces, idle_ms).selectExpr("*", expired, f"{stamp} AS batch_timestamp")
-            with cached(sessions.where("expired OR last_arrived_at = batch_timestamp")) as changed:
-                keys = [*GROUP, "batch_timestamp", "first_arrived_at", "expired"]
-                write_batch(apply_tallies(changed, seed, keys), batch_id, output)
-                state.upsert(changed, batch_id, "expired", clock=now, deadline=deadline if quiet else now + idle_ms)
-
-    stays = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [year]).selectExpr(*LOT_KEY, "id")
-    # One empty row per trigger makes a micro-batch run, and so sessions expire, while no files arrive.
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().select()
-    return run.each_batch(stays.unionByName(ticks, allowMissingColumns=True), apply, every_ms=idle_ms // 2)
+
+    def follow(group: tuple, tallies: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame([dict(zip(GROUP, group)) | row for row in _advance(state, tallies, idle_ms)])
+
+    def apply(sessions: DataFrame, batch_id: int) -> None:
+        times = ["timestamp_millis(batch_ms) AS batch_timestamp", "timestamp_millis(first_ms) AS first_arrived_at"]
+        keys = [*GROUP, "batch_timestamp", "first_arrived_at", "expired"]
+        write_batch(apply_tallies(sessions.selectExpr("*", *times), seed, keys), batch_id, output)
+
+    stays = prepare(stream_bookings(spark, bookings, TALLY_FIELDS, run.max_files), [year])
+    placed = stays.selectExpr("*", "1L AS booking_cnt", f"{_POSITION} AS position")
+    lots = _combine(placed, [*CHECKIN_KEY, "withChildren", "stay_type"])
+    tallies = _combine(weigh_lots(lots, warm), [*GROUP, "stay_type"])
+    # Timeouts fire only in a micro-batch. Spark's own empty ones would never let a drain end; this source adds one.
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().where("false").select()
+    groups = tallies.unionByName(ticks, allowMissingColumns=True).groupBy(*GROUP)
+    schema = f"{GROUP_DDL}, {_SESSION_DDL}, batch_ms BIGINT, expired BOOLEAN"
+    changed = groups.applyInPandasWithState(
+        follow, schema, _SESSION_DDL, "update", GroupStateTimeout.ProcessingTimeTimeout
+    )
+    with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return run.each_batch(changed, apply, every_ms=idle_ms // 2)
 
 
 def read_session_changes(spark: SparkSession, output: str) -> DataFrame:
@@ -74,7 +78,9 @@ def read_session_changes(spark: SparkSession, output: str) -> DataFrame:
 
 def total_counts(changes: DataFrame, baseline: DataFrame) -> DataFrame:
     """Each group's baseline, once, plus what all its sessions have added to it."""
-    sessions = attach_seed(latest_per_key(changes.select(*_KEY, *COUNTS, "batch_id"), _KEY, ["batch_id"]), baseline)
+    rows = changes.selectExpr(*GROUP, *COUNTS, "batch_id", "NOT expired AS is_open")
+    still_open = latest_per_key(rows, GROUP, ["batch_id", "is_open"]).where("is_open")
+    sessions = attach_seed(rows.where("NOT is_open").unionByName(still_open), baseline)
     return sessions.groupBy(*GROUP).agg(*exprs(*(f"int(max(seed_{n}) + sum({n} - seed_{n})) AS {n}" for n in COUNTS)))
 
 
@@ -85,3 +91,38 @@ def stream_idle_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
         query = start_idle_timeout(spark, bookings, replay.weather, replay.baseline, replay.output, replay.run)
         query.awaitTermination()
     return total_counts(read_session_changes(spark, replay.output), read_profile(spark, replay.baseline))
+
+
+def _combine(lots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge like lots within each batch of a partition. Unlike a streaming aggregation, this keeps no state."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(keys).aggregate([("booking_cnt", "sum"), ("position", "max")])
+            yield from merged.rename_columns(batch.schema.names).to_batches()
+
+    narrow = lots.select(*keys, "booking_cnt", "position")
+    return narrow.mapInArrow(combine, narrow.schema.toNullable())
+
+
+def _advance(state: GroupState, tallies: Iterable[pd.DataFrame], idle_ms: int) -> Iterator[dict]:
+    """Close a group's session if it has been idle, and then add its new tallies. Each changed session is a row."""
+    now = state.getCurrentProcessingTimeMs()
+    session = dict(zip(_SESSION, state.get)) if state.exists else {}
+    if session and now - session["last_ms"] > idle_ms:
+        yield session | {"batch_ms": now, "expired": True}
+        state.remove()
+        session = {}
+    if state.hasTimedOut:
+        return
+    arrival = max(now, session["last_ms"] + 1) if session else now
+    session = session or dict.fromkeys(_SESSION) | dict.fromkeys(COUNTS, 0) | {"first_ms": arrival}
+    session["last_ms"] = arrival
+    for frame in tallies:
+        for label, count, position in zip(frame["stay_type"], frame["booking_cnt"].tolist(), frame["position"]):
+            kind = _KINDS[label]
+            session[kind.count] += count
+            session[f"last_{kind.name}"] = max(session[f"last_{kind.name}"] or "", f"{arrival:016X}{position}")
+    state.update(tuple(session.values()))
+    state.setTimeoutDuration(max(1, arrival + idle_ms - now))
+    yield session | {"batch_ms": arrival, "expired": False}

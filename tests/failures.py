@@ -3,11 +3,13 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from staymix.sources import files
+from staymix.sources.scratch import scratch_scope
 from staymix.streaming.run import Run
 
 
@@ -26,6 +28,23 @@ def interrupted_before_publishing(table: str = "") -> Iterator[None]:
         yield
 
 
+@contextmanager
+def interrupted_before_committing(spared: int) -> Iterator[None]:
+    """Let ``spared`` micro-batches pass, and fail the next after its output and its state are written."""
+    numbers = count()
+
+    @contextmanager
+    def interrupt(spark) -> Iterator[None]:
+        with scratch_scope(spark):
+            yield
+        if next(numbers) >= spared:
+            raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("staymix.streaming.run.scratch_scope", interrupt)
+        yield
+
+
 def forget_last_commit(run: Run) -> None:
     """Leave the checkpoint as a crash just after the last micro-batch's output would, so that the batch is replayed."""
     commits = Path(run.progress, "commits")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from staymix.functions.stays import LEADER
 from staymix.schemas import STAY_FIELDS
 from staymix.sources.bookings import AVRO
 from staymix.sources.tables import table_path
@@ -34,7 +35,12 @@ from staymix.streaming.run import Run
 from tests.awkward import awkward_tables
 from tests.builders import balance, booking, frame, instant, land_bookings, land_records, record, rows_of, write_tables
 from tests.comparison import assert_as_specified
-from tests.failures import forget_last_commit, interrupted_before_publishing, restamp_last_batch
+from tests.failures import (
+    forget_last_commit,
+    interrupted_before_committing,
+    interrupted_before_publishing,
+    restamp_last_batch,
+)
 
 DAY = "2017-05-05"
 
@@ -55,7 +61,8 @@ def any_order(_row: dict) -> int:
 class Job:
     """A streaming job with its specified query, its reader, its inputs, and the least order in which rows may land.
 
-    ``published_last`` names the keyed table with which the job ends a micro-batch.
+    ``published_last`` names the keyed table with which the job ends a micro-batch. A ``state_only`` job has none, and
+    relies on Spark's commit instead.
     """
 
     query: Callable
@@ -66,6 +73,7 @@ class Job:
     order: Callable[[dict], object] = any_order
     outputs: Sequence[str] = ("output",)
     published_last: str | None = None
+    state_only: bool = False
 
 
 _WEATHER, _SEEDED = ["weather_log"], ["weather_log", "profile_baseline"]
@@ -106,7 +114,7 @@ _JOBS = [
             spark.read.parquet(str(Path(output).with_name("checkpoint") / "frozen" / "baseline")),
         ),
         static=_SEEDED,
-        published_last="open_sessions",
+        state_only=True,
     ),
     Job(
         chain.compact_publish_profile,
@@ -206,6 +214,9 @@ def test_restarts_replays_and_batch_boundaries_do_not_matter(spark, awkward_dir,
             land_bookings(spark, tmp_path / "bookings", pieces["bookings"])
         if "weather_log" in job.streamed:
             land_records(tmp_path / "weather_log", pieces["weather_log"])
+        if end == 1 and job.state_only:
+            with interrupted_before_committing(spared=1), pytest.raises(StreamingQueryException):
+                job.start(spark, *locations, run).awaitTermination()
         if end == 1 and job.published_last:
             with interrupted_before_publishing(job.published_last), pytest.raises(StreamingQueryException):
                 job.start(spark, *locations, run).awaitTermination()
@@ -315,8 +326,8 @@ def test_a_running_job_closes_an_idle_group_once_without_any_further_file(spark,
 
     query = idle_timeout.start_idle_timeout(spark, bookings, *one_hotel, output, Run(str(tmp_path / "checkpoint")))
     try:
-        closing, patience = tmp_path / "checkpoint" / "open_sessions" / "versions" / "2.json", time.monotonic() + 120
-        while not (closing.exists() and (12, True) in changes()) and time.monotonic() < patience:
+        patience = time.monotonic() + 120
+        while not (query.lastProgress and (12, True) in changes()) and time.monotonic() < patience:
             query.awaitTermination(1)
         committed = query.lastProgress.batchId
         while query.lastProgress.batchId == committed and time.monotonic() < patience:
@@ -328,6 +339,17 @@ def test_a_running_job_closes_an_idle_group_once_without_any_further_file(spark,
     assert changes() == [(12, False), (12, True), (11, False)]
 
 
+def test_a_session_is_in_the_state_store_until_a_drain_without_files_times_it_out(spark, tmp_path, one_hotel):
+    rows = [booking(1, DAY, nights, 1, id=2**60 + n, delivery_no=None) for n, nights in enumerate([20, 1])]
+    bookings, output, run = land_bookings(spark, tmp_path / "in", rows), str(tmp_path / "output"), drained(tmp_path)
+    for open_sessions in (1, 0):
+        query = idle_timeout.start_idle_timeout(spark, bookings, *one_hotel, output, run, idle_ms=1)
+        query.awaitTermination()
+        assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [open_sessions]
+    changes = rows_of(idle_timeout.read_session_changes(spark, output), "batch_id", LEADER, "expired")
+    assert changes == [(0, "Long Stay", False), (1, "Long Stay", True)]
+
+
 _REMEMBERING = (
     amendments.start_amended_profile,
     deduplication.start_deduplication,
