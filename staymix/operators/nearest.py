@@ -3,7 +3,8 @@
 A plain grid join pairs every query with every point in the cells around it, which is quadratic in a dense city. Here
 a cell with more than a few dozen points is cut in four along each axis, again and again. Queries follow those cells
 down and drop each one that lies farther away than a point already known to exist. Only the points of the few
-small cells that remain are paired with a query, and no true neighbour is ever left out.
+small cells that remain are paired with a query, and no true neighbour is ever left out. Points outside the crowded
+cells take the plain join, so one dense city adds nothing to the cost of all other places.
 """
 
 from collections.abc import Sequence
@@ -45,15 +46,16 @@ class NearestSearch:
 
         Both inputs are read more than once.
         """
-        probes, points = self._probe_top_cells(queries), self._unpack(points, "position")
-        cells, depth = self._cells(points)
-        members = self._place(points, 0, depth)
-        if depth == 0:
-            return self._pair(probes, members, find_hot_keys(probes, self._cell_key))
-        uncut = cells.where(f"box.size <= {self.cell_capacity} OR level = {depth}")
-        reached = self._descend(probes, cells, depth)
-        members = lookup_join(members, uncut, self._cell_key, "left_semi")
-        return self._pair(reached, members, find_hot_keys(reached, self._cell_key))
+        key = self._cell_key
+        probes, members = self._probe_top_cells(queries), self._place(self._unpack(points, "position"), 0, 0)
+        sizes = members.groupBy(*key).count()
+        crowded = materialize(sizes.where(f"count > {self.cell_capacity}").select(*key), "crowded-cells")
+        hot = find_hot_keys(probes, key)
+        if crowded.isEmpty():
+            return self._pair(probes, members, hot)
+        crowds = materialize(lookup_join(members, crowded, key, "left_semi").drop("cell", "level"), "crowded-points")
+        in_crowds = self._search_crowds(lookup_join(probes, crowded, key, "left_semi"), crowds)
+        return self._pair(probes, lookup_join(members, crowded, key, "left_anti"), hot).unionByName(in_crowds)
 
     def within_reach(self, queries: DataFrame, points: DataFrame) -> DataFrame:
         """The plain grid join: every pair within reach. It is only for queries and points that can't crowd together."""
@@ -97,10 +99,18 @@ class NearestSearch:
         levelled = points.selectExpr("*", f"explode(sequence({first}, {last})) AS level")
         return levelled.selectExpr("*", f"array({indexes}, level) AS cell")
 
+    def _search_crowds(self, probes: DataFrame, points: DataFrame) -> DataFrame:
+        """The candidates among the points of crowded top cells."""
+        cells, depth = self._cells(points)
+        uncut = cells.where(f"box.size <= {self.cell_capacity} OR level = {depth}")
+        reached = self._descend(probes, cells, depth)
+        members = lookup_join(self._place(points, 1, depth), uncut, self._cell_key, "left_semi")
+        return self._pair(reached, members, find_hot_keys(reached, self._cell_key))
+
     def _cells(self, points: DataFrame) -> tuple[DataFrame, int]:
-        """The top cells and the parts of all crowded cells, and the deepest level among them."""
+        """The crowded top cells and the parts of all crowded cells, and the deepest level among them."""
         points = points.select(*self.within, *self._each_axis("position{axis}"))
-        passes, first, last = [], 0, 0
+        passes, first, last = [], 0, _LEVELS_PER_PASS
         while True:
             cells = materialize(self._describe(points, first, last), "cells")
             passes.append(cells)

@@ -30,7 +30,7 @@ def borrowed_weather(
     donors = addresses.agg(*exprs("min(hotel_id) AS donor_hotel_id", "min_by(avg_tmpr_c, hotel_id) AS avg_tmpr_c"))
     pairs = NearestSearch(HOTEL_DAY, dimensions=3, reach=chord_km(reach_km), within=["day"]).candidates(
         missing.where("site IS NOT NULL").selectExpr(*HOTEL_DAY, "site", f"{cartesian_km('site')} AS origin"),
-        donors.selectExpr("*", f"{cartesian_km('donor_site')} AS position"),
+        materialize(donors, "donors").selectExpr("*", f"{cartesian_km('donor_site')} AS position"),
     )
     measured = pairs.selectExpr("*", f"{great_circle_km('site', 'donor_site')} AS distance_km")
     offers = measured.where(f"distance_km <= {reach_km}").groupBy(*HOTEL_DAY)

@@ -4,8 +4,10 @@ import math
 import random
 
 from staymix.functions.geo import EARTH_RADIUS_KM
+from staymix.operators import nearest
 from staymix.plans.nearby.donors import nearest_hotel_weather
 from staymix.plans.nearby.zones import weather_zones
+from staymix.sources.scratch import materialize
 from tests.builders import booking, record, rows_of, write_tables
 from tests.comparison import assert_as_specified
 
@@ -42,3 +44,20 @@ def test_donors_are_exact_inside_and_beside_a_crowd(spark, tmp_path, small_hot_k
         bookings=[booking(hotel, DAY, 1) for hotel in range(len(donors + others))],
     )
     assert_as_specified(nearest_hotel_weather(spark, data_dir), nearest_hotel_weather, data_dir, len(others))
+
+
+def test_points_far_from_a_crowd_are_paired_without_joining_its_search(spark, monkeypatch):
+    stored = []
+
+    def counting(rows, label):
+        table = materialize(rows, label)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(nearest, "materialize", counting)
+    place = "array(IF(id < 100, id / 100, id * 10D), 0.5D)"
+    points = spark.range(5000).selectExpr("id AS point", f"{place} AS position")
+    queries = spark.range(50, 5000, 1000).selectExpr("id AS query", f"{place} AS origin")
+    pairs = nearest.NearestSearch(["query"], dimensions=2, reach=1.0).candidates(queries, points)
+    assert set(rows_of(pairs, "query", "point")) >= {(number, number) for number in range(50, 5000, 1000)}
+    assert sum(stored) < 500
