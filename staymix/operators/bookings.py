@@ -9,6 +9,7 @@ from staymix.functions.dates import in_years, parse_date
 from staymix.functions.stays import ERRONEOUS, StayType, has_children, is_proper_stay, stay_type
 from staymix.functions.weather import weather_key
 from staymix.operators.latest import latest_per_key
+from staymix.operators.skew import spread
 from staymix.schemas import HOTEL_DAY
 
 
@@ -40,7 +41,7 @@ def current_stays(bookings: DataFrame, *columns: str) -> DataFrame:
     Rows are classified first, so that dates cross the shuffle as numbers instead of text.
     """
     versions = classify(bookings).selectExpr("id", "delivery_no", *columns)
-    return latest_per_key(versions, ["id"], ["delivery_no"])
+    return latest_per_key(spread(versions, ["id"]), ["id"], ["delivery_no"])
 
 
 def proper_stays(bookings: DataFrame, *columns: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the keys that hold more rows than one task should, and joining around them."""
+"""Keeping tasks small: finding the keys that hold more rows than one should, and shuffling around them."""
 
 import math
 from collections.abc import Sequence
@@ -7,12 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymix.session import fits_broadcast, shuffle_partitions
+from staymix.session import fits_broadcast, shuffle_partitions, stored_bytes
 
 # The session setting for the least number of rows that can make a key hot, and its default.
 HOT_KEY_ROWS = "spark.staymix.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
+# The session setting for the bytes of stored input that one task sorts or groups, and its default. In a task's memory,
+# rows take ten to twenty times the room that they have in a compressed file.
+TASK_BYTES = "spark.staymix.taskBytes"
+_DEFAULT_TASK_BYTES = 8 * 2**20
+
 # Key sizes are estimated from enough rows for the smallest hot key to show up this many times.
 _SIGHTINGS = 500
 
@@ -28,13 +33,32 @@ class HotKeys:
     shards: int
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def tasks_for(*inputs: DataFrame) -> int | None:
+    """How many tasks keep each one's share of the inputs small, or None if one task per core already does."""
+    spark = inputs[0].sparkSession
+    tasks = math.ceil(sum(map(stored_bytes, inputs)) / int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES))))
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
+def spread(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Shuffle rows for an aggregation that has few rows per key, to more tasks the larger their input is.
+
+    Left alone, Spark first sorts or hashes each whole input split, which hardly shrinks such rows. It does shrink a
+    hot key, so rows that have one are left to it. Those are sought in ``like`` if given, a cheaper source of the keys.
+    """
+    tasks = tasks_for(rows)
+    if tasks is None or find_hot_keys(rows if like is None else like, keys, tasks):
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> HotKeys | None:
     """The keys with more than one task's share of the rows, if any. There are fewer of them than shuffle tasks.
 
     The estimate only steers how rows are distributed. No result depends on it.
     """
     spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
+    tasks = tasks or shuffle_partitions(spark)
     least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS / least_rows)
     key_hash = f"xxhash64({', '.join(keys)})"

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymix.functions import exprs
 from staymix.functions.stays import COUNTS, LEADER, count_by_type, is_proper_stay, sum_counts, total
-from staymix.operators.bookings import current_stays, prepare
+from staymix.operators.bookings import checking_in, current_stays, prepare
 from staymix.operators.histograms import percentile, with_cumulative
 from staymix.operators.profiles import warm_counts, with_leader
+from staymix.operators.skew import spread
 from staymix.operators.weather import warm_days
 from staymix.schemas import BOTH_YEARS, CHECKIN_KEY, GROUP
 from staymix.sources.tables import read_table, read_tables
 
+_VISIT = ["user_id", "hotel_id"]
+
 
 def guest_profiles(bookings: DataFrame) -> DataFrame:
     """The profile of each guest's current bookings, in any weather.
@@ -20,7 +23,8 @@ def guest_profiles(bookings: DataFrame) -> DataFrame:
     Counting per guest and hotel first gives the distinct hotels, and spreads an agency's bookings over many tasks.
     """
     stays = current_stays(bookings, "user_id", "hotel_id", "checkin_date", "withChildren", "stay_type")
-    visits = stays.where("user_id IS NOT NULL AND checkin_date IS NOT NULL").groupBy("user_id", "hotel_id")
+    counted = stays.where("user_id IS NOT NULL AND checkin_date IS NOT NULL")
+    visits = spread(counted, _VISIT, like=checking_in(bookings).where("user_id IS NOT NULL")).groupBy(*_VISIT)
     per_hotel = visits.agg(
         *exprs(*count_by_type(), "count_if(withChildren) AS family_cnt", "max(checkin_date) AS last")
     )

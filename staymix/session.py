@@ -28,6 +28,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that rows are computed from. A source of unknown size counts as empty."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""
