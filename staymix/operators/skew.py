@@ -81,17 +81,29 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys | None, how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys | None,
+    how: str = "left",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join with the facts of the ``hot`` keys spread over shards. Only the lookup rows of those keys are copied.
 
     Hot rows are dealt out in turn, which spreads even exact copies. They are first sorted by a hash of their content,
-    so a retried task deals them the same way in whatever order it reads them.
+    so a retried task deals them the same way in whatever order it reads them. Without a number of ``tasks`` to share
+    the join, Spark chooses one.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
+
     if hot is None:
-        return facts.join(lookup, list(keys), how)
+        return join(facts, lookup, list(keys))
     salt = f"IF({hot.condition}, pmod(monotonically_increasing_id() + spark_partition_id(), {hot.shards}), 0)"
-    salts = f"explode(sequence(0, IF({hot.condition}, {hot.shards - 1}, 0)))"
+    salts = f"explode(sequence(0L, IF({hot.condition}, {hot.shards - 1}, 0)))"
     copies = lookup.selectExpr("*", f"{salts} AS _salt")
     dealt = facts.sortWithinPartitions(F.expr(f"IF({hot.condition}, xxhash64({', '.join(facts.columns)}), NULL)"))
-    return dealt.selectExpr("*", f"{salt} AS _salt").join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join(dealt.selectExpr("*", f"{salt} AS _salt"), copies, [*keys, "_salt"]).drop("_salt")

@@ -22,6 +22,7 @@ from staymix.functions.weather import (
     sole_object,
 )
 from staymix.operators.latest import latest_per_key
+from staymix.operators.skew import spread
 from staymix.schemas import CHECKIN_KEY, HOTEL_DAY, PAYLOAD_FIELDS, RECORD_ORDER, ddl
 
 
@@ -91,7 +92,7 @@ def readings(log: DataFrame) -> DataFrame:
 
     A hotel has at most one row per calendar day, so windows over a hotel's readings are bounded by the calendar.
     """
-    newest = latest_per_key(day_records(log), HOTEL_DAY, RECORD_ORDER)
+    newest = latest_per_key(spread(day_records(log), HOTEL_DAY), HOTEL_DAY, RECORD_ORDER)
     return with_temperature(newest).where(is_credible()).drop(*RECORD_ORDER)
 
 

@@ -6,7 +6,7 @@ from staymix.functions import exprs
 from staymix.functions.stays import MAX_NIGHTS
 from staymix.functions.weather import is_warm
 from staymix.operators.bookings import classify, proper_stays
-from staymix.operators.skew import find_hot_keys, salted_join
+from staymix.operators.skew import find_hot_keys, salted_join, tasks_for
 from staymix.operators.weather import readings
 from staymix.sources.tables import read_tables
 
@@ -23,14 +23,17 @@ def stay_weather(bookings: DataFrame, log: DataFrame) -> DataFrame:
     """For each current stay: its nights with a reading, its cold nights, and the lowest, highest and mean reading.
 
     A stay is joined to the one page of at most 60 readings that covers it. It is never split into nights, so there
-    is no second shuffle to put it together again.
+    is no second shuffle to put it together again. Larger tables get more tasks, so that each sorts about as many rows.
     """
+    tasks = tasks_for(bookings, log)
     filed = readings(log).selectExpr("*", f"explode(array({_page_of('day')} - 1, {_page_of('day')})) AS page")
+    if tasks:
+        filed = filed.repartition(tasks, *_PAGE)
     pages = filed.groupBy(*_PAGE).agg(*exprs("sort_array(collect_list(struct(day, avg_tmpr_c))) AS days"))
     page = f"{_page_of('checkin_date')} AS page"
     stays = proper_stays(bookings).selectExpr("*", page, "date_add(checkin_date, durationOfStay) AS checkout_date")
-    hot = find_hot_keys(classify(bookings).selectExpr("hotel_id", page), _PAGE)
-    paged = salted_join(stays, pages, _PAGE, hot)
+    hot = find_hot_keys(classify(bookings).selectExpr("hotel_id", page), _PAGE, tasks)
+    paged = salted_join(stays, pages, _PAGE, hot, tasks=tasks)
     during = "filter(days, reading -> reading.day >= checkin_date AND reading.day < checkout_date).avg_tmpr_c"
     return paged.selectExpr("*", f"coalesce({during}, array()) AS degrees").selectExpr(
         "id",

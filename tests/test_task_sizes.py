@@ -2,8 +2,11 @@
 
 import re
 
-from staymix.operators.skew import TASK_BYTES, spread, tasks_for
+import pytest
+
+from staymix.operators.skew import TASK_BYTES, HotKeys, salted_join, spread, tasks_for
 from staymix.plans.stays.lengths import guest_stay_preferences
+from staymix.plans.stays.stay_weather import whole_stay_weather
 from staymix.session import configured
 from staymix.sources import files
 from staymix.sources.tables import table_path
@@ -41,3 +44,22 @@ def test_a_hot_key_is_still_reduced_before_the_shuffle(spark, small_hot_keys, ca
 
 def test_rows_of_unknown_size_are_left_to_spark(spark):
     assert tasks_for(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id INT")) is None
+
+
+def test_stays_meet_their_weather_in_as_many_tasks_as_the_tables_need(spark, sample_dir, capsys):
+    expected = rows_of(whole_stay_weather(spark, sample_dir))
+    smaller = min("bookings", "weather_log", key=lambda name: files.byte_count(spark, table_path(sample_dir, name)))
+    with sized_for(spark, sample_dir, smaller, 6):
+        stays = whole_stay_weather(spark, sample_dir)
+        tasks = dict(sized_shuffles(stays, capsys))
+        assert min(tasks["id"], tasks["hotel_id, day"]) == 6 and tasks["hotel_id, page"] >= 12
+        assert rows_of(stays) == expected
+
+
+@pytest.mark.parametrize("hot", [None, HotKeys("key = 3", shards=5)])
+def test_a_join_is_shared_by_the_given_tasks_with_or_without_hot_keys(spark, hot):
+    facts, lookup = spark.range(50).selectExpr("id", "least(id, 3) AS key"), spark.range(4).selectExpr("id AS key")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(facts, lookup, ["key"], hot, "inner", tasks=7)
+        assert joined.rdd.getNumPartitions() == 7
+        assert rows_of(joined, "id", "key") == [(number, min(number, 3)) for number in range(50)]
