@@ -18,12 +18,12 @@ FIELDS = ["id", *STAY_FIELDS]
 def prepare_bookings(spark: SparkSession, bookings: str, output: str, years: Sequence[int] = BOTH_YEARS) -> DataFrame:
     """Store the years' bookings with children flag, nights, weather key and stay type, one folder per check-in year.
 
-    Rows without a readable check-in drop out and repeats are kept. Nothing is shuffled.
+    Rows without a readable check-in drop out and repeats are kept. Nothing is shuffled or sorted.
     """
     require_apart(spark, output, bookings)
     stays = prepare(read_bookings(spark, bookings, FIELDS), years)
     table = stays.selectExpr("* EXCEPT (checkin_date)", "year(checkin_date) AS checkin_year")
-    return write_table(table, output, "checkin_year")
+    return write_table(table, output, "checkin_year", open_files=len(years or ()))
 
 
 def bookings_prepare(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,19 @@ def read_output(spark: SparkSession, path: str, schema: str | StructType) -> Dat
     return spark.read.schema(declared).parquet(*paths).selectExpr(*declared.names)
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a table in place of an earlier one, and return it as stored. Any other content of the folder is refused."""
+def write_table(rows: DataFrame, path: str, *partition_by: str, open_files: int = 0) -> DataFrame:
+    """Write a table in place of an earlier one, and return it as stored. Any other content of the folder is refused.
+
+    A task sorts all its rows by partition folder first, unless it meets no more folders than it has ``open_files``.
+    """
     table_parts = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
     if foreign := [name for name in files.list_names(rows.sparkSession, path) if not name.startswith(table_parts)]:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier output")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    # Spark falls back on sorting as soon as it reaches the limit, so that is set one higher.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(open_files + 1)} if open_files else {}
+    with configured(rows.sparkSession, unsorted):
+        writer.parquet(path, partitionBy=list(partition_by) or None)
     return read_output(rows.sparkSession, path, rows.schema)
 
 

@@ -27,6 +27,8 @@ _DEFAULT_WAVES = 2
 _LEAST_FILE_ROWS = 30_000
 # Every state partition costs files in every micro-batch, so small tables get fewer than the session would give them.
 _INPUT_BYTES_PER_PARTITION = 16 * 2**20
+# A task splits its bookings into this many deliveries without sorting them.
+_OPEN_FILES = 16
 
 
 class Replay:
@@ -57,7 +59,7 @@ class Replay:
         """
         bookings, folder = read_table(self._spark, self._data_dir, "bookings"), f"{self.work}/bookings"
         columns = dict.fromkeys([*fields, "delivery_no"])
-        split = write_table(bookings.select(*columns), f"{self.work}/deliveries", "delivery_no")
+        split = write_table(bookings.select(*columns), f"{self.work}/deliveries", "delivery_no", open_files=_OPEN_FILES)
         for (number,) in split.select("delivery_no").distinct().orderBy("delivery_no").collect():
             split.where(split["delivery_no"].eqNullSafe(number)).select(*fields).write.save(folder, AVRO, "append")
             yield folder
