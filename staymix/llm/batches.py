@@ -16,6 +16,14 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts that aren't null, end to end and without a copy, and their ``offsets_of``."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def spans_of(texts: pa.Array, byte_count: int) -> Iterator[slice]:
     """Consecutive slices of about ``byte_count`` bytes. No text is cut, so a slice may be longer by one text."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]

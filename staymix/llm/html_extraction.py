@@ -12,10 +12,10 @@ suffix array finds the repeats within a shard, and 64-bit hashes of all windows
 Pages, repeats and slots are then counted over the whole host.
 """
 
-import pickle
 import zlib
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from staymix.functions import exprs
-from staymix.llm.batches import Batches, chunks, offsets_of, ranges, utf8
+from staymix.llm.batches import Batches, chunks, offsets_of, ranges, raw_bytes
 from staymix.llm.markup import ARTICLE, PLAIN, Block, read_pages
 from staymix.llm.shared_keys import LETTERS, answer, owner_bounds, post, told
 from staymix.llm.suffix_array import Repeats, cover
@@ -44,14 +44,16 @@ _ORIGINAL_SHARE = 0.25
 # Each step up from plain markup to <main> to <article> makes a word this much better evidence of the main text.
 _ZONE_FACTOR = 5.0
 _BLOCK_START, _BLOCK_END = -1, -2
-# Hashes are first compared as cells, which are short. With this many per byte of a host's html, few meet by chance.
+# Windows are first compared as cells, which are short. With this many per byte of a host's html, few meet by chance.
 _CELLS_PER_BYTE = 8
 _BUCKET_CELLS = 2**26
+_HASH_BASE = 0x9E3779B97F4A7C15
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 _HOST = r"lower(regexp_extract(coalesce(url, ''), r'^\s*(?:(?:\w[\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)', 1))"
 _VOTES = """host STRING, shards BIGINT, topic STRING, bucket BIGINT, key BIGINT,
     pages BIGINT, words BIGINT, repeats BIGINT"""
-_BLOCKS_TYPE = pa.list_(pa.struct(zip(Block._fields, [pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int32()])))
+_BLOCK = np.dtype([("words", "<i4"), ("slot", "<i8"), ("zone", "i1"), ("is_title", "?"), ("reach", "<i4")])
 
 
 def extract_main_text(
@@ -71,7 +73,7 @@ def extract_main_text(
     sizes = hosted.groupBy("host").agg(*exprs(shards, f"{_CELLS_PER_BYTE} * sum(octet_length(html)) AS cells"))
     large_hosts = materialize(sizes.where("shards > 1"), "large-hosts")
     identity = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url STRING"
-    parsed = hosted.mapInArrow(_parse, f"{identity}, host STRING, draw BIGINT, blocks BINARY")
+    parsed = hosted.mapInArrow(_parse, f"{identity}, host STRING, draw BIGINT, text BINARY, blocks BINARY")
     sized = parsed.join(large_hosts, "host", "left").fillna({"shards": 1, "cells": 0})
     dealt = sized.withColumn("shard", F.expr("pmod(draw, shards)")).groupBy("host", "shard")
 
@@ -100,16 +102,27 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _parse(batches: Batches) -> Batches:
     for chunk in chunks(batches, "html", _CHUNK_BYTES):
         pages = read_pages(chunk["html"].fill_null("").to_pylist())
-        packed = [zlib.compress(pickle.dumps(list(map(tuple, blocks)))) for blocks in pages]
-        yield chunk.drop_columns("html").append_column("blocks", pa.array(packed, pa.binary()))
+        texts, blocks = (pa.array(column, pa.binary()) for column in zip(*map(_pack, pages)))
+        yield chunk.drop_columns("html").append_column("text", texts).append_column("blocks", blocks)
+
+
+def _pack(blocks: list[Block]) -> tuple[bytes, bytes]:
+    """A page's words and its ``_BLOCK`` records, which compress better apart."""
+    text = " ".join(block.text for block in blocks).encode()
+    records = np.array([(words.count(" ") + 1, *markup) for words, *markup in blocks], _BLOCK).tobytes()
+    return zlib.compress(text, wbits=-zlib.MAX_WBITS), zlib.compress(records, wbits=-zlib.MAX_WBITS)
+
+
+def _unpack(column: pa.ChunkedArray) -> list[bytes]:
+    return [zlib.decompress(packed, -zlib.MAX_WBITS) for packed in column.to_pylist()]
 
 
 def _post_cells(site: "_Site") -> pa.Table:
     """Ask in which cells other shards have windows too. A window in any other cell is in no other shard."""
     if site.shards == 1:
         return pa.table({})
-    cells, owners, _ = owner_bounds(site.hashes % site.cells, np.full(len(site.hashes), site.number))
-    return pa.Table.from_pylist(post(site.shard, "cells", cells, owners, _BUCKET_CELLS))
+    cells = _distinct(site.cell_of_window)
+    return pa.Table.from_pylist(post(site.shard, "cells", cells, np.full(len(cells), site.number), _BUCKET_CELLS))
 
 
 def _post_hashes(site: "_Site", mail: pa.Table) -> pa.Table:
@@ -117,7 +130,7 @@ def _post_hashes(site: "_Site", mail: pa.Table) -> pa.Table:
     if site.shards == 1:
         return pa.table({})
     width = (2**63 - 1) // site.buckets
-    asked = _among(site.hashes % site.cells, told(mail, "cells"))
+    asked = _among(site.cell_of_window, told(mail, "cells"))
     hashes, least, greatest = owner_bounds(site.hashes[asked], site.editions[site.page_of_window[asked]])
     # The shard itself owns what several of its editions have, which makes that a repeat wherever else it is.
     windows = post(site.shard, "windows", hashes, np.where(least == greatest, least, site.number), width)
@@ -154,15 +167,51 @@ def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(keys, pa.array(wanted)).to_numpy(zero_copy_only=False)
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Numbers from zero up, in order and each once. Sorting is much faster than the hashing of ``np.unique``."""
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) > 0]
+
+
 def _hash_texts(texts: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, utf8(texts)), np.uint64, len(texts))
+    data, offsets = raw_bytes(texts)
+    return np.array([xxh3_64_intdigest(data[start:end]) for start, end in pairwise(offsets.tolist())], np.uint64)
+
+
+def _hash_words(words: pa.Array) -> np.ndarray:
+    """A hash of each word: the sum of those of its eight-byte pieces, each mixed with its distance from the end."""
+    data, offsets = raw_bytes(words)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+
+    def pieces(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return _mix(_mix(eights[starts] & _FIRST_BYTES.take(left, mode="clip")) + left.view(np.uint64))
+
+    lengths = np.diff(offsets)
+    hashes = pieces(offsets[:-1], lengths)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, further), 8 * ranges(1, further)
+    np.add.at(hashes, owners, pieces(offsets[owners] + skipped, lengths[owners] - skipped))
+    return hashes
+
+
+def _hash_runs(tokens: np.ndarray, length: int) -> np.ndarray:
+    """For each place in a stream of token hashes, a hash of the ``length`` tokens from there on."""
+    padded, hashes = np.pad(tokens, (0, length)), np.zeros_like(tokens)
+    for depth in range(length):
+        hashes *= _HASH_BASE
+        hashes += padded[depth : depth + len(tokens)]
+    return _mix(hashes)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 class _Site:
@@ -172,16 +221,15 @@ class _Site:
         self.shard = shard
         self.number, self.shards, self.cells = (shard[name][0].as_py() for name in ("shard", "shards", "cells"))
         self.buckets = self.cells // _BUCKET_CELLS + 1
-        pages = pa.array([pickle.loads(zlib.decompress(page)) for page in shard["blocks"].to_pylist()], _BLOCKS_TYPE)
-        blocks = pages.flatten()
-        words = pc.split_pattern(blocks.field("text"), " ")
-        block_counts = pc.list_value_length(pages).to_numpy()
-        self._pages = len(pages)
-        self._words = words.flatten()
-        self._sizes = pc.list_value_length(words).to_numpy()
-        self._slot_keys, self._slots = np.unique(blocks.field("slot").to_numpy(), return_inverse=True)
-        self._zones, self._reach = blocks.field("zone").to_numpy(), blocks.field("reach").to_numpy()
-        self._titles = np.flatnonzero(blocks.field("is_title").to_numpy(zero_copy_only=False))
+        pages, texts = _unpack(shard["blocks"]), [text for text in _unpack(shard["text"]) if text]
+        blocks = np.frombuffer(b"".join(pages), _BLOCK)
+        block_counts = np.array([len(page) // _BLOCK.itemsize for page in pages])
+        self._pages, self._repeat_tokens = len(pages), repeat_tokens
+        self._words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string())).flatten()
+        self._sizes = blocks["words"].astype(np.int64)
+        self._slot_keys, self._slots = np.unique(blocks["slot"], return_inverse=True)
+        self._zones, self._reach = blocks["zone"].astype(np.int64), blocks["reach"].astype(np.int64)
+        self._titles = np.flatnonzero(blocks["is_title"])
         self._place_on_page = ranges(0, block_counts)
         self._page_of_block = np.repeat(np.arange(self._pages), block_counts)
         self._block_of_word = np.repeat(np.arange(len(blocks)), self._sizes)
@@ -197,14 +245,27 @@ class _Site:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A hash of each window's tokens, which is the same in any shard."""
-        tokens = np.pad(self._tokens, (0, self._lengths.max(initial=0))).view(np.uint64)
-        words = _hash_texts(self._spellings.dictionary)[self._spellings.indices.to_numpy()]
-        tokens[self._positions] = words ^ _mix(self._slot_keys.view(np.uint64))[self._slots][self._block_of_word]
-        hashes = np.zeros(len(self._tokens), np.uint64)
-        for depth in range(self._lengths.max(initial=0)):
-            np.copyto(hashes, _mix(hashes + tokens[depth : depth + len(hashes)]), where=depth < self._lengths)
+        hashes = _hash_runs(self._token_hashes, self._repeat_tokens)
+        short = np.flatnonzero(self._lengths < self._repeat_tokens)
+        hashes[short] = 0
+        for depth in range(self._repeat_tokens):
+            short = short[depth < self._lengths[short]]
+            hashes[short] = _mix(hashes[short] + self._token_hashes[short + depth])
         return hashes[self._starts].view(np.int64)
 
+    @property
+    def cell_of_window(self) -> np.ndarray:
+        """Each window's cell, chosen by the least hash among its runs of three quarters of its length.
+
+        Equal windows have the same cell, and so do many neighbours (Schleimer et al., 2003), which halves the cells
+        to post. A short block has a cell of its own.
+        """
+        shifts = self._repeat_tokens // 4
+        runs = np.pad(_hash_runs(self._token_hashes, self._repeat_tokens - shifts), (0, shifts))
+        least = reduce(np.minimum, (runs[shift : shift + len(self._lengths)] for shift in range(shifts + 1)))
+        is_short = self._lengths[self._starts] < self._repeat_tokens
+        return (np.where(is_short, self.hashes.view(np.uint64), least[self._starts]) % self.cells).view(np.int64)
+
     def count(self, mask: np.ndarray) -> np.ndarray:
         """The number of chosen words on each page."""
         return np.bincount(self._page_of_word[mask], minlength=self._pages)
@@ -234,7 +295,7 @@ class _Site:
             )
 
         def pages_per(groups: np.ndarray, pages: np.ndarray) -> np.ndarray:
-            return np.bincount(np.unique(groups * self._pages + pages) // self._pages)
+            return np.bincount(_distinct(groups * self._pages + pages) // self._pages)
 
         windows &= original[self.page_of_window]
         hashes, hash_of_window = np.unique(self.hashes[windows], return_inverse=True)
@@ -258,7 +319,8 @@ class _Site:
         least_pages = np.where(self._zones == ARTICLE, max(3, originals / 2), max(2, originals / 10))
         site_wide = _pages_with(self.hashes, mail, "spread") >= least_pages[self._block_of_token[self._starts]]
         templated = _pages_with(self._slot_keys, mail, "slots")[self._slots] >= least_pages
-        templated &= 2 * self._per_block(self._cover(self._repeated_windows(mail))) >= self._sizes
+        if templated.any():
+            templated &= 2 * self._per_block(self._cover(self._repeated_windows(mail))) >= self._sizes
         return self._cover(site_wide) | templated[self._block_of_word]
 
     def in_main_text(self, remaining: np.ndarray) -> np.ndarray:
@@ -278,7 +340,7 @@ class _Site:
         return (inside & (np.arange(len(inside)) >= starts[self._page_of_block]))[self._block_of_word]
 
     def _lay_out_tokens(self, repeat_tokens: int) -> None:
-        """Make the token stream and its windows, which are ``repeat_tokens`` tokens of a page or a shorter block.
+        """Lay out the token stream and its windows, which are ``repeat_tokens`` tokens of a page or a shorter block.
 
         A block is a start token, its words and an end token. A word's token includes its slot, so an article isn't
         taken to repeat a footer that it quotes. Each page ends in a token of its own, so no repeat spans two pages.
@@ -290,27 +352,34 @@ class _Site:
         tokens = np.full(offsets[-1], _BLOCK_END)
         tokens[offsets[:-1]] = _BLOCK_START
         tokens[offsets[1:][ends_page] - 1] = _BLOCK_END - 1 - self._page_of_block[ends_page]
-        self._spellings = self._words.dictionary_encode()
-        tokens[positions] = self._slots[self._block_of_word] * len(positions) + self._spellings.indices.to_numpy()
         lengths = np.full(len(tokens), repeat_tokens)
         lengths[offsets[:-1]] = np.minimum(self._sizes + 2, repeat_tokens)
-        self._tokens, self._lengths, self._positions = tokens, lengths, positions
+        self._marks, self._lengths, self._positions = tokens, lengths, positions
         self._block_of_token = np.repeat(np.arange(len(spans)), spans)
         page_of_token = self._page_of_block[self._block_of_token]
         page_ends = np.cumsum(np.bincount(page_of_token))
         self._starts = np.flatnonzero(np.arange(len(tokens)) + lengths < page_ends[page_of_token])
         self.page_of_window = page_of_token[self._starts]
 
+    @cached_property
+    def _token_hashes(self) -> np.ndarray:
+        tokens, slots = _mix(self._marks.view(np.uint64)), _mix(self._slot_keys.view(np.uint64))[self._slots]
+        tokens[self._positions] = _hash_words(self._words) ^ slots[self._block_of_word]
+        return tokens
+
     def _repeated_windows(self, mail: pa.Table) -> np.ndarray:
         """For each window, whether two editions have it, in this shard or anywhere on the host."""
-        repeats = Repeats(self._tokens, self._lengths)
+        tokens, spellings = self._marks.copy(), self._words.dictionary_encode().indices.to_numpy()
+        tokens[self._positions] = self._slots[self._block_of_word] * len(spellings) + spellings
+        repeats = Repeats(tokens, self._lengths)
         owners = np.unique(self.editions, return_inverse=True)[1][self._page_of_block][self._block_of_token]
-        here = np.isin(self._starts, repeats.starts[repeats.spread(owners) > 1])
-        return here | _among(self.hashes, told(mail, "windows"))
+        here = np.zeros(len(tokens), bool)
+        here[repeats.starts[repeats.spread(owners) > 1]] = True
+        return here[self._starts] | _among(self.hashes, told(mail, "windows"))
 
     def _cover(self, windows: np.ndarray) -> np.ndarray:
         starts = self._starts[windows]
-        return cover(starts, starts + self._lengths[starts], len(self._tokens))[self._positions]
+        return cover(starts, starts + self._lengths[starts], len(self._marks))[self._positions]
 
     def _per_block(self, mask: np.ndarray) -> np.ndarray:
         return np.bincount(self._block_of_word[mask], minlength=len(self._sizes))

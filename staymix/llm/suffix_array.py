@@ -3,15 +3,16 @@
 import numpy as np
 
 
-def suffix_array(tokens: np.ndarray) -> np.ndarray:
+def suffix_array(tokens: np.ndarray, prefix: float = np.inf) -> np.ndarray:
     """The start positions of all suffixes in sorted order, by prefix doubling (Larsson and Sadakane, 2007).
 
-    Each round sorts only the suffixes that are still tied, by the rank of what follows their shared prefix.
+    Each round sorts only the suffixes that are still tied, by the rank of what follows their shared prefix. Suffixes
+    that agree in their first ``prefix`` tokens are neighbours, in any order.
     """
     size = len(tokens)
     order, tied, keys, depth = np.arange(size), np.arange(size), tokens, 1
     ranks = np.zeros(size + 1, np.int64)
-    while len(tied):
+    while len(tied) and depth < 2 * prefix:
         by_key = np.argsort(keys)
         suffixes, keys = order[tied][by_key], keys[by_key]
         order[tied] = suffixes
@@ -36,11 +37,12 @@ class Repeats:
     """
 
     def __init__(self, tokens: np.ndarray, lengths: np.ndarray):
-        order = suffix_array(tokens)
         longest = int(lengths.max(initial=0))
+        order = suffix_array(tokens, longest)
         padded = np.pad(tokens, (0, longest), constant_values=tokens.max(initial=0) + 1)
         alike = np.arange(1, len(order))
-        for depth in range(longest):
+        # Neighbours mostly begin alike, so their last tokens tell them apart soonest.
+        for depth in reversed(range(longest)):
             here, before = order[alike], order[alike - 1]
             alike = alike[(padded[here + depth] == padded[before + depth]) | (depth >= lengths[here])]
         continues = np.zeros(len(order) + 1, bool)

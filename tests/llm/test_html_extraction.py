@@ -1,11 +1,14 @@
 """The suffix array against sorting, and extraction from made-up sites whose articles are known."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staymix.llm.html_extraction import extract_main_text, page_main_texts
+from staymix.llm.html_extraction import _hash_words, _parse, _post_cells, _Site, extract_main_text, page_main_texts
 from staymix.llm.markup import read_pages
+from staymix.llm.shared_keys import told
 from staymix.llm.suffix_array import Repeats, suffix_array
 from tests.builders import rows_of
 from tests.llm.corpus import frame, in_order, prose, write_corpus
@@ -37,6 +40,33 @@ def test_any_text_is_read_as_a_page(pieces):
     assert all(block.text and place < block.reach <= len(blocks) for place, block in enumerate(blocks))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("a\0\xe9", max_size=30)), st.integers(0, 3))
+def test_words_hash_alike_only_if_equal_wherever_they_stand(words, skipped):
+    hashes = _hash_words(pa.array(words, pa.string())[skipped:]).tolist()
+    assert hashes == [_hash_words(pa.array([word]))[0] for word in words[skipped:]]
+    assert len(set(hashes)) == len(set(words[skipped:]))
+
+
+def shard_of(pages: list[str], repeat_tokens: int) -> _Site:
+    rows = [{"host": "one.example", "shard": 0, "shards": 2, "cells": 2**40, "html": html} for html in pages]
+    return _Site(pa.Table.from_batches(_parse([pa.RecordBatch.from_pylist(rows)])), repeat_tokens)
+
+
+def test_a_shard_posts_far_fewer_cells_than_it_has_windows():
+    site = shard_of([prose(number, 500) for number in range(10)], repeat_tokens=8)
+    assert 0 < len(told(_post_cells(site), "cells")) < 0.6 * len(set(site.hashes))
+
+
+@pytest.mark.parametrize("repeat_tokens", [1, 3, 4, 8, 13])
+def test_equal_windows_of_different_shards_meet_in_one_cell(repeat_tokens):
+    pages = [f"<p>{prose(n, 20 + n)} {prose(9, 30)} {prose(-n)}<p>Print<p>{prose(n + 20)}" for n in (1, 2)]
+    sites = [shard_of([page], repeat_tokens) for page in pages]
+    one, other = (dict(zip(site.hashes, site.cell_of_window)) for site in sites)
+    assert len(one.keys() & other.keys()) >= 10
+    assert all(one[window] == other[window] for window in one.keys() & other.keys())
+
+
 def test_repetition_alone_clears_a_site_whose_markup_says_nothing_in_every_shard(spark):
     def page(number: int) -> str:
         advert = f"<div class=q><p>{prose(1000 + number % 3, 12)}</p></div>"
