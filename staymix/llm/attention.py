@@ -7,6 +7,7 @@ and output maps. The next symbol is predicted in two steps, its group and then i
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -74,6 +75,11 @@ class Windows(NamedTuple):
         """Some of the windows."""
         return Windows(self.symbols[rows], self.scored[rows], self.owners[rows])
 
+    def shuffled(self, random: np.random.Generator) -> "Windows":
+        """All windows in a random order."""
+        order = random.permutation(len(self.owners))
+        return Windows(*(part.take(order, axis=0) for part in self))
+
 
 def cut_windows(symbols: np.ndarray, lengths: np.ndarray, context: int, overlap: int) -> Windows:
     """Cut sequences that lie end to end, so that every symbol but a sequence's first is scored in exactly one window.
@@ -127,18 +133,18 @@ class Evaluation:
         d_hidden[:, -1] = 0
         d_inputs = self._backpropagate_attention(d_hidden, gradient)
         gradient.positions[:] = d_inputs.sum(axis=0)
-        for coordinate, slopes in enumerate(_flat(d_inputs).T.astype(np.float64, order="C")):
-            gradient.embeddings[:, coordinate] = np.bincount(self._inputs.ravel(), slopes, len(gradient.embeddings))
+        sums = np.zeros(gradient.embeddings.T.shape)
+        for coordinate, slopes in zip(sums, _flat(d_inputs).T.astype(np.float64, order="C")):
+            np.add.at(coordinate, self._inputs.ravel(), slopes)
+        gradient.embeddings[:] = sums.T
 
     def _attend(self) -> None:
         weights = self._weights
         self._vectors = weights.embeddings.take(self._inputs, axis=0)
         self._vectors += weights.positions
         self._queries = (_flat(self._vectors) @ weights.query).reshape(self._vectors.shape)
-        scores = _by_key(self._vectors, self._queries)
-        visible = np.tri(len(scores), dtype=scores.dtype).T[:, None, :]
-        self._attention = _odds(scores)
-        self._attention *= visible.repeat(scores.shape[1], axis=1)
+        self._attention = _odds(_by_key(self._vectors, self._queries))
+        self._attention *= _visible(*self._inputs.shape)
         self._attention *= 1 / self._attention.sum(axis=0)
         self._mixed = self._attention.transpose(1, 2, 0) @ self._vectors
         self._hidden = _flat(self._mixed) @ weights.value
@@ -212,6 +218,12 @@ def _flat(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(-1, vectors.shape[-1])
 
 
+@lru_cache(maxsize=4)
+def _visible(count: int, context: int) -> np.ndarray:
+    """1 where a key is no later than its query, indexed as in ``_by_key``. Batches of one size share the array."""
+    return np.tri(context, dtype=np.float32).T[:, None, :].repeat(count, axis=1)
+
+
 def _by_key(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """The inner products within each window, indexed by key position, window and query position."""
     count, context, _ = keys.shape
@@ -230,6 +242,8 @@ def _odds(logits: np.ndarray) -> np.ndarray:
     if logits.dtype != np.float32:
         return np.exp(logits)
     logits *= 2**23 / math.log(2)
-    bits = logits.astype(np.int32)
+    scaled = logits.ravel()
+    bits = scaled.view(np.int32)
+    np.copyto(bits, scaled, casting="unsafe")
     bits += 127 << 23
-    return bits.view(np.float32)
+    return scaled.reshape(logits.shape)

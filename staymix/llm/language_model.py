@@ -138,12 +138,13 @@ def _train_round(model: LanguageModel, texts: DataFrame, seed: int) -> LanguageM
         for chunk in chunks(batches, "ids", _CHUNK_BYTES):
             ids, lengths = unpack_ids(chunk["ids"])
             windows = cut_windows(model.symbol_of.take(ids), lengths, architecture.context, overlap=0)
-            waiting = random.permutation(len(windows.owners))
-            while len(waiting):
+            windows, done = windows.shuffled(random), 0
+            while done < len(windows.owners):
                 steps = model.steps + optimiser.steps
-                rows, waiting = np.split(waiting, [min(_FIRST_BATCH + int(steps / _STEPS_PER_WINDOW), _FULL_BATCH)])
+                rows = slice(done, done + min(_FIRST_BATCH + int(steps / _STEPS_PER_WINDOW), _FULL_BATCH))
                 Evaluation(weights, windows.take(rows)).backpropagate(slopes)
                 optimiser.step(gradient, _LEARNING_RATE / math.sqrt(1 + steps / _STEADY_STEPS))
+                done = rows.stop
             tokens += len(ids)
         return tokens * np.concatenate([[1, optimiser.steps], optimiser.average], dtype=np.float64)
 

@@ -101,7 +101,10 @@ def _encoded(
     chunk: pa.RecordBatch, speller: Speller, common: pa.Array, gains: np.ndarray, spellings: pa.Array
 ) -> pa.RecordBatch:
     words, owners = lower_words(chunk["text"])
-    places = pc.index_in(words.dictionary, common).fill_null(-1).to_numpy().copy()
+    # The hash table is built from the chunk's words, which are fewer than the common ones.
+    in_chunk = pc.index_in(common, words.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(words.dictionary), -1)
+    places[in_chunk[in_chunk >= 0]] = np.flatnonzero(in_chunk >= 0)
     rare = words.dictionary.filter(places < 0)
     places[places < 0] = len(common) + np.arange(len(rare))
     tokens, sizes = places.take(words.indices.to_numpy()), np.bincount(owners, minlength=len(chunk))

@@ -70,6 +70,12 @@ def test_overlapping_windows_score_every_token_once(overlap):
         assert not own.scored[1:, :overlap].any()
 
 
+def test_shuffling_once_gives_the_batches_of_a_permutation():
+    windows = cut_windows(np.arange(90), np.array([2, 57, 31]), TINY.context, overlap=0)
+    batch = windows.shuffled(np.random.default_rng(3)).take(slice(4, 12))
+    np.testing.assert_equal(tuple(batch), tuple(windows.take(np.random.default_rng(3).permutation(19)[4:12])))
+
+
 def test_a_rare_subword_shares_the_symbol_of_the_common_one_spelled_before_it():
     ranks, counts = {b"ing": 0, b" the": 1, b" a": 2, b" then": 3, b"ings": 4, b" an": 5}, np.zeros(ID_COUNT)
     counts[[*range(6), BOUNDARY]] = [7, 9, 8, 1, 2, 3, 5]
