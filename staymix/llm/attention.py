@@ -3,6 +3,9 @@
 There is one attention layer with one head. Its query and key maps are folded into one matrix, and so are its value
 and output maps. The next symbol is predicted in two steps, its group and then its place in the group, which costs
 ``2 * branching`` logits instead of ``branching ** 2``. Softmaxes run down the first axis, where numpy is fastest.
+
+The matrices are so narrow that repacking them takes longer than multiplying them. OpenBLAS can skip that for a small
+product, unless the right factor alone is transposed. So products run over blocks of rows, and avoid that layout.
 """
 
 import math
@@ -21,6 +24,8 @@ _LOGIT_LIMIT = 40
 _QUERY_SCALE = 1 / 64
 # In the average of the weights, a step counts by about this power of its number.
 _RECENCY = 8
+# At the default sizes, a product with this many rows stays under the million multiplications that count as small.
+_BLOCK_ROWS = 1920
 
 
 class Weights(NamedTuple):
@@ -97,95 +102,107 @@ def cut_windows(symbols: np.ndarray, lengths: np.ndarray, context: int, overlap:
 
 
 class Evaluation:
-    """The forward pass over a batch of windows."""
+    """The forward pass over a batch of windows.
+
+    The two steps of the prediction are made when asked for, one after the other, so each stays in the CPU's cache.
+    """
 
     def __init__(self, weights: Weights, windows: Windows):
         self._weights = weights._replace(query=_QUERY_SCALE * weights.query)
         self._inputs = windows.symbols[:, :-1].astype(np.intp)
-        self._attend()
-        self._predict(windows.symbols[:, 1:].ravel(), np.flatnonzero(windows.scored))
+        self._sort(self._attend(), windows.symbols[:, 1:].ravel(), np.flatnonzero(windows.scored))
 
     def log_likelihoods(self) -> np.ndarray:
         """For each window, the natural logarithm of the probability of its scored targets."""
         count, context = self._inputs.shape
-        chances = self._odds.take(self._chosen) / self._totals
+        of_group, of_place = (self._log_chances(*step) for step in self._steps)
         logs = np.zeros(count * context)
-        logs[self._rows] = np.log(chances).reshape(2, -1).sum(axis=0)
+        logs[self._rows] = of_group + of_place
         return logs.reshape(count, context) @ np.ones(context)
 
     def backpropagate(self, gradient: Weights) -> None:
-        """Overwrite ``gradient`` with that of the negative log likelihood of the batch. This uses up the evaluation."""
-        errors, targets = self._odds, len(self._rows)
-        errors *= 1 / self._totals
-        errors.ravel()[self._chosen] -= 1
-        by_step = np.empty((2 * targets, self._states.shape[1]), self._states.dtype)
+        """Overwrite ``gradient`` with that of the negative log likelihood of the batch."""
         gradient.outputs.fill(0)
-        for node, states, columns in self._nodes:
-            own_errors = errors[:, columns]
-            np.matmul(own_errors, states, out=gradient.outputs[node])
-            np.matmul(own_errors.T, self._weights.outputs[node], out=by_step[columns])
-        # Both steps are summed into the first half, and the row after it stands for the positions that aren't scored.
-        by_step[:targets] += by_step[targets:]
-        by_step[targets] = 0
-        sources = np.full(self._inputs.size, targets)
-        sources[self._rows] = np.arange(targets)
-        d_hidden = by_step.take(sources, axis=0)
-        d_hidden[:, -1] = 0
-        d_inputs = self._backpropagate_attention(d_hidden, gradient)
+        d_inputs = self._backpropagate_attention(self._backpropagate_steps(gradient), gradient)
         gradient.positions[:] = d_inputs.sum(axis=0)
-        sums = np.zeros(gradient.embeddings.T.shape)
-        for coordinate, slopes in zip(sums, _flat(d_inputs).T.astype(np.float64, order="C")):
-            np.add.at(coordinate, self._inputs.ravel(), slopes)
-        gradient.embeddings[:] = sums.T
+        gradient.embeddings[:] = _sums_by_symbol(self._inputs, d_inputs, len(gradient.embeddings))
 
-    def _attend(self) -> None:
+    def _attend(self) -> np.ndarray:
         weights = self._weights
         self._vectors = weights.embeddings.take(self._inputs, axis=0)
         self._vectors += weights.positions
-        self._queries = (_flat(self._vectors) @ weights.query).reshape(self._vectors.shape)
-        self._attention = _odds(_by_key(self._vectors, self._queries))
+        self._attention = _odds(_by_key(self._vectors, self._vectors, weights.query))
         self._attention *= _visible(*self._inputs.shape)
         self._attention *= 1 / self._attention.sum(axis=0)
         self._mixed = self._attention.transpose(1, 2, 0) @ self._vectors
-        self._hidden = _flat(self._mixed) @ weights.value
-        self._hidden += _flat(self._vectors)
+        hidden = _times(_flat(self._mixed), weights.value)
+        hidden += _flat(self._vectors)
+        return hidden
 
-    def _predict(self, targets: np.ndarray, rows: np.ndarray) -> None:
+    def _sort(self, hidden: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> None:
         """Sort the scored rows by their target's group, so that each group is one slice and one matrix product."""
-        outputs, count = self._weights.outputs, len(rows)
-        branching = outputs.shape[1]
-        self._rows = rows[np.argsort((targets[rows] // branching).astype(np.uint8), kind="stable")]
-        targets = targets[self._rows]
+        branching = self._weights.outputs.shape[1]
+        self._rows = rows.take(np.argsort((targets.take(rows) // branching).astype(np.uint8), kind="stable"))
+        targets = targets.take(self._rows)
         groups = targets // branching
-        self._states = self._hidden.take(self._rows, axis=0)
+        self._states = hidden.take(self._rows, axis=0)
         # The last coordinate is constant, which makes the last column of each output matrix its bias.
         self._states[:, -1] = 1
         bounds = np.searchsorted(groups, np.arange(branching + 1, dtype=groups.dtype)).tolist()
-        self._nodes = [(0, self._states, slice(0, count))] + [
-            (1 + group, self._states[start:end], slice(count + start, count + end))
-            for group, (start, end) in enumerate(pairwise(bounds))
-            if start < end
-        ]
-        logits = np.empty((branching, 2 * count), outputs.dtype)
-        for node, states, columns in self._nodes:
-            np.matmul(outputs[node], states.T, out=logits[:, columns])
-        self._odds = _odds(logits)
-        self._totals = self._odds.sum(axis=0)
-        choices = np.concatenate([groups, targets - groups * branching], dtype=np.int64)
-        self._chosen = choices * (2 * count) + np.arange(2 * count)
+        by_group = {node: slice(start, end) for node, (start, end) in enumerate(pairwise(bounds), 1) if start < end}
+        self._steps = [({0: slice(0, len(rows))}, groups), (by_group, targets - groups * branching)]
+
+    def _predict(self, nodes: dict[int, slice], choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of one step, with a column for each target, and where the right choices lie in the flat array."""
+        outputs, states, count = self._weights.outputs, self._states.T, len(choices)
+        by_column = outputs[: max(nodes, default=0) + 1].transpose(0, 2, 1).copy().transpose(0, 2, 1)
+        logits = np.empty((outputs.shape[1], count), outputs.dtype)
+        for node, rows in nodes.items():
+            # For a single state this is a product with a vector, which reads the matrix by row.
+            matrix = by_column[node] if rows.stop - rows.start > 1 else outputs[node]
+            for block in _blocks(rows):
+                np.matmul(matrix, states[:, block], out=logits[:, block])
+        return _odds(logits), choices.astype(np.intp) * count + np.arange(count)
+
+    def _log_chances(self, nodes: dict[int, slice], choices: np.ndarray) -> np.ndarray:
+        odds, chosen = self._predict(nodes, choices)
+        return np.log(odds.take(chosen) / odds.sum(axis=0))
+
+    def _backpropagate_steps(self, gradient: Weights) -> np.ndarray:
+        d_states, by_place = (self._backpropagate_step(*step, gradient) for step in self._steps)
+        d_states += by_place
+        sources = np.full(self._inputs.size, len(self._rows))
+        sources[self._rows] = np.arange(len(self._rows))
+        d_hidden = d_states.take(sources, axis=0)
+        d_hidden[:, -1] = 0
+        return d_hidden
+
+    def _backpropagate_step(self, nodes: dict[int, slice], choices: np.ndarray, gradient: Weights) -> np.ndarray:
+        outputs, states = self._weights.outputs, self._states
+        errors, chosen = self._predict(nodes, choices)
+        errors *= 1 / errors.sum(axis=0)
+        errors.ravel()[chosen] -= 1
+        # The row after the states stands for the positions that aren't scored.
+        d_states = np.empty((len(states) + 1, states.shape[1]), states.dtype)
+        d_states[-1] = 0
+        by_target = errors.T
+        for node, rows in nodes.items():
+            np.matmul(errors[:, rows], states[rows], out=gradient.outputs[node])
+            for block in _blocks(rows):
+                np.matmul(by_target[block], outputs[node], out=d_states[block])
+        return d_states
 
     def _backpropagate_attention(self, d_hidden: np.ndarray, gradient: Weights) -> np.ndarray:
         weights, vectors, attention = self._weights, self._vectors, self._attention
         gradient.value[:] = _flat(self._mixed).T @ d_hidden
-        d_mixed = (d_hidden @ weights.value.T).reshape(vectors.shape)
-        d_scores = _by_key(vectors, d_mixed)
+        d_inputs = attention.transpose(1, 0, 2) @ _times(d_hidden, weights.value.T).reshape(vectors.shape)
+        d_scores = _by_key(vectors, d_hidden.reshape(vectors.shape), weights.value.T)
         d_scores -= np.einsum("kwq,kwq->wq", d_scores, attention)
         d_scores *= attention
+        d_inputs += d_scores.transpose(1, 0, 2) @ _times(_flat(vectors), weights.query).reshape(vectors.shape)
         d_queries = _flat(d_scores.transpose(1, 2, 0) @ vectors)
         gradient.query[:] = _QUERY_SCALE * (_flat(vectors).T @ d_queries)
-        d_inputs = attention.transpose(1, 0, 2) @ d_mixed
-        d_inputs += d_scores.transpose(1, 0, 2) @ self._queries
-        d_inputs += (d_queries @ weights.query.T).reshape(vectors.shape)
+        d_inputs += _times(d_queries, weights.query.T).reshape(vectors.shape)
         d_inputs += d_hidden.reshape(vectors.shape)
         return d_inputs
 
@@ -224,21 +241,55 @@ def _visible(count: int, context: int) -> np.ndarray:
     return np.tri(context, dtype=np.float32).T[:, None, :].repeat(count, axis=1)
 
 
-def _by_key(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """The inner products within each window, indexed by key position, window and query position."""
+def _blocks(rows: slice) -> list[slice]:
+    """Some rows in blocks of about equal length, ``_BLOCK_ROWS`` at most."""
+    count = rows.stop - rows.start
+    if count <= _BLOCK_ROWS:
+        return [rows]
+    parts = math.ceil(count / _BLOCK_ROWS)
+    return [slice(*ends) for ends in pairwise([rows.start + count * part // parts for part in range(parts + 1)])]
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The product of many rows and a square matrix."""
+    matrix, products = np.ascontiguousarray(matrix), np.empty_like(rows)
+    for block in _blocks(slice(0, len(rows))):
+        np.matmul(rows[block], matrix, out=products[block])
+    return products
+
+
+def _by_key(keys: np.ndarray, vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The inner products of each window's keys and queries ``vectors @ matrix``, indexed by key, window and query."""
     count, context, _ = keys.shape
+    queries = np.asfortranarray(matrix.T) @ vectors.transpose(0, 2, 1)
     products = np.empty((context, count, context), keys.dtype)
-    np.matmul(keys, queries.transpose(0, 2, 1), out=products.transpose(1, 0, 2))
+    np.matmul(keys, queries, out=products.transpose(1, 0, 2))
     return products
 
 
+@lru_cache(maxsize=4)
+def _cells(symbols: int, width: int) -> np.ndarray:
+    """The flat index of each coordinate of each symbol."""
+    return np.arange(symbols * width).reshape(symbols, width)
+
+
+def _sums_by_symbol(inputs: np.ndarray, vectors: np.ndarray, symbols: int) -> np.ndarray:
+    """For each symbol, the sum of the vectors at its occurrences, in double precision."""
+    # Read as one complex number, two coordinates are added at once.
+    terms = vectors.astype(np.float64).view(np.float64 if vectors.shape[-1] % 2 else np.complex128)
+    sums = np.zeros((symbols, terms.shape[-1]), terms.dtype)
+    np.add.at(sums.ravel(), _cells(*sums.shape).take(inputs, axis=0).ravel(), terms.ravel())
+    return sums.view(np.float64)
+
+
 def _odds(logits: np.ndarray) -> np.ndarray:
     """The numerators of a softmax. This uses up the logits.
 
     In single precision, a logit is written straight into the bits of a float (Schraudolph, 1999). That is within 3%
     of the exponential up to a common factor, and the probabilities still sum to one, since they are normalised after.
     """
-    logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    if logits.min(initial=0) < -_LOGIT_LIMIT or logits.max(initial=0) > _LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
     if logits.dtype != np.float32:
         return np.exp(logits)
     logits *= 2**23 / math.log(2)

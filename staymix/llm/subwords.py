@@ -46,7 +46,9 @@ class Speller:
     """Spells words in subword ids, each word with one leading space."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        # Without any special token, tiktoken's search for them stops at every character. No word holds this one.
+        special = {"\n": BOUNDARY}
+        self._encoding = tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
         self._starts_word = np.zeros(ID_COUNT, bool)
         self._starts_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
 

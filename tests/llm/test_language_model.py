@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -24,6 +25,14 @@ def random_weights() -> np.ndarray:
     return np.random.default_rng(0).normal(0, 0.7, len(TINY.initial(np.ones(TINY.symbols), 0)))
 
 
+def random_batch(count: int) -> tuple[np.ndarray, Windows]:
+    """Weights of the default sizes, and windows over half of whose targets are in the first group."""
+    architecture = Architecture()
+    symbols = np.random.default_rng(4).zipf(1.3, count * architecture.context) % architecture.symbols
+    windows = cut_windows(symbols.astype(np.uint16), np.array([len(symbols)]), architecture.context, overlap=0)
+    return architecture.initial(np.ones(architecture.symbols), 0), windows
+
+
 def unigram_by_hand(rows: list[tuple], is_training) -> list[tuple]:
     texts = [(key, [*(text or "").encode().lower().split(), None]) for key, text in rows]
     counts = Counter(token for key, tokens in texts if is_training(key) for token in tokens)
@@ -60,6 +69,62 @@ def test_probabilities_sum_to_one_whatever_follows_so_nothing_later_is_seen(prec
     np.testing.assert_allclose(logs, Evaluation(TINY.unpack(random_weights()), windows).log_likelihoods(), atol=0.15)
 
 
+def test_scoring_multiplies_only_matrices_that_need_no_repacking(monkeypatch):
+    (vector, windows), matmul, products = random_batch(1000), np.matmul, []
+
+    def recorded(left: np.ndarray, right: np.ndarray, **options) -> np.ndarray:
+        transposed = [factor.strides[-1] != factor.itemsize for factor in (left, right)]
+        products.append((math.prod(left.shape[-2:]) * right.shape[-1], transposed))
+        return matmul(left, right, **options)
+
+    monkeypatch.setattr(np, "matmul", recorded)
+    Evaluation(Architecture().unpack(vector), windows).log_likelihoods()
+    sizes, layouts = zip(*products)
+    assert max(sizes) <= 10**6
+    assert [False, True] not in layouts
+
+
+def test_a_batch_is_scored_in_under_450_bytes_a_token():
+    vector, windows = random_batch(1000)
+    weights = Architecture().unpack(vector)
+    Evaluation(weights, windows).log_likelihoods()
+    tracemalloc.start()
+    try:
+        Evaluation(weights, windows).log_likelihoods()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / windows.scored.sum() < 450
+
+
+def test_a_batch_of_several_blocks_equals_its_windows_one_by_one():
+    (vector, windows), unpack = random_batch(301), Architecture().unpack
+
+    def figures(batch: Windows) -> tuple[np.ndarray, np.ndarray]:
+        evaluation, gradient = Evaluation(unpack(vector.astype(np.float64)), batch), np.empty(len(vector))
+        logs = evaluation.log_likelihoods()
+        evaluation.backpropagate(unpack(gradient))
+        return logs, gradient
+
+    logs, gradient = figures(windows)
+    single_logs, single_gradients = zip(*(figures(windows.take(slice(row, row + 1))) for row in range(301)))
+    np.testing.assert_allclose(logs, np.concatenate(single_logs))
+    np.testing.assert_allclose(gradient, sum(single_gradients), atol=1e-9)
+
+
+@pytest.mark.parametrize("sign", [-1, 1])
+def test_logits_beyond_the_limit_count_as_the_limit(sign):
+    vector, windows = random_batch(3)
+    weights = Architecture().unpack(vector)
+
+    def logs(bias: int) -> np.ndarray:
+        weights.outputs[0, 0, :-1], weights.outputs[0, 0, -1] = 0, sign * bias
+        return Evaluation(weights, windows).log_likelihoods()
+
+    assert np.isfinite(logs(1000)).all()
+    np.testing.assert_array_equal(logs(1000), logs(40))
+
+
 @pytest.mark.parametrize("overlap", range(5))
 def test_overlapping_windows_score_every_token_once(overlap):
     lengths = np.arange(2, 20)
